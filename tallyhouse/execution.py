@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+_MAX_ACTIONS = 32
 
 T = TypeVar("T")
 
@@ -67,6 +69,11 @@ def lookup_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return broadcast_if_small(rows, size.get["bytes"] or 0)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a scan that is compact on disk but costly to process.
 
@@ -76,13 +83,28 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *by)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a Spark action in the background.
+
+    The block ends when all actions have, and then raises the failure of the first one started, if any.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
+
+        def start(action: Callable, *arguments: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together. All of them end before the first failure is raised."""
-    actions = list(actions)
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """The results of independent Spark actions that run side by side."""
+    with side_by_side(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -26,13 +26,14 @@ def padded_codes() -> dict[str, Column]:
 
 def type_code_of(label: str) -> Column:
     """The type code for a column of feed labels; null for a label that names no measure."""
-    return _translate(label, TYPE_CODES)
+    return translate(label, TYPE_CODES)
 
 
 def measure_of(type_code: str = "type_code") -> Column:
     """The measure's name for a column of type codes; null for an unknown code."""
-    return _translate(type_code, {code: name for name, code in TYPE_CODES.items()})
+    return translate(type_code, {code: name for name, code in TYPE_CODES.items()})
 
 
-def _translate(column: str, mapping: Mapping[str, str]) -> Column:
-    return F.coalesce(*(F.when(F.col(column) == old, new) for old, new in mapping.items()))
+def translate(column: str, mapping: Mapping[str, object]) -> Column:
+    """A column's value looked up in a handful of constants; null if it is not among them."""
+    return F.create_map(*(F.lit(item) for entry in mapping.items() for item in entry))[F.col(column)]

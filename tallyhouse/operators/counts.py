@@ -28,14 +28,20 @@ def latest_records(records: DataFrame) -> DataFrame:
     return latest_per_key(records, COUNT_KEY, ARRIVAL, ["quantity"])
 
 
-def current_counts(records: DataFrame, *type_codes: str) -> DataFrame:
-    """The count that now stands for each county and day, for the given measures or for both."""
-    return latest_records(usable_records(records, *type_codes))
+def in_arrival_order(records: DataFrame) -> DataFrame:
+    """Add ``position``, a number that orders records exactly as ``ARRIVAL`` does.
+
+    It is the microsecond of receipt times 2**64 plus the id. Unlike a struct of the two, a number of fixed
+    width lets Spark pick the latest record by hashing, in generated code, without sorting the records.
+    """
+    microsecond = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', received_at)"
+    return records.withColumn("position", F.expr(f"CAST({microsecond} AS DECIMAL(18)) * {2**64}BD + record_id"))
 
 
-def in_arrival_order(records: DataFrame) -> DataFrame:
-    """Add ``position``, by which a later record sorts after an earlier one."""
-    return records.withColumn("position", F.struct(*ARRIVAL))
+def current_counts(records: DataFrame, *type_codes: str) -> DataFrame:
+    """The ``quantity`` that now stands for each county and day, for the given measures or for both."""
+    rivals = in_arrival_order(usable_records(records, *type_codes)).groupBy(COUNT_KEY)
+    return rivals.agg(F.max_by("quantity", "position").alias("quantity"))
 
 
 def pair_measures(records: DataFrame) -> DataFrame:

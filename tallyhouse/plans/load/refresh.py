@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import concurrently, lookup_side
+from tallyhouse.functions.codes import translate
 from tallyhouse.model import COUNTY, WAREHOUSE
 from tallyhouse.operators.line_rules import accepted_rows, load_log
 from tallyhouse.operators.relational import superseded_rows, union_all
@@ -65,8 +66,7 @@ def refresh_resume(
     store, sources = Store(spark, out_dir), partial(read_source, spark, data_dir)
     Load(store, run_id=run_id).run(GEOGRAPHY_STEPS, sources)
     release = Load(store, run_id=run_id).run(ALL_STEPS, sources).publish()
-    attempts = F.create_map(*(F.lit(item) for entry in release.notes["attempts"].items() for item in entry))
-    attempt = attempts[F.col("table_name")].alias("attempt")
+    attempt = translate("table_name", release.notes["attempts"]).alias("attempt")
     return table_summary(release).select("table_name", attempt, "row_count", "control_total")
 
 

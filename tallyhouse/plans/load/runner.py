@@ -1,25 +1,28 @@
 """One load of a warehouse: run steps into a draft, check what they wrote, and publish all of it or none."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cache, partial
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import checkpoint, concurrently
+from tallyhouse.execution import checkpoint, concurrently, side_by_side
+from tallyhouse.functions.codes import translate
 from tallyhouse.functions.dates import utc_time
 from tallyhouse.model import WAREHOUSE, Table
 from tallyhouse.operators.integrity import count_violations, key_profile, named, orphan_keys
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.load.errors import ConstraintError, LoadError, log_exception, log_load_errors
 from tallyhouse.plans.load.facts import FACT_TABLES, register_fact_view
-from tallyhouse.plans.load.steps import PHASES, Step, step_of, with_missing_parents
+from tallyhouse.plans.load.steps import ALL_STEPS, STEP_NAMES, Step, with_missing_parents
 from tallyhouse.sources import catalog, files
-from tallyhouse.sources.store import Release, Store
+from tallyhouse.sources.store import Draft, Release, Store
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,19 @@ log = logging.getLogger(__name__)
 Sources = Callable[[str], DataFrame]
 
 
+@dataclass
+class _Work:
+    """A step's private copy of the draft, which keeps steps that run side by side out of each other's way."""
+
+    draft: Draft
+    found: dict[str, Any]
+    set_aside: DataFrame | None = None
+
+    def changes(self) -> dict[str, Any]:
+        written = {name: dataset for name, dataset in self.draft.datasets.items() if dataset != self.found.get(name)}
+        return {"datasets": written, "notes": self.draft.notes}
+
+
 class Load:
     """A load in progress. Whatever fails is logged to ``load_errors`` and raised as ``LoadError``.
 
@@ -56,26 +72,29 @@ class Load:
             raise log_exception(self.store, name, error, self.at) from error
 
     def run(self, steps: Collection[Step], sources: Sources) -> "Load":
-        """Run the steps that are not finished, and first those for any parent table the warehouse lacks."""
+        """Run the steps that are not finished, and first those for any parent table the warehouse lacks.
+
+        A step starts as soon as its parent tables are written; their checks and reports go on meanwhile.
+        """
         wanted = with_missing_parents(steps, self.draft) - set(self._finished)
         staged: dict[str, DataFrame] = {}
-        for phase in PHASES:
-            due = [step for step in phase if step in wanted]
-            for step in due:
+        written: dict[Step, Future] = {}
+        finished: dict[Step, Future] = {}
+        with side_by_side(self.store.spark) as start:
+            for step in (step for step in ALL_STEPS if step in wanted):
                 if step.source not in staged:
                     with self.logging_failures(step.name):
                         staged[step.source] = _shared(step.source, sources(step.source))
-            concurrently(self.store.spark, [partial(self._run_step, step, staged[step.source]) for step in due])
+                parents = [parent for parent in step.after if parent in wanted]
+                written[step] = start(self._write, step, staged[step.source], [written[parent] for parent in parents])
+                finished[step] = start(self._finish, step, written[step], [finished[parent] for parent in parents])
         return self
 
     def publish(self) -> Release:
-        """Check the new tables' constraints, re-check the older tables that depend on them, and publish."""
+        """Re-check the older tables that depend on the new ones, then publish and register the fact view."""
         attempts = {name: attempt for step, attempt in self._finished.items() for name in step.tables}
         with self.logging_failures("publish"):
-            read = cache(self.draft.read)
-            checks = [partial(_violations, WAREHOUSE[name], read) for name in attempts]
-            self.refuse(concurrently(self.store.spark, checks))
-            self._report_orphans(attempts, read)
+            _report_orphans(self.draft, self.store.current())
             self.draft.notes.update(load_time=self.at.isoformat(), attempts=attempts)
             release = catalog.publish(self.draft)
         if all(name in release for name in FACT_TABLES):
@@ -84,13 +103,10 @@ class Load:
 
     def refuse(self, violations: Collection[DataFrame]) -> None:
         """Fail the load if any of these results of ``count_violations`` has a row, logging all of them."""
-        if not violations:
-            return
-        steps = F.create_map(*(F.lit(text) for name in WAREHOUSE for text in (name, step_of(name).name)))
         found = union_all(violations)
         if found.isEmpty():
             return
-        failures = found.groupBy(steps[F.col("table_name")].alias("progname"), "errcode").agg(
+        failures = found.groupBy(translate("table_name", STEP_NAMES).alias("progname"), "errcode").agg(
             F.sum("bad_rows").alias("bad_rows"),
             F.expr("concat_ws(' and ', sort_array(collect_set(table_name))) AS tables"),
         )
@@ -98,22 +114,34 @@ class Load:
         entries = log_load_errors(self.store, checkpoint(failures.withColumn("errmesg", message)), self.at)
         raise ConstraintError("; ".join(sorted(entry.errmesg for entry in entries.collect())), entries)
 
-    def _run_step(self, step: Step, staged: DataFrame) -> None:
-        """Steps run side by side, so each works on its own copy of the draft and hands in what it changed."""
-        before = dict(self.draft.datasets)
-        own = replace(self.draft, datasets=dict(before), notes={})
+    def _write(self, step: Step, staged: DataFrame, parents: list[Future]) -> _Work:
+        for parent in parents:
+            parent.result()
+        found = dict(self.draft.datasets)
+        work = _Work(replace(self.draft, datasets=dict(found), notes={}), found)
         with self.logging_failures(step.name):
-            step.store(own, staged, self.at)
-            written = {name: dataset for name, dataset in own.datasets.items() if dataset != before.get(name)}
-            record = {"attempt": self.attempt, "datasets": written, "notes": own.notes}
-            if self._journal:
-                files.create_json(self.store.spark, f"{self._journal}/{step.name}.json", record)
-        self._adopt(step, record)
-
-    def _adopt(self, step: Step, record: Mapping) -> None:
-        self.draft.datasets.update(record["datasets"])
-        self.draft.notes.update(record["notes"])
-        self._finished[step] = record["attempt"]
+            work.set_aside = step.store(work.draft, staged, self.at)
+        self._adopt(work.changes())
+        return work
+
+    def _finish(self, step: Step, written: Future, parents: list[Future]) -> None:
+        """Store what a step set aside and check what it wrote. It counts as finished once its parents do."""
+        spark, work = self.store.spark, written.result()
+        with self.logging_failures(step.name), side_by_side(spark) as start:
+            if work.set_aside is not None:
+                start(work.draft.report, step.set_aside, work.set_aside)
+            self.refuse(concurrently(spark, [partial(_violations, work.draft, WAREHOUSE[name]) for name in step.tables]))
+        if work.set_aside is not None:
+            self.draft.datasets[step.set_aside] = work.draft.datasets[step.set_aside]
+        for parent in parents:
+            parent.result()
+        if self._journal:
+            files.create_json(spark, f"{self._journal}/{step.name}.json", {"attempt": self.attempt, **work.changes()})
+        self._finished[step] = self.attempt
+
+    def _adopt(self, changes: dict[str, Any]) -> None:
+        self.draft.datasets.update(changes["datasets"])
+        self.draft.notes.update(changes["notes"])
 
     def _resume(self) -> None:
         spark = self.store.spark
@@ -122,24 +150,11 @@ class Load:
         if self.attempt > 1:
             self.at = datetime.fromisoformat(files.read_json(spark, f"{self._journal}/attempt-1.json")["load_time"])
         files.create_json(spark, f"{self._journal}/attempt-{self.attempt}.json", {"load_time": self.at.isoformat()})
-        for step in (step for phase in PHASES for step in phase if f"{step.name}.json" in recorded):
-            log.info("%s was finished by an earlier attempt", step.name)
-            self._adopt(step, files.read_json(spark, f"{self._journal}/{step.name}.json"))
-
-    def _report_orphans(self, reloaded: Collection[str], read: Callable[[str], DataFrame]) -> None:
-        """Report stored rows whose parent this load has removed. They do not stop it: areas do get retired."""
-        orphans = [
-            orphan_keys(named(read(child.name), child), read(parent.name), parent.key).withColumn(
-                "parent_table", F.lit(parent.name)
-            )
-            for child in WAREHOUSE.values()
-            for parent in child.parents
-            if parent.name in reloaded and child.name in self.draft and child.name not in reloaded
-        ]
-        if orphans:
-            self.draft.report("orphaned_keys", union_all(orphans))
-        elif all(name in reloaded for name in WAREHOUSE if name in self.draft):
-            self.draft.datasets.pop("orphaned_keys", None)
+        for step in (step for step in ALL_STEPS if f"{step.name}.json" in recorded):
+            record = files.read_json(spark, f"{self._journal}/{step.name}.json")
+            log.info("%s was finished by attempt %d", step.name, record["attempt"])
+            self._adopt(record)
+            self._finished[step] = record["attempt"]
 
 
 def _shared(name: str, source: DataFrame) -> DataFrame:
@@ -147,6 +162,23 @@ def _shared(name: str, source: DataFrame) -> DataFrame:
     return checkpoint(source.distinct()) if name == "hierarchy" else source
 
 
-def _violations(table: Table, read: Callable[[str], DataFrame]) -> DataFrame:
-    profile = key_profile(named(read(table.name), table), table)
-    return checkpoint(count_violations(profile, table, {parent.name: read(parent.name) for parent in table.parents}))
+def _violations(release: Release, table: Table) -> DataFrame:
+    profile = key_profile(named(release.read(table.name), table), table)
+    parents = {parent.name: release.read(parent.name) for parent in table.parents}
+    return checkpoint(count_violations(profile, table, parents))
+
+
+def _report_orphans(draft: Draft, before: Release) -> None:
+    """Report kept rows whose parent this load has removed. They do not stop it: areas do get retired."""
+    kept = {name for name in WAREHOUSE if name in before and draft.datasets[name] == before.datasets[name]}
+    orphans = [
+        orphan_keys(named(draft.read(child.name), child), draft.read(parent.name), parent.key).withColumn(
+            "parent_table", F.lit(parent.name)
+        )
+        for child in WAREHOUSE.values()
+        for parent in child.parents
+        if child.name in kept and parent.name in draft and parent.name not in kept
+    ]
+    draft.datasets.pop("orphaned_keys", None)
+    if orphans:
+        draft.report("orphaned_keys", union_all(orphans))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently, observed
+from tallyhouse.execution import observed, shuffle_partitions
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.model import BRIDGE, CENSUS, COUNTIES, COUNTY_DAY, DIVISIONS, REGIONS, STATES, TYPE_CODES, WAREHOUSE, Table
 from tallyhouse.operators.counts import PAIR_KEY, pair_measures
@@ -18,53 +18,57 @@ from tallyhouse.sources.store import Draft, Release
 
 @dataclass(frozen=True)
 class Step:
-    """A load step: the source it reads, the tables it writes and the steps that provide its parent tables."""
+    """A load step: the source it reads, the tables it writes and the steps that provide its parent tables.
+
+    ``store`` writes the tables, given the source and the load time, and returns the rows that it left out.
+    """
 
     name: str
     source: str
     tables: tuple[str, ...]
-    store: Callable[[Draft, DataFrame, datetime], None]
+    store: Callable[[Draft, DataFrame, datetime], DataFrame | None]
     after: tuple["Step", ...] = ()
 
+    @property
+    def set_aside(self) -> str:
+        """The dataset for the rows that the step leaves out."""
+        return f"{self.name.removeprefix('build_')}_set_aside"
 
-def _store(draft: Draft, table: Table, screened: screens.Screened) -> None:
-    concurrently(
-        draft.spark,
-        [
-            lambda: draft.replace(table.name, screened.rows.orderBy(*table.key)),
-            lambda: draft.report(f"{table.name}_set_aside", screened.set_aside),
-        ],
-    )
+
+def _store(draft: Draft, table: Table, screened: screens.Screened) -> DataFrame:
+    draft.replace(table.name, screened.rows.orderBy(*table.key))
+    return screened.set_aside
 
 
-def _store_dimension(table: Table, draft: Draft, hierarchy: DataFrame, _: datetime) -> None:
-    _store(draft, table, screens.screen_dimension(hierarchy, table))
+def _store_dimension(table: Table, draft: Draft, hierarchy: DataFrame, _: datetime) -> DataFrame:
+    return _store(draft, table, screens.screen_dimension(hierarchy, table))
 
 
-def _store_counties(draft: Draft, staged: DataFrame, _: datetime) -> None:
-    _store(draft, COUNTIES, screens.screen_counties(staged, draft.read("states")))
+def _store_counties(draft: Draft, staged: DataFrame, _: datetime) -> DataFrame:
+    return _store(draft, COUNTIES, screens.screen_counties(staged, draft.read("states")))
 
 
-def _store_bridge(draft: Draft, hierarchy: DataFrame, _: datetime) -> None:
-    _store(draft, BRIDGE, screens.screen_bridge(hierarchy, *(draft.read(parent.name) for parent in BRIDGE.parents)))
+def _store_bridge(draft: Draft, hierarchy: DataFrame, _: datetime) -> DataFrame:
+    parents = {parent.name: draft.read(parent.name) for parent in BRIDGE.parents}
+    return _store(draft, BRIDGE, screens.screen_bridge(hierarchy, **parents))
 
 
-def _store_census(draft: Draft, staged: DataFrame, _: datetime) -> None:
-    _store(draft, CENSUS, screens.screen_census(staged, draft.read("counties")))
+def _store_census(draft: Draft, staged: DataFrame, _: datetime) -> DataFrame:
+    return _store(draft, CENSUS, screens.screen_census(staged, draft.read("counties")))
 
 
 def _store_averages(draft: Draft, mortality: DataFrame, _: datetime) -> None:
     draft.replace("census", screens.with_average_deaths(draft.read("census"), mortality))
 
 
-def _store_measures(draft: Draft, daily: DataFrame, at: datetime) -> None:
+def _store_measures(draft: Draft, daily: DataFrame, at: datetime) -> DataFrame:
     """Write cases and deaths from one scan and one shuffle.
 
     The shuffle that resolves repeated records also lays the rows out in buckets. The key check and every
     later query of the fact view then run without a shuffle of their own.
     """
     counties = draft.read("counties")
-    buckets = int(draft.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(draft.spark)
     pairs = screens.keep_known_counties(pair_measures(daily), counties).repartition(buckets, *PAIR_KEY)
     pairs, tally = observed(pairs, superseded=F.expr("coalesce(sum(records), 0) - count(cases) - count(deaths)"))
     rows = (
@@ -72,15 +76,9 @@ def _store_measures(draft: Draft, daily: DataFrame, at: datetime) -> None:
         .where("quantity IS NOT NULL")
         .withColumn("loaddate", time_literal(at))
     )
-    schemas = {name: WAREHOUSE[name].schema for name in TYPE_CODES}
-    concurrently(
-        draft.spark,
-        [
-            lambda: draft.replace_bucketed(schemas, rows, PAIR_KEY, buckets),
-            lambda: draft.report("measures_set_aside", screens.incomplete_records(daily, counties)),
-        ],
-    )
+    draft.replace_bucketed({name: WAREHOUSE[name].schema for name in TYPE_CODES}, rows, PAIR_KEY, buckets)
     draft.notes["superseded_records"] = tally.get["superseded"]
+    return screens.incomplete_records(daily, counties)
 
 
 REGIONS_STEP = Step("build_regions", "hierarchy", ("regions",), partial(_store_dimension, REGIONS))
@@ -92,24 +90,16 @@ MEASURES_STEP = Step("build_measures", "daily", ("cases", "deaths"), _store_meas
 CENSUS_STEP = Step("build_census", "population", ("census",), _store_census, (COUNTIES_STEP,))
 AVERAGES_STEP = Step("enrich_census", "mortality", ("census",), _store_averages, (CENSUS_STEP,))
 
-# Parents come before children, and the steps of one phase do not depend on each other.
-PHASES = (
-    (REGIONS_STEP, DIVISIONS_STEP, STATES_STEP),
-    (COUNTIES_STEP, BRIDGE_STEP),
-    (MEASURES_STEP, CENSUS_STEP),
-    (AVERAGES_STEP,),
-)
-GEOGRAPHY_STEPS = (*PHASES[0], *PHASES[1])
+# Parents come before children.
+GEOGRAPHY_STEPS = (REGIONS_STEP, DIVISIONS_STEP, STATES_STEP, COUNTIES_STEP, BRIDGE_STEP)
 FACT_STEPS = (*GEOGRAPHY_STEPS, MEASURES_STEP)
 ALL_STEPS = (*FACT_STEPS, CENSUS_STEP, AVERAGES_STEP)
 
+# The name of the step that builds each table.
+STEP_NAMES = {table: step.name for step in reversed(ALL_STEPS) for table in step.tables}
+
 
 def with_missing_parents(steps: Collection[Step], release: Release) -> set[Step]:
     """The steps, plus those needed to make the parent tables that the release does not have yet."""
     missing = {earlier for step in steps for earlier in step.after if earlier.tables[0] not in release} - set(steps)
     return set(steps) | with_missing_parents(missing, release) if missing else set(steps)
-
-
-def step_of(table_name: str) -> Step:
-    """The step that builds a table."""
-    return next(step for step in ALL_STEPS if table_name in step.tables)

@@ -15,7 +15,7 @@ from tallyhouse.plans.load.candidates import candidate_tables
 from tallyhouse.plans.load.runner import Load
 from tallyhouse.plans.load.screens import keep_known_counties
 from tallyhouse.plans.load.staged import read_source
-from tallyhouse.plans.load.steps import CENSUS_STEP, MEASURES_STEP, step_of
+from tallyhouse.plans.load.steps import CENSUS_STEP, MEASURES_STEP, STEP_NAMES
 from tallyhouse.plans.load.tables import FIXED_LOAD_TIME
 from tallyhouse.sources.store import Release, Store
 
@@ -32,7 +32,7 @@ def load_strictly(store: Store, data_dir: str, at: datetime | None = None) -> Re
         candidates = candidate_tables(spark, data_dir)
 
     def check(table: Table) -> DataFrame:
-        with load.logging_failures(step_of(table.name).name):
+        with load.logging_failures(STEP_NAMES[table.name]):
             profile = key_profile(candidates[table], table)
             if COUNTIES in table.parents:
                 profile = keep_known_counties(profile, candidates[COUNTIES])
@@ -40,7 +40,7 @@ def load_strictly(store: Store, data_dir: str, at: datetime | None = None) -> Re
             return checkpoint(count_violations(profile, table, parents))
 
     def store_as_it_is(table: Table) -> None:
-        with load.logging_failures(step_of(table.name).name):
+        with load.logging_failures(STEP_NAMES[table.name]):
             load.draft.replace(table.name, candidates[table].select(table.columns).orderBy(*table.key))
 
     load.refuse(concurrently(spark, [partial(check, table) for table in candidates]))

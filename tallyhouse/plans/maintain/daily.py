@@ -9,7 +9,7 @@ from tallyhouse.execution import materialize, observed
 from tallyhouse.functions.dates import month_start, received_date, time_literal
 from tallyhouse.model import SERIES_DAY, TYPE_CODES
 from tallyhouse.operators.changes import compare, versions
-from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, current_counts, usable_records
+from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, latest_records, usable_records
 from tallyhouse.operators.relational import latest_per_key
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.months import replace_months
@@ -105,15 +105,15 @@ def backfill_month(
 
     A store without that table first gets the counts as they were known at ``cutoff``.
     """
-    store, records = Store(spark, out_dir), read_input(spark, data_dir, "staged_daily")
+    store, records = Store(spark, out_dir), usable_records(read_input(spark, data_dir, "staged_daily"))
     columns = [*SERIES_DAY, "quantity", "record_id"]
     if "daily_records" not in store.current():
-        known = current_counts(records.where(F.col("received_at") < time_literal(cutoff)))
+        known = latest_records(records.where(F.col("received_at") < time_literal(cutoff)))
         draft = store.draft()
         draft.replace("daily_records", known.select(columns), month_start())
         draft.publish()
     first_day = month.replace(day=1)
-    reloaded = current_counts(records.where((F.col("reportdate") >= first_day) & (F.col("reportdate") < _next_month(month))))
+    reloaded = latest_records(records.where((F.col("reportdate") >= first_day) & (F.col("reportdate") < _next_month(month))))
     draft = store.draft()
     replace_months(draft, "daily_records", reloaded.select(columns), [first_day.isoformat()])
     return draft.publish().read("daily_records")

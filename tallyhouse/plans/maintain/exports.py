@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import concurrently, lookup_side, materialize
 from tallyhouse.functions.dates import month_start
 from tallyhouse.model import COUNTY, SERIES, TYPE_CODES
-from tallyhouse.operators.counts import latest_records, usable_records
+from tallyhouse.operators.counts import current_counts, usable_records
 from tallyhouse.plans.load.facts import attach_geography, geography_tables, paired_days
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.staging import write_csv
@@ -66,7 +66,7 @@ def export_wide_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the corrected counts as cumulative CSV files with a column per date, like the feeds."""
     records = usable_records(read_input(spark, data_dir, "staged_daily"))
     dates = date_columns(records)
-    totals = materialize(wide_totals(latest_records(records), dates))
+    totals = materialize(wide_totals(current_counts(records), dates))
     draft = Store(spark, out_dir).draft()
 
     def export(measure: str) -> None:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import ship_with_tasks
+from tallyhouse.execution import ship_with_tasks, shuffle_partitions
 from tallyhouse.functions.dates import week_start
 from tallyhouse.model import COUNTY
 from tallyhouse.plans.analytics.basis import read_counts
@@ -45,7 +45,7 @@ def epidemic_waves(cases: DataFrame, max_waves: int = 6) -> DataFrame:
 
     week = F.expr("struct(avg(unix_date(reportdate)) AS day, avg(greatest(quantity, 0)) AS mean, count(*) / 7 AS weight)")
     # An explicit number of partitions keeps Spark from merging them: these rows are small but costly.
-    partitions = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(cases.sparkSession)
     fitted = "statefips string, countyfips string, wave_no int, top double, peak double, blurred double"
     return (
         cases.groupBy(*COUNTY, week_start())

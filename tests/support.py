@@ -1,5 +1,6 @@
 """Building inputs and comparing results."""
 
+import csv
 import io
 import math
 import zipfile
@@ -26,10 +27,19 @@ _ARROW_TYPES = {
 }
 
 
+def _arrow_table(columns, rows):
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, columns.split(", "))})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame_of(spark, columns, rows):
+    """Tuples as a DataFrame, given its columns as DDL."""
+    return spark.createDataFrame(_arrow_table(columns, rows), columns)
+
+
 def input_table(name, rows):
     """Tuples as an Arrow table with the columns of an input."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, SCHEMAS[name].split(", "))})
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return _arrow_table(SCHEMAS[name], rows)
 
 
 def write_tables(folder, **tables):
@@ -137,3 +147,16 @@ def workbook(rows, first_row, sheet_xml=""):
         for name, text in members.items():
             archive.writestr(name, text)
     return content.getvalue()
+
+
+def local_folder(release, name):
+    """The one folder of a dataset, as a local path."""
+    (folder,) = release.folders(name)
+    return Path(folder.removeprefix("file:"))
+
+
+def csv_content(folder):
+    """The header that all CSV files under a folder share, and their lines in order."""
+    contents = [list(csv.reader(path.read_text(encoding="utf-8").splitlines())) for path in sorted(folder.rglob("*.csv"))]
+    (header,) = {",".join(content[0]) for content in contents}
+    return header, [line for content in contents for line in content[1:]]
