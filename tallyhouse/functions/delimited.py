@@ -11,7 +11,8 @@ _STRICT_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
 
 def split_fields_sql(line: str) -> str:
     """An array of the line's fields, unquoted but not trimmed. An unclosed quote runs to the line's end."""
-    unquoted = f"""replace(regexp_replace(field, r'\\A"({_INSIDE_QUOTES})"?', '$1'), '""', '"')"""
+    quoted = rf"""r'\A"({_INSIDE_QUOTES})"?'"""
+    unquoted = f"""replace(regexp_extract(field, {quoted}), '""', '"') || regexp_replace(field, {quoted}, '')"""
     return f"""CASE
         WHEN contains({line}, '"') THEN transform(
             regexp_extract_all(',' || {line}, r',({_LENIENT_FIELD})'),

@@ -80,13 +80,6 @@ def key_profile(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _has_parent(parents: DataFrame, key: Sequence[str]) -> Column:
-    matches = parents.selectExpr(*(f"{name} AS parent_{name}" for name in key))
-    for name in key:
-        matches = matches.where(F.col(f"parent_{name}") == F.col(name).outer())
-    return matches.exists()
-
-
 def count_violations(profile: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """From a ``key_profile``, the ``bad_rows`` for each ``table_name`` and broken kind of rule, ``errcode``.
 
@@ -99,7 +92,9 @@ def count_violations(profile: DataFrame, table: Table, parents: Mapping[str, Dat
     )
     orphaned = F.lit(False)
     for parent in table.parents:
-        orphaned |= F.expr(_all_present(parent.key)) & ~_has_parent(parents[parent.name], parent.key)
+        keys = parents[parent.name].selectExpr(*parent.key, f"true AS in_{parent.name}").distinct()
+        groups = groups.join(keys, list(parent.key), "left")
+        orphaned |= F.expr(f"in_{parent.name} IS NULL AND {_all_present(parent.key)}")
     return (
         groups.withColumn("foreign_key", F.when(orphaned, F.col("row_count")))
         .unpivot("table_name", list(RULES), "errcode", "bad_rows")

@@ -1,16 +1,17 @@
 """Estimating where the latest daily totals will settle once late reports and corrections are in.
 
 Two things are still to come at a cutoff. Counts that have arrived will be corrected, by as much as the
-state's counts of that age were in the past. Counties that have not reported yet may still do so, with the
-chance that such silences ended in the past, and with about the level of their neighbouring days.
+state's counts of that age were in the past. Counties that have not reported yet may still do so, at about
+the level of their neighbouring days. Whether a missing count is late or will never come follows, by Bayes'
+rule, from how regularly the county reports and how often its state's reports take that long.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize
+from tallyhouse.execution import checkpoint, materialize
 from tallyhouse.functions.dates import received_date
 from tallyhouse.model import COUNTY, TYPE_CODES
 from tallyhouse.operators.counts import ARRIVAL, PAIR_KEY, usable_records
@@ -19,6 +20,9 @@ from tallyhouse.sources.inputs import read_input
 # Days older than this are taken as settled and learned from; younger ones give a county's present level.
 SETTLED_AFTER_DAYS = 28
 
+# How regularly a county reports is judged without its latest days, which are mostly still on their way.
+IN_FLIGHT_DAYS = 7
+
 # The weight of a reported day in the estimate of a missing one shrinks by this factor with each day between.
 DAILY_DECAY = 0.7
 
@@ -48,73 +52,81 @@ def _reports(records: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _ages(days: int) -> Column:
+    return F.explode(F.sequence(F.lit(1), F.lit(days)))
+
+
 def _state_habits(settled: DataFrame, days: int) -> DataFrame:
-    """Per state and age, the ``growth`` of counts seen by then, and the ``chance`` that a missing one comes."""
-    never_came = (
-        settled.groupBy(COUNTY)
-        .agg(F.expr("max(age) - min(age) + 1 - count(*) AS never"))
-        .groupBy("statefips")
-        .agg(F.sum("never").alias("never"))
-    )
+    """Per state and age, the ``growth`` of the counts seen by then, and the share of reports that came ``later``."""
+    totals = [F.expr(f"sum(greatest({name}, 0)) AS {name}") for name in ("first", "seen")]
+    # The constants pull a state with little history towards no growth and even odds.
+    growth = """(100 + sum(IF(first_delay < age, seen, 0)))
+        / (100 + sum(IF(first_delay < age, IF(seen_delay < age, seen, first), 0)))"""
+    later = "(0.5D + sum(IF(first_delay >= age, reports, 0))) / (1 + sum(reports))"
     return (
         settled.groupBy("statefips", "first_delay", "seen_delay")
-        .agg(F.count("*").alias("reports"), *(F.expr(f"sum(greatest({name}, 0)) AS {name}") for name in ("first", "seen")))
-        .withColumn("age", F.expr(f"explode(sequence(1, {days}))"))
+        .agg(F.count("*").alias("reports"), *totals)
+        .withColumn("age", _ages(days))
         .groupBy("statefips", "age")
-        .agg(
-            F.expr("sum(IF(first_delay >= age, reports, 0)) AS came_later"),
-            F.expr("sum(IF(first_delay < age, seen, 0)) AS in_the_end"),
-            F.expr("sum(IF(first_delay < age, IF(seen_delay < age, seen, first), 0)) AS at_the_time"),
-        )
-        .join(never_came, "statefips")
-        # The constants pull a state with little history towards no growth and even odds.
-        .selectExpr(
-            "statefips",
-            "age",
-            "(in_the_end + 100) / (at_the_time + 100) AS growth",
-            "(came_later + 0.5D) / (came_later + never + 1) AS chance",
-        )
+        .agg(F.expr(growth).alias("growth"), F.expr(later).alias("later"))
     )
 
 
-def _outstanding(known: DataFrame, days: int) -> DataFrame:
-    """Per state and age, the cases to expect if every recently active county that is missing reports."""
-    weekday_mean = F.avg("cases").over(Window.partitionBy(*COUNTY, F.pmod("age", F.lit(7))))
-    county_mean = F.avg("cases").over(Window.partitionBy(COUNTY))
+def _missing_days(known: DataFrame, days: int) -> DataFrame:
+    """Each recently active county's missing days, with the cases ``expected`` and the county's ``regularity``."""
+    county = Window.partitionBy(COUNTY)
+    weekday = Window.partitionBy(*COUNTY, F.pmod("age", F.lit(7)))
+    days_due = F.greatest(F.max("age").over(county), F.lit(SETTLED_AFTER_DAYS)) - IN_FLIGHT_DAYS
+    habits = {
+        "rhythm": (F.avg("cases").over(weekday) + 0.1) / (F.avg("cases").over(county) + 0.1),
+        "regularity": (F.count_if(F.col("age") > IN_FLIGHT_DAYS).over(county) + 0.5) / (days_due + 1),
+    }
     return (
         known.selectExpr(*COUNTY, "age", "greatest(seen, 0) AS cases")
         .repartition(*COUNTY)
-        .withColumn("rhythm", (weekday_mean + 0.1) / (county_mean + 0.1))
+        .withColumns(habits)
         .where(F.col("age").between(1, max(days, SETTLED_AFTER_DAYS)))
-        .withColumn("wanted", F.expr(f"explode(sequence(1, {days}))"))
+        .withColumn("wanted", _ages(days))
         .withColumn("weight", F.expr(f"pow({DAILY_DECAY}, abs(age - wanted))"))
-        .groupBy(*COUNTY, "wanted")
+        .groupBy(*COUNTY, "regularity", "wanted")
         .agg(
             F.expr("bool_or(age = wanted) AS reported"),
             F.expr("sum(weight * cases) / sum(weight * rhythm) AS level"),
             F.expr("coalesce(avg(rhythm) FILTER (WHERE (age - wanted) % 7 = 0), 1) AS rhythm"),
         )
         .where("NOT reported")
-        .groupBy("statefips", F.col("wanted").alias("age"))
-        .agg(F.expr("sum(level * rhythm) AS outstanding"))
+        .selectExpr(*COUNTY, "wanted AS age", "level * rhythm AS expected", "regularity")
     )
 
 
+def _outstanding(missing: DataFrame) -> DataFrame:
+    """Per state and age, the cases still to come."""
+    chance = "regularity * later / (regularity * later + 1 - regularity)"
+    return missing.groupBy("statefips", "age").agg(F.expr(f"sum(expected * {chance}) AS outstanding"))
+
+
 def nowcast(records: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
     """Each state's last ``days`` before the cutoff's midnight: as seen then, as estimated then, and in the end."""
+    state_day = ["statefips", "age"]
     reports = materialize(_reports(records, cutoff))
     known = reports.where("seen IS NOT NULL").drop("final")
-    totals = reports.where(F.col("age").between(1, days)).groupBy("statefips", "age")
+    states = known.select("statefips").distinct().withColumn("age", _ages(days))
+    habits = states.join(_state_habits(known.where(F.col("age") > SETTLED_AFTER_DAYS), days), state_day, "left")
+    habits = checkpoint(habits.fillna({"growth": 1.0, "later": 0.5}))
+    outstanding = _outstanding(_missing_days(known, days).join(habits, state_day))
+    totals = reports.where(F.col("age").between(1, days)).groupBy(state_day)
     totals = totals.agg(F.sum("seen").alias("seen_cases"), F.sum("final").alias("final_cases"))
-    grid = known.select("statefips").distinct().withColumn("age", F.expr(f"explode(sequence(1, {days}))"))
-    for part in (totals, _state_habits(known.where(F.col("age") > SETTLED_AFTER_DAYS), days), _outstanding(known, days)):
-        grid = grid.join(part, ["statefips", "age"], "left")
-    return grid.fillna({"seen_cases": 0, "final_cases": 0, "outstanding": 0.0, "growth": 1.0, "chance": 0.5}).select(
-        "statefips",
-        F.date_sub(F.lit(cutoff), "age").alias("reportdate"),
-        "seen_cases",
-        "final_cases",
-        F.expr("seen_cases * growth + outstanding * chance AS nowcast"),
+    return (
+        habits.join(totals, state_day, "left")
+        .join(outstanding, state_day, "left")
+        .fillna(0)
+        .select(
+            "statefips",
+            F.date_sub(F.lit(cutoff), "age").alias("reportdate"),
+            "seen_cases",
+            "final_cases",
+            F.expr("seen_cases * growth + outstanding AS nowcast"),
+        )
     )
 
 

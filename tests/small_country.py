@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from tallyhouse.sources.postal_codes import US_POSTAL_CODES
 from tests.support import workbook, write_tables
 
 STATE_LISTING = [
@@ -102,6 +103,7 @@ def as_tables(folder, states=(), areas=(), **others):
         "state_geocodes": [(number, *row) for number, row in enumerate([*STATE_LISTING, *states])],
         "area_geocodes": [(number, *row) for number, row in enumerate([*counties, *areas])],
         "population_estimates": [(1, "050", "24", "033", 800, 900), (2, "050", "24", "510", 620, 590)],
+        "state_postal_codes": [(code, name) for name, code in US_POSTAL_CODES.items()],
         "mortality": MORTALITY,
     }
     return write_tables(folder, **tables | others)

@@ -57,12 +57,14 @@ def read_table(folder, name):
 
 
 def database_over(folder):
-    """A DuckDB connection with a view for each input in a data folder."""
+    """A DuckDB connection with a view for each input; those that the data folder lacks are empty."""
     database = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        else:
+            database.register(name, input_table(name, []))
     return database
 
 

@@ -20,7 +20,7 @@ RECORDS = [
 ]
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
