@@ -14,9 +14,9 @@ TOLERANCE = 1e-6
 
 
 def monotone_changes(lines: DataFrame) -> DataFrame:
-    """The totals that the fit moves, with their ``fitted_total``. Only lines that fall leave the JVM."""
-    falling = lines.where("array_compact(totals) != sort_array(array_compact(totals))").select("row_id", "totals")
-    return falling.mapInArrow(_fit_batches, "row_id bigint, column_no int, total bigint, fitted_total double")
+    """The totals that the fit moves, with their ``fitted_total``. Lines that are in order never leave the JVM."""
+    suspects = lines.where("totals != sort_array(totals)").select("row_id", "totals")
+    return suspects.mapInArrow(_fit_batches, "row_id bigint, column_no int, total bigint, fitted_total double")
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import badly_quoted_sql, split_fields_sql
 from tallyhouse.model import LAYOUTS, Field
-from tallyhouse.operators.relational import evaluate_once
 
 # A line with several faults is rejected for the first of these.
 REASONS = ("quote", "all_null", "width", "date", "number")
@@ -31,8 +30,17 @@ def _field_fault(field: Field, text: str) -> tuple[str, str]:
     return "number", rf"{text} NOT RLIKE r'\A[+-]?\d{{1,{field.width}}}\z'"
 
 
+def _plain_form(field: Field) -> str:
+    """A pattern for values that are good beyond doubt: present, unquoted, within the rule, not 29 February."""
+    if field.type == "string":
+        return f'[^",]{{1,{field.width}}}'
+    if field.type == "date":
+        return r"[1-9]\d{3}-(?!02-29|02-3|(?:04|06|09|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+    return rf"[+-]?\d{{1,{field.width}}}"
+
+
 def reason_sql(layout: str) -> str:
-    """The reason to reject a line, from ``line_text`` and its ``fields``; null for a good line."""
+    """The reason to reject ``line_text``; null for a good line. Most lines pass on one match, unsplit."""
     texts = _texts(layout)
     faults = [
         ("quote", badly_quoted_sql("line_text")),
@@ -40,7 +48,11 @@ def reason_sql(layout: str) -> str:
         *(_field_fault(field, text) for field, text in texts.items()),
     ]
     faults.sort(key=lambda fault: REASONS.index(fault[0]))
-    return "CASE " + " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults) + " END"
+    first_fault = "CASE " + " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults) + " END"
+    return rf"""IF(
+        line_text RLIKE r'\A{",".join(map(_plain_form, texts))}\z',
+        NULL,
+        transform(array({split_fields_sql("line_text")}), fields -> {first_fault})[0])"""
 
 
 def values_sql(layout: str) -> dict[str, str]:
@@ -49,23 +61,27 @@ def values_sql(layout: str) -> dict[str, str]:
 
 
 def classify_lines(lines: DataFrame, layouts: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
-    """Add ``fields`` and ``reason``: null if the line is accepted, ``header`` for a file's first line,
-    ``layout`` if its layout is not among ``layouts``, or else one of ``REASONS``."""
+    """Add ``reason``: null if the line is accepted, ``header`` for a file's first line, ``layout`` if its
+    layout is not among ``layouts``, or else one of ``REASONS``."""
     by_layout = " ".join(f"WHEN file_layout = '{layout}' THEN {reason_sql(layout)}" for layout in layouts)
-    split = evaluate_once(lines, "fields", F.expr(split_fields_sql("line_text")))
-    return evaluate_once(split, "reason", F.expr(f"CASE WHEN line_no = 1 THEN 'header' {by_layout} ELSE 'layout' END"))
+    return lines.withColumn("reason", F.expr(f"CASE WHEN line_no = 1 THEN 'header' {by_layout} ELSE 'layout' END"))
+
+
+def with_values(lines: DataFrame, layout: str, text: str = "line_text") -> DataFrame:
+    """Add the layout's typed columns, read from a column of good lines. They are null where that is."""
+    values = [f"{value} AS {name}" for name, value in values_sql(layout).items()]
+    return lines.withColumn("fields", F.expr(split_fields_sql(text))).selectExpr("* EXCEPT (fields)", *values)
 
 
 def accepted_rows(lines: DataFrame, layout: str) -> DataFrame:
     """The typed rows of one layout's good lines, each with its ``line_id``."""
-    classified = classify_lines(lines.where(F.col("file_layout") == layout), [layout])
-    values = [f"{value} AS {name}" for name, value in values_sql(layout).items()]
-    return classified.where("reason IS NULL").selectExpr("line_id", *values)
+    good = lines.where(f"file_layout = '{layout}' AND line_no != 1 AND {reason_sql(layout)} IS NULL")
+    return with_values(good, layout).select("line_id", *LAYOUTS[layout].columns)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The bad lines of all layouts, unchanged, each with its ``reason``."""
-    return classify_lines(lines).where("reason != 'header'").drop("fields")
+    return classify_lines(lines).where("reason != 'header'")
 
 
 def load_log(lines: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def per_key(keys: Sequence[str]) -> WindowSpec:
+    """A key's rows. Keys are listed from coarse to fine; sorting is faster with the finest first."""
+    return Window.partitionBy(*reversed(keys))
+
+
 def by_date(keys: Sequence[str]) -> WindowSpec:
     """A key's rows in date order; as a frame, those up to the current one."""
-    return Window.partitionBy(*keys).orderBy("reportdate")
+    return per_key(keys).orderBy("reportdate")
 
 
 def with_day_number(rows: DataFrame) -> DataFrame:
@@ -22,7 +27,15 @@ def with_day_number(rows: DataFrame) -> DataFrame:
 
 def calendar_window(keys: Sequence[str], first: int = Window.unboundedPreceding, last: int = 0) -> WindowSpec:
     """A key's rows from ``first`` to ``last`` days after the current one, however many days are missing."""
-    return Window.partitionBy(*keys).orderBy("day_no").rangeBetween(first, last)
+    return per_key(keys).orderBy("day_no").rangeBetween(first, last)
+
+
+def date_of_least(value: Column) -> Column:
+    """The aggregate ``reportdate`` of the least whole-number value that is not null, the earliest on ties.
+
+    The day is added as a fraction because a struct of value and day would make Spark aggregate by sorting.
+    """
+    return F.min_by("reportdate", value + F.expr("unix_date(reportdate) * 0.0000001"))
 
 
 def cumulative_to_daily(total: str, keys: Sequence[str]) -> Column:

@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import month_start, week_start
 from tallyhouse.functions.numbers import RATE_BASE, rate, total_of
 from tallyhouse.model import COUNTY, SERIES, TYPE_CODES
 from tallyhouse.operators.ordering import descending_ranks
-from tallyhouse.operators.series import by_date, fill_calendar
+from tallyhouse.operators.series import by_date, date_of_least, fill_calendar
 from tallyhouse.plans.analytics.basis import read_counts, read_residents
 from tallyhouse.plans.load.screens import AVERAGE, average_deaths
 from tallyhouse.sources.inputs import read_input
@@ -78,7 +78,7 @@ def episodes(cases: DataFrame, residents: DataFrame, weekly_rate: int = 200, min
             F.expr("min(reportdate) AS start_date"),
             F.expr("max(reportdate) AS end_date"),
             F.expr("int(count(*)) AS episode_days"),
-            F.expr("min_by(reportdate, struct(-week_cases, reportdate)) AS peak_date"),
+            date_of_least(-F.col("week_cases")).alias("peak_date"),
             F.expr("max(week_cases) AS peak_cases"),
         )
         .where(F.col("episode_days") >= min_days)

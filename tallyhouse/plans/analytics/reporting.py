@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.model import COUNTY, COUNTY_DAY, SERIES
-from tallyhouse.operators.series import by_date, calendar_window, with_day_number
+from tallyhouse.operators.series import by_date, calendar_window, date_of_least, per_key, with_day_number
 from tallyhouse.plans.analytics.basis import read_counts
 
 
@@ -14,17 +14,11 @@ def negative_counts(counts: DataFrame) -> DataFrame:
     series = counts.groupBy(SERIES).agg(
         F.expr("count_if(quantity < 0) AS negative_days"),
         F.expr("sum(least(quantity, 0)) AS negative_total"),
-        F.expr("sum(greatest(quantity, 0)) AS positive_total"),
-        F.expr("min(struct(quantity, reportdate)) FILTER (WHERE quantity < 0) AS worst"),
-    )
-    return series.where("negative_days > 0").selectExpr(
-        *SERIES,
-        "negative_days",
-        "negative_total",
-        "worst.quantity AS worst_quantity",
-        "worst.reportdate AS worst_date",
-        "try_divide(-negative_total, positive_total) AS share_taken_back",
+        F.expr("min(quantity) AS worst_quantity"),
+        date_of_least(F.expr("IF(quantity < 0, quantity, NULL)")).alias("worst_date"),
+        F.expr("try_divide(-sum(least(quantity, 0)), sum(greatest(quantity, 0))) AS share_taken_back"),
     )
+    return series.where("negative_days > 0")
 
 
 def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +47,7 @@ def backlog_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_over_silent_days(cases: DataFrame) -> DataFrame:
     """Share each positive count with the run of zeros before it. The latest days take the remainder."""
     earlier = by_date(COUNTY).rowsBetween(Window.unboundedPreceding, -1)
-    backwards = Window.partitionBy(*COUNTY, "run_no").orderBy(F.desc("reportdate"))
+    backwards = per_key(["run_no", *COUNTY]).orderBy(F.desc("reportdate"))
     whole_run = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = {
         "released": F.sum("quantity").over(whole_run),

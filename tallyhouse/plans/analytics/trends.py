@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.model import COUNTY, COUNTY_DAY, SERIES, SERIES_DAY
-from tallyhouse.operators.series import by_date, calendar_window, fill_calendar, with_day_number
+from tallyhouse.operators.series import by_date, calendar_window, date_of_least, fill_calendar, with_day_number
 from tallyhouse.plans.analytics.basis import read_counts
 
 # The relative chance that a case infects someone 1, 2, ... 9 days later.
@@ -80,7 +80,7 @@ def milestones(counts: DataFrame) -> DataFrame:
         reached("c", 1).alias("first_case"),
         reached("c", 100).alias("hundredth_case"),
         reached("d", 1).alias("first_death"),
-        F.expr("max_by(reportdate, struct(week_total, -day_no)) FILTER (WHERE type_code = 'c') AS peak_date"),
+        date_of_least(F.expr("IF(type_code = 'c', -week_total, NULL)")).alias("peak_date"),
         F.expr("max(week_total) FILTER (WHERE type_code = 'c') AS peak_cases"),
     )
 

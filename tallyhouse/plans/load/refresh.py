@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently, lookup_side
+from tallyhouse.execution import concurrently, lookup_side, side_by_side
 from tallyhouse.functions.codes import translate
 from tallyhouse.model import COUNTY, WAREHOUSE
 from tallyhouse.operators.line_rules import accepted_rows, load_log
@@ -118,17 +118,23 @@ def feeds_to_facts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     load = Load(Store(spark, out_dir))
 
-    def prepare_feed() -> DataFrame:
+    def report_losses(feed: Feed) -> None:
         with load.logging_failures("prepare_daily"):
-            files = newest_files(read_input(spark, data_dir, "feed_files"))
-            feed = Feed.of(files, read_input(spark, data_dir, "feed_rows"))
             load.draft.report("refused_files", feed.refused())
             load.draft.report("superseded_cells", _superseded_cells(feed))
-            return feed.daily().withColumn("position", F.struct("row_id", "column_no"))
 
-    load_geography = partial(load.run, GEOGRAPHY_STEPS, partial(read_source, spark, data_dir))
-    daily, _ = concurrently(spark, [prepare_feed, load_geography])
-    load.run(FACT_STEPS, lambda _: daily).publish()
+    with side_by_side(spark) as start:
+
+        def source(name: str) -> DataFrame:
+            if name != "daily":
+                return read_source(spark, data_dir, name)
+            files = newest_files(read_input(spark, data_dir, "feed_files"))
+            feed = Feed.of(files, read_input(spark, data_dir, "feed_rows"))
+            start(report_losses, feed)
+            return feed.daily().withColumn("position", F.expr(f"row_id * {2**32}BD + column_no"))
+
+        load.run(FACT_STEPS, source)
+    load.publish()
     return spark.table(FACT_VIEW)
 
 

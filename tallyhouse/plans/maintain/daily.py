@@ -1,56 +1,51 @@
 """Keeping a table of daily counts up to date as records arrive, and keeping the history of its values."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize, observed
+from tallyhouse.execution import materialize
 from tallyhouse.functions.dates import month_start, received_date, time_literal
-from tallyhouse.model import SERIES_DAY, TYPE_CODES
-from tallyhouse.operators.changes import compare, versions
-from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, latest_records, usable_records
+from tallyhouse.model import SERIES_DAY
+from tallyhouse.operators.changes import versions
+from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, in_arrival_order, latest_records, usable_records
 from tallyhouse.operators.relational import latest_per_key
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.months import replace_months
+from tallyhouse.sources.months import KeyedTable, replace_months
 from tallyhouse.sources.store import Store
 
-# What one row of a batch's comparison with the stored rows adds to each figure of the log.
-_EFFECTS = {
-    "inserted": "int(merge_action = 'insert')",
-    "updated": "int(merge_action = 'update')",
-    "unchanged": "int(merge_action = 'keep')",
-    "added_quantity": "new_quantity - coalesce(old_quantity, 0)",
-}
+DAILY_COUNTS = KeyedTable(
+    "daily_counts", COUNT_KEY, partial(latest_per_key, keys=COUNT_KEY, order=["batch_month"], values=["quantity"])
+)
 _LOG_FIGURES = ["inserted", "updated", "unchanged", "stored_rows", "stored_total"]
 
 
-def upsert_batch(store: Store, batch_month: date, counts: DataFrame, months: list[str]) -> None:
-    """Upsert one batch's counts, which lie in ``months``, into ``daily_counts``, unless that has been done.
+def upsert_batch(store: Store, batch_month: date, counts: DataFrame) -> None:
+    """Upsert one batch's counts into ``daily_counts``, unless that batch is already finished.
 
-    What the batch changed is counted while it is written and goes into the notes of the same release, so
-    the table and its log cannot disagree.
+    What the batch changed goes into the notes of the same release, so the table and its log cannot disagree.
     """
     draft = store.draft()
     last = draft.notes.get("upsert", {"batch_month": "", "measures": {}})
     if batch_month.isoformat() <= last["batch_month"]:
         return
-    stored = draft.read("daily_counts", months) if "daily_counts" in draft else counts.limit(0)
-    metrics = {
-        f"{code}_{name}": F.expr(f"coalesce(sum(IF(type_code = '{code}', {share}, 0)), 0)")
-        for code in TYPE_CODES.values()
-        for name, share in _EFFECTS.items()
-    }
-    merged, seen = observed(compare(stored, counts, COUNT_KEY, "quantity"), **metrics)
-    rows = merged.selectExpr(*SERIES_DAY, "coalesce(new_quantity, old_quantity) AS quantity")
-    replace_months(draft, "daily_counts", rows, months)
-
-    measures, effects = {}, seen.get
-    for code in TYPE_CODES.values():
-        before = last["measures"].get(code, {"stored_rows": 0, "stored_total": 0})
-        entry = measures[code] = {name: effects[f"{code}_{name}"] for name in _EFFECTS}
-        entry["stored_rows"] = before["stored_rows"] + entry["inserted"]
-        entry["stored_total"] = before["stored_total"] + entry.pop("added_quantity")
+    upsert = DAILY_COUNTS.upsert(draft, counts.withColumn("batch_month", F.lit(batch_month)))
+    compared = upsert.batch().join(upsert.before().selectExpr(*COUNT_KEY, "quantity AS replaced"), COUNT_KEY, "left")
+    effects = compared.groupBy("type_code").agg(
+        F.expr("count_if(replaced IS NULL) AS inserted"),
+        F.expr("count_if(replaced != quantity) AS updated"),
+        F.expr("count_if(replaced = quantity) AS unchanged"),
+        F.expr("sum(quantity - coalesce(replaced, 0)) AS added"),
+    )
+    idle = {"inserted": 0, "updated": 0, "unchanged": 0}
+    measures = {code: figures | idle for code, figures in last["measures"].items()}
+    for effect in effects.collect():
+        figures = measures.setdefault(effect.type_code, dict.fromkeys(_LOG_FIGURES, 0))
+        figures.update({name: effect[name] for name in idle})
+        figures["stored_rows"] += effect.inserted
+        figures["stored_total"] += effect.added
     draft.notes["upsert"] = {"batch_month": batch_month.isoformat(), "measures": measures}
     draft.publish()
 
@@ -60,7 +55,8 @@ def upsert_log(store: Store) -> DataFrame:
     figures = ", ".join(f"{name} bigint" for name in _LOG_FIGURES)
     notes = store.history(f"upsert struct<batch_month date, measures map<string, struct<{figures}>>>")
     entries = notes.select("upsert.batch_month", F.explode("upsert.measures").alias("type_code", "figures"))
-    return entries.select("batch_month", "type_code", "figures.*").where("inserted + updated + unchanged > 0").distinct()
+    entries = entries.select("batch_month", "type_code", "figures.*")
+    return entries.where("inserted + updated + unchanged > 0").distinct()
 
 
 def incremental_fact_upsert(
@@ -73,27 +69,18 @@ def incremental_fact_upsert(
     """
     store = Store(spark, out_dir)
     records = usable_records(read_input(spark, data_dir, "staged_daily"))
+    records = in_arrival_order(records).withColumn("batch_month", month_start(received_date()))
     if last := store.current().notes.get("upsert"):
-        records = records.where(F.col("received_at") >= _midnight(_next_month(date.fromisoformat(last["batch_month"]))))
+        records = records.where(F.col("batch_month") > date.fromisoformat(last["batch_month"]))
     if before:
-        records = records.where(F.col("received_at") < _midnight(before.replace(day=1)))
-    records = records.withColumn("batch_month", month_start(received_date()))
-    winners = latest_per_key(records, [*COUNT_KEY, "batch_month"], ARRIVAL, ["quantity"]).drop(*ARRIVAL)
+        records = records.where(F.col("batch_month") < before.replace(day=1))
+    winners = records.groupBy(*COUNT_KEY, "batch_month").agg(F.max_by("quantity", "position").alias("quantity"))
     winners = materialize(winners, "batch_month")
-    batches = winners.groupBy("batch_month").agg(F.collect_set(month_start()).cast("array<string>"))
-    for batch_month, months in sorted(batches.collect()):
-        upsert_batch(store, batch_month, winners.where(F.col("batch_month") == batch_month), months)
+    for (batch_month,) in sorted(winners.select("batch_month").distinct().collect()):
+        upsert_batch(store, batch_month, winners.where(F.col("batch_month") == batch_month))
     return upsert_log(store)
 
 
-def _next_month(day: date) -> date:
-    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
-
-
-def _midnight(day: date) -> Column:
-    return F.lit(day).cast("timestamp_ntz")
-
-
 def backfill_month(
     spark: SparkSession,
     data_dir: str,
@@ -113,7 +100,7 @@ def backfill_month(
         draft.replace("daily_records", known.select(columns), month_start())
         draft.publish()
     first_day = month.replace(day=1)
-    reloaded = latest_records(records.where((F.col("reportdate") >= first_day) & (F.col("reportdate") < _next_month(month))))
+    reloaded = latest_records(records.where(F.col("reportdate").between(first_day, F.last_day(F.lit(first_day)))))
     draft = store.draft()
     replace_months(draft, "daily_records", reloaded.select(columns), [first_day.isoformat()])
     return draft.publish().read("daily_records")

@@ -4,21 +4,15 @@ The samples never leave their tasks. Spark sums their products, which reduces ea
 system of normal equations, whatever its size.
 """
 
-from itertools import combinations_with_replacement
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import ship_with_tasks
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import total_of
 from tallyhouse.model import COUNTY, TYPE_CODES
+from tallyhouse.operators.relational import evaluate_once
 from tallyhouse.plans.analytics.basis import read_counts
 
-ship_with_tasks(__name__)
-
 
 def lagged_samples(counts: DataFrame, weeks: int) -> DataFrame:
     """The county weeks that have ``deaths``, and cases in each of the weeks before, as ``cases_1`` and so on."""
@@ -32,27 +26,27 @@ def lagged_samples(counts: DataFrame, weeks: int) -> DataFrame:
     return weekly.select("statefips", "deaths", *earlier).dropna()
 
 
+def _eliminate(pivot: int) -> Column:
+    """One step of Gauss-Jordan elimination. The penalty keeps every pivot positive, so none needs choosing."""
+    return F.expr(f"""transform(equations, (equation, at) -> zip_with(
+        equation,
+        transform(equations[{pivot}], term -> term / equations[{pivot}][{pivot}]),
+        (term, unit) -> IF(at = {pivot}, unit, term - equation[{pivot}] * unit)))""")
+
+
 def fit_death_lags(counts: DataFrame, weeks: int = 4, penalty: float = 1.0) -> DataFrame:
     """Per state and ``lag_weeks``, the deaths that follow from one case. There is no intercept."""
     predictors = [f"cases_{lag}" for lag in range(1, weeks + 1)]
 
-    @F.pandas_udf("array<double>")
-    def solve(products: pd.Series) -> pd.Series:
-        rows, columns = np.triu_indices(weeks + 1)
-        moments = np.empty((len(products), weeks + 1, weeks + 1))
-        moments[:, rows, columns] = moments[:, columns, rows] = np.stack(products)
-        solutions = np.linalg.solve(moments[:, :weeks, :weeks] + penalty * np.eye(weeks), moments[:, :weeks, weeks:])
-        return pd.Series(list(solutions[:, :, 0]))
-
-    pairs = combinations_with_replacement([*predictors, "deaths"], 2)
-    products = F.array(*(F.expr(f"sum({left} * {right})") for left, right in pairs))
-    return (
-        lagged_samples(counts, weeks)
-        .groupBy("statefips")
-        .agg(products.alias("products"), F.count("*").alias("sample_count"))
-        .select("statefips", "sample_count", F.posexplode(solve("products")).alias("offset", "coefficient"))
-        .selectExpr("statefips", "offset + 1 AS lag_weeks", "coefficient", "sample_count")
-    )
+    def equation(left: str) -> Column:
+        return F.array(*(F.expr(f"sum({left} * {right}) + {penalty * (left == right)}") for right in [*predictors, "deaths"]))
+
+    states = lagged_samples(counts, weeks).groupBy("statefips")
+    states = states.agg(F.array(*map(equation, predictors)).alias("equations"), F.count("*").alias("sample_count"))
+    for pivot in range(weeks):
+        states = evaluate_once(states, "equations", _eliminate(pivot))
+    solved = states.select("statefips", "sample_count", F.posexplode("equations").alias("at", "equation"))
+    return solved.selectExpr("statefips", "at + 1 AS lag_weeks", f"equation[{weeks}] AS coefficient", "sample_count")
 
 
 def death_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.execution import concurrently, materialize, spread
 from tallyhouse.functions.codes import measure_of, type_code_of

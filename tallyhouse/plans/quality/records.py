@@ -7,6 +7,7 @@ from tallyhouse.functions.dates import received_date
 from tallyhouse.model import COUNTY, COUNTY_DAY, SERIES, TYPE_CODES
 from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, PAIR_KEY, pair_measures, usable_records
 from tallyhouse.operators.relational import latest_per_key
+from tallyhouse.operators.series import by_date
 from tallyhouse.plans.load.facts import known_counties
 from tallyhouse.plans.load.staged import staged_daily, staged_population
 from tallyhouse.sources.inputs import read_input
@@ -63,7 +64,7 @@ def missing_stretches(records: DataFrame) -> DataFrame:
     """Each run of days that a series lacks, from its own first day to the last day of any series."""
     usable = usable_records(records)
     last_day = usable.agg(F.max("reportdate")).scalar()
-    following = F.lead("reportdate").over(Window.partitionBy(SERIES).orderBy("reportdate"))
+    following = F.lead("reportdate").over(by_date(SERIES))
     return (
         usable.select(COUNT_KEY)
         .distinct()

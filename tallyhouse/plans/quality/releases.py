@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.execution import shuffle_partitions
 from tallyhouse.model import COUNTY, SERIES, SERIES_DAY
-from tallyhouse.operators.counts import COUNT_KEY
 from tallyhouse.operators.ordering import adjacent_value, ordered_slices
-from tallyhouse.operators.series import cumulative_to_daily
+from tallyhouse.operators.series import cumulative_to_daily, per_key
 from tallyhouse.operators.wide import last_line_per_county, shared_dates, unpivot_series
 from tallyhouse.plans.prepare.feeds import RELEASE_ORDER, Feed
 from tallyhouse.sources.inputs import read_input
@@ -54,11 +54,16 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_first_published(feed: Feed) -> DataFrame:
-    """Each day's total from the first release that had it, and the daily counts between those totals."""
-    cells = unpivot_series(feed.county_lines(), [*SERIES, *RELEASE_ORDER]).where("NOT repeated")
-    first = cells.groupBy(COUNT_KEY).agg(F.min(F.struct(*RELEASE_ORDER, "total")).alias("first"))
-    totals = first.select(*SERIES_DAY, "first.file_id", "first.total")
-    return totals.withColumn("quantity", cumulative_to_daily("total", SERIES))
+    """Each day's total from the first release that had it, and the daily counts between those totals.
+
+    A county has one line in each release. Those are brought together whole and only then unpivoted.
+    """
+    lines = last_line_per_county(feed.complete_lines())
+    lines = lines.repartition(shuffle_partitions(lines.sparkSession), *COUNTY).join(feed.accepted(), "file_id")
+    cells = unpivot_series(lines, [*SERIES, *RELEASE_ORDER]).where("NOT repeated")
+    day_before = F.lag("reportdate").over(per_key(SERIES).orderBy("reportdate", *RELEASE_ORDER))
+    first = cells.withColumn("day_before", day_before).where("day_before IS DISTINCT FROM reportdate")
+    return first.select(*SERIES_DAY, "file_id", "total", cumulative_to_daily("total", SERIES).alias("quantity"))
 
 
 def first_reported_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,10 +62,10 @@ def declare_staging_view(spark: SparkSession, database: str, layout: str, folder
         CREATE OR REPLACE VIEW {quoted(database)}.{LAYOUTS[layout].name} AS
         SELECT {values}
         FROM (
-            SELECT value AS line_text, explode(array({split_fields_sql("value")})) AS fields
-            FROM text.{quoted(folder)} WITH (recursiveFileLookup = 'true')
+            SELECT {split_fields_sql("line_text")} AS fields
+            FROM (SELECT value AS line_text FROM text.{quoted(folder)} WITH (recursiveFileLookup = 'true'))
+            WHERE {reason_sql(layout)} IS NULL
         )
-        WHERE {reason_sql(layout)} IS NULL
     """)
 
 

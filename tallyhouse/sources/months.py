@@ -1,30 +1,84 @@
-"""Tables stored in one partition per month, so that a change rewrites only the months it touches."""
+"""Tables stored in one partition per month of ``reportdate``, so that a change touches only its own months."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.relational import union_all
-from tallyhouse.sources.store import Draft
+from tallyhouse.sources.store import Draft, Release
+
+# A month is rewritten as one layer once this many have piled up in it.
+MAX_LAYERS = 12
 
 
 def months_of(rows: DataFrame) -> list[str]:
-    """The partitions in which rows lie, by ``reportdate``. The calendar bounds their number."""
+    """The partitions in which rows lie. The calendar bounds their number."""
     return sorted(month for (month,) in rows.select(month_start().cast("string")).distinct().collect())
 
 
-def replace_months(draft: Draft, name: str, rows: DataFrame, months: list[str]) -> None:
+def replace_months(draft: Draft, name: str, rows: DataFrame, months: Sequence[str]) -> None:
     """Put rows in the place of some months of a table, creating it if need be."""
     draft.append(name, rows, month_start(), replacing=months)
 
 
-def upsert(draft: Draft, name: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Fold new rows into a table and return the months rewritten.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that takes upserts at the cost of the batch rather than of the table.
 
-    ``resolve`` gets the new rows together with the stored rows of their months, and keeps one per key.
+    One county that resends its history touches every month, so rewriting the touched months would rewrite
+    everything. Instead each batch is added as a layer, and ``resolve``, which keeps one row per key, is
+    applied when a month with several layers is read or compacted.
     """
-    months = months_of(rows)
-    stored = [draft.read(name, months)] if name in draft else []
-    replace_months(draft, name, resolve(union_all([rows, *stored])), months)
-    return months
+
+    name: str
+    key: Sequence[str]
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def read(self, release: Release) -> DataFrame:
+        """The table as it stands, with one row per key."""
+        layers = release.layers(self.name)
+        single = [month for month, count in layers.items() if count == 1]
+        layered = [month for month, count in layers.items() if count > 1]
+        return release.read(self.name, single).unionByName(self.resolve(release.read(self.name, layered)))
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> "Upsert":
+        """Add rows that have one row per key among themselves."""
+        if crowded := [month for month, count in draft.layers(self.name).items() if count >= MAX_LAYERS]:
+            replace_months(draft, self.name, self.resolve(draft.read(self.name, crowded)), crowded)
+        earlier = draft.snapshot()
+        return Upsert(self, earlier, draft.append(self.name, rows, month_start()))
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """What an upsert did to the keys of its batch, for those who keep something else in step with the table."""
+
+    table: KeyedTable
+    earlier: Release
+    added: Release
+
+    def batch(self) -> DataFrame:
+        """The rows that were offered."""
+        return self.added.read(self.table.name)
+
+    def before(self) -> DataFrame:
+        """The rows that these keys had.
+
+        Each month is joined by itself, so Spark broadcasts the few keys that reach into an old month
+        instead of shuffling that month.
+        """
+        name, key = self.table.name, list(self.table.key)
+        rivals = [
+            self.earlier.read(name, [month]).join(self.added.read(name, [month]), key, "left_semi")
+            for month in self._shared_months()
+        ]
+        return self.table.resolve(union_all(rivals)) if rivals else self.batch().limit(0)
+
+    def after(self) -> DataFrame:
+        """The rows that these keys have now."""
+        return self.table.resolve(self.batch().unionByName(self.before())) if self._shared_months() else self.batch()
+
+    def _shared_months(self) -> list[str]:
+        return sorted(self.added.layers(self.table.name).keys() & self.earlier.layers(self.table.name).keys())

@@ -6,7 +6,6 @@ never see half of a load, a failed job leaves the previous release as it was, an
 or overwritten. A store expects one writer at a time.
 """
 
-import copy
 import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -67,6 +66,11 @@ class Release:
         wanted = stored if partitions is None else partitions
         return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
 
+    def layers(self, name: str) -> dict[str, int]:
+        """For each partition of a dataset, the number of writes that it is made of."""
+        stored = self.datasets[name]["partitions"] if name in self else {}
+        return {partition: len(folders) for partition, folders in stored.items()}
+
     def storage_clause(self, name: str) -> str:
         """The end of a ``CREATE TABLE`` statement that exposes an unpartitioned dataset in place."""
         (folder,) = self.folders(name)
@@ -103,13 +107,18 @@ class Draft(Release):
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Column | None = None, replacing: Collection[str] = ()
-    ) -> None:
-        """Add rows to a table, in place of the partitions in ``replacing``. No other file is rewritten."""
+    ) -> Release:
+        """Add rows to a table, in place of the partitions in ``replacing``. No other file is rewritten.
+
+        Returns a view of the store in which the table consists of the added rows alone.
+        """
+        added = {"schema": _schema_of(rows), "partitions": self._write(name, rows, partition_by)}
         stored = self.datasets[name]["partitions"] if name in self else {}
         partitions = {partition: folders for partition, folders in stored.items() if partition not in replacing}
-        for partition, folders in self._write(name, rows, partition_by).items():
+        for partition, folders in added["partitions"].items():
             partitions[partition] = partitions.get(partition, []) + folders
-        self.datasets[name] = {"schema": _schema_of(rows), "partitions": partitions}
+        self.datasets[name] = added | {"partitions": partitions}
+        return Release(self.spark, self.root, self.number, {name: added})
 
     def replace_bucketed(self, schemas: Mapping[str, str], rows: DataFrame, by: Sequence[str], count: int) -> None:
         """Replace several tables in one pass over rows that name theirs in ``table_name``.
@@ -137,11 +146,15 @@ class Draft(Release):
             log.warning("%s: %d rows, see %s", name, count, self.folders(name)[-1])
         return count
 
+    def snapshot(self) -> Release:
+        """The draft as it is now, unaffected by later writes."""
+        return Release(self.spark, self.root, self.number, dict(self.datasets), dict(self.notes))
+
     def publish(self) -> Release:
         """Make everything visible at once. Fails if another release has appeared since the draft began."""
         content = {"datasets": self.datasets, "notes": self.notes}
         files.create_json(self.spark, f"{self.root}/releases/{self.number:010d}.json", content)
-        return Release(self.spark, self.root, self.number, **copy.deepcopy(content))
+        return self.snapshot()
 
     def _unused_folder(self, name: str) -> str:
         return f"data/{name}/{self.number:06d}-{uuid.uuid4().hex[:12]}"

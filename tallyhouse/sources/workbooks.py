@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize, ship_with_tasks
+from tallyhouse.execution import materialize, ship_with_tasks, spread
 from tallyhouse.functions.numbers import parse_integer
 
 ship_with_tasks(__name__)
@@ -37,7 +37,7 @@ def read_workbooks(landed: DataFrame) -> Workbooks:
     """Unpack the first sheet of every landed workbook, once. A damaged file never stops the others."""
     books = landed.where(F.col("file_kind").isin(*SHEETS)).select("landing_id", "file_name", "file_kind", "file_bytes")
     schema = "landing_id bigint, row_no int, " + ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
-    unpacked = materialize(books.mapInArrow(_unpack, schema))
+    unpacked = materialize(spread(books, "landing_id").mapInArrow(_unpack, schema))
     return Workbooks(
         unpacked.where("error IS NULL").select("landing_id", "file_kind", "row_no", *CELLS),
         unpacked.where("error IS NOT NULL").select("landing_id", "file_name", "error"),

@@ -2,5 +2,5 @@
 
 Reports and corrections come months late and none may be dropped, so no watermark could ever release state.
 The jobs therefore keep their state in stored tables, partitioned by month, rather than in the executors'
-state stores, and a batch reads only the partitions that it touches.
+state stores, and a batch reads only the partitions that it touches and writes only its own rows.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import concurrently
 from tallyhouse.functions.codes import measure_of
 from tallyhouse.model import COUNTY_DAY
-from tallyhouse.operators.line_rules import classify_lines, values_sql
+from tallyhouse.operators.line_rules import classify_lines, with_values
 from tallyhouse.operators.relational import latest_per_key
 from tallyhouse.plans.prepare.feeds import DAILY_COLUMNS, landed_feed
 from tallyhouse.sources.inputs import read_input_stream
@@ -18,10 +18,13 @@ from tallyhouse.streaming.batches import BATCH_BYTES, apply_batches
 def route_lines(lines: DataFrame) -> DataFrame:
     """Give each daily line its ``route``. Good lines have typed values, rejected ones their text and reason."""
     classified = classify_lines(lines.where("file_layout = 'daily' AND line_no != 1"), ["daily"])
-    values = [f"IF(reason IS NULL, {value}, NULL) AS {name}" for name, value in values_sql("daily").items()]
-    rejected_text = "IF(reason IS NULL, NULL, line_text) AS line_text"
-    route = F.when(F.col("reason").isNull(), F.coalesce(measure_of(), F.lit("unrouted"))).otherwise("rejected")
-    return classified.selectExpr("line_id", "file_name", "line_no", *values, rejected_text, "reason").withColumn("route", route)
+    good = F.col("reason").isNull()
+    columns = {
+        "route": F.when(good, F.coalesce(measure_of(), F.lit("unrouted"))).otherwise("rejected"),
+        "line_text": F.when(~good, F.col("line_text")),
+    }
+    typed = with_values(classified.withColumn("good_text", F.when(good, F.col("line_text"))), "daily", "good_text")
+    return typed.withColumns(columns).drop("good_text", "file_layout")
 
 
 def stream_staged_ingest(

@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently, lookup_side
+from tallyhouse.execution import lookup_side, side_by_side
 from tallyhouse.functions.dates import month_start, received_date, time_literal, utc_time
 from tallyhouse.model import COUNTY, COUNTY_DAY, TYPE_CODES
-from tallyhouse.operators.counts import ARRIVAL, PAIR_KEY, latest_records, usable_records
+from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, PAIR_KEY, latest_records, usable_records
 from tallyhouse.operators.relational import latest_per_key, union_all
 from tallyhouse.plans.load.facts import known_counties
 from tallyhouse.plans.load.screens import incomplete_records, keep_known_counties
 from tallyhouse.sources.inputs import read_input_stream
-from tallyhouse.sources.months import replace_months, upsert
+from tallyhouse.sources.months import KeyedTable
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.batches import BATCH_BYTES, apply_batches
 
@@ -25,16 +25,31 @@ from tallyhouse.streaming.batches import BATCH_BYTES, apply_batches
 LATE_AFTER_DAYS = 7
 
 
-def upsert_measures(counties: DataFrame, draft: Draft, records: DataFrame) -> None:
-    """Upsert a batch into ``cases`` and ``deaths``, stamped with the present time; set incomplete rows aside."""
-    stamped = records.withColumn("loaddate", time_literal(utc_time()))
-    latest = partial(latest_per_key, keys=PAIR_KEY, order=ARRIVAL, values=["quantity", "loaddate"])
+def _latest_stamped(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, PAIR_KEY, ARRIVAL, ["quantity", "loaddate"])
+
+
+def _merge_sides(sides: DataFrame) -> DataFrame:
+    """Per county day, each measure's latest record and its first arrival."""
+    return sides.groupBy(PAIR_KEY).agg(
+        *(F.expr(f"max({name}_latest) AS {name}_latest") for name in TYPE_CODES),
+        *(F.expr(f"min({name}_first) AS {name}_first") for name in TYPE_CODES),
+    )
 
-    def upsert_measure(name: str) -> None:
-        upsert(draft, name, keep_known_counties(usable_records(stamped, TYPE_CODES[name]), counties), latest)
 
-    set_aside = partial(draft.report, "measures_set_aside", incomplete_records(records, counties), keep_earlier=True)
-    concurrently(draft.spark, [*(partial(upsert_measure, name) for name in TYPE_CODES), set_aside])
+LIVE_MEASURES = {name: KeyedTable(f"live_{name}", PAIR_KEY, _latest_stamped) for name in TYPE_CODES}
+COUNTY_DAYS = KeyedTable("county_days", PAIR_KEY, _merge_sides)
+COUNTY_COUNTS = KeyedTable("county_counts", COUNT_KEY, latest_records)
+
+
+def upsert_measures(counties: DataFrame, draft: Draft, records: DataFrame) -> None:
+    """Upsert a batch into ``live_cases`` and ``live_deaths``, stamped with the time; set incomplete rows aside."""
+    stamped = records.withColumn("loaddate", time_literal(utc_time()))
+    with side_by_side(draft.spark) as start:
+        for name, table in LIVE_MEASURES.items():
+            winners = _latest_stamped(usable_records(stamped, TYPE_CODES[name]))
+            start(table.upsert, draft, keep_known_counties(winners, counties))
+        draft.report("live_set_aside", incomplete_records(records, counties), keep_earlier=True)
 
 
 def stream_load_measures(
@@ -45,26 +60,18 @@ def stream_load_measures(
     records = read_input_stream(spark, data_dir, "staged_daily", batch_bytes)
     release = apply_batches(records, Store(spark, out_dir), "load_measures", partial(upsert_measures, counties))
     return union_all(
-        release.read(name).select(F.lit(name).alias("table_name"), *COUNTY_DAY, "quantity", "record_id")
-        for name in TYPE_CODES
+        table.read(release).select(F.lit(name).alias("table_name"), *COUNTY_DAY, "quantity", "record_id")
+        for name, table in LIVE_MEASURES.items()
     )
 
 
-def _merge_sides(sides: DataFrame) -> DataFrame:
-    """Per county day, each measure's latest record and first arrival, the ``pair``, and whether that changed."""
-    merged = sides.groupBy(PAIR_KEY).agg(
-        *(F.expr(f"max({name}_latest) AS {name}_latest") for name in TYPE_CODES),
-        *(F.expr(f"min({name}_first) AS {name}_first") for name in TYPE_CODES),
-        F.expr("max(pair) AS pair"),
+def _pairs(county_days: DataFrame) -> DataFrame:
+    return county_days.where("cases_first IS NOT NULL AND deaths_first IS NOT NULL").selectExpr(
+        *COUNTY_DAY,
+        "cases_latest.quantity AS cases",
+        "deaths_latest.quantity AS deaths",
+        "greatest(cases_first, deaths_first) AS paired_at",
     )
-    pair = F.expr("""IF(
-        cases_first IS NULL OR deaths_first IS NULL,
-        NULL,
-        struct(
-            cases_latest.quantity AS cases,
-            deaths_latest.quantity AS deaths,
-            greatest(cases_first, deaths_first) AS paired_at))""")
-    return merged.withColumns({"pair": pair, "changed": ~pair.eqNullSafe(F.col("pair"))})
 
 
 def align_batch(draft: Draft, records: DataFrame) -> None:
@@ -74,11 +81,11 @@ def align_batch(draft: Draft, records: DataFrame) -> None:
         *PAIR_KEY,
         *(f"IF(type_code = '{code}', {latest}, NULL) AS {name}_latest" for name, code in TYPE_CODES.items()),
         *(f"IF(type_code = '{code}', received_at, NULL) AS {name}_first" for name, code in TYPE_CODES.items()),
-        "NULL AS pair",
     )
-    months = upsert(draft, "county_days", sides, _merge_sides)
-    changed = draft.read("county_days", months).where("changed")
-    draft.append("pair_changes", changed.select(*COUNTY_DAY, "pair.*", F.lit(draft.number).alias("release_no")))
+    upsert = COUNTY_DAYS.upsert(draft, _merge_sides(sides))
+    pairs = _pairs(upsert.after())
+    changed = pairs.join(_pairs(upsert.before()), pairs.columns, "left_anti")
+    draft.append("pair_changes", changed.withColumn("release_no", F.lit(draft.number)))
 
 
 def stream_align_measures(
@@ -87,18 +94,21 @@ def stream_align_measures(
     """Pair each county day's cases and deaths as they arrive, and update the pair when either is corrected."""
     records = read_input_stream(spark, data_dir, "staged_daily", batch_bytes)
     release = apply_batches(records, Store(spark, out_dir), "align_measures", align_batch)
-    return release.read("county_days").where("pair IS NOT NULL").select(*COUNTY_DAY, "pair.*")
+    return _pairs(COUNTY_DAYS.read(release))
 
 
 def total_batch(draft: Draft, records: DataFrame) -> None:
-    """Upsert a batch into ``county_counts`` and sum the months that it touched anew into ``state_totals``."""
-    months = upsert(draft, "county_counts", usable_records(records), latest_records)
-    totals = (
-        draft.read("county_counts", months)
-        .groupBy("statefips", "type_code", "reportdate")
-        .agg(F.count("*").alias("counties"), F.sum("quantity").alias("total"))
-    )
-    replace_months(draft, "state_totals", totals, months)
+    """Upsert a batch into ``county_counts``, and move ``state_totals`` by the difference that this made."""
+    upsert = COUNTY_COUNTS.upsert(draft, latest_records(usable_records(records)))
+    state_day = ["statefips", "type_code", "reportdate"]
+    entries = [
+        upsert.after().selectExpr(*state_day, "1L AS counties", "quantity AS total"),
+        upsert.before().selectExpr(*state_day, "-1L AS counties", "-quantity AS total"),
+    ]
+    if "state_totals" in draft:
+        entries.append(draft.read("state_totals"))
+    sums = [F.sum(name).alias(name) for name in ("counties", "total")]
+    draft.replace("state_totals", union_all(entries).groupBy(state_day).agg(*sums))
 
 
 def stream_state_totals(
