@@ -27,7 +27,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "at":
         command.add_argument(flag, type=datetime.fromisoformat, help="the load time (default: now)")
     else:
-        command.add_argument(flag, type=_PARSERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+        parse = _PARSERS.get(kind, kind)
+        command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:

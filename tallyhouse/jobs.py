@@ -56,7 +56,14 @@ from tallyhouse.plans.models.waves import fit_epidemic_waves
 from tallyhouse.plans.prepare.feeds import prepare_daily, prepare_measures
 from tallyhouse.plans.prepare.geography import build_lookups, prepare_counties, prepare_hierarchy, prepare_population
 from tallyhouse.plans.quality.constraints import check_columns, check_foreign_keys, check_primary_keys
-from tallyhouse.plans.quality.feeds import feed_column_audit, feed_dropped_rows, monotone_totals, recover_county_codes
+from tallyhouse.plans.quality.deliveries import landing_audit, unplaced_states
+from tallyhouse.plans.quality.feeds import (
+    feed_column_audit,
+    feed_dropped_rows,
+    feed_reconciliation,
+    monotone_totals,
+    recover_county_codes,
+)
 from tallyhouse.plans.quality.records import (
     county_coverage,
     load_reconciliation,
@@ -108,6 +115,7 @@ __all__ = [
     "fact_view",
     "feed_column_audit",
     "feed_dropped_rows",
+    "feed_reconciliation",
     "feeds_to_facts",
     "files_to_warehouse",
     "first_reported_daily",
@@ -117,6 +125,7 @@ __all__ = [
     "geography_rollup",
     "impute_missing_days",
     "incremental_fact_upsert",
+    "landing_audit",
     "load_reconciliation",
     "merge_county_edition",
     "merge_feed_release",
@@ -159,6 +168,7 @@ __all__ = [
     "strict_load_errors",
     "surge_episodes",
     "unmatched_days",
+    "unplaced_states",
     "weekday_pattern",
     "weekly_growth",
     "weekly_hotspots",

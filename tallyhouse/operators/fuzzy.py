@@ -24,7 +24,9 @@ def _deletions(names: DataFrame, name: str) -> DataFrame:
     variants = f"""flatten(transform(sequence(0, length({name})), first -> transform(
         sequence(first + 1, length({name}) + 1),
         second -> xxhash64(
-            left({name}, first - 1) || substr({name}, first + 1, second - first - 1) || substr({name}, second + 1)))))"""
+            left({name}, first - 1)
+            || substr({name}, first + 1, second - first - 1)
+            || substr({name}, second + 1)))))"""
     return names.withColumn("signature", F.explode(F.array_distinct(F.expr(variants))))
 
 

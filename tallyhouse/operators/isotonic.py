@@ -38,15 +38,22 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pool_adjacent_violators(line: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Merge neighbouring blocks whose means fall until none does, for all lines of a batch at once.
+    """Merge neighbouring blocks whose means do not rise until all do, for all lines of a batch at once.
 
-    The order of merging does not affect the outcome, so every violation is pooled in the same sweep.
+    The order of merging does not affect the outcome, so every violation is pooled in the same sweep. Most
+    lines are done after a few sweeps and take no part in the later ones.
     """
-    sums, sizes = values, np.ones(len(values), dtype=np.int64)
-    while True:
+    opens_block = np.ones(len(values), dtype=bool)
+    first, sums, sizes = np.arange(len(values)), values, np.ones(len(values))
+    while len(first):
         means = sums / sizes
-        falls = (line[1:] == line[:-1]) & (means[1:] < means[:-1])
-        if not falls.any():
-            return np.repeat(means, sizes)
-        starts = np.flatnonzero(np.append(True, ~falls))
-        line, sums, sizes = line[starts], np.add.reduceat(sums, starts), np.add.reduceat(sizes, starts)
+        pooled = np.append(False, (line[1:] == line[:-1]) & (means[1:] <= means[:-1]))
+        opens_block[first[pooled]] = False
+        starts = np.flatnonzero(~pooled)
+        unsettled = np.isin(line[starts], line[pooled])
+        blocks = (line[starts], first[starts], np.add.reduceat(sums, starts), np.add.reduceat(sizes, starts))
+        line, first, sums, sizes = (column[unsettled] for column in blocks)
+    block = np.cumsum(opens_block) - 1
+    # Averaging the distances from each block's first value keeps a flat block exact at any magnitude.
+    base = values[opens_block][block]
+    return base + (np.bincount(block, values - base) / np.bincount(block))[block]

@@ -81,6 +81,12 @@ def missing_totals() -> Column:
     return F.expr("size(filter(columns.column_no, number -> get(totals, number - 1) IS NULL))")
 
 
+def last_total() -> Column:
+    """On a line joined to its layout, the last total that the line has; null if it has none."""
+    filled = "filter(columns.column_no, number -> get(totals, number - 1) IS NOT NULL)"
+    return F.expr(f"get(totals, array_max({filled}) - 1)")
+
+
 def drop_incomplete_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines that have a name, a postal code and every remaining total, with padded codes and layout.
 

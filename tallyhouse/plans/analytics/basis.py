@@ -18,4 +18,5 @@ def read_counts(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame
 def read_residents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``population`` and ``pop2010`` from each county's last line, if that gives it any residents in 2019."""
     latest = latest_per_key(staged_population(spark, data_dir), COUNTY, ["position"], ["pop2010", "pop2019"])
-    return latest.where("countyfips IS NOT NULL AND pop2019 > 0").selectExpr(*COUNTY, "pop2019 AS population", "pop2010")
+    inhabited = latest.where("countyfips IS NOT NULL AND pop2019 > 0")
+    return inhabited.selectExpr(*COUNTY, "pop2019 AS population", "pop2010")

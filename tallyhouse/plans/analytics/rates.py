@@ -35,10 +35,12 @@ def ranked_rates(counts: DataFrame, residents: DataFrame) -> DataFrame:
     """Each county's totals and rates, and its rank by case rate in its state and in the country."""
     totals = counts.groupBy(COUNTY).agg(*_both_totals())
     rates = checkpoint(_with_rates(residents.drop("pop2010").join(totals, COUNTY)))
-    in_state = descending_ranks(rates, ["statefips"], "case_rate").withColumnRenamed("rank", "state_rank")
-    in_nation = descending_ranks(rates, [], "case_rate").withColumnRenamed("rank", "nation_rank")
-    ranked = rates.join(in_state, ["statefips", "case_rate"]).join(in_nation, "case_rate")
-    return ranked.select(*rates.columns, "state_rank", "nation_rank")
+    scopes = {"state_rank": F.concat(F.lit("state "), "statefips"), "nation_rank": F.lit("nation")}
+    entries = rates.select(F.explode(F.array(*scopes.values())).alias("scope"), "case_rate")
+    ranks, ranked = checkpoint(descending_ranks(entries, ["scope"], "case_rate")), rates
+    for name, scope in scopes.items():
+        ranked = ranked.withColumn("scope", scope).join(ranks.withColumnRenamed("rank", name), ["scope", "case_rate"])
+    return ranked.select(*rates.columns, *scopes)
 
 
 def county_rates(spark: SparkSession, data_dir: str) -> DataFrame:

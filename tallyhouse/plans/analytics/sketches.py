@@ -52,7 +52,7 @@ def rate_percentiles(cases: DataFrame, residents: DataFrame) -> DataFrame:
         cases.join(residents, COUNTY)
         .groupBy("reportdate")
         .agg(F.count("*").alias("counties"), estimates.alias("estimates"))
-        .selectExpr("reportdate", "counties", *(f"estimates[{at}] AS p{percent}" for at, percent in enumerate(PERCENTILES)))
+        .selectExpr("reportdate", "counties", *(f"estimates[{at}] AS p{rank}" for at, rank in enumerate(PERCENTILES)))
     )
 
 

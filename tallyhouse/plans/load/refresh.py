@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import concurrently, lookup_side, side_by_side
 from tallyhouse.functions.codes import translate
 from tallyhouse.model import COUNTY, WAREHOUSE
+from tallyhouse.operators.feed import Feed, daily_rows, newest_files
 from tallyhouse.operators.line_rules import accepted_rows, load_log
 from tallyhouse.operators.relational import superseded_rows, union_all
+from tallyhouse.plans.load.facts import county_facts
 from tallyhouse.plans.load.runner import Load
 from tallyhouse.plans.load.screens import AVERAGE
 from tallyhouse.plans.load.staged import read_source
 from tallyhouse.plans.load.steps import ALL_STEPS, FACT_STEPS, GEOGRAPHY_STEPS
 from tallyhouse.plans.load.tables import load_steps
 from tallyhouse.plans.prepare import geography
-from tallyhouse.plans.prepare.feeds import LANDED_CELL, Feed, daily_rows, newest_files, stage_landed_feed
+from tallyhouse.plans.prepare.feeds import LANDED_CELL, stage_landed_feed
 from tallyhouse.plans.scans.staged import quarantine
 from tallyhouse.sources import staging, workbooks
-from tallyhouse.sources.catalog import FACT_VIEW
 from tallyhouse.sources.csv_files import read_population
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.landing import current_landing_ids
@@ -46,7 +47,11 @@ def table_summary(release: Release) -> DataFrame:
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    at: datetime | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run all eight load steps, publish the tables together and report what each holds.
 
@@ -71,9 +76,8 @@ def refresh_resume(
 
 
 def fact_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the geography, cases and deaths, and return the view ``county_facts`` over them."""
-    load_steps(spark, data_dir, out_dir, *FACT_STEPS)
-    return spark.table(FACT_VIEW)
+    """Refresh the geography, cases and deaths, register the view ``county_facts`` over them and return it."""
+    return county_facts(load_steps(spark, data_dir, out_dir, *FACT_STEPS).read)
 
 
 def refresh_from_staging(
@@ -134,8 +138,7 @@ def feeds_to_facts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             return feed.daily().withColumn("position", F.expr(f"row_id * {2**32}BD + column_no"))
 
         load.run(FACT_STEPS, source)
-    load.publish()
-    return spark.table(FACT_VIEW)
+    return county_facts(load.publish().read)
 
 
 def stage_landed_files(draft: Draft, landed: DataFrame, postal_codes: DataFrame) -> None:
@@ -146,7 +149,8 @@ def stage_landed_files(draft: Draft, landed: DataFrame, postal_codes: DataFrame)
     current = landed.join(current_ids, "landing_id", "left_semi")
     sheet_rows = books.rows.join(current_ids, "landing_id", "left_semi")
 
-    levels = geography.split_levels(workbooks.state_listing(sheet_rows))
+    # A row that several workbooks repeat would multiply in the joins of the hierarchy.
+    levels = geography.split_levels(workbooks.state_listing(sheet_rows).drop("landing_id", "row_no").distinct())
     counties = geography.county_rows(workbooks.area_listing(sheet_rows), *_PROVENANCE["counties"])
     population = geography.population_rows(read_population(current), *_PROVENANCE["population"])
     empty = landed.where(~F.col("file_kind").isin(*workbooks.SHEETS)).where("coalesce(length(file_bytes), 0) = 0")
@@ -182,5 +186,4 @@ def files_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
             return rows.withColumn("position", F.struct(*origin)).drop(*origin)
         return rows
 
-    load.run(ALL_STEPS, source).publish()
-    return spark.table(FACT_VIEW)
+    return county_facts(load.run(ALL_STEPS, source).publish().read)

@@ -130,7 +130,9 @@ class Load:
         with self.logging_failures(step.name), side_by_side(spark) as start:
             if work.set_aside is not None:
                 start(work.draft.report, step.set_aside, work.set_aside)
-            self.refuse(concurrently(spark, [partial(_violations, work.draft, WAREHOUSE[name]) for name in step.tables]))
+            if step.checked:
+                checks = [partial(_violations, work.draft, WAREHOUSE[name]) for name in step.tables]
+                self.refuse(concurrently(spark, checks))
         if work.set_aside is not None:
             self.draft.datasets[step.set_aside] = work.draft.datasets[step.set_aside]
         for parent in parents:

@@ -50,7 +50,8 @@ def screen_dimension(hierarchy: DataFrame, table: Table) -> Screened:
     row = F.struct(*table.columns)
     keys = fitting.groupBy(*table.key).agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
     disputed = fitting.join(keys.where("least != greatest"), list(table.key), "left_semi")
-    return Screened(keys.where("least = greatest").select("least.*"), union_all([unfit, _because(disputed, "primary_key")]))
+    agreed = keys.where("least = greatest").select("least.*")
+    return Screened(agreed, union_all([unfit, _because(disputed, "primary_key")]))
 
 
 def screen_bridge(hierarchy: DataFrame, regions: DataFrame, divisions: DataFrame, states: DataFrame) -> Screened:

@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import observed, shuffle_partitions
 from tallyhouse.functions.dates import time_literal
-from tallyhouse.model import BRIDGE, CENSUS, COUNTIES, COUNTY_DAY, DIVISIONS, REGIONS, STATES, TYPE_CODES, WAREHOUSE, Table
+from tallyhouse.model import (
+    BRIDGE,
+    CENSUS,
+    COUNTIES,
+    COUNTY_DAY,
+    DIVISIONS,
+    REGIONS,
+    STATES,
+    TYPE_CODES,
+    WAREHOUSE,
+    Table,
+)
 from tallyhouse.operators.counts import PAIR_KEY, pair_measures
 from tallyhouse.plans.load import screens
 from tallyhouse.sources.store import Draft, Release
@@ -21,6 +32,7 @@ class Step:
     """A load step: the source it reads, the tables it writes and the steps that provide its parent tables.
 
     ``store`` writes the tables, given the source and the load time, and returns the rows that it left out.
+    A step that only fills an optional column cannot break a constraint and is not ``checked``.
     """
 
     name: str
@@ -28,6 +40,7 @@ class Step:
     tables: tuple[str, ...]
     store: Callable[[Draft, DataFrame, datetime], DataFrame | None]
     after: tuple["Step", ...] = ()
+    checked: bool = True
 
     @property
     def set_aside(self) -> str:
@@ -88,7 +101,7 @@ COUNTIES_STEP = Step("build_counties", "counties", ("counties",), _store_countie
 BRIDGE_STEP = Step("build_bridge", "hierarchy", ("bridge",), _store_bridge, (REGIONS_STEP, DIVISIONS_STEP, STATES_STEP))
 MEASURES_STEP = Step("build_measures", "daily", ("cases", "deaths"), _store_measures, (COUNTIES_STEP,))
 CENSUS_STEP = Step("build_census", "population", ("census",), _store_census, (COUNTIES_STEP,))
-AVERAGES_STEP = Step("enrich_census", "mortality", ("census",), _store_averages, (CENSUS_STEP,))
+AVERAGES_STEP = Step("enrich_census", "mortality", ("census",), _store_averages, (CENSUS_STEP,), checked=False)
 
 # Parents come before children.
 GEOGRAPHY_STEPS = (REGIONS_STEP, DIVISIONS_STEP, STATES_STEP, COUNTIES_STEP, BRIDGE_STEP)

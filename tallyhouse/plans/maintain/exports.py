@@ -25,7 +25,8 @@ def write_month_folders(draft: Draft, facts: DataFrame) -> DataFrame:
 def publish_fact_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fact view in one folder per month, and return control totals read from the written files."""
     draft = Store(spark, out_dir).draft()
-    written = write_month_folders(draft, attach_geography(paired_days(spark, data_dir), geography_tables(spark, data_dir)))
+    facts = attach_geography(paired_days(spark, data_dir), geography_tables(spark, data_dir))
+    written = write_month_folders(draft, facts)
     draft.publish()
     return written.groupBy("report_month", "statefips").agg(
         F.count("*").alias("row_count"),
@@ -52,7 +53,8 @@ def wide_totals(counts: DataFrame, dates: DataFrame) -> DataFrame:
         F.sum("quantity").over(window).alias("total"),
         (F.coalesce(F.lead("place").over(window), "places") - F.col("place")).cast("int").alias("length"),
     )
-    totals = "array_repeat(0L, stretches[0].place) || flatten(transform(stretches, s -> array_repeat(s.total, s.length)))"
+    totals = """array_repeat(0L, stretches[0].place)
+        || flatten(transform(stretches, stretch -> array_repeat(stretch.total, stretch.length)))"""
     return (
         counts.join(dates, ["type_code", "reportdate"])
         .withColumn("stretch", stretch)

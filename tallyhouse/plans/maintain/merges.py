@@ -9,9 +9,9 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.model import COUNTY, SERIES, SERIES_DAY
 from tallyhouse.operators.changes import compare
 from tallyhouse.operators.counts import COUNT_KEY
+from tallyhouse.operators.feed import Feed, newest_files
 from tallyhouse.operators.wide import unpivot_series
 from tallyhouse.plans.load.facts import known_counties
-from tallyhouse.plans.prepare.feeds import Feed, newest_files
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.months import months_of, replace_months
 from tallyhouse.sources.store import Release, Store
@@ -72,7 +72,8 @@ def apply_edition(history: DataFrame, counties: DataFrame, effective: date) -> D
     END""")
     changed = F.col("change_kind") != "same"
     old_version = F.struct("valid_from", F.when(changed, day).alias("valid_to"), "countyname")
-    new_version = F.struct(day.alias("valid_from"), never.alias("valid_to"), F.when(changed, F.col("new_name")).alias("countyname"))
+    new_name = F.when(changed, F.col("new_name")).alias("countyname")
+    new_version = F.struct(day.alias("valid_from"), never.alias("valid_to"), new_name)
     merged = (
         standing.join(counties.withColumnRenamed("countyname", "new_name"), COUNTY, "full")
         .withColumn("change_kind", kind)
@@ -95,7 +96,11 @@ def merge_county_edition(
     """
     store = Store(spark, out_dir)
     if "county_history" not in store.current():
-        opening = {"valid_from": F.lit(first_edition), "valid_to": F.lit(None).cast("date"), "change_kind": F.lit("added")}
+        opening = {
+            "valid_from": F.lit(first_edition),
+            "valid_to": F.lit(None).cast("date"),
+            "change_kind": F.lit("added"),
+        }
         draft = store.draft()
         draft.replace("county_history", known_counties(spark, data_dir).withColumns(opening).select(HISTORY_COLUMNS))
         draft.notes["county_edition"] = first_edition.isoformat()

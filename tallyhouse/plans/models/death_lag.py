@@ -39,7 +39,8 @@ def fit_death_lags(counts: DataFrame, weeks: int = 4, penalty: float = 1.0) -> D
     predictors = [f"cases_{lag}" for lag in range(1, weeks + 1)]
 
     def equation(left: str) -> Column:
-        return F.array(*(F.expr(f"sum({left} * {right}) + {penalty * (left == right)}") for right in [*predictors, "deaths"]))
+        terms = [f"sum({left} * {right}) + {penalty if left == right else 0}" for right in [*predictors, "deaths"]]
+        return F.array(*map(F.expr, terms))
 
     states = lagged_samples(counts, weeks).groupBy("statefips")
     states = states.agg(F.array(*map(equation, predictors)).alias("equations"), F.count("*").alias("sample_count"))

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import checkpoint, lookup_side
+from tallyhouse.execution import lookup_side, materialize
 from tallyhouse.functions.dates import week_start
 from tallyhouse.model import COUNTY
 from tallyhouse.plans.analytics.basis import read_counts
@@ -65,9 +65,9 @@ def weekly_examples(cases: DataFrame) -> DataFrame:
         "usual_level": F.avg("level_0").over(calendar),
         "usual_tilt": F.avg("tilt").over(calendar),
         # A week without any count takes the level of the nearest later one.
-        **{f"level_{lag}": F.coalesce(*(weeks_away("level_0", -back) for back in range(lag, -1, -1))) for lag in (1, 2, 3)},
+        **{f"level_{lag}": F.coalesce(*(weeks_away("level_0", week) for week in range(-lag, 1))) for lag in (1, 2, 3)},
     }
-    weekly = checkpoint(weekly.withColumns(history))
+    weekly = materialize(weekly.withColumns(history))
     states = weekly.groupBy("statefips", "origin").agg(
         F.expr("try_divide(sum(level_1 * (level_0 - level_1)), sum(level_1)) AS state_growth"),
         F.expr("try_divide(sum(level_1 * (level_1 - level_2)), sum(level_1)) AS state_earlier_growth"),

@@ -9,7 +9,7 @@ as much as the gaps, not as much as the data.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import checkpoint, lookup_side
+from tallyhouse.execution import checkpoint, lookup_side, materialize
 from tallyhouse.model import COUNTY
 from tallyhouse.plans.analytics.basis import read_counts
 
@@ -47,7 +47,7 @@ def impute(cases: DataFrame, sweeps: int = 10) -> DataFrame:
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     day = F.struct("reportdate", F.greatest("quantity", F.lit(0)).alias("cases"))
-    series = checkpoint(cases.groupBy(COUNTY).agg(F.collect_list(day).alias("own")))
+    series = materialize(cases.groupBy(COUNTY).agg(F.collect_list(day).alias("own")))
     totals = series.select("statefips", F.inline("own")).groupBy("statefips", "reportdate")
     calendars = _per_state(totals.agg(F.sum("cases").alias("cases")), "reportdate", "cases")
     calendars = calendars.selectExpr("statefips", "days.reportdate AS dates", "days.cases AS day_cases")

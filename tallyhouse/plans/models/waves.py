@@ -43,7 +43,11 @@ def epidemic_waves(cases: DataFrame, max_waves: int = 6) -> DataFrame:
             for start in range(0, len(batch), _COUNTIES_AT_ONCE):
                 yield _fit_counties(batch.iloc[start : start + _COUNTIES_AT_ONCE], max_waves)
 
-    week = F.expr("struct(avg(unix_date(reportdate)) AS day, avg(greatest(quantity, 0)) AS mean, count(*) / 7 AS weight)")
+    week = F.struct(
+        F.expr("avg(unix_date(reportdate)) AS day"),
+        F.expr("avg(greatest(quantity, 0)) AS mean"),
+        F.expr("count(*) / 7 AS weight"),
+    )
     # An explicit number of partitions keeps Spark from merging them: these rows are small but costly.
     partitions = shuffle_partitions(cases.sparkSession)
     fitted = "statefips string, countyfips string, wave_no int, top double, peak double, blurred double"
@@ -124,7 +128,8 @@ class _Weeks:
             trial = self.within_bounds(parameters + np.linalg.solve(damped, jacobian @ residuals[..., None])[..., 0])
             trial_modelled, trial_slopes = self.model(trial)
             better = (self.residuals(trial_modelled) ** 2).sum(axis=1) < (residuals**2).sum(axis=1)
-            parameters[better], modelled[better], slopes[better] = trial[better], trial_modelled[better], trial_slopes[better]
+            for kept, tried in ((parameters, trial), (modelled, trial_modelled), (slopes, trial_slopes)):
+                kept[better] = tried[better]
             damping *= np.where(better, 0.3, 5)
         return parameters, modelled
 
@@ -155,5 +160,6 @@ def _fit_counties(counties: pd.DataFrame, max_waves: int) -> pd.DataFrame:
         baseline, explained = math.exp(fits[waves][at, 0]), 1 - errors[waves, at] / errors[0, at]
         in_time_order = sorted(fits[waves][at, 1:].reshape(-1, 3), key=lambda wave: wave[1])
         for number, (height, peak, deviation) in enumerate(in_time_order, 1):
-            rows.append((statefips, countyfips, number, math.exp(height), peak, math.exp(deviation), baseline, explained))
+            shape = math.exp(height), peak, math.exp(deviation)
+            rows.append((statefips, countyfips, number, *shape, baseline, explained))
     return pd.DataFrame(rows)

@@ -8,10 +8,14 @@ from tallyhouse.functions.codes import padded_codes
 from tallyhouse.functions.dates import parse_header_date
 from tallyhouse.functions.text import clean_county_name
 from tallyhouse.model import COUNTY
+from tallyhouse.operators.feed import Feed
 from tallyhouse.operators.fuzzy import similar_names
 from tallyhouse.operators.isotonic import monotone_changes
-from tallyhouse.operators.wide import drop_empty_columns, filled_cells, missing_totals
+from tallyhouse.operators.relational import latest_per_key
+from tallyhouse.operators.wide import drop_empty_columns, filled_cells, last_total, missing_totals
+from tallyhouse.plans.load.facts import known_counties
 from tallyhouse.plans.prepare.geography import county_rows
+from tallyhouse.plans.quality.records import tally_outcomes
 from tallyhouse.sources.inputs import read_input
 
 
@@ -53,11 +57,10 @@ def incomplete_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         WHEN state_abbr IS NULL THEN 'no_state'
         WHEN missing_totals > 0 THEN 'no_total'
     END""")
-    last_total = F.expr("get(totals, array_max(filter(columns.column_no, n -> get(totals, n - 1) IS NOT NULL)) - 1)")
     return (
         lines.join(drop_empty_columns(files, lines), "file_id")
-        .withColumns({**padded_codes(), "missing_totals": missing_totals()})
-        .select("file_id", "row_id", *COUNTY, reason.alias("reason"), "missing_totals", last_total.alias("last_total"))
+        .withColumns({**padded_codes(), "missing_totals": missing_totals(), "last_total": last_total()})
+        .select("file_id", "row_id", *COUNTY, reason.alias("reason"), "missing_totals", "last_total")
         .where("reason IS NOT NULL")
     )
 
@@ -67,6 +70,27 @@ def feed_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_lines(read_input(spark, data_dir, "feed_files"), read_input(spark, data_dir, "feed_rows"))
 
 
+def line_outcomes(feed: Feed, counties: DataFrame) -> DataFrame:
+    """Per file, state and outcome of a load, the number of lines and the sum of their last totals."""
+    county = ["file_id", "type_code", *COUNTY]
+    incomplete = F.expr("countyname IS NULL OR state_abbr IS NULL") | (missing_totals() > 0)
+    outcome = F.when(F.size("bad_headings") > 0, "refused_file").when(incomplete, "incomplete")
+    lines = feed.lines.join(feed.layouts, "file_id").withColumns(padded_codes())
+    lines = lines.select(*county, "row_id", outcome.alias("outcome"), F.zeroifnull(last_total()).alias("quantity"))
+    rivals = latest_per_key(
+        lines, [*county, "outcome"], ["row_id"], ["quantity"], records=F.count("*"), total=F.sum("quantity")
+    )
+    unknown = F.when(F.col("countyname").isNull(), "unknown_county")
+    judged = rivals.join(counties, COUNTY, "left").withColumn("outcome", F.coalesce("outcome", unknown))
+    return tally_outcomes(judged, ["file_id", "type_code", "statefips"]).withColumnRenamed("row_count", "line_count")
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of the cumulative files, to show why loaded totals are lower than published ones."""
+    feed = Feed.of(read_input(spark, data_dir, "feed_files"), read_input(spark, data_dir, "feed_rows"))
+    return line_outcomes(feed, known_counties(spark, data_dir))
+
+
 def _namesakes(counties: DataFrame) -> DataFrame:
     """Each name's counties, folded so that a very common name is still one row.
 
@@ -85,15 +109,18 @@ def _namesakes(counties: DataFrame) -> DataFrame:
 
 def suggest_counties(lines: DataFrame, counties: DataFrame) -> DataFrame:
     """For each line with an unknown code, the county of its state whose name is nearest, if one is near."""
-    sought = ["statefips", "clean_name"]
+    sought, listed = ["statefips", "clean_name"], ["statefips", "countyname"]
     unknown = lines.withColumns(padded_codes()).join(counties, COUNTY, "left_anti")
     unknown = unknown.select("row_id", "statefips", clean_county_name("countyname").alias("clean_name"))
     unknown, namesakes = concurrently(
         lines.sparkSession, [lambda: checkpoint(unknown), lambda: checkpoint(_namesakes(counties))]
     )
+    # Nothing is nearer than an exact match, so only the other names are searched for.
+    names = unknown.where("clean_name != ''").selectExpr(*sought, "clean_name AS countyname", "0 AS edits").distinct()
+    misspelt = names.join(namesakes, listed, "left_anti")
     nearest = (
-        similar_names(unknown.where("clean_name != ''"), namesakes, ["statefips"], "clean_name", "countyname")
-        .join(namesakes, ["statefips", "countyname"])
+        names.unionByName(similar_names(misspelt, namesakes, ["statefips"], "clean_name", "countyname"))
+        .join(namesakes, listed)
         .select(*sought, "edits", "countyfips", "counties")
         .distinct()
         .groupBy(*sought, "edits")

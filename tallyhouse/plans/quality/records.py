@@ -13,11 +13,23 @@ from tallyhouse.plans.load.staged import staged_daily, staged_population
 from tallyhouse.sources.inputs import read_input
 
 
-def record_outcomes(records: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per state, type code and outcome of a load, the number of records and the sum of their quantities.
+def tally_outcomes(rivals: DataFrame, by: list[str]) -> DataFrame:
+    """Sum groups of rival rows, each given as its ``records``, their ``total`` and the winner's ``quantity``.
 
-    Records are never ranked one by one. Of each group of rivals one is loaded, so the rest are superseded.
+    Of a group without an ``outcome`` one row is loaded and the rest are superseded, so no row needs ranking.
     """
+    shares = F.expr("""inline(IF(
+        outcome IS NULL,
+        array(
+            named_struct('outcome', 'loaded', 'records', 1L, 'total', quantity),
+            named_struct('outcome', 'superseded', 'records', records - 1, 'total', total - quantity)),
+        array(struct(outcome, records, total))))""")
+    outcomes = rivals.select(*by, shares).where("records > 0").groupBy(*by, "outcome")
+    return outcomes.agg(F.sum("records").alias("row_count"), F.sum("total").alias("quantity_total"))
+
+
+def record_outcomes(records: DataFrame, counties: DataFrame) -> DataFrame:
+    """Per state, type code and outcome of a load, the number of records and the sum of their quantities."""
     rivals = latest_per_key(
         records.withColumn("complete", F.expr("reportdate IS NOT NULL AND quantity IS NOT NULL")),
         [*COUNT_KEY, "complete"],
@@ -31,21 +43,8 @@ def record_outcomes(records: DataFrame, counties: DataFrame) -> DataFrame:
         .when(F.col("countyname").isNull(), "unknown_county")
         .when(~F.col("complete"), "incomplete")
     )
-    shares = F.expr("""inline(IF(
-        outcome IS NULL,
-        array(
-            named_struct('outcome', 'loaded', 'records', 1L, 'total', quantity),
-            named_struct('outcome', 'superseded', 'records', records - 1, 'total', total - quantity)),
-        array(struct(outcome, records, total))))""")
-    return (
-        rivals.join(counties, COUNTY, "left")
-        .withColumn("outcome", outcome)
-        .select("statefips", "type_code", shares)
-        .where("records > 0")
-        .fillna("", ["statefips", "type_code"])
-        .groupBy("statefips", "type_code", "outcome")
-        .agg(F.sum("records").alias("row_count"), F.sum("total").alias("quantity_total"))
-    )
+    judged = rivals.join(counties, COUNTY, "left").withColumn("outcome", outcome)
+    return tally_outcomes(judged.fillna("", ["statefips", "type_code"]), ["statefips", "type_code"])
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,8 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage(counties: DataFrame, population: DataFrame, mortality: DataFrame, records: DataFrame) -> DataFrame:
     """For every county, how much of each kind of data it has. Each source is reduced before it is joined."""
     populated = population.dropna(subset=["pop2010", "pop2019"]).selectExpr(*COUNTY, "true AS has_population")
-    years = mortality.where("deaths IS NOT NULL").groupBy(COUNTY).agg(F.count_distinct("data_year").alias("mortality_years"))
+    years = mortality.where("deaths IS NOT NULL").groupBy(COUNTY)
+    years = years.agg(F.count_distinct("data_year").alias("mortality_years"))
     days = (
         usable_records(records)
         .groupBy(PAIR_KEY)

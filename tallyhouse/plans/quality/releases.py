@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import shuffle_partitions
 from tallyhouse.model import COUNTY, SERIES, SERIES_DAY
+from tallyhouse.operators.feed import RELEASE_ORDER, Feed
 from tallyhouse.operators.ordering import adjacent_value, ordered_slices
 from tallyhouse.operators.series import cumulative_to_daily, per_key
 from tallyhouse.operators.wide import last_line_per_county, shared_dates, unpivot_series
-from tallyhouse.plans.prepare.feeds import RELEASE_ORDER, Feed
 from tallyhouse.sources.inputs import read_input
 
 

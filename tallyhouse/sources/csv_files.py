@@ -51,14 +51,12 @@ def _field(offset: int | str) -> Column:
 
 def read_population(landed: DataFrame) -> DataFrame:
     """The lines of the landed Latin-1 population files. Headings match in any order and case."""
-    headings = ", ".join(f"'{name}'" for name in [*POPULATION_TEXTS, *POPULATION_FIGURES])
+    headings = F.lit([*POPULATION_TEXTS, *POPULATION_FIGURES])
+    offsets = F.transform(headings, lambda heading: F.array_position("header", heading).cast("int") - 1)
     texts = (
         _decoded(landed, _LATIN1, "population")
         .withColumn("header", F.expr(split_fields_sql(f"lower({_HEADER_LINE})")))
-        .withColumn(
-            "offsets",
-            F.expr(f"map_from_entries(transform(array({headings}), name -> (name, int(array_position(header, name)) - 1)))"),
-        )
+        .withColumn("offsets", F.map_from_arrays(headings, offsets))
     )
     return _with_fields(_body_lines(texts, "offsets")).select(
         "landing_id",

@@ -10,7 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.execution import materialize
+from tallyhouse.model import SERIES
+from tallyhouse.operators.feed import Feed
 from tallyhouse.operators.relational import empty_frame
+from tallyhouse.operators.wide import unpivot_series
 from tallyhouse.sources import csv_files, files, landing, staging, workbooks
 from tallyhouse.sources.postal_codes import us_postal_codes
 
@@ -93,6 +97,26 @@ def _population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _numbered(csv_files.read_population(_inbox(spark, data_dir)), "line_no")
 
 
+def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_files.read_feed_files(_inbox(spark, data_dir))
+
+
+def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(csv_files.read_feed_lines(_inbox(spark, data_dir)))
+
+
+def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _numbered(_feed_lines(spark, data_dir).withColumn("landing_id", F.col("file_id")), "row_id")
+
+
+def _staged_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily count of every cumulative file, as a record that was received when its file landed."""
+    lines = Feed.of(_feed_files(spark, data_dir), _feed_lines(spark, data_dir)).complete_lines()
+    cells = unpivot_series(lines, ["file_id", "row_id", "published_at", *SERIES])
+    record_id = (F.col("file_id") * 2**28 + F.col("row_id")) * 2**16 + F.col("column_no")
+    return cells.withColumns({"record_id": record_id, "received_at": F.col("published_at")})
+
+
 def _staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read_lines(spark, staging.staging_folders(spark, f"{data_dir}/staging"))
 
@@ -108,8 +132,9 @@ _WITHOUT_TABLE: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "area_geocodes": _area_geocodes,
     "population_estimates": _population_estimates,
     "mortality": _no_mortality,
-    "feed_files": lambda spark, data_dir: csv_files.read_feed_files(_inbox(spark, data_dir)),
-    "feed_rows": lambda spark, data_dir: csv_files.read_feed_lines(_inbox(spark, data_dir)),
+    "feed_files": _feed_files,
+    "feed_rows": _feed_rows,
+    "staged_daily": _staged_daily,
     "staged_lines": _staged_lines,
     "landed_files": _inbox,
 }

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.relational import union_all
+from tallyhouse.sources import files
 from tallyhouse.sources.store import Draft, Release
 
 # A month is rewritten as one layer once this many have piled up in it.
 MAX_LAYERS = 12
 
+# The parts of a batch that are each a small share of this size are looked up together.
+LIGHT_MONTHS_BYTES = 2 * 1024 * 1024
+
 
 def months_of(rows: DataFrame) -> list[str]:
     """The partitions in which rows lie. The calendar bounds their number."""
@@ -66,13 +70,16 @@ class Upsert:
     def before(self) -> DataFrame:
         """The rows that these keys had.
 
-        Each month is joined by itself, so Spark broadcasts the few keys that reach into an old month
-        instead of shuffling that month.
+        The months that the batch barely touches are joined apart from the others. Spark then finds their
+        few keys small enough to broadcast, and does not shuffle those months.
         """
-        name, key = self.table.name, list(self.table.key)
+        name, key, shared = self.table.name, list(self.table.key), self._shared_months()
+        sizes = {month: files.size_of(self.added.spark, *self.added.folders(name, [month])) for month in shared}
+        light = {month for month in shared if sizes[month] * len(shared) <= LIGHT_MONTHS_BYTES}
         rivals = [
-            self.earlier.read(name, [month]).join(self.added.read(name, [month]), key, "left_semi")
-            for month in self._shared_months()
+            self.earlier.read(name, months).join(self.added.read(name, months), key, "left_semi")
+            for months in (light, shared - light)
+            if months
         ]
         return self.table.resolve(union_all(rivals)) if rivals else self.batch().limit(0)
 
@@ -80,5 +87,5 @@ class Upsert:
         """The rows that these keys have now."""
         return self.table.resolve(self.batch().unionByName(self.before())) if self._shared_months() else self.batch()
 
-    def _shared_months(self) -> list[str]:
-        return sorted(self.added.layers(self.table.name).keys() & self.earlier.layers(self.table.name).keys())
+    def _shared_months(self) -> set[str]:
+        return self.added.layers(self.table.name).keys() & self.earlier.layers(self.table.name).keys()

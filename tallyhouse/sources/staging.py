@@ -21,10 +21,13 @@ from tallyhouse.sources.store import Draft, Release, Store
 # Quotes are escaped by doubling, and spaces around a value belong to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file whose values may hold line breaks is read by one task, so none should grow large.
+_LINES_PER_FILE = 4_000_000
+
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write CSV files with a header into a new folder, in one subfolder per value of ``partition_by``."""
-    writer = rows.write.options(**_DIALECT)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_LINES_PER_FILE)
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(folder)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import concurrently
 from tallyhouse.functions.codes import measure_of
 from tallyhouse.model import COUNTY_DAY
+from tallyhouse.operators.feed import DAILY_COLUMNS
 from tallyhouse.operators.line_rules import classify_lines, with_values
 from tallyhouse.operators.relational import latest_per_key
-from tallyhouse.plans.prepare.feeds import DAILY_COLUMNS, landed_feed
+from tallyhouse.plans.prepare.feeds import landed_feed
 from tallyhouse.sources.inputs import read_input_stream
 from tallyhouse.sources.landing import LANDING_ORDER, newest_per_name
 from tallyhouse.sources.store import Draft, Store

@@ -163,25 +163,24 @@ _AREA_BOOK = workbook(
     + [("fifty", "A1", "11", 0, 0, 0, "No Level"), ("050", "A1", 12, 0, 0, 0, "Two\nLines County")],
     6,
 )
+_STATE_BOOK = workbook([(region, division, code or "0", name) for region, division, code, name in STATE_GEOCODES], 7)
+_CASES = _WIDE + 'A1001,"a, ""b""",a1,A1,1,3.0,,2,+8,9\r\n\r\nA1012,b,a1,A1,1,2,x,3,4'
+_DEATHS = _WIDE + "A1001,a,a1,A1,1,1,,1,1\nA1001,a,a1,A1,0,1,,2,3\nA1012,b,a1,A1,1,2,,3,4\n,c,a1,,1,1.5\n \n"
+_PEOPLE = 'county,"State",SUMLEV,CtyName,popestimate2019\n\n001,A1,050," Doña, A",7.0\n002'
 LANDED = [
-    ("odd/states", "state_workbook", _FIRST, workbook([(r, d, code or "0", name) for r, d, code, name in STATE_GEOCODES], 7)),
+    ("odd/states", "state_workbook", _FIRST, _STATE_BOOK),
     ("odd/areas", "area_workbook", _FIRST, _AREA_BOOK),
     ("odd/areas", "area_workbook", _SECOND, _AREA_BOOK[:200]),
-    ("odd/cases", "cases", _SECOND, (_WIDE + 'A1001,"a, ""b""",a1,A1,1,3.0,,2,+8,9\r\n\r\nA1012,b,a1,A1,1,2,x,3,4').encode()),
+    ("odd/cases", "cases", _SECOND, _CASES.encode()),
     ("odd/cases", "cases", _FIRST, (_WIDE + "A1001,old,a1,A1,9,9,,9,9").encode()),
     ("odd/cases", "cases", datetime(2021, 9, 3), b""),
-    (
-        "odd/deaths",
-        "deaths",
-        _FIRST,
-        (_WIDE + "A1001,a,a1,A1,1,1,,1,1\nA1001,a,a1,A1,0,1,,2,3\nA1012,b,a1,A1,1,2,,3,4\n,c,a1,,1,1.5\n \n").encode("utf-8-sig"),
-    ),
+    ("odd/deaths", "deaths", _FIRST, _DEATHS.encode("utf-8-sig")),
     ("odd/cut", "deaths", _FIRST, (_WIDE + '3,a,a1,A1,1,1,,1,1\n4,"Doña, Ana').encode()[:-7]),
     ("odd/refused", "cases", _FIRST, b"a,b,c,d,7/1/21,Latest\nA1003,c,a1,A1,1,1\n"),
     ("odd/short", "cases", _FIRST, b"a,b\n1,2,3,4,5\n"),
     ("odd/retyped", "cases", _FIRST, b"a,b,c,d,7/1/21\nA1003,c,a1,A1,1\n"),
     ("odd/retyped", "notes", _SECOND, b"no longer a feed"),
-    ("odd/people", "population", _FIRST, 'county,"State",SUMLEV,CtyName,popestimate2019\n\n001,A1,050," Doña, A",7.0\n002'.encode("latin-1")),
+    ("odd/people", "population", _FIRST, _PEOPLE.encode("latin-1")),
 ]
 
 ROWS = {

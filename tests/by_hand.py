@@ -26,7 +26,8 @@ def population_lines(landed):
             for number, cells in lines:
                 named = {heading.upper(): cell or None for heading, cell in zip(header, cells)}
                 texts = [named.get(name) for name in ("SUMLEV", "REGION", "DIVISION", "STATE", "COUNTY", "CTYNAME")]
-                yield landing_id, number, *texts, *(integer(named.get(name)) for name in ("CENSUS2010POP", "POPESTIMATE2019"))
+                figures = [integer(named.get(name)) for name in ("CENSUS2010POP", "POPESTIMATE2019")]
+                yield landing_id, number, *texts, *figures
 
 
 def wide_lines(landed):
@@ -36,7 +37,8 @@ def wide_lines(landed):
             for number, cells in lines:
                 county, name, postal, state, *counts = cells + [""] * (len(header) + 4)
                 totals = [integer(count, r"[+-]?[0-9]+(\.0*)?") for count in counts[: len(header[4:])]]
-                yield landing_id, number, county.rjust(5, "0"), name or None, postal or None, state.rjust(2, "0"), header[4:], totals
+                leading = [county.rjust(5, "0"), name or None, postal or None, state.rjust(2, "0")]
+                yield landing_id, number, *leading, header[4:], totals
 
 
 def heading_date(heading):
@@ -82,12 +84,15 @@ def first_sheet(content):
         return None
     links = parsed("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target").removeprefix("/xl/") for link in links}
-    shared = [text(item, "t") for item in parsed("xl/sharedStrings.xml", "si")] if "sharedStrings.xml" in targets.values() else []
+    has_strings = "sharedStrings.xml" in targets.values()
+    shared = [text(item, "t") for item in parsed("xl/sharedStrings.xml", "si")] if has_strings else []
     rows = {}
     for cell in parsed("xl/" + targets[parsed("xl/workbook.xml", "sheet")[0].getAttribute("r:id")], "c"):
         letters, number = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
         value = text(cell, "v") + text(cell, "t")
-        rows.setdefault(int(number), {})[letters] = (shared[int(value)] if cell.getAttribute("t") == "s" else value) or None
+        if cell.getAttribute("t") == "s":
+            value = shared[int(value)]
+        rows.setdefault(int(number), {})[letters] = value or None
     return rows
 
 

@@ -115,8 +115,8 @@ def workbook(rows, first_row, sheet_xml=""):
 
     Texts are stored alternately as shared and as inline strings.
     """
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    schemas = "http://schemas.openxmlformats.org"
+    main, links = f'xmlns="{schemas}/spreadsheetml/2006/main"', f"{schemas}/officeDocument/2006/relationships"
     shared = []
 
     def cell(address, value, inline):
@@ -139,7 +139,7 @@ def workbook(rows, first_row, sheet_xml=""):
         "xl/sharedStrings.xml": f"<sst {main}>{''.join(shared)}</sst>",
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets>'
         '<sheet name="Codes" sheetId="2" r:id="b"/><sheet name="About" sheetId="1" r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{schemas}/package/2006/relationships">'
         f'<Relationship Id="a" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
         f'<Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
@@ -159,6 +159,12 @@ def local_folder(release, name):
 
 def csv_content(folder):
     """The header that all CSV files under a folder share, and their lines in order."""
-    contents = [list(csv.reader(path.read_text(encoding="utf-8").splitlines())) for path in sorted(folder.rglob("*.csv"))]
+    texts = [path.read_text(encoding="utf-8") for path in sorted(folder.rglob("*.csv"))]
+    contents = [list(csv.reader(text.splitlines())) for text in texts]
     (header,) = {",".join(content[0]) for content in contents}
     return header, [line for content in contents for line in content[1:]]
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,17 +1,34 @@
 """Every job that has a definition in SQL returns exactly the rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse import definitions, jobs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, rows_of
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BIGINT[]": "array<bigint>"}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The selected jobs, run a few at a time: on small tables they mostly wait for Spark to plan."""
+
+    def run(name):
+        result = getattr(jobs, name)(spark, data_dir)
+        return result, rows_of(result)
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(set(jobs.__all__) & set(definitions.names())))
-def test_job_matches_its_definition(spark, data_dir, database, name):
-    result = getattr(jobs, name)(spark, data_dir)
+def test_job_matches_its_definition(outcomes, database, name):
     expected = database.execute(definitions.definition(name))
     columns = [(column, _SPARK_TYPES.get(str(kind), str(kind).lower())) for column, kind, *_ in expected.description]
+    result, rows = outcomes.pop(name).result()
     assert result.dtypes == columns
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "Python") if step in plan_of(result)]

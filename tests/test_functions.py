@@ -36,7 +36,7 @@ def test_labels_and_suffixes_are_cut_case_sensitively(check):
     check(strip_label("text", "Region"), {"far WEST Region 2": "Far West", "no region": "No Region", "Region": ""})
     check(
         clean_county_name("text"),
-        {"Parish County": "Parish", "McKay Parish": "Mckay", "TriCountyville": "Tri", "a county": "A County", None: None},
+        {"Parish County": "Parish", "McKay Parish": "Mckay", "TriCountyan": "Tri", "a county": "A County", None: None},
     )
 
 

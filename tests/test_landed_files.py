@@ -8,7 +8,7 @@ import pytest
 from tallyhouse import jobs
 from tallyhouse.model import WAREHOUSE
 from tallyhouse.sources.store import Store
-from tests import by_hand
+from tests import awkward, by_hand
 from tests.support import assert_same_rows, database_over, defined_rows, read_table, rows_of, workbook, write_tables
 
 LANDED_AT = datetime(2021, 9, 1)
@@ -66,7 +66,8 @@ def test_warehouse_from_files_equals_one_from_their_rows(spark, data_dir, landed
         revised_geocodes=[],
         feed_rows=[],
     )
-    assert_same_rows(jobs.files_to_warehouse(spark, data_dir, out_dir), defined_rows(database_over(as_tables), "fact_view"))
+    expected = defined_rows(database_over(as_tables), "fact_view")
+    assert_same_rows(jobs.files_to_warehouse(spark, data_dir, out_dir), expected)
     assert set(WAREHOUSE) <= set(Store(spark, out_dir).current().datasets)
 
 
@@ -84,3 +85,22 @@ def test_unusual_cells_are_read_and_damaged_workbooks_reported(spark, tmp_path,
     assert_same_rows(rows, [(0, 20, None, None, "50", "1.5", None, " x "), (0, 21, None, None, "40", "7", None, None)])
     reported = rows_of(Store(spark, out_dir).current().read("unreadable_files"))
     assert sorted(name for _, name, _ in reported) == ["book1", "book2", "book3"]
+
+
+def test_every_landing_gets_its_status(spark, tmp_path):
+    audit = jobs.landing_audit(spark, write_tables(tmp_path, landed_files=awkward.ROWS["landed_files"]))
+    assert rows_of(audit.orderBy("landing_id").select("file_name", "status")) == [
+        ("odd/states", "used"),
+        ("odd/areas", "used"),
+        ("odd/areas", "unreadable"),
+        ("odd/cases", "used"),
+        ("odd/cases", "replaced"),
+        ("odd/cases", "empty"),
+        ("odd/deaths", "used"),
+        ("odd/cut", "used"),
+        ("odd/refused", "refused"),
+        ("odd/short", "used"),
+        ("odd/retyped", "replaced"),
+        ("odd/retyped", "unknown_kind"),
+        ("odd/people", "used"),
+    ]

@@ -28,7 +28,8 @@ def test_raw_files_become_a_warehouse(spark, tmp_path, out_dir):
     release = Store(spark, out_dir).current()
     assert_same_rows(table_summary(release), small_country.SUMMARY)
     assert_same_rows(release.read("census"), small_country.CENSUS)
-    assert {path.name for path in local_folder(release, "stg_daily").glob("measure=*")} == {"measure=cases", "measure=deaths"}
+    staged = local_folder(release, "stg_daily").glob("measure=*")
+    assert {path.name for path in staged} == {"measure=cases", "measure=deaths"}
 
 
 def test_declared_tables_follow_preparation_and_load(spark, tmp_path, out_dir):
@@ -42,7 +43,8 @@ def test_declared_tables_follow_preparation_and_load(spark, tmp_path, out_dir):
 
     declaration = spark.sql("SHOW CREATE TABLE small.counties").first()[0]
     assert "countyname VARCHAR(100)" in declaration
-    assert "'primary_key' = 'statefips,countyfips'" in declaration and "'foreign_key.states' = 'statefips'" in declaration
+    assert "'primary_key' = 'statefips,countyfips'" in declaration
+    assert "'foreign_key.states' = 'statefips'" in declaration
 
     spark.sql("DROP VIEW small.stg_daily")
     counts = {name: count for name, _, count in rows_of(jobs.create_tables(spark, data_dir, out_dir, "small"))}
@@ -77,19 +79,21 @@ def test_the_view_follows_each_refresh_and_left_out_rows_are_kept(spark, tmp_pat
 
     assert set_aside("regions", "regionname") == {("West", "primary_key"), ("Far West", "primary_key")}
     assert set_aside("bridge", "statefips") == {("35", "foreign_key")}
-    assert set_aside("counties", "countyfips") == {("24033", "superseded"), ("99001", "foreign_key"), ("24001", "too_long")}
+    left_out = {("24033", "superseded"), ("99001", "foreign_key"), ("24001", "too_long")}
+    assert set_aside("counties", "countyfips") == left_out
     assert set_aside("measures", "record_id") == {(5, "not_null")}
     assert release.notes["superseded_records"] == 2
 
 
 def test_the_newest_feeds_are_loaded_and_losing_cells_set_aside(spark, tmp_path, out_dir):
     headings = ["3/1/20", "3/2/20", "3/1/20"]
-    files = [(1, "cases", datetime(2020, 4, 2)), (2, "cases", datetime(2020, 4, 1)), (3, "deaths", datetime(2020, 4, 1))]
+    earlier, later = datetime(2020, 4, 1), datetime(2020, 4, 2)
+    files = [(1, "cases", later), (2, "cases", earlier), (3, "deaths", earlier)]
     lines = [(1, [1, 2, 3]), (1, [10, 30, 70]), (2, [9, 9, 9]), (3, [1, 3, None])]
     data_dir = small_country.as_tables(
         tmp_path / "in",
         feed_files=[(*file, headings) for file in files],
-        feed_rows=[(number, file_id, "24033", "PG", "MD", "24", totals) for number, (file_id, totals) in enumerate(lines)],
+        feed_rows=[(number, file, "24033", "PG", "MD", "24", totals) for number, (file, totals) in enumerate(lines)],
     )
     facts = jobs.feeds_to_facts(spark, data_dir, out_dir).select("reportdate", "cases", "deaths")
     assert_same_rows(facts, [(date(2020, 3, 1), 40, 1), (date(2020, 3, 2), 20, 2)])
@@ -135,11 +139,13 @@ def test_a_table_that_breaks_its_key_is_never_published(spark, tmp_path, out_dir
 
 def test_a_strict_load_publishes_only_clean_input(spark, tmp_path, out_dir):
     store = Store(spark, out_dir)
-    assert jobs.strict_load_errors(spark, small_country.as_tables(tmp_path / "clean", staged_daily=RECORDS), out_dir).isEmpty()
+    clean = small_country.as_tables(tmp_path / "clean", staged_daily=RECORDS)
+    assert jobs.strict_load_errors(spark, clean, out_dir).isEmpty()
     assert rows_of(spark.sql("SELECT cases, deaths FROM county_facts")) == [(5, 1)]
     assert set(WAREHOUSE) <= set(store.current().datasets)
 
-    dirty = small_country.as_tables(tmp_path / "dirty", areas=[(50, "99", "1", "Elm")], staged_daily=[*RECORDS, CORRECTION])
+    stateless = [(50, "99", "1", "Elm")]
+    dirty = small_country.as_tables(tmp_path / "dirty", areas=stateless, staged_daily=[*RECORDS, CORRECTION])
     errors = jobs.strict_load_errors(spark, dirty, out_dir).select("progname", "errcode", "bad_rows")
     assert_same_rows(errors, [("build_counties", "foreign_key", 1), ("build_measures", "primary_key", 2)])
     with pytest.raises(ConstraintError):

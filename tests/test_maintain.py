@@ -5,9 +5,19 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.plans.maintain.daily import DAILY_COUNTS
 from tallyhouse.sources.store import Draft, Store
 from tests import small_country
-from tests.support import assert_same_rows, csv_content, daily_records, database_over, defined_rows, local_folder, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    csv_content,
+    daily_records,
+    database_over,
+    defined_rows,
+    local_folder,
+    rows_of,
+    write_tables,
+)
 
 JANUARY, FEBRUARY = date(2021, 1, 30), date(2021, 2, 2)
 RECORDS = [
@@ -31,7 +41,8 @@ def test_a_feed_release_merges_once_and_only_into_changed_months(spark, tmp_path
     data_dir, store = write_tables(tmp_path / "in", feed_files=files, feed_rows=lines), Store(spark, out_dir)
 
     def stored():
-        return {(code, day.month): quantity for code, _, _, day, quantity in rows_of(store.current().read("feed_daily"))}
+        rows = rows_of(store.current().read("feed_daily"))
+        return {(code, day.month): quantity for code, _, _, day, quantity in rows}
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Draft, "append", stop)
@@ -79,13 +90,14 @@ def test_upserts_resume_and_repeat_without_effect(spark, tmp_path, out_dir):
         assert_same_rows(jobs.incremental_fact_upsert(spark, data_dir, out_dir), expected)
     assert store.current().number == 4
     assert store.current().folders("daily_counts", ["2021-01-01"]) == january
-    assert sorted(quantity for *_, quantity in rows_of(store.current().read("daily_counts"))) == [0, 1, 7, 9]
+    assert sorted(quantity for *_, quantity in rows_of(DAILY_COUNTS.read(store.current()))) == [0, 1, 7, 9]
 
 
 def test_a_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "in", staged_daily=RECORDS)
     for _ in range(2):
-        assert sorted(record_id for *_, record_id in rows_of(jobs.backfill_month(spark, data_dir, out_dir))) == [2, 3, 4, 5]
+        stored = rows_of(jobs.backfill_month(spark, data_dir, out_dir))
+        assert sorted(record_id for *_, record_id in stored) == [2, 3, 4, 5]
     (february,) = Store(spark, out_dir).current().folders("daily_records", ["2021-02-01"])
     assert "/000001-" in february
 

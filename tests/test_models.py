@@ -9,7 +9,15 @@ import pandas as pd
 import pytest
 
 from tallyhouse import jobs
-from tests.support import assert_same_rows, daily_records, database_over, defined_rows, read_table, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    daily_records,
+    database_over,
+    defined_rows,
+    read_table,
+    rows_of,
+    write_tables,
+)
 
 WEEK = timedelta(7)
 CUTOFF = datetime(2021, 3, 1)
@@ -81,11 +89,12 @@ def test_death_lags_equal_a_ridge_regression_on_all_samples(spark, data_dir, dat
 
 def test_clusters_are_tight_and_each_county_is_in_its_nearest(spark, test_data):
     folder = str(test_data / "sf0.01")
-    months = {county: Counter() for county in series_of(database_over(folder))}
+    months = defaultdict(Counter)
     for county, days in series_of(database_over(folder)).items():
         for day, quantity in days.items():
             months[county][day.replace(day=1)] += max(quantity, 0)
-    months = pd.DataFrame({county: sums for county, sums in months.items() if sums.total() >= 100}).T.fillna(0).sort_index()
+    months = pd.DataFrame(months).T.fillna(0).sort_index()
+    months = months[months.sum(axis=1) >= 100]
     found = jobs.cluster_county_curves(spark, folder).toPandas().set_index(["statefips", "countyfips"]).sort_index()
     assert list(found.total_cases.items()) == list(months.sum(axis=1).items())
     assert set(found.cluster_no) == {1, 2, 3, 4}
@@ -145,7 +154,8 @@ def test_without_training_weeks_the_forecast_is_no_change(spark, tmp_path):
 
 
 def test_nowcast_covers_every_state_and_ignores_later_records(spark, data_dir, cases, tmp_path):
-    early = write_tables(tmp_path, staged_daily=[row for row in read_table(data_dir, "staged_daily") if row[1] < CUTOFF])
+    received = [record for record in read_table(data_dir, "staged_daily") if record[1] < CUTOFF]
+    early = write_tables(tmp_path, staged_daily=received)
     seen = series_of(database_over(early))
 
     def total(series, state, day):

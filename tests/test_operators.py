@@ -14,7 +14,7 @@ from tallyhouse.operators.counts import in_arrival_order
 from tallyhouse.operators.fuzzy import similar_names
 from tallyhouse.operators.integrity import count_violations, key_profile, named
 from tallyhouse.operators.ordering import descending_ranks
-from tests.support import assert_same_rows, defined_rows, frame_of, read_table, rows_of, write_tables
+from tests.support import assert_same_rows, defined_rows, frame_of, plan_of, read_table, rows_of, write_tables
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -137,16 +137,16 @@ def test_each_row_counts_once_per_broken_kind_of_rule(spark):
 
     states = frame_of(spark, "statefips string", [("01",), ("01",), (None,)])
     counties = [("01", "01001", "A"), ("01", "01001", ""), (None, None, "B"), (None, None, "B"), ("999", "999001", "C")]
-    assert violations(COUNTIES, counties, states=states) == {"not_null": 3, "too_long": 1, "primary_key": 2, "foreign_key": 1}
+    expected = {"not_null": 3, "too_long": 1, "primary_key": 2, "foreign_key": 1}
+    assert violations(COUNTIES, counties, states=states) == expected
     areas = frame_of(spark, "regionid int, divisionid int", [(1, 1)])
     links = [(1, 1, "01"), (2, 2, "01"), (1, 1, "02")]
     assert violations(BRIDGE, links, regions=areas, divisions=areas, states=states) == {"foreign_key": 2}
 
 
 @pytest.mark.parametrize(("row_bytes", "join"), [(16, "BroadcastHashJoin"), (2**24, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_if_it_measures_small(spark, capsys, row_bytes, join):
-    spark.range(10).join(execution.lookup_side(spark.range(5), row_bytes), "id").explain()
-    assert join in capsys.readouterr().out
+def test_a_side_is_broadcast_only_if_it_measures_small(spark, row_bytes, join):
+    assert join in plan_of(spark.range(10).join(execution.lookup_side(spark.range(5), row_bytes), "id"))
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):

@@ -17,13 +17,13 @@ def folder(request, data_dir, tmp_path_factory):
     """The sample tables, and enough counties that no sketch can hold them all."""
     if request.param == "sample":
         return data_dir
-    generator, start = np.random.default_rng(7), date(2021, 1, 4)
+    generator, start, received = np.random.default_rng(7), date(2021, 1, 4), datetime(2021, 3, 1)
     counties = [*generator.integers(60_000, size=90_000), *[1] * 1_100, *[2] * 400, *[3] * 8_000]
     days, quantities = generator.choice([0, 1, 27, 28], len(counties)), generator.integers(-1, 50, size=len(counties))
     return write_tables(
         tmp_path_factory.mktemp("many"),
         staged_daily=[
-            (number, datetime(2021, 3, 1), f"0{county % 2}", f"0{county % 2}{county}", start + timedelta(int(day)), quantity, "c")
+            (number, received, f"0{county % 2}", f"0{county % 2}{county}", start + timedelta(int(day)), quantity, "c")
             for number, (county, day, quantity) in enumerate(zip(counties, days, quantities))
         ],
         population_estimates=[(county, "050", f"0{county % 2}", str(county), 1, county) for county in range(60_000)],
@@ -59,7 +59,8 @@ def test_incidence_quantiles(spark, folder):
     for day, count, *estimates in found:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates):
-            lowest, highest = max(1, math.floor((share - 0.005) * count)), min(count, math.ceil((share + 0.005) * count))
+            lowest = max(1, math.floor((share - 0.005) * count))
+            highest = min(count, math.ceil((share + 0.005) * count))
             assert exact[day][lowest - 1] <= estimate <= exact[day][highest - 1]
 
 

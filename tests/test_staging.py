@@ -61,7 +61,12 @@ def test_each_feed_file_is_staged_apart_and_bad_files_are_reported(spark, tmp_pa
 def test_a_frame_with_a_column_per_date_becomes_daily_rows(spark, tmp_path):
     (tmp_path / "cases.csv").write_text(small_country.CASES, encoding="utf-8")
     wide = spark.read.csv(str(tmp_path / "cases.csv"), header=True)
-    quantities = {("24", "00000"): [1, 0, 1], ("24", "24033"): [2, 3, -1], ("24", "24510"): [0, 0, 7], ("35", "35013"): [0, 1, 0]}
+    quantities = {
+        ("24", "00000"): [1, 0, 1],
+        ("24", "24033"): [2, 3, -1],
+        ("24", "24510"): [0, 0, 7],
+        ("35", "35013"): [0, 1, 0],
+    }
     expected = [
         (*county, date(2020, 3, day), quantity, "d")
         for county, values in quantities.items()
@@ -79,7 +84,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, c
     files = {"counties/a.csv": 3, "daily/cases/a.csv": 900, "daily/deaths.csv": 200}
     expected = []
     for name, length in files.items():
-        path, lines = tmp_path / "staging" / name, ["" if number % 9 == 0 else f"line {number}" for number in range(length)]
+        path = tmp_path / "staging" / name
+        lines = ["" if number % 9 == 0 else f"line {number}" for number in range(length)]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes("".join(line + "\r\n" for line in lines).encode())
         expected += [(f"file:{path}", name.split("/")[0], number, line) for number, line in enumerate(lines, 1)]

@@ -1,11 +1,16 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.relational import latest_per_key
+from tallyhouse.sources import months
 from tallyhouse.sources.store import Store
+from tests.support import assert_same_rows, frame_of
 
 PARITY = "id % 2"
+DAYS = (date(2021, 1, 1), date(2021, 1, 2), date(2021, 2, 1))
 
 
 def ids(rows):
@@ -64,3 +69,24 @@ def test_bucketed_tables_leave_nothing_in_the_catalog(spark, tmp_path):
     assert ids(release.read("full").where("id = 13")) == [13]
     assert spark.sql("SHOW TABLES").count() == tables
     assert [path.name for path in Path(tmp_path).iterdir()] == ["it's a store"]
+
+
+@pytest.mark.parametrize("light_bytes", [0, 10**6])
+def test_a_keyed_table_resolves_its_layers_and_compacts_them(spark, out_dir, monkeypatch, light_bytes):
+    monkeypatch.setattr(months, "MAX_LAYERS", 2)
+    monkeypatch.setattr(months, "LIGHT_MONTHS_BYTES", light_bytes)
+    table = months.KeyedTable("counts", ["reportdate"], lambda rows: latest_per_key(rows, ["reportdate"], ["serial"]))
+    draft, (january, second, february) = Store(spark, out_dir).draft(), DAYS
+
+    def upsert(*rows):
+        return table.upsert(draft, frame_of(spark, "reportdate date, serial int", rows))
+
+    upsert((january, 1), (second, 5), (february, 1))
+    untouched = draft.folders("counts", ["2021-02-01"])
+    upsert((january, 2))
+    last = upsert((january, 3), (second, 4))
+    assert_same_rows(last.before(), [(january, 2), (second, 5)])
+    assert_same_rows(last.after(), [(january, 3), (second, 5)])
+    assert_same_rows(table.read(draft), [(january, 3), (second, 5), (february, 1)])
+    assert draft.layers("counts") == {"2021-01-01": 2, "2021-02-01": 1}
+    assert draft.folders("counts", ["2021-02-01"]) == untouched

@@ -104,9 +104,11 @@ def test_a_landing_replaces_only_earlier_landings_of_its_name(spark, tmp_path, o
 
     def totals_after(*landings):
         deliver(tmp_path, "landed_files", landings)
-        return sorted(rows_of(jobs.stream_landed_feeds(spark, str(tmp_path), out_dir).select("file_name", "quantity_total")))
+        totals = jobs.stream_landed_feeds(spark, str(tmp_path), out_dir)
+        return sorted(rows_of(totals.select("file_name", "quantity_total")))
 
     assert totals_after(landing(1, "a", 5), landing(2, "b", 5), landing(3, "c", 5)) == [("a", 1), ("b", 2), ("c", 3)]
-    assert totals_after(landing(4, "a", 6), landing(5, "b", 4), landing(6, "c", 6, None)) == [("a", 4), ("b", 2), ("c", 3)]
+    newer, older, empty = landing(4, "a", 6), landing(5, "b", 4), landing(6, "c", 6, None)
+    assert totals_after(newer, older, empty) == [("a", 4), ("b", 2), ("c", 3)]
     assert totals_after(landing(4, "a", 6), landing(7, "b", 7, "Latest")) == [("a", 4), ("c", 3)]
     assert rows_of(Store(spark, out_dir).current().read("refused_files")) == [(7, "cases", ["Latest"])]
