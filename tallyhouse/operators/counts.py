@@ -34,8 +34,10 @@ def in_arrival_order(records: DataFrame) -> DataFrame:
     It is the microsecond of receipt times 2**64 plus the id. Unlike a struct of the two, a number of fixed
     width lets Spark pick the latest record by hashing, in generated code, without sorting the records.
     """
-    microsecond = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', received_at)"
-    return records.withColumn("position", F.expr(f"CAST({microsecond} AS DECIMAL(18)) * {2**64}BD + record_id"))
+    # Subtraction ignores the session's time zone, which ``timestampdiff`` and ``unix_micros`` do not.
+    seconds = "CAST(received_at - TIMESTAMP_NTZ'1970-01-01' AS DECIMAL(18, 6))"
+    position = f"CAST({seconds} * 1000000 AS DECIMAL(18)) * {2**64}BD + record_id"
+    return records.withColumn("position", F.expr(position))
 
 
 def current_counts(records: DataFrame, *type_codes: str) -> DataFrame:

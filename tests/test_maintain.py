@@ -90,7 +90,7 @@ def test_upserts_resume_and_repeat_without_effect(spark, tmp_path, out_dir):
         assert_same_rows(jobs.incremental_fact_upsert(spark, data_dir, out_dir), expected)
     assert store.current().number == 4
     assert store.current().folders("daily_counts", ["2021-01-01"]) == january
-    assert sorted(quantity for *_, quantity in rows_of(DAILY_COUNTS.read(store.current()))) == [0, 1, 7, 9]
+    assert sorted(row.quantity for row in DAILY_COUNTS.read(store.current()).collect()) == [0, 1, 7, 9]
 
 
 def test_a_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path, out_dir):

@@ -123,7 +123,8 @@ def test_ranks_carry_across_slices(spark, configure):
 
 
 def test_position_orders_extreme_times_and_ids(spark):
-    times = [datetime.min, datetime(2021, 3, 14, 2, 30), datetime(2021, 3, 14, 2, 30, 0, 1), datetime.max]
+    times = [datetime.min, datetime(2021, 3, 14, 2, 30), datetime(2021, 3, 14, 2, 30, 0, 1)]
+    times += [datetime(2021, 3, 14, 3, 10), datetime.max]
     arrivals = [(time, record_id) for time in times for record_id in (-(2**63), -1, 0, 2**63 - 1)]
     records = in_arrival_order(frame_of(spark, "received_at timestamp_ntz, record_id bigint", arrivals))
     positions = [position for *_, position in sorted(rows_of(records))]

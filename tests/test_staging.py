@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.plans.prepare.feeds import daily_from_wide
+from tallyhouse.operators.feed import daily_from_wide
 from tallyhouse.plans.prepare.geography import UnknownStateError
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.store import Store
