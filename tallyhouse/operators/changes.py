@@ -9,7 +9,7 @@ from tallyhouse.execution import checkpoint, lookup_side
 from tallyhouse.operators.ordering import adjacent_value, ordered_slices, sum_before
 
 # A key with about this many records is shared among tasks.
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 25_000
 _SAMPLES_PER_HOT_KEY = 50
 
 

@@ -31,13 +31,12 @@ def latest_records(records: DataFrame) -> DataFrame:
 def in_arrival_order(records: DataFrame) -> DataFrame:
     """Add ``position``, a number that orders records exactly as ``ARRIVAL`` does.
 
-    It is the microsecond of receipt times 2**64 plus the id. Unlike a struct of the two, a number of fixed
-    width lets Spark pick the latest record by hashing, in generated code, without sorting the records.
+    It is a decimal in which one microsecond outweighs any difference of ids. Unlike a struct of the two, a
+    number of fixed width lets Spark pick the latest record by hashing, in generated code, without a sort.
     """
     # Subtraction ignores the session's time zone, which ``timestampdiff`` and ``unix_micros`` do not.
     seconds = "CAST(received_at - TIMESTAMP_NTZ'1970-01-01' AS DECIMAL(18, 6))"
-    position = f"CAST({seconds} * 1000000 AS DECIMAL(18)) * {2**64}BD + record_id"
-    return records.withColumn("position", F.expr(position))
+    return records.withColumn("position", F.expr(f"{seconds} * {2**64} + record_id * 0.000001"))
 
 
 def current_counts(records: DataFrame, *type_codes: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently, lookup_side, side_by_side
+from tallyhouse.execution import checkpoint, concurrently, lookup_side, side_by_side
 from tallyhouse.functions.codes import translate
 from tallyhouse.model import COUNTY, WAREHOUSE
 from tallyhouse.operators.feed import Feed, daily_rows, newest_files
@@ -109,10 +109,11 @@ def refresh_from_staging(
 def _superseded_cells(feed: Feed) -> DataFrame:
     """The daily rows that lose to a later line of their county, or to a later column with their date."""
     lines = feed.complete_lines()
-    earlier_lines = superseded_rows(lines, ["file_id", *COUNTY], "row_id")
-    earlier_lines = earlier_lines.withColumn("columns", F.expr("filter(columns, column -> NOT column.repeated)"))
-    earlier_columns = lines.withColumn("columns", F.expr("filter(columns, column -> column.repeated)"))
-    return daily_rows(earlier_lines.unionByName(earlier_columns))
+    county = ["file_id", *COUNTY]
+    losers = superseded_rows(checkpoint(lines.select(*county, "row_id")), county, "row_id")
+    losers = lookup_side(losers.selectExpr("file_id", "row_id", "true AS loses"), 32)
+    losing_columns = F.expr("filter(columns, column -> loses OR column.repeated)")
+    return daily_rows(lines.join(losers, ["file_id", "row_id"], "left").withColumn("columns", losing_columns))
 
 
 def feeds_to_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

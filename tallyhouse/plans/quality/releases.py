@@ -33,8 +33,9 @@ def restatements(files: DataFrame, lines: DataFrame) -> DataFrame:
         cell -> cell.change != 0)""")
     largest = "array_min(transform(changes, cell -> struct(-abs(cell.change), cell.reportdate, cell.change AS change)))"
     return (
-        counties.join(shared_dates(feed.accepted()), "file_id")
+        counties.join(feed.accepted().select("file_id", "previous_id"), "file_id")
         .join(previous, ["previous_id", *COUNTY])
+        .join(shared_dates(feed.accepted()), ["file_id", "previous_id"])
         .withColumn("changes", changes)
         .where("size(changes) > 0")
         .selectExpr(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.execution import spread
 from tallyhouse.sources.csv_files import read_population, read_wide_series
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.store import Store
@@ -26,4 +25,4 @@ def scan_population_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every line of the cumulative CSV files, with its file's headings and one total for each."""
-    return read_wide_series(spread(read_input(spark, data_dir, "landed_files"), "landing_id"))
+    return read_wide_series(read_input(spark, data_dir, "landed_files"))

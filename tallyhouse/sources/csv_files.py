@@ -36,9 +36,13 @@ def _decoded(landed: DataFrame, text: str, *kinds: str) -> DataFrame:
 
 
 def _body_lines(texts: DataFrame, *carry: str) -> DataFrame:
-    """The non-empty lines after each file's header, numbered as in the file."""
+    """The non-empty lines after each file's header, numbered as in the file.
+
+    They are dealt out before they are parsed, so that one large file is shared by many tasks.
+    """
     lines = texts.select("landing_id", *carry, F.posexplode(F.split("text", r"\r?\n")).alias("offset", "line"))
-    return lines.where("offset > 0 AND line != ''").selectExpr("landing_id", *carry, "offset + 1 AS line_no", "line")
+    lines = lines.where("offset > 0 AND line != ''").selectExpr("landing_id", *carry, "offset + 1 AS line_no", "line")
+    return lines.repartition("landing_id", "line_no")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -97,9 +101,6 @@ def read_feed_files(landed: DataFrame) -> DataFrame:
 
 
 def read_feed_lines(landed: DataFrame) -> DataFrame:
-    """The landed cumulative files in the form of a feed's ``lines``; ``row_id`` is the line number.
-
-    The lines are dealt out before they are parsed, so that one large file is shared by many tasks.
-    """
-    lines = _body_lines(_wide_texts(landed)).repartition("landing_id", "line_no")
-    return _wide_cells(lines).withColumnsRenamed({"landing_id": "file_id", "line_no": "row_id"})
+    """The landed cumulative files in the form of a feed's ``lines``; ``row_id`` is the line number."""
+    lines = _wide_cells(_body_lines(_wide_texts(landed)))
+    return lines.withColumnsRenamed({"landing_id": "file_id", "line_no": "row_id"})

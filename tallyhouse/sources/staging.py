@@ -96,7 +96,7 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
 
 def restore_files(draft: Draft, lines: DataFrame) -> dict[str, str]:
-    """Write lines that are archived in a table back out as staging files, unchanged, and say where."""
+    """Write lines that are archived in a table back out as staging files, one line each, and say where."""
     folders = {layout: draft.new_folder(table.name, table.schema) for layout, table in LAYOUTS.items()}
     # Each task writes one file and counts its rows in the low 33 bits of this id.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
@@ -104,7 +104,8 @@ def restore_files(draft: Draft, lines: DataFrame) -> dict[str, str]:
     def restore(layout: str) -> None:
         header = F.when(opens_file, ",".join(LAYOUTS[layout].columns) + "\n")
         body = lines.where((F.col("file_layout") == layout) & (F.col("line_no") != 1))
-        body.select(F.concat_ws("", header, "line_text")).write.option("maxRecordsPerFile", 0).text(folders[layout])
+        text = F.concat_ws("", header, F.translate("line_text", "\r\n", "  "))
+        body.select(text).write.option("maxRecordsPerFile", 0).text(folders[layout])
 
     concurrently(draft.spark, [partial(restore, layout) for layout in LAYOUTS])
     return folders

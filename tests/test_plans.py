@@ -26,11 +26,18 @@ def test_daily_rows_are_made_without_a_shuffle_once_the_scan_has_enough_splits(s
     assert shuffles(jobs.prepare_daily(spark, sample)) == 0
 
 
-@pytest.mark.parametrize("name", ["scan_staged_daily", "scan_staged_dimensions", "scan_population_csv"])
-def test_scans_do_not_shuffle(spark, sample, name):
+@pytest.mark.parametrize("name", ["scan_staged_daily", "scan_staged_dimensions"])
+def test_staging_scans_do_not_shuffle(spark, sample, name):
     assert shuffles(getattr(jobs, name)(spark, sample)) == 0
 
 
+@pytest.mark.parametrize("name", ["scan_population_csv", "scan_wide_series"])
+def test_the_lines_of_a_landed_file_are_shared_among_tasks(spark, sample, name):
+    result = getattr(jobs, name)(spark, sample)
+    assert shuffles(result) == 1
+    assert re.search(r"hashpartitioning\(landing_id#\w+, line_no", plan_of(result))
+
+
 @pytest.mark.parametrize(
     "name", ["running_totals", "rolling_average", "spread_backlogs", "reproduction_number", "county_milestones"]
 )
