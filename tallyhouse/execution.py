@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -47,26 +47,15 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the rows computes in passing."""
-    observation = Observation()
-    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
-
-
-def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Broadcast a join side of known size if it fits. A larger one is sort-merge joined, which spills
-    and lets adaptive execution split hot keys."""
-    return rows.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
-
-
 def lookup_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Compute and measure a join's derived side, so that a small one spares the other side its shuffle.
+    """Compute and measure the derived side of a join, and broadcast it only if it fits.
 
-    Spark cannot know the size of a derived table in advance, and would start shuffling both sides.
+    Spark cannot know the size of a derived table in advance, and would start shuffling both sides. A side
+    that is too large is sort-merge joined, which spills and lets adaptive execution split hot keys.
     """
-    rows, size = observed(rows, bytes=F.sum(F.lit(row_bytes)))
     rows = checkpoint(rows)
-    return broadcast_if_small(rows, size.get["bytes"] or 0)
+    size_bytes = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return rows.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -48,11 +48,12 @@ def current_counts(records: DataFrame, *type_codes: str) -> DataFrame:
 def pair_measures(records: DataFrame) -> DataFrame:
     """One row per county and day with its ``cases`` and ``deaths``, either of which may be null.
 
-    Of each measure, the record with the greatest ``position`` wins; ``records`` counts all contenders.
+    Of each measure, the record with the greatest ``position`` wins among ``<measure>_records`` contenders.
     Choosing and pairing in one aggregation takes one shuffle where a join of the measures takes two.
     """
-    winners = [
-        F.max_by("quantity", F.when(F.col("type_code") == code, F.col("position"))).alias(name)
-        for name, code in TYPE_CODES.items()
-    ]
-    return usable_records(records).groupBy(PAIR_KEY).agg(*winners, F.count("*").alias("records"))
+    aggregates = []
+    for name, code in TYPE_CODES.items():
+        own = F.col("type_code") == code
+        aggregates.append(F.max_by("quantity", F.when(own, F.col("position"))).alias(name))
+        aggregates.append(F.count_if(own).alias(f"{name}_records"))
+    return usable_records(records).groupBy(PAIR_KEY).agg(*aggregates)

@@ -17,7 +17,7 @@ def _staging_folders(draft: Draft, data_dir: str) -> dict[str, str]:
         return staging.restore_files(draft, read_input(spark, data_dir, "staged_lines"))
     folders = staging.staging_folders(spark, draft.root) | staging.staging_folders(spark, f"{data_dir}/staging")
     for layout in LAYOUTS.keys() - folders.keys():
-        folders[layout] = draft.new_folder(LAYOUTS[layout].name, LAYOUTS[layout].schema)
+        folders[layout] = draft.new_folder(LAYOUTS[layout].name, LAYOUTS[layout].schema, "csv")
         files.make_folder(spark, folders[layout])
     return folders
 

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import observed, shuffle_partitions
+from tallyhouse.execution import shuffle_partitions
+from tallyhouse.functions.codes import type_code_of
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.model import (
     BRIDGE,
@@ -17,12 +18,14 @@ from tallyhouse.model import (
     COUNTY_DAY,
     DIVISIONS,
     REGIONS,
+    SERIES_DAY,
     STATES,
     TYPE_CODES,
     WAREHOUSE,
     Table,
 )
 from tallyhouse.operators.counts import PAIR_KEY, pair_measures
+from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.load import screens
 from tallyhouse.sources.store import Draft, Release
 
@@ -78,20 +81,22 @@ def _store_measures(draft: Draft, daily: DataFrame, at: datetime) -> DataFrame:
     """Write cases and deaths from one scan and one shuffle.
 
     The shuffle that resolves repeated records also lays the rows out in buckets. The key check and every
-    later query of the fact view then run without a shuffle of their own.
+    later query of the fact view then run without a shuffle of their own. Superseded records are only counted,
+    per key, in a column of the files that the tables do not show.
     """
     counties = draft.read("counties")
     buckets = shuffle_partitions(draft.spark)
     pairs = screens.keep_known_counties(pair_measures(daily), counties).repartition(buckets, *PAIR_KEY)
-    pairs, tally = observed(pairs, superseded=F.expr("coalesce(sum(records), 0) - count(cases) - count(deaths)"))
+    measures = ", ".join(f"'{name}', {name}, {name}_records - 1" for name in TYPE_CODES)
     rows = (
-        pairs.unpivot(COUNTY_DAY, list(TYPE_CODES), "table_name", "quantity")
+        pairs.selectExpr(*COUNTY_DAY, f"stack({len(TYPE_CODES)}, {measures}) AS (table_name, quantity, superseded)")
         .where("quantity IS NOT NULL")
         .withColumn("loaddate", time_literal(at))
     )
-    draft.replace_bucketed({name: WAREHOUSE[name].schema for name in TYPE_CODES}, rows, PAIR_KEY, buckets)
-    draft.notes["superseded_records"] = tally.get["superseded"]
-    return screens.incomplete_records(daily, counties)
+    written = draft.replace_bucketed({name: WAREHOUSE[name].schema for name in TYPE_CODES}, rows, PAIR_KEY, buckets)
+    superseded = written.where("superseded > 0").withColumn("type_code", type_code_of("table_name"))
+    superseded = superseded.selectExpr(*SERIES_DAY, "'superseded' AS reason", "superseded AS records")
+    return union_all([screens.incomplete_records(daily, counties).withColumn("records", F.lit(1)), superseded])
 
 
 REGIONS_STEP = Step("build_regions", "hierarchy", ("regions",), partial(_store_dimension, REGIONS))

@@ -59,7 +59,7 @@ def build_measures(
 ) -> DataFrame:
     """Load cases and deaths: the latest record of each known county and day, stamped with the load time.
 
-    ``at=None`` stamps the present moment. The release's notes count the superseded records.
+    ``at=None`` stamps the present moment. Superseded records are counted in ``measures_set_aside``.
     """
     release = load_steps(spark, data_dir, out_dir, steps.MEASURES_STEP, at=at)
     stored = union_all(named(release.read(table.name), table) for table in (CASES, DEATHS))

@@ -12,14 +12,14 @@ from tallyhouse.operators.counts import current_counts, usable_records
 from tallyhouse.plans.load.facts import attach_geography, geography_tables, paired_days
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.staging import write_csv
-from tallyhouse.sources.store import Draft, Store
+from tallyhouse.sources.store import Draft, Store, schema_of
 
 
 def write_month_folders(draft: Draft, facts: DataFrame) -> DataFrame:
     """Replace ``fact_months`` by a folder ``report_month=<first day>`` for each month, and read it back."""
-    dated, folder = facts.withColumn("report_month", month_start()), draft.new_folder("fact_months")
-    dated.write.partitionBy("report_month").parquet(folder)
-    return draft.spark.read.schema(dated.schema).parquet(folder)
+    dated = facts.withColumn("report_month", month_start())
+    dated.write.partitionBy("report_month").parquet(draft.new_folder("fact_months", schema_of(dated)))
+    return draft.read("fact_months")
 
 
 def publish_fact_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,7 +75,8 @@ def export_wide_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
         own = F.col("type_code") == TYPE_CODES[measure]
         headings = sorted(dates.where(own).selectExpr("place", "string(reportdate)").collect())
         cells = [f"totals[{place}] AS `{heading}`" for place, heading in headings]
-        write_csv(totals.where(own).selectExpr(*COUNTY, *cells), draft.new_folder(f"wide_{measure}"))
+        wide = totals.where(own).selectExpr(*COUNTY, *cells)
+        write_csv(wide, draft.new_folder(f"wide_{measure}", schema_of(wide), "csv"))
 
     concurrently(spark, [partial(export, measure) for measure in TYPE_CODES])
     draft.publish()

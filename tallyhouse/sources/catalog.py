@@ -40,11 +40,15 @@ def _column_ddl(field: Field) -> str:
 def declare_table(release: Release, database: str, table: Table) -> None:
     """Drop a warehouse table's entry and declare it anew over the release's files.
 
-    Spark has no key constraints for Parquet, so the keys are recorded as table properties.
+    Spark keeps no constraints for Parquet, so they are also recorded as table properties.
     """
     name = f"{quoted(database)}.{table.name}"
-    keys = {"primary_key": table.key, **{f"foreign_key.{parent.name}": parent.key for parent in table.parents}}
-    properties = ", ".join(f"'{kind}' = '{','.join(columns)}'" for kind, columns in keys.items())
+    constraints = {
+        "required": [field.name for field in table.fields if field.required],
+        "primary_key": table.key,
+        **{f"foreign_key.{parent.name}": parent.key for parent in table.parents},
+    }
+    properties = ", ".join(f"'{kind}' = '{','.join(columns)}'" for kind, columns in constraints.items())
     release.spark.sql(f"DROP TABLE IF EXISTS {name}")
     release.spark.sql(
         f"CREATE TABLE {name} ({', '.join(map(_column_ddl, table.fields))}) "

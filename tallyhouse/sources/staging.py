@@ -16,7 +16,7 @@ from tallyhouse.model import LAYOUTS
 from tallyhouse.operators.ordering import ordered_slices, sum_before
 from tallyhouse.operators.relational import union_all
 from tallyhouse.sources import files
-from tallyhouse.sources.store import Draft, Release, Store
+from tallyhouse.sources.store import Draft, Release, Store, schema_of
 
 # Quotes are escaped by doubling, and spaces around a value belong to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -39,8 +39,7 @@ def stage(draft: Draft, layout: str, rows: DataFrame, trailing: tuple[str, ...]
     """
     table = LAYOUTS[layout]
     columns, splits = [*table.columns, *trailing], [split_by] if split_by else []
-    types = dict(rows.dtypes)
-    folder = draft.new_folder(table.name, ", ".join(f"{name} {types[name]}" for name in columns))
+    folder = draft.new_folder(table.name, schema_of(rows.select(columns)), "csv")
     write_csv(rows.select(*columns, *splits).withColumnRenamed("type_code", "type"), folder, *splits)
 
 
@@ -97,7 +96,7 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
 def restore_files(draft: Draft, lines: DataFrame) -> dict[str, str]:
     """Write lines that are archived in a table back out as staging files, one line each, and say where."""
-    folders = {layout: draft.new_folder(table.name, table.schema) for layout, table in LAYOUTS.items()}
+    folders = {layout: draft.new_folder(table.name, table.schema, "csv") for layout, table in LAYOUTS.items()}
     # Each task writes one file and counts its rows in the low 33 bits of this id.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
 

@@ -14,9 +14,8 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.execution import observed, scratch_folder
+from tallyhouse.execution import scratch_folder
 from tallyhouse.operators.relational import empty_frame
 from tallyhouse.sources import files
 
@@ -31,8 +30,9 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+def schema_of(rows: DataFrame) -> str:
+    """The columns of a DataFrame as DDL."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
 @contextmanager
@@ -83,6 +83,8 @@ class Release:
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A stored table, or some of its partitions."""
         dataset = self.datasets[name]
+        if dataset.get("format", "parquet") != "parquet":
+            raise ValueError(f"{name} is not a table but {dataset['format']} files in {self.folders(name)}")
         if "buckets" in dataset and partitions is None:
             with _transient_table(self.spark) as table:
                 self.spark.sql(f"CREATE TABLE {table} ({dataset['schema']}) {self.storage_clause(name)}")
@@ -95,15 +97,15 @@ class Release:
 class Draft(Release):
     """The next release in the making. It reads its own writes; nobody else does until it is published."""
 
-    def new_folder(self, name: str, schema: str | None = None) -> str:
-        """Replace a dataset by an unused folder, for files that the caller writes in a format of its own."""
+    def new_folder(self, name: str, schema: str, file_format: str = "parquet") -> str:
+        """Replace a dataset by an unused folder, which the caller fills."""
         folder = self._unused_folder(name)
-        self.datasets[name] = {"schema": schema, "partitions": {_WHOLE: [folder]}}
+        self.datasets[name] = {"schema": schema, "format": file_format, "partitions": {_WHOLE: [folder]}}
         return f"{self.root}/{folder}"
 
     def replace(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> None:
         """Replace a whole table."""
-        self.datasets[name] = {"schema": _schema_of(rows), "partitions": self._write(name, rows, partition_by)}
+        self.datasets[name] = {"schema": schema_of(rows), "partitions": self._write(name, rows, partition_by)}
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Column | None = None, replacing: Collection[str] = ()
@@ -112,7 +114,7 @@ class Draft(Release):
 
         Returns a view of the store in which the table consists of the added rows alone.
         """
-        added = {"schema": _schema_of(rows), "partitions": self._write(name, rows, partition_by)}
+        added = {"schema": schema_of(rows), "partitions": self._write(name, rows, partition_by)}
         stored = self.datasets[name]["partitions"] if name in self else {}
         partitions = {partition: folders for partition, folders in stored.items() if partition not in replacing}
         for partition, folders in added["partitions"].items():
@@ -120,11 +122,11 @@ class Draft(Release):
         self.datasets[name] = added | {"partitions": partitions}
         return Release(self.spark, self.root, self.number, {name: added})
 
-    def replace_bucketed(self, schemas: Mapping[str, str], rows: DataFrame, by: Sequence[str], count: int) -> None:
+    def replace_bucketed(self, schemas: Mapping[str, str], rows: DataFrame, by: Sequence[str], count: int) -> DataFrame:
         """Replace several tables in one pass over rows that name theirs in ``table_name``.
 
         The tables are bucketed alike, so joining or grouping them on ``by`` needs no shuffle. For one file per
-        bucket, pass rows that are hash-partitioned the same way.
+        bucket, pass rows that are hash-partitioned the same way. Returns all that was written, from the files.
         """
         folder = self._unused_folder("-".join(schemas))
         writer = rows.write.format("parquet").partitionBy("table_name").bucketBy(count, *by).sortBy(*by)
@@ -137,13 +139,15 @@ class Draft(Release):
                 "partitions": {_WHOLE: [f"{folder}/table_name={name}"]},
                 "buckets": {"columns": list(by), "count": count},
             }
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def report(self, name: str, findings: DataFrame, keep_earlier: bool = False) -> int:
         """Store rows that need someone's attention, warn if there are any and return their number."""
-        findings, seen = observed(findings, rows=F.count("*"))
-        (self.append if keep_earlier else self.replace)(name, findings)
-        if count := seen.get["rows"]:
-            log.warning("%s: %d rows, see %s", name, count, self.folders(name)[-1])
+        if not keep_earlier:
+            self.datasets.pop(name, None)
+        added = self.append(name, findings)
+        if count := added.read(name).count():
+            log.warning("%s: %d rows, see %s", name, count, *added.folders(name))
         return count
 
     def snapshot(self) -> Release:

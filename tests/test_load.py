@@ -81,8 +81,8 @@ def test_the_view_follows_each_refresh_and_left_out_rows_are_kept(spark, tmp_pat
     assert set_aside("bridge", "statefips") == {("35", "foreign_key")}
     left_out = {("24033", "superseded"), ("99001", "foreign_key"), ("24001", "too_long")}
     assert set_aside("counties", "countyfips") == left_out
-    assert set_aside("measures", "record_id") == {(5, "not_null")}
-    assert release.notes["superseded_records"] == 2
+    assert set_aside("measures", "record_id") == {(5, "not_null"), (None, "superseded")}
+    assert set_aside("measures", "records") == {(1, "not_null"), (2, "superseded")}
 
 
 def test_the_newest_feeds_are_loaded_and_losing_cells_set_aside(spark, tmp_path, out_dir):
