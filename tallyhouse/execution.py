@@ -47,15 +47,20 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def join_hint(rows: DataFrame, row_bytes: Column | int) -> str:
+    """Measure one side of a join: ``broadcast`` if it fits, else ``merge``, a join that spills and lets
+    adaptive execution split hot keys."""
+    size_bytes = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return "broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge"
+
+
 def lookup_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Compute and measure the derived side of a join, and broadcast it only if it fits.
+    """Compute and measure the derived side of a join, so that a small one spares the other side its shuffle.
 
-    Spark cannot know the size of a derived table in advance, and would start shuffling both sides. A side
-    that is too large is sort-merge joined, which spills and lets adaptive execution split hot keys.
+    Spark cannot know the size of a derived table in advance, and would start shuffling both sides.
     """
     rows = checkpoint(rows)
-    size_bytes = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return rows.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+    return rows.hint(join_hint(rows, row_bytes))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -63,6 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(scan: DataFrame) -> int:
+    """One bucket per shuffle partition, or only one per core for a scan that has no more splits than that."""
+    partitions, cores = shuffle_partitions(scan.sparkSession), scan.sparkSession.sparkContext.defaultParallelism
+    return cores if cores < partitions and scan.rdd.getNumPartitions() <= cores else partitions
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a scan that is compact on disk but costly to process.
 

@@ -20,7 +20,7 @@ PERCENTILES = (10, 50, 90, 99)
 # The rank of an estimated percentile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
-# A frequent-items sketch of this size misjudges no count by more than 3.5 / 4096 of all rows, under 0.1%.
+# A frequent-items sketch of this size gets no count wrong by more than 3.5 / 4096 of all rows, under 0.1%.
 TRACKED_SENDERS = 3_000
 
 

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: classified_lines
 SELECT table_name, column_names, count(line_id) AS row_count
 FROM (VALUES
     ('regions', 'regionid,regionname'),
@@ -14,5 +14,5 @@ FROM (VALUES
     ('stg_population', 'statefips,countyfips,pop2010,pop2019'),
     ('stg_daily', 'statefips,countyfips,reportdate,quantity,type_code')
 ) declared (table_name, column_names)
-LEFT JOIN judged_lines ON table_name = 'stg_' || file_layout AND reason IS NULL
+LEFT JOIN classified_lines ON table_name = 'stg_' || file_layout AND reason IS NULL
 GROUP BY ALL

@@ -32,8 +32,8 @@ def _because(rows: DataFrame, reason: str | Column) -> DataFrame:
 
 
 def _by_columns(rows: DataFrame, table: Table) -> Screened:
-    judged = _because(rows, column_fault(table))
-    return Screened(judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
+    marked = _because(rows, column_fault(table))
+    return Screened(marked.where("reason IS NULL").drop("reason"), marked.where("reason IS NOT NULL"))
 
 
 def keep_known_counties(rows: DataFrame, counties: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import shuffle_partitions
+from tallyhouse.execution import bucket_count
 from tallyhouse.functions.codes import type_code_of
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.model import (
@@ -85,7 +85,7 @@ def _store_measures(draft: Draft, daily: DataFrame, at: datetime) -> DataFrame:
     per key, in a column of the files that the tables do not show.
     """
     counties = draft.read("counties")
-    buckets = shuffle_partitions(draft.spark)
+    buckets = bucket_count(daily)
     pairs = screens.keep_known_counties(pair_measures(daily), counties).repartition(buckets, *PAIR_KEY)
     measures = ", ".join(f"'{name}', {name}, {name}_records - 1" for name in TYPE_CODES)
     rows = (

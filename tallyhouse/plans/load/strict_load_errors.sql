@@ -1,5 +1,5 @@
 -- uses: candidate_faults, prepare_counties, prepare_hierarchy
-WITH judged AS (
+WITH marked AS (
     SELECT table_name,
            len(missing) > 0 AS not_null,
            len(overlong) > 0 AS too_long,
@@ -11,7 +11,7 @@ WITH judged AS (
 ), counted AS (
     SELECT 'build_' || CASE WHEN table_name IN ('cases', 'deaths') THEN 'measures' ELSE table_name END AS progname,
            errcode, count(*) AS bad_rows, string_agg(DISTINCT table_name, ' and ' ORDER BY table_name) AS culprits
-    FROM judged UNPIVOT (broken FOR errcode IN (not_null, too_long, primary_key, foreign_key))
+    FROM marked UNPIVOT (broken FOR errcode IN (not_null, too_long, primary_key, foreign_key))
     WHERE broken
     GROUP BY ALL
 )

@@ -9,7 +9,7 @@ as much as the gaps, not as much as the data.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import checkpoint, lookup_side, materialize
+from tallyhouse.execution import checkpoint, join_hint, materialize
 from tallyhouse.model import COUNTY
 from tallyhouse.plans.analytics.basis import read_counts
 
@@ -28,9 +28,8 @@ def _with_levels(counties: DataFrame, factors: DataFrame) -> DataFrame:
     return joined.selectExpr(*COUNTY, "missing", f"coalesce(try_divide(cases, {own_factors}), 0) AS level")
 
 
-def _measured(factors: DataFrame) -> DataFrame:
-    summed = factors.withColumn("factor_sum", F.expr("aggregate(factors, 0D, (sum, factor) -> sum + factor)"))
-    return lookup_side(summed, 48 + 8 * F.size("factors"))
+def _with_sum(factors: DataFrame) -> DataFrame:
+    return factors.withColumn("factor_sum", F.expr("aggregate(factors, 0D, (sum, factor) -> sum + factor)"))
 
 
 def _fit_factors(levels: DataFrame, state_days: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def _fit_factors(levels: DataFrame, state_days: DataFrame) -> DataFrame:
     days = days.agg(F.zeroifnull(F.sum("level")).alias("level"), F.sum("cases").alias("cases"))
     factor = f"coalesce(try_divide(day.cases, days[{_ALL}].level - day.level), 0)"
     factors = f"transform(slice(days, 2, size(days)), day -> {factor}) AS factors"
-    return _measured(_per_state(days, "place", "level", "cases").selectExpr("statefips", factors))
+    return _per_state(days, "place", "level", "cases").selectExpr("statefips", factors)
 
 
 def impute(cases: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -50,24 +49,26 @@ def impute(cases: DataFrame, sweeps: int = 10) -> DataFrame:
     series = materialize(cases.groupBy(COUNTY).agg(F.collect_list(day).alias("own")))
     totals = series.select("statefips", F.inline("own")).groupBy("statefips", "reportdate")
     calendars = _per_state(totals.agg(F.sum("cases").alias("cases")), "reportdate", "cases")
-    calendars = calendars.selectExpr("statefips", "days.reportdate AS dates", "days.cases AS day_cases")
-    calendars = lookup_side(calendars, 48 + 12 * F.size("dates"))
+    calendars = checkpoint(calendars.selectExpr("statefips", "days.reportdate AS dates", "days.cases AS day_cases"))
+    # The factors are never larger than the calendars, so one measurement settles every join by state.
+    hint = join_hint(calendars, 48 + 12 * F.size("dates"))
     state_days = calendars.selectExpr("statefips", "posexplode(day_cases) AS (place, cases)")
     state_days = state_days.withColumn("place", F.col("place") + 1)
     counties = checkpoint(
-        series.join(calendars, "statefips").selectExpr(
+        series.join(calendars.hint(hint), "statefips").selectExpr(
             *COUNTY,
             "aggregate(own.cases, 0L, (sum, cases) -> sum + cases) AS cases",
             "transform(array_except(dates, own.reportdate), day -> int(array_position(dates, day))) AS missing",
         )
     )
 
-    factors = _measured(calendars.selectExpr("statefips", "array_repeat(1D, size(dates)) AS factors"))
+    factors = calendars.selectExpr("statefips", "array_repeat(1D, size(dates)) AS factors")
     for _ in range(sweeps):
-        levels = _with_levels(counties, factors)
-        factors = _fit_factors(levels, state_days)
+        levels = _with_levels(counties, _with_sum(factors).hint(hint))
+        factors = checkpoint(_fit_factors(levels, state_days))
 
-    gaps = levels.join(factors, "statefips").join(calendars, "statefips").withColumn("place", F.explode("missing"))
+    gaps = levels.join(factors.hint(hint), "statefips").join(calendars.hint(hint), "statefips")
+    gaps = gaps.withColumn("place", F.explode("missing"))
     return gaps.selectExpr(*COUNTY, "dates[place - 1] AS reportdate", "level * factors[place - 1] AS estimate")
 
 

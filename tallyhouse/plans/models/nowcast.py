@@ -20,7 +20,7 @@ from tallyhouse.sources.inputs import read_input
 # Days older than this are taken as settled and learned from; younger ones give a county's present level.
 SETTLED_AFTER_DAYS = 28
 
-# How regularly a county reports is judged without its latest days, which are mostly still on their way.
+# How regularly a county reports is measured without its latest days, which are mostly still on their way.
 IN_FLIGHT_DAYS = 7
 
 # The weight of a reported day in the estimate of a missing one shrinks by this factor with each day between.

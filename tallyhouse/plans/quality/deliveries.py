@@ -24,10 +24,10 @@ def landing_statuses(landed: DataFrame) -> DataFrame:
     """Each landing's size and the first reason for which a load passes over it, or else ``used``."""
     books, feed = concurrently(landed.sparkSession, [lambda: read_workbooks(landed), lambda: landed_feed(landed)])
     files = landed.selectExpr("* EXCEPT (file_bytes)", "bigint(coalesce(length(file_bytes), 0)) AS size_bytes")
-    judged = checkpoint(_flag(files, "unreadable", books.unreadable, ["landing_id"]))
-    newest = latest_per_key(judged.where("size_bytes > 0 AND NOT unreadable"), ["file_name"], LANDING_ORDER)
-    judged = _flag(judged, "newest", newest, ["landing_id"])
-    judged = _flag(judged, "refused", feed.refused().withColumnRenamed("file_id", "landing_id"), ["landing_id"])
+    marked = checkpoint(_flag(files, "unreadable", books.unreadable, ["landing_id"]))
+    newest = latest_per_key(marked.where("size_bytes > 0 AND NOT unreadable"), ["file_name"], LANDING_ORDER)
+    marked = _flag(marked, "newest", newest, ["landing_id"])
+    marked = _flag(marked, "refused", feed.refused().withColumnRenamed("file_id", "landing_id"), ["landing_id"])
     status = (
         F.when(F.col("size_bytes") == 0, "empty")
         .when(F.col("unreadable"), "unreadable")
@@ -36,7 +36,7 @@ def landing_statuses(landed: DataFrame) -> DataFrame:
         .when(F.col("refused"), "refused")
         .otherwise("used")
     )
-    return judged.select(*files.columns, status.alias("status"))
+    return marked.select(*files.columns, status.alias("status"))
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,8 +81,8 @@ def line_outcomes(feed: Feed, counties: DataFrame) -> DataFrame:
         lines, [*county, "outcome"], ["row_id"], ["quantity"], records=F.count("*"), total=F.sum("quantity")
     )
     unknown = F.when(F.col("countyname").isNull(), "unknown_county")
-    judged = rivals.join(counties, COUNTY, "left").withColumn("outcome", F.coalesce("outcome", unknown))
-    return tally_outcomes(judged, ["file_id", "type_code", "statefips"]).withColumnRenamed("row_count", "line_count")
+    marked = rivals.join(counties, COUNTY, "left").withColumn("outcome", F.coalesce("outcome", unknown))
+    return tally_outcomes(marked, ["file_id", "type_code", "statefips"]).withColumnRenamed("row_count", "line_count")
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def record_outcomes(records: DataFrame, counties: DataFrame) -> DataFrame:
         .when(F.col("countyname").isNull(), "unknown_county")
         .when(~F.col("complete"), "incomplete")
     )
-    judged = rivals.join(counties, COUNTY, "left").withColumn("outcome", outcome)
-    return tally_outcomes(judged.fillna("", ["statefips", "type_code"]), ["statefips", "type_code"])
+    marked = rivals.join(counties, COUNTY, "left").withColumn("outcome", outcome)
+    return tally_outcomes(marked.fillna("", ["statefips", "type_code"]), ["statefips", "type_code"])
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT line_id, file_name, line_no, line_text, reason FROM judged_lines WHERE reason IS NOT NULL
+-- uses: classified_lines
+SELECT line_id, file_name, line_no, line_text, reason FROM classified_lines WHERE reason IS NOT NULL

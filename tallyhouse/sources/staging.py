@@ -1,6 +1,6 @@
 """Staging CSV files: the hand-over between preparing the sources and loading the warehouse.
 
-Files from elsewhere are read as plain lines and judged by ``operators.line_rules``, because Spark's CSV
+Files from elsewhere are read as plain lines and checked by ``operators.line_rules``, because Spark's CSV
 source cannot tell a short line from a bad one. Files that a job has just written itself are read back with
 that source.
 """
@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently, lookup_side
+from tallyhouse.execution import concurrently, lookup_side, materialize
 from tallyhouse.model import LAYOUTS
 from tallyhouse.operators.ordering import ordered_slices, sum_before
 from tallyhouse.operators.relational import union_all
@@ -66,13 +66,13 @@ def staging_folders(spark: SparkSession, staging_dir: str) -> dict[str, str]:
 def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Every line of the files under each layout's folder; ``line_id`` follows file name, then line.
 
-    A large file is read in blocks by many tasks. A first pass counts the lines of each block, which tells
-    the second pass at what number each block starts.
+    A large file is read in blocks by many tasks, and the lines of the earlier blocks say at what number each
+    starts. The lines are stored first, because Spark cuts the blocks anew whenever the cluster changes size.
     """
     if not folders:
         raise FileNotFoundError(f"no staging files: expected a folder for any of {', '.join(LAYOUTS)}")
     block = ["file_name", "block_start"]
-    lines = union_all(
+    scans = [
         spark.read.text(folder, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
@@ -81,7 +81,8 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
             F.col("value").alias("line_text"),
         )
         for layout, folder in folders.items()
-    )
+    ]
+    lines = materialize(union_all(scans))
     blocks = lines.groupBy(block).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     blocks = sum_before(ordered_slices(blocks, [], block), [], block, "lines", "before_block")
     blocks = blocks.withColumn("before_file", F.min("before_block").over(Window.partitionBy("file_name")))

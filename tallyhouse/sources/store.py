@@ -201,7 +201,10 @@ class Store:
         return releases.select("notes.*")
 
     def unused_folders(self) -> list[str]:
-        """The folders that the latest release does not need, for the storage's retention policy to expire."""
+        """The folders that the latest release does not need, for the storage's retention policy to expire.
+
+        They include those of a job that is still running, or that stopped and is to be resumed.
+        """
         release = self.current()
         used = {
             tuple(folder.split("/")[1:3])
