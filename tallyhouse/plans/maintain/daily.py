@@ -75,8 +75,6 @@ def incremental_fact_upsert(
     if before:
         records = records.where(F.col("batch_month") < before.replace(day=1))
     winners = records.groupBy(*COUNT_KEY, "batch_month").agg(F.max_by("quantity", "position").alias("quantity"))
-    # Rebalancing gathers a batch's few rows of an old month in one file, and splits its main month over many.
-    winners = winners.withColumn("month", month_start()).hint("rebalance", "batch_month", "month").drop("month")
     winners = materialize(winners, "batch_month")
     for (batch_month,) in sorted(winners.select("batch_month").distinct().collect()):
         upsert_batch(store, batch_month, winners.where(F.col("batch_month") == batch_month))
