@@ -1,4 +1,8 @@
-"""Staging the hierarchy of areas, the counties and their populations."""
+"""Staging the hierarchy of areas, the counties and their populations.
+
+The jobs take their sources as tables, or as workbooks and Latin-1 CSV files in the data folder's inbox.
+Each run replaces the staging files and lookups of the one before.
+"""
 
 from collections.abc import Collection
 from typing import NamedTuple

@@ -27,6 +27,11 @@ def replace_months(draft: Draft, name: str, rows: DataFrame, months: Sequence[st
     draft.append(name, rows, month_start(), replacing=months)
 
 
+def crowded_months(release: Release, name: str) -> list[str]:
+    """The months of a table that are due to be compacted."""
+    return [month for month, count in release.layers(name).items() if count >= MAX_LAYERS]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that takes upserts at the cost of the batch rather than of the table.
@@ -49,7 +54,7 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> "Upsert":
         """Add rows that have one row per key among themselves."""
-        if crowded := [month for month, count in draft.layers(self.name).items() if count >= MAX_LAYERS]:
+        if crowded := crowded_months(draft, self.name):
             replace_months(draft, self.name, self.resolve(draft.read(self.name, crowded)), crowded)
         earlier = draft.snapshot()
         return Upsert(self, earlier, draft.append(self.name, rows, month_start()))

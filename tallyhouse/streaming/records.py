@@ -17,7 +17,7 @@ from tallyhouse.operators.relational import latest_per_key, union_all
 from tallyhouse.plans.load.facts import known_counties
 from tallyhouse.plans.load.screens import incomplete_records, keep_known_counties
 from tallyhouse.sources.inputs import read_input_stream
-from tallyhouse.sources.months import KeyedTable
+from tallyhouse.sources.months import KeyedTable, crowded_months
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.batches import BATCH_BYTES, apply_batches
 
@@ -136,6 +136,8 @@ def monitor_batch(draft: Draft, records: DataFrame) -> None:
     months = sorted({day.replace(day=1).isoformat() for day in days})
     on_those_days, month = F.col("received_date").isin(days), month_start("received_date")
 
+    if crowded := crowded_months(draft, "arrivals"):
+        draft.append("arrivals", draft.read("arrivals", crowded), month, replacing=crowded)
     fresh = arrivals.distinct()
     if "arrivals" in draft:
         fresh = fresh.join(draft.read("arrivals", months).where(on_those_days), "record_id", "left_anti")

@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from fractions import Fraction
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 
@@ -153,3 +154,9 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, row_bytes, join):
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or execution.shared_root(spark)
     assert execution.scratch_folder(spark, "rows").startswith(shared)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        execution.shared_root(SimpleNamespace(sparkContext=context, conf={}))
