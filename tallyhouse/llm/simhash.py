@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.execution import materialize, shuffle_partitions
 from tallyhouse.llm.components import LINK_SCHEMA, Forest, connected_components
-from tallyhouse.llm.texts import id_and_text, map_texts
+from tallyhouse.llm.texts import map_texts, spread_texts
 
 SEED = 42
 _STRIP_COMPARISONS = 1 << 16
@@ -124,5 +124,5 @@ def simhash_groups(
     and is kept. An empty table gives an empty result, and other columns are ignored.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
-    fingerprints = map_texts(id_and_text(documents, id_col, text_col), compute, "doc_id long, fingerprint long")
+    fingerprints = map_texts(spread_texts(documents, id_col, text_col), compute, "doc_id long, fingerprint long")
     return group_fingerprints(fingerprints, radius)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.execution import lookup_side, spread
+from tallyhouse.execution import checkpoint, lookup_side, spread
 from tallyhouse.llm.arrays import offsets_of
 
 BATCH_BYTES = 2 * 1024 * 1024
@@ -25,12 +25,31 @@ def id_and_text(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def spread_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """As ``id_and_text``, with a share for every core."""
+    return spread(id_and_text(documents, id_col, text_col), "doc_id")
+
+
 def without_ids(documents: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents, with all their columns, whose id is not a ``doc_id`` of ``rejected``. Null ids stay."""
     ids = lookup_side(rejected.select(F.col("doc_id").alias(id_col)), _ID_ROW_BYTES)
     return documents.join(ids, documents[id_col] == ids[id_col], "left_anti")
 
 
+def one_row_per_id(documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Of the rows that share an id, keep the last in the order of their JSON form. Null ids all stay.
+
+    Only the rows of repeated ids are regrouped.
+    """
+    ids = documents.select(F.col(id_col).alias("doc_id")).dropna()
+    repeated = checkpoint(ids.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return documents
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.struct("*").alias("row")).join(repeated, "doc_id")
+    chosen = rows.groupBy("doc_id").agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return without_ids(documents, repeated, id_col).union(chosen)
+
+
 def _slices(batch: pa.RecordBatch, limit_bytes: int) -> Iterator[pa.RecordBatch]:
     offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
     start = 0
@@ -51,7 +70,7 @@ def map_texts(
             for part in _slices(batch, batch_bytes):
                 yield pa.RecordBatch.from_pydict(compute(part), arrow_schema)
 
-    return spread(texts, "doc_id").mapInArrow(compute_all, schema)
+    return texts.mapInArrow(compute_all, schema)
 
 
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
