@@ -5,17 +5,25 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings``, ea
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_leaks, flag_leaks
 from tallyhouse.llm.embedding_dedup import embedding_groups
+from tallyhouse.llm.lattice import PieceModel
+from tallyhouse.llm.quality import score_quality, train_quality
+from tallyhouse.llm.sentence_pieces import sample_encodings
 from tallyhouse.llm.sharding import Shard, ShardTree, assign_shards, shard_of
 from tallyhouse.llm.simhash import simhash_groups
+from tallyhouse.llm.substring_dedup import cut_passages, repeated_passages
 from tallyhouse.llm.token_counts import count_tokens, read_word_pieces
+from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tallyhouse.llm.training import labelled_sample
 
 PIECE_MODEL = "piece_bpe_32k.model"
 _RECORD_OVERHEAD_BYTES = 16
+# The number of folds, and the fold whose labels are never learned from.
+TOXICITY_FOLD, QUALITY_FOLD = (5, 0), (4, 2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +35,45 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity network, fitted on a bounded sample of the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*TOXICITY_FOLD))
+    return train_toxicity(labelled_sample(read_table(spark, data_dir, "documents"), labels, "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark the fifth that is held out from training."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir), 0.5)
+    return scores.select("doc_id", _held_out(*TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark the quarter that is held out from training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(*QUALITY_FOLD)
+    examples = labelled_sample(documents, read_table(spark, data_dir, "labels").where(~held_out), "quality")
+    scores = score_quality(documents, train_quality(examples), 0.7)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def sampled_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document in three different sampled ways, and check that each decodes to its text."""
+    model = PieceModel.load(model_path or default_piece_model())
+    return sample_encodings(read_table(spark, data_dir, "documents"), model, samples=3)
+
+
+def passage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages of 50 words or more that an earlier document has, nearly or exactly."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end_word"] - span["start_word"])
+    return cut_passages(documents, repeated_passages(documents)).select(
+        "doc_id", (F.size("removed") > 0).alias("has_repeats"), words.alias("removed_words"), "removed", "text"
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label that are linked by a cosine of 0.93 or more, and keep one per group."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), 0.93, group_col="label")
