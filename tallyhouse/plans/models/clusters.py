@@ -11,6 +11,8 @@ from tallyhouse.model import COUNTY
 from tallyhouse.plans.analytics.basis import read_counts
 
 _MAX_STARTS = 10
+# k-means always comes to rest, and stops when it has.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def monthly_curves(cases: DataFrame, min_cases: int) -> tuple[DataFrame, int]:
@@ -33,7 +35,7 @@ def monthly_curves(cases: DataFrame, min_cases: int) -> tuple[DataFrame, int]:
 def _fit(shapes: DataFrame, groups: int) -> KMeansModel:
     """k-means can leave a group empty. That is rare, and another start cures it."""
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=groups, seed=seed, maxIter=100, weightCol="count").fit(shapes)
+        model = KMeans(k=groups, seed=seed, maxIter=_UNTIL_CONVERGED, weightCol="count").fit(shapes)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return model
     raise RuntimeError(f"no start of k-means gave {groups} groups")

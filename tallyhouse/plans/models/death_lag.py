@@ -1,18 +1,24 @@
 """A ridge regression per state of weekly deaths on the cases of the weeks before.
 
 The samples never leave their tasks. Spark sums their products, which reduces each state to one small
-system of normal equations, whatever its size.
+system of normal equations, whatever its size. Sums and solution are exact: in floating point, the penalty would
+vanish beside the squares of large counts.
 """
 
+from fractions import Fraction
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.execution import ship_with_tasks
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import total_of
 from tallyhouse.model import COUNTY, TYPE_CODES
-from tallyhouse.operators.relational import evaluate_once
 from tallyhouse.plans.analytics.basis import read_counts
 
+ship_with_tasks(__name__)
+
 
 def lagged_samples(counts: DataFrame, weeks: int) -> DataFrame:
     """The county weeks that have ``deaths``, and cases in each of the weeks before, as ``cases_1`` and so on."""
@@ -21,17 +27,21 @@ def lagged_samples(counts: DataFrame, weeks: int) -> DataFrame:
         F.sum("cases").over(calendar.rangeBetween(-7 * lag, -7 * lag)).alias(f"cases_{lag}")
         for lag in range(1, weeks + 1)
     ]
-    totals = [total_of(code).cast("double").alias(name) for name, code in TYPE_CODES.items()]
+    totals = [total_of(code).cast("decimal(19)").alias(name) for name, code in TYPE_CODES.items()]
     weekly = counts.groupBy(*COUNTY, week_start().alias("week_start")).agg(*totals)
     return weekly.select("statefips", "deaths", *earlier).dropna()
 
 
-def _eliminate(pivot: int) -> Column:
-    """One step of Gauss-Jordan elimination. The penalty keeps every pivot positive, so none needs choosing."""
-    return F.expr(f"""transform(equations, (equation, at) -> zip_with(
-        equation,
-        transform(equations[{pivot}], term -> term / equations[{pivot}][{pivot}]),
-        (term, unit) -> IF(at = {pivot}, unit, term - equation[{pivot}] * unit)))""")
+def _solve(sums: list[list], penalty: float) -> list[float]:
+    """Gauss-Jordan elimination in fractions. The penalty keeps every pivot positive, so none needs choosing."""
+    equations = [list(map(Fraction, row)) for row in sums]
+    for pivot, equation in enumerate(equations):
+        equation[pivot] += Fraction(penalty)
+    for pivot in range(len(equations)):
+        unit = [term / equations[pivot][pivot] for term in equations[pivot]]
+        equations = [[term - row[pivot] * one for term, one in zip(row, unit)] for row in equations]
+        equations[pivot] = unit
+    return [float(equation[-1]) for equation in equations]
 
 
 def fit_death_lags(counts: DataFrame, weeks: int = 4, penalty: float = 1.0) -> DataFrame:
@@ -39,15 +49,16 @@ def fit_death_lags(counts: DataFrame, weeks: int = 4, penalty: float = 1.0) -> D
     predictors = [f"cases_{lag}" for lag in range(1, weeks + 1)]
 
     def equation(left: str) -> Column:
-        terms = [f"sum({left} * {right}) + {penalty if left == right else 0}" for right in [*predictors, "deaths"]]
-        return F.array(*map(F.expr, terms))
+        return F.array(*(F.sum(F.col(left) * F.col(right)) for right in [*predictors, "deaths"]))
+
+    @F.arrow_udf("array<double>")
+    def solve(systems: pa.Array) -> pa.Array:
+        return pa.array([_solve(sums, penalty) for sums in systems.to_pylist()], pa.list_(pa.float64()))
 
     states = lagged_samples(counts, weeks).groupBy("statefips")
     states = states.agg(F.array(*map(equation, predictors)).alias("equations"), F.count("*").alias("sample_count"))
-    for pivot in range(weeks):
-        states = evaluate_once(states, "equations", _eliminate(pivot))
-    solved = states.select("statefips", "sample_count", F.posexplode("equations").alias("at", "equation"))
-    return solved.selectExpr("statefips", "at + 1 AS lag_weeks", f"equation[{weeks}] AS coefficient", "sample_count")
+    solved = states.select("statefips", "sample_count", F.posexplode(solve("equations")).alias("at", "coefficient"))
+    return solved.selectExpr("statefips", "at + 1 AS lag_weeks", "coefficient", "sample_count")
 
 
 def death_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 Spark averages the days of each week, which removes the weekly rhythm of reporting, and gathers a county's
 weeks into one row. Tasks then fit many counties at once: a wave is added where the most cases are still
 unexplained, all waves are refined together, and the Bayesian information criterion picks their number.
+Waves are added for as long as the criterion improves or the residuals still show a pattern.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,17 +22,21 @@ from tallyhouse.plans.analytics.basis import read_counts
 
 ship_with_tasks(__name__)
 
-# Weekly means cannot resolve a wave with a smaller standard deviation, in days, and a much wider one is
-# a drift of the baseline.
-NARROWEST, WIDEST = 4.0, 60.0
+# Weekly means cannot resolve a wave with a smaller standard deviation, in days.
+NARROWEST = 4.0
 
 # Averaging over seven days adds this much variance to a wave.
 _WEEK_VARIANCE = 4.0
-_REFINEMENTS = 15
+# Counting noise alone leaves this squared error per week, so no fit is credited for less.
+_NOISE = 1 / 28
+# A fit has converged when a step gains less than this share of its error, or no step is short enough to gain.
+_TOLERANCE, _MAX_DAMPING = 1e-4, 1e4
+# The search ends after so many waves without gain, once neighbouring residuals correlate no more than this.
+_PATIENCE, _PATTERN = 2, 0.3
 _COUNTIES_AT_ONCE = 256
 
 
-def epidemic_waves(cases: DataFrame, max_waves: int = 6) -> DataFrame:
+def epidemic_waves(cases: DataFrame) -> DataFrame:
     """One row per wave, numbered in time; a county whose cases show no wave has none.
 
     ``height`` is the wave's daily cases at its peak, above the county's ``baseline``. ``width_days`` is how
@@ -41,7 +47,7 @@ def epidemic_waves(cases: DataFrame, max_waves: int = 6) -> DataFrame:
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), _COUNTIES_AT_ONCE):
-                yield _fit_counties(batch.iloc[start : start + _COUNTIES_AT_ONCE], max_waves)
+                yield _fit_counties(batch.iloc[start : start + _COUNTIES_AT_ONCE])
 
     week = F.struct(
         F.expr("avg(unix_date(reportdate)) AS day"),
@@ -74,24 +80,34 @@ def epidemic_waves(cases: DataFrame, max_waves: int = 6) -> DataFrame:
     )
 
 
-def fit_epidemic_waves(spark: SparkSession, data_dir: str, max_waves: int = 6) -> DataFrame:
+def fit_epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decompose each county's daily cases into overlapping waves, each with its peak date, height and width."""
-    return epidemic_waves(read_counts(spark, data_dir, "cases"), max_waves)
+    return epidemic_waves(read_counts(spark, data_dir, "cases"))
 
 
-class _Weeks:
+class _Weeks(NamedTuple):
     """The weeks of some counties as padded matrices. Errors are measured between square roots, on which
     counts vary about equally at every level.
 
     A county's parameters are ln baseline and then, for each wave, ln height, peak day and ln deviation.
     """
 
-    def __init__(self, counties: pd.DataFrame):
-        self.count = counties["day"].map(len).to_numpy()
-        present = np.arange(self.count.max()) < self.count[:, None]
-        self.day, self.mean, self.weight = matrices = np.zeros((3, *present.shape))
+    weeks: np.ndarray
+    day: np.ndarray
+    mean: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, counties: pd.DataFrame) -> "_Weeks":
+        weeks = counties["day"].map(len).to_numpy()
+        present = np.arange(weeks.max()) < weeks[:, None]
+        matrices = np.zeros((3, *present.shape))
         for matrix, name in zip(matrices, ("day", "mean", "weight")):
             matrix[present] = np.concatenate(counties[name].to_numpy())
+        return cls(weeks, *matrices)
+
+    def only(self, counties: np.ndarray) -> "_Weeks":
+        return self._make(matrix[counties] for matrix in self)
 
     def model(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The modelled daily cases of each week, and their derivatives by each parameter."""
@@ -108,29 +124,36 @@ class _Weeks:
 
     def within_bounds(self, parameters: np.ndarray) -> np.ndarray:
         """Keep peaks inside the observed span, and heights and widths where the weeks can support them."""
-        first, last = self.day[:, :1], np.take_along_axis(self.day, self.count[:, None] - 1, axis=1)
+        first, last = self.day[:, :1], np.take_along_axis(self.day, self.weeks[:, None] - 1, axis=1)
         highest = np.log(2 * self.mean.max(axis=1, keepdims=True))
         parameters[:, :1] = np.clip(parameters[:, :1], -12, highest)
         parameters[:, 1::3] = np.clip(parameters[:, 1::3], -12, highest)
         parameters[:, 2::3] = np.clip(parameters[:, 2::3], first, last)
-        parameters[:, 3::3] = np.clip(parameters[:, 3::3], math.log(NARROWEST), math.log(WIDEST))
+        parameters[:, 3::3] = np.clip(parameters[:, 3::3], math.log(NARROWEST), np.log(last - first + NARROWEST))
         return parameters
 
     def refine(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Levenberg-Marquardt steps, with a damping for each county; returns parameters and modelled cases."""
+        """Levenberg-Marquardt steps until each county has converged; returns parameters and modelled cases."""
         damping, identity = np.full(len(parameters), 0.1), np.eye(parameters.shape[1])
         modelled, slopes = self.model(parameters)
-        for _ in range(_REFINEMENTS):
-            residuals = self.residuals(modelled)
-            jacobian = slopes * np.sqrt(self.weight / (4 * modelled))[:, None]
+        moving = np.arange(len(parameters))
+        while len(moving):
+            own = self.only(moving)
+            residuals = own.residuals(modelled[moving])
+            jacobian = slopes[moving] * np.sqrt(own.weight / (4 * modelled[moving]))[:, None]
             normal = jacobian @ jacobian.transpose(0, 2, 1)
-            damped = normal + identity * (damping[:, None, None] * normal + 1e-9)
-            trial = self.within_bounds(parameters + np.linalg.solve(damped, jacobian @ residuals[..., None])[..., 0])
-            trial_modelled, trial_slopes = self.model(trial)
-            better = (self.residuals(trial_modelled) ** 2).sum(axis=1) < (residuals**2).sum(axis=1)
+            damped = normal + identity * (damping[moving, None, None] * normal + 1e-9)
+            step = np.linalg.solve(damped, jacobian @ residuals[..., None])[..., 0]
+            trial = own.within_bounds(parameters[moving] + step)
+            trial_modelled, trial_slopes = own.model(trial)
+            error = (residuals**2).sum(axis=1)
+            gain = error - (own.residuals(trial_modelled) ** 2).sum(axis=1)
+            better = gain > 0
             for kept, tried in ((parameters, trial), (modelled, trial_modelled), (slopes, trial_slopes)):
-                kept[better] = tried[better]
-            damping *= np.where(better, 0.3, 5)
+                kept[moving[better]] = tried[better]
+            damping[moving] = np.maximum(damping[moving] * np.where(better, 0.3, 5), 1e-8)
+            worthwhile = gain > _TOLERANCE * np.maximum(error, _NOISE * own.weeks)
+            moving = moving[np.where(better, worthwhile, damping[moving] < _MAX_DAMPING)]
         return parameters, modelled
 
     def with_another_wave(self, parameters: np.ndarray, modelled: np.ndarray) -> np.ndarray:
@@ -140,25 +163,34 @@ class _Weeks:
         return np.hstack([parameters, np.log(height), peak, np.full_like(peak, math.log(2 * NARROWEST))])
 
 
-def _fit_counties(counties: pd.DataFrame, max_waves: int) -> pd.DataFrame:
-    weeks = _Weeks(counties)
-    parameters = np.log(np.average(weeks.mean, axis=1, weights=weeks.weight))[:, None]
-    fits, errors = [], []
-    for _ in range(max_waves + 1):
-        parameters, modelled = weeks.refine(parameters)
-        fits.append(parameters)
-        errors.append((weeks.residuals(modelled) ** 2).sum(axis=1))
-        parameters = weeks.with_another_wave(parameters, modelled)
-
-    # Counting noise alone leaves a squared error of 1/28 per week, so no fit is credited for less.
-    sizes, errors = 1 + 3 * np.arange(max_waves + 1)[:, None], np.array(errors)
-    criterion = weeks.count * np.log(np.maximum(errors / weeks.count, 1 / 28)) + sizes * np.log(weeks.count)
-    chosen = np.where(sizes < weeks.count, criterion, np.inf).argmin(axis=0)
-
-    rows = []
-    for at, (statefips, countyfips, waves) in enumerate(zip(counties["statefips"], counties["countyfips"], chosen)):
-        baseline, explained = math.exp(fits[waves][at, 0]), 1 - errors[waves, at] / errors[0, at]
-        in_time_order = sorted(fits[waves][at, 1:].reshape(-1, 3), key=lambda wave: wave[1])
+def _best_fits(series: _Weeks) -> list[tuple[np.ndarray, float]]:
+    """For each county, the parameters with the best criterion and the share of the variation that they explain."""
+    parameters, modelled = series.refine(np.log(np.average(series.mean, axis=1, weights=series.weight))[:, None])
+    variation = (series.residuals(modelled) ** 2).sum(axis=1) + np.finfo(float).tiny
+    searching = np.arange(len(parameters))
+    fits, best, fruitless = {}, np.full(len(searching), np.inf), np.zeros(len(searching), int)
+    while len(searching):
+        residuals, size = series.residuals(modelled), parameters.shape[1]
+        errors = (residuals**2).sum(axis=1)
+        criterion = series.weeks * np.log(np.maximum(errors / series.weeks, _NOISE)) + size * np.log(series.weeks)
+        fruitless[searching] += 1
+        for at in np.flatnonzero(criterion < best[searching]):
+            county = searching[at]
+            best[county], fruitless[county] = criterion[at], 0
+            fits[county] = parameters[at], 1 - errors[at] / variation[county]
+        likeness = (residuals[:, 1:] * residuals[:, :-1]).sum(axis=1)
+        patterned = (likeness > _PATTERN * errors) & (errors > _NOISE * series.weeks)
+        going = (size + 3 < series.weeks) & (patterned | (fruitless[searching] < _PATIENCE))
+        searching, series = searching[going], series.only(going)
+        parameters, modelled = series.refine(series.with_another_wave(parameters[going], modelled[going]))
+    return [fits[county] for county in range(len(best))]
+
+
+def _fit_counties(counties: pd.DataFrame) -> pd.DataFrame:
+    rows, fits = [], _best_fits(_Weeks.of(counties))
+    for statefips, countyfips, (parameters, explained) in zip(counties["statefips"], counties["countyfips"], fits):
+        baseline = math.exp(parameters[0])
+        in_time_order = sorted(parameters[1:].reshape(-1, 3), key=lambda wave: wave[1])
         for number, (height, peak, deviation) in enumerate(in_time_order, 1):
             shape = math.exp(height), peak, math.exp(deviation)
             rows.append((statefips, countyfips, number, *shape, baseline, explained))
