@@ -42,3 +42,9 @@ def utc_time(at: datetime | None = None) -> datetime:
 def time_literal(at: datetime) -> Column:
     """A moment as a ``timestamp_ntz`` constant."""
     return F.lit(utc_time(at).isoformat()).cast("timestamp_ntz")
+
+
+def received_between(since: datetime | None, before: datetime | None) -> Column:
+    """Whether a staged record arrived at or after one moment and before another. Either may be left open."""
+    after_start = F.col("received_at") >= time_literal(since) if since else F.lit(True)
+    return after_start & (F.col("received_at") < time_literal(before)) if before else after_start

@@ -72,6 +72,19 @@ WAREHOUSE = {
     table.name: table for table in (REGIONS, DIVISIONS, STATES, COUNTIES, BRIDGE, CASES, DEATHS, CENSUS)
 }
 
+FACT_TABLES = ("regions", "divisions", "states", "counties", "bridge", "cases", "deaths")
+
+LOAD_ERRORS = Table(
+    "load_errors",
+    (
+        Field("progname", "string"),
+        Field("errcode", "string"),
+        Field("bad_rows", "bigint", required=False),
+        Field("progtime", "timestamp_ntz"),
+        Field("errmesg", "string", 250),
+    ),
+)
+
 # Staging files bind by position, so the order of the fields is the file format.
 LAYOUTS = {
     "hierarchy": Table(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model import COUNTY_DAY, TYPE_CODES
-from tallyhouse.operators.relational import latest_per_key
 
 ARRIVAL = ["received_at", "record_id"]
 
@@ -23,9 +22,11 @@ def usable_records(records: DataFrame, *type_codes: str) -> DataFrame:
     return complete.where(F.col("type_code").isin(*(type_codes or TYPE_CODES.values())))
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """The record that arrived last for each measure, county and day."""
-    return latest_per_key(records, COUNT_KEY, ARRIVAL, ["quantity"])
+def latest_records(records: DataFrame, *within: str) -> DataFrame:
+    """The record that arrived last for each measure, county and day, and each value of the columns ``within``."""
+    winner = [F.max_by(name, "position").alias(name) for name in ("record_id", "quantity")]
+    rivals = in_arrival_order(records).groupBy(*COUNT_KEY, *within)
+    return rivals.agg(F.max("received_at").alias("received_at"), *winner)
 
 
 def in_arrival_order(records: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def pair_measures(records: DataFrame) -> DataFrame:
     """One row per county and day with its ``cases`` and ``deaths``, either of which may be null.
 
     Of each measure, the record with the greatest ``position`` wins among ``<measure>_records`` contenders.
+    Records that have an arrival also give the winner's, as ``<measure>_received_at`` and ``<measure>_record_id``.
     Choosing and pairing in one aggregation takes one shuffle where a join of the measures takes two.
     """
     aggregates = []
@@ -56,4 +58,7 @@ def pair_measures(records: DataFrame) -> DataFrame:
         own = F.col("type_code") == code
         aggregates.append(F.max_by("quantity", F.when(own, F.col("position"))).alias(name))
         aggregates.append(F.count_if(own).alias(f"{name}_records"))
+        if "record_id" in records.columns:
+            aggregates.append(F.max(F.when(own, F.col("received_at"))).alias(f"{name}_received_at"))
+            aggregates.append(F.max_by("record_id", F.when(own, F.col("position"))).alias(f"{name}_record_id"))
     return usable_records(records).groupBy(PAIR_KEY).agg(*aggregates)

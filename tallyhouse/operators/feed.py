@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.execution import spread
 from tallyhouse.functions.codes import type_code_of
-from tallyhouse.model import COUNTY, LAYOUTS, TYPE_CODES
+from tallyhouse.model import COUNTY, LAYOUTS, SERIES, SERIES_DAY, TYPE_CODES
 from tallyhouse.operators import wide
 from tallyhouse.operators.relational import latest_per_key
 
@@ -27,6 +28,13 @@ class Feed:
         tagged = files.withColumn("type_code", type_code_of("file_label")).where("type_code IS NOT NULL")
         return cls(wide.drop_empty_columns(tagged, lines), spread(lines, "file_id", "row_id"))
 
+    @classmethod
+    def newest(cls, files: DataFrame, lines: DataFrame) -> "Feed":
+        """The last file of each measure. Their ids reach the scan of the lines, which skips all older releases."""
+        newest = newest_files(files.where(F.col("file_label").isin(*TYPE_CODES)))
+        wanted = F.col("file_id").isin([file.file_id for file in newest.collect()])
+        return cls.of(files.where(wanted), lines.where(wanted))
+
     def refused(self) -> DataFrame:
         """The files with totals under a heading that is no date. None of their rows can be trusted."""
         return self.layouts.where("size(bad_headings) > 0").select("file_id", "file_label", "bad_headings")
@@ -47,11 +55,16 @@ class Feed:
         """The daily rows of all usable lines."""
         return daily_rows(self.complete_lines())
 
+    def values(self) -> DataFrame:
+        """One quantity per measure, county and day in each file: that of the last line and the last column."""
+        cells = wide.unpivot_series(self.county_lines(), SERIES)
+        return cells.where("NOT repeated").select(*SERIES_DAY, "quantity")
+
 
-def daily_rows(complete_lines: DataFrame) -> DataFrame:
+def daily_rows(complete_lines: DataFrame, *carry: str) -> DataFrame:
     """The staging rows of complete lines, after the file, line and column that each came from."""
-    cells = wide.unpivot_series(complete_lines, ["file_id", "row_id", *COUNTY, "type_code"])
-    return cells.select("file_id", "row_id", "column_no", *DAILY_COLUMNS)
+    cells = wide.unpivot_series(complete_lines, ["file_id", "row_id", *COUNTY, "type_code", *carry])
+    return cells.select("file_id", "row_id", "column_no", *DAILY_COLUMNS, *carry)
 
 
 def daily_from_wide(cumulative: DataFrame, label: str = "cases") -> DataFrame:
@@ -65,5 +78,5 @@ def daily_from_wide(cumulative: DataFrame, label: str = "cases") -> DataFrame:
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """The last published file of each label. It restates the whole history, so it replaces all others."""
-    return latest_per_key(files, ["file_label"], RELEASE_ORDER, ["headings"])
+    """The id of each label's last file. It restates the whole history, so it replaces all others."""
+    return latest_per_key(files, ["file_label"], RELEASE_ORDER)

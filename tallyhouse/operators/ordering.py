@@ -57,6 +57,23 @@ def adjacent_value(
     )
 
 
+def value_before(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the last ``value`` that is not null among the group's earlier rows."""
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, "slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "slice_no")
+        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("carried"))
+        .withColumn("carried", F.last("carried", ignorenulls=True).over(earlier_slices))
+    )
+    return (
+        sliced.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows))
+        .join(carried, [*keys, "slice_no"])
+        .withColumn(name, F.coalesce(name, "carried"))
+        .drop("carried")
+    )
+
+
 def descending_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with ``rank``: 1 plus the group's rows of a greater value."""
     order = [F.desc(value)]

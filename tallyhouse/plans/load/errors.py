@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
+from tallyhouse.model import LOAD_ERRORS
 from tallyhouse.operators.relational import empty_frame
 from tallyhouse.sources import files
 from tallyhouse.sources.store import Store
 
-MESSAGE_WIDTH = 250
-SCHEMA = "progname string, errcode string, bad_rows bigint, progtime timestamp_ntz, errmesg string"
+MESSAGE_WIDTH = LOAD_ERRORS.fields[-1].width
 
 
 class LoadError(RuntimeError):
@@ -29,10 +29,10 @@ class ConstraintError(LoadError):
 
 def read_load_errors(store: Store) -> DataFrame:
     """Every failure logged for a warehouse."""
-    folder = f"{store.root}/load_errors"
+    folder = f"{store.root}/{LOAD_ERRORS.name}"
     if not files.exists(store.spark, folder):
-        return empty_frame(store.spark, SCHEMA)
-    return store.spark.read.schema(SCHEMA).parquet(folder, recursiveFileLookup=True)
+        return empty_frame(store.spark, LOAD_ERRORS.schema)
+    return store.spark.read.schema(LOAD_ERRORS.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def log_load_errors(store: Store, failures: DataFrame, at: datetime) -> DataFrame:
@@ -45,7 +45,7 @@ def log_load_errors(store: Store, failures: DataFrame, at: datetime) -> DataFram
         F.substring("errmesg", 1, MESSAGE_WIDTH).alias("errmesg"),
     )
     # Steps may fail at the same moment, and Spark cannot append to one folder from two jobs at once.
-    entries.write.parquet(f"{store.root}/load_errors/{uuid.uuid4().hex}")
+    entries.write.parquet(f"{store.root}/{LOAD_ERRORS.name}/{uuid.uuid4().hex}")
     return entries
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import checkpoint
-from tallyhouse.model import COUNTY, DIVISIONS, REGIONS, STATES
+from tallyhouse.model import COUNTY, DIVISIONS, FACT_TABLES, REGIONS, STATES
 from tallyhouse.operators.counts import PAIR_KEY, pair_measures
 from tallyhouse.plans.load.screens import screen_bridge, screen_counties, screen_dimension
 from tallyhouse.plans.load.staged import staged_counties, staged_daily
@@ -13,7 +13,6 @@ from tallyhouse.plans.prepare.geography import read_hierarchy
 from tallyhouse.sources.catalog import FACT_VIEW
 from tallyhouse.sources.store import Release
 
-FACT_TABLES = ("regions", "divisions", "states", "counties", "bridge", "cases", "deaths")
 FACT_GEOGRAPHY = ("regionname", "divisionname", "statefips", "statecode", "countyfips", "countyname")
 
 # Gives a warehouse table by its name, such as ``Release.read``.
@@ -65,8 +64,9 @@ def county_facts(tables: Tables) -> DataFrame:
 
 
 def register_fact_view(release: Release) -> None:
-    """Let SQL in this session query a release's facts as ``county_facts``. Every load calls this anew."""
-    county_facts(release.read).createOrReplaceTempView(FACT_VIEW)
+    """Let SQL in this session query a release's facts as ``county_facts``. Every change calls this anew."""
+    if all(name in release for name in FACT_TABLES):
+        county_facts(release.read).createOrReplaceTempView(FACT_VIEW)
 
 
 def known_counties(spark: SparkSession, data_dir: str, listing: str = "area_geocodes") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import checkpoint, concurrently, lookup_side, side_by_side
 from tallyhouse.functions.codes import translate
 from tallyhouse.model import COUNTY, WAREHOUSE
-from tallyhouse.operators.feed import Feed, daily_rows, newest_files
+from tallyhouse.operators.feed import Feed, daily_rows
 from tallyhouse.operators.line_rules import accepted_rows, load_log
 from tallyhouse.operators.relational import superseded_rows, union_all
 from tallyhouse.plans.load.facts import county_facts
@@ -23,8 +23,8 @@ from tallyhouse.plans.prepare.feeds import LANDED_CELL, stage_landed_feed
 from tallyhouse.plans.scans.staged import quarantine
 from tallyhouse.sources import staging, workbooks
 from tallyhouse.sources.csv_files import read_population
-from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.landing import current_landing_ids
+from tallyhouse.sources.inputs import read_input, read_landings
+from tallyhouse.sources.landing import Landings, Patterns, current_landing_ids, has_known_kind, warn_of_missing_kinds
 from tallyhouse.sources.store import Draft, Release, Store
 
 _CONTROL_COLUMNS = {"cases": "quantity", "deaths": "quantity", "census": "pop2019"}
@@ -52,13 +52,14 @@ def refresh_warehouse(
     out_dir: str | None = None,
     at: datetime | None = None,
     run_id: str | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Run all eight load steps, publish the tables together and report what each holds.
 
     If a run with a ``run_id`` stops, running it again with the same id skips the steps that it had finished.
     """
     load = Load(Store(spark, out_dir), at, run_id)
-    return table_summary(load.run(ALL_STEPS, partial(read_source, spark, data_dir)).publish())
+    return table_summary(load.run(ALL_STEPS, partial(read_source, spark, data_dir)).publish(allow_empty))
 
 
 def refresh_resume(
@@ -81,7 +82,11 @@ def fact_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def refresh_from_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, staging_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    staging_dir: str | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Load all eight tables from staging CSV files, quarantining bad lines, and report what each holds.
 
@@ -97,13 +102,13 @@ def refresh_from_staging(
             spark, [lambda: quarantine(load.draft, lines), lambda: load.draft.replace("load_log", load_log(lines))]
         )
 
-    def source(name: str) -> DataFrame:
+    def source(name: str) -> DataFrame | None:
         if name == "mortality":
-            return read_input(spark, data_dir, name)
+            return read_source(spark, data_dir, name)
         rows = accepted_rows(lines, name)
         return rows.drop("line_id") if name == "hierarchy" else rows.withColumnRenamed("line_id", "position")
 
-    return table_summary(load.run(ALL_STEPS, source).publish())
+    return table_summary(load.run(ALL_STEPS, source).publish(allow_empty))
 
 
 def _superseded_cells(feed: Feed) -> DataFrame:
@@ -116,7 +121,9 @@ def _superseded_cells(feed: Feed) -> DataFrame:
     return daily_rows(lines.join(losers, ["file_id", "row_id"], "left").withColumn("columns", losing_columns))
 
 
-def feeds_to_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feeds_to_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, allow_empty: bool = False
+) -> DataFrame:
     """From the newest cumulative feeds and the raw geography to daily cases and deaths per county.
 
     Prepares, loads, checks and publishes the geography, cases and deaths, and returns ``county_facts``.
@@ -130,31 +137,31 @@ def feeds_to_facts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     with side_by_side(spark) as start:
 
-        def source(name: str) -> DataFrame:
+        def source(name: str) -> DataFrame | None:
             if name != "daily":
                 return read_source(spark, data_dir, name)
-            files = newest_files(read_input(spark, data_dir, "feed_files"))
-            feed = Feed.of(files, read_input(spark, data_dir, "feed_rows"))
+            feed = Feed.newest(read_input(spark, data_dir, "feed_files"), read_input(spark, data_dir, "feed_rows"))
             start(report_losses, feed)
-            return feed.daily().withColumn("position", F.expr(f"row_id * {2**32}BD + column_no"))
+            return feed.values().withColumn("position", F.lit(0))
 
         load.run(FACT_STEPS, source)
-    return county_facts(load.publish().read)
+    return county_facts(load.publish(allow_empty).read)
 
 
-def stage_landed_files(draft: Draft, landed: DataFrame, postal_codes: DataFrame) -> None:
+def stage_landed_files(draft: Draft, landings: Landings, postal_codes: DataFrame) -> None:
     """Write the staging files of all four layouts from the latest readable landing of each file."""
+    landed = landings.files
     books = workbooks.read_workbooks(landed)
     unreadable = lookup_side(books.unreadable.select("landing_id"), 16)
     current_ids = current_landing_ids(landed.join(unreadable, "landing_id", "left_anti"))
-    current = landed.join(current_ids, "landing_id", "left_semi")
+    current = landings.only(current_ids)
     sheet_rows = books.rows.join(current_ids, "landing_id", "left_semi")
 
     # A row that several workbooks repeat would multiply in the joins of the hierarchy.
     levels = geography.split_levels(workbooks.state_listing(sheet_rows).drop("landing_id", "row_no").distinct())
     counties = geography.county_rows(workbooks.area_listing(sheet_rows), *_PROVENANCE["counties"])
     population = geography.population_rows(read_population(current), *_PROVENANCE["population"])
-    empty = landed.where(~F.col("file_kind").isin(*workbooks.SHEETS)).where("coalesce(length(file_bytes), 0) = 0")
+    empty = landed.where(~F.col("file_kind").isin(*workbooks.SHEETS)).where("byte_count = 0")
     empty = empty.select("landing_id", "file_name", F.lit("the file is empty").alias("error"))
     concurrently(
         draft.spark,
@@ -164,27 +171,37 @@ def stage_landed_files(draft: Draft, landed: DataFrame, postal_codes: DataFrame)
             lambda: staging.stage(draft, "counties", counties, _PROVENANCE["counties"]),
             lambda: staging.stage(draft, "population", population, _PROVENANCE["population"]),
             lambda: draft.report("unreadable_files", books.unreadable.union(empty)),
+            lambda: draft.report("unmatched_files", landed.where(~has_known_kind()).select("landing_id", "file_name")),
+            lambda: warn_of_missing_kinds(current.files),
             lambda: draft.report("unknown_states", geography.unknown_states(levels.states, postal_codes)),
         ],
     )
 
 
-def files_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def files_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    patterns: Patterns | None = None,
+    collected_dir: str | None = None,
+    allow_empty: bool = False,
+) -> DataFrame:
     """Build the whole warehouse from landed workbooks and CSV files, and return ``county_facts``.
 
     The staging files, the eight tables and the reports on what was left out are published together.
+    ``patterns`` say which raw files are of which kind; ``collected_dir`` is a store of ``collect_named_sources``.
     """
     load = Load(Store(spark, out_dir))
     with load.logging_failures("stage_landed_files"):
         postal_codes = read_input(spark, data_dir, "state_postal_codes")
-        stage_landed_files(load.draft, read_input(spark, data_dir, "landed_files"), postal_codes)
+        stage_landed_files(load.draft, read_landings(spark, collected_dir or data_dir, patterns), postal_codes)
 
-    def source(name: str) -> DataFrame:
+    def source(name: str) -> DataFrame | None:
         if name == "mortality":
-            return read_input(spark, data_dir, name)
+            return read_source(spark, data_dir, name)
         rows = staging.read_staged(load.draft, name)
         if origin := _PROVENANCE.get(name):
             return rows.withColumn("position", F.struct(*origin)).drop(*origin)
         return rows
 
-    return county_facts(load.run(ALL_STEPS, source).publish().read)
+    return county_facts(load.run(ALL_STEPS, source).publish(allow_empty).read)

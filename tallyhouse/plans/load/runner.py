@@ -19,7 +19,7 @@ from tallyhouse.model import WAREHOUSE, Table
 from tallyhouse.operators.integrity import count_violations, key_profile, named, orphan_keys
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.load.errors import ConstraintError, LoadError, log_exception, log_load_errors
-from tallyhouse.plans.load.facts import FACT_TABLES, register_fact_view
+from tallyhouse.plans.load.facts import register_fact_view
 from tallyhouse.plans.load.steps import ALL_STEPS, STEP_NAMES, Step, with_missing_parents
 from tallyhouse.sources import catalog, files
 from tallyhouse.sources.store import Draft, Release, Store
@@ -27,7 +27,7 @@ from tallyhouse.sources.store import Draft, Release, Store
 log = logging.getLogger(__name__)
 
 # Gives a load's source by its name; see ``staged``.
-Sources = Callable[[str], DataFrame]
+Sources = Callable[[str], DataFrame | None]
 
 
 @dataclass
@@ -77,7 +77,7 @@ class Load:
         A step starts as soon as its parent tables are written; their checks and reports go on meanwhile.
         """
         wanted = with_missing_parents(steps, self.draft) - set(self._finished)
-        staged: dict[str, DataFrame] = {}
+        staged: dict[str, DataFrame | None] = {}
         written: dict[Step, Future] = {}
         finished: dict[Step, Future] = {}
         with side_by_side(self.store.spark) as start:
@@ -90,15 +90,21 @@ class Load:
                 finished[step] = start(self._finish, step, written[step], [finished[parent] for parent in parents])
         return self
 
-    def publish(self) -> Release:
-        """Re-check the older tables that depend on the new ones, then publish and register the fact view."""
+    def publish(self, allow_empty: bool = False) -> Release:
+        """Re-check the older tables that depend on the new ones, then publish and register the fact view.
+
+        A source that has gone missing must not wipe a warehouse, so emptying a filled table takes ``allow_empty``.
+        """
         attempts = {name: attempt for step, attempt in self._finished.items() for name in step.tables}
         with self.logging_failures("publish"):
-            _report_orphans(self.draft, self.store.current())
+            before = self.store.current()
+            guarded = [] if allow_empty else [name for name in attempts if name in before]
+            if emptied := [name for name in guarded if self.draft.read(name).isEmpty() and before.read(name).head()]:
+                raise ValueError(f"the load would empty {', '.join(sorted(emptied))}; pass allow_empty to let it")
+            _report_orphans(self.draft, before)
             self.draft.notes.update(load_time=self.at.isoformat(), attempts=attempts)
             release = catalog.publish(self.draft)
-        if all(name in release for name in FACT_TABLES):
-            register_fact_view(release)
+        register_fact_view(release)
         return release
 
     def refuse(self, violations: Collection[DataFrame]) -> None:

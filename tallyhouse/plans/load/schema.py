@@ -7,7 +7,7 @@ from tallyhouse.model import LAYOUTS, WAREHOUSE
 from tallyhouse.operators.relational import union_all
 from tallyhouse.sources import catalog, files, staging
 from tallyhouse.sources.inputs import has_table, read_input
-from tallyhouse.sources.store import Draft, Store
+from tallyhouse.sources.store import Draft, Store, quoted
 
 
 def _staging_folders(draft: Draft, data_dir: str) -> dict[str, str]:
@@ -33,11 +33,10 @@ def create_tables(
     folders = _staging_folders(draft, data_dir)
     for table in WAREHOUSE.values():
         files.make_folder(spark, draft.new_folder(table.name, table.schema))
-    draft.notes["database"] = database
-    catalog.declare_all(draft.publish(), database, folders)
+    catalog.declare_all(catalog.publish(draft), database, folders)
 
     def describe(name: str) -> DataFrame:
-        table = spark.table(f"{catalog.quoted(database)}.{name}")
+        table = spark.table(f"{quoted(database)}.{name}")
         columns = F.lit(",".join(table.columns)).alias("column_names")
         return table.select(F.lit(name).alias("table_name"), columns, F.count("*").alias("row_count"))
 

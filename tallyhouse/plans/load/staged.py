@@ -4,11 +4,15 @@ A load takes its sources by name: the four staging layouts and ``mortality``. Co
 daily rows carry ``position``; where a key repeats, the row with the greatest position wins.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.counts import in_arrival_order
 from tallyhouse.plans.prepare.geography import county_rows, population_rows, read_hierarchy
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import has_table, read_input
+
+log = logging.getLogger(__name__)
 
 
 def staged_counties(spark: SparkSession, data_dir: str, listing: str = "area_geocodes") -> DataFrame:
@@ -25,15 +29,22 @@ def staged_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_arrival_order(read_input(spark, data_dir, "staged_daily"))
 
 
+def _mortality(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    if has_table(spark, data_dir, "mortality"):
+        return read_input(spark, data_dir, "mortality")
+    log.warning("%s has no mortality table; the annual averages of deaths stay as they were", data_dir)
+    return None
+
+
 _READERS = {
     "hierarchy": read_hierarchy,
     "counties": staged_counties,
     "population": staged_population,
     "daily": staged_daily,
-    "mortality": lambda spark, data_dir: read_input(spark, data_dir, "mortality"),
+    "mortality": _mortality,
 }
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source of a load."""
+def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """One source of a load. Only ``mortality`` may be absent."""
     return _READERS[name](spark, data_dir)

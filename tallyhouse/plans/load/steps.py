@@ -15,19 +15,20 @@ from tallyhouse.model import (
     BRIDGE,
     CENSUS,
     COUNTIES,
+    COUNTY,
     COUNTY_DAY,
     DIVISIONS,
     REGIONS,
     SERIES_DAY,
     STATES,
     TYPE_CODES,
-    WAREHOUSE,
     Table,
 )
-from tallyhouse.operators.counts import PAIR_KEY, pair_measures
-from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.counts import ARRIVAL, PAIR_KEY, pair_measures
+from tallyhouse.operators.relational import union_all, update_from_aggregate
 from tallyhouse.plans.load import screens
-from tallyhouse.sources.store import Draft, Release
+from tallyhouse.sources.measures import store_measures
+from tallyhouse.sources.store import Draft, Release, Store
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,13 @@ def _store_census(draft: Draft, staged: DataFrame, _: datetime) -> DataFrame:
     return _store(draft, CENSUS, screens.screen_census(staged, draft.read("counties")))
 
 
-def _store_averages(draft: Draft, mortality: DataFrame, _: datetime) -> None:
-    draft.replace("census", screens.with_average_deaths(draft.read("census"), mortality))
+def _store_averages(draft: Draft, mortality: DataFrame | None, _: datetime) -> None:
+    """Without mortality figures, the counties keep the averages that were last published."""
+    if mortality is not None:
+        draft.replace("census", screens.with_average_deaths(draft.read("census"), mortality))
+    elif "census" in (published := Store(draft.spark, draft.root).current()):
+        kept = update_from_aggregate(draft.read("census"), published.read("census"), COUNTY, screens.AVERAGE)
+        draft.replace("census", kept)
 
 
 def _store_measures(draft: Draft, daily: DataFrame, at: datetime) -> DataFrame:
@@ -87,13 +93,15 @@ def _store_measures(draft: Draft, daily: DataFrame, at: datetime) -> DataFrame:
     counties = draft.read("counties")
     buckets = bucket_count(daily)
     pairs = screens.keep_known_counties(pair_measures(daily), counties).repartition(buckets, *PAIR_KEY)
-    measures = ", ".join(f"'{name}', {name}, {name}_records - 1" for name in TYPE_CODES)
+    arrival = [column for column in ARRIVAL if column in daily.columns]
+    cells = [[f"'{name}'", name, f"{name}_records - 1", *(f"{name}_{own}" for own in arrival)] for name in TYPE_CODES]
+    columns = ", ".join(["table_name", "quantity", "superseded", *arrival])
     rows = (
-        pairs.selectExpr(*COUNTY_DAY, f"stack({len(TYPE_CODES)}, {measures}) AS (table_name, quantity, superseded)")
+        pairs.selectExpr(*COUNTY_DAY, f"stack({len(cells)}, {', '.join(map(', '.join, cells))}) AS ({columns})")
         .where("quantity IS NOT NULL")
         .withColumn("loaddate", time_literal(at))
     )
-    written = draft.replace_bucketed({name: WAREHOUSE[name].schema for name in TYPE_CODES}, rows, PAIR_KEY, buckets)
+    written = store_measures(draft, rows, buckets)
     superseded = written.where("superseded > 0").withColumn("type_code", type_code_of("table_name"))
     superseded = superseded.selectExpr(*SERIES_DAY, "'superseded' AS reason", "superseded AS records")
     return union_all([screens.incomplete_records(daily, counties).withColumn("records", F.lit(1)), superseded])

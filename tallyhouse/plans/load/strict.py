@@ -1,13 +1,16 @@
 """A load that repairs nothing: one broken constraint anywhere, and the warehouse stays as it was."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.execution import checkpoint, concurrently
-from tallyhouse.model import BRIDGE, COUNTIES, DIVISIONS, REGIONS, STATES, Table
+from tallyhouse.functions.dates import received_between
+from tallyhouse.model import BRIDGE, CASES, COUNTIES, DIVISIONS, LOAD_ERRORS, REGIONS, STATES, Table
 from tallyhouse.operators.integrity import count_violations, key_profile
 from tallyhouse.operators.relational import empty_frame
 from tallyhouse.plans.load import errors
@@ -16,20 +19,26 @@ from tallyhouse.plans.load.runner import Load
 from tallyhouse.plans.load.screens import keep_known_counties
 from tallyhouse.plans.load.staged import read_source
 from tallyhouse.plans.load.steps import CENSUS_STEP, MEASURES_STEP, STEP_NAMES
-from tallyhouse.plans.load.tables import FIXED_LOAD_TIME
+from tallyhouse.sources.catalog import declare_error_log
 from tallyhouse.sources.store import Release, Store
 
 log = logging.getLogger(__name__)
 
 
-def load_strictly(store: Store, data_dir: str, at: datetime | None = None) -> Release:
+def load_strictly(store: Store, data_dir: str, at: datetime | None = None, before: datetime | None = None) -> Release:
     """Check all tables, then publish them all, or log every broken kind of constraint and raise ``LoadError``.
 
-    Populations and counts of unknown counties are dropped first, as in any load.
+    Populations and counts of unknown counties are dropped first, as in any load. With ``before``, the load sees
+    only the daily records received by then.
     """
     spark, load = store.spark, Load(store, at)
     with load.logging_failures("read_candidates"):
         candidates = candidate_tables(spark, data_dir)
+        candidates[CASES] = candidates[CASES].where(received_between(None, before))
+
+    def source(name: str) -> DataFrame:
+        rows = read_source(spark, data_dir, name)
+        return rows.where(received_between(None, before)) if name == "daily" else rows
 
     def check(table: Table) -> DataFrame:
         with load.logging_failures(STEP_NAMES[table.name]):
@@ -45,11 +54,11 @@ def load_strictly(store: Store, data_dir: str, at: datetime | None = None) -> Re
 
     load.refuse(concurrently(spark, [partial(check, table) for table in candidates]))
     concurrently(spark, [partial(store_as_it_is, table) for table in (REGIONS, DIVISIONS, STATES, COUNTIES, BRIDGE)])
-    return load.run([MEASURES_STEP, CENSUS_STEP], partial(read_source, spark, data_dir)).publish()
+    return load.run([MEASURES_STEP, CENSUS_STEP], source).publish()
 
 
 def strict_load_errors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime | None = FIXED_LOAD_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Load strictly and return what this run added to the error log. Any row means that the load failed."""
     try:
@@ -57,4 +66,43 @@ def strict_load_errors(
     except errors.ConstraintError as error:
         log.error("nothing was published: %s", error)
         return error.entries
-    return empty_frame(spark, errors.SCHEMA)
+    return empty_frame(spark, LOAD_ERRORS.schema)
+
+
+def report_load_errors(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """List the error log of the warehouse in a folder, with when each fault was first seen and how it has grown.
+
+    Nothing is loaded. The log becomes the session's view ``load_errors``, and one in ``database`` if that is given.
+    """
+    store = Store(spark, data_dir)
+    entries = errors.read_load_errors(store)
+    entries.createOrReplaceTempView(LOAD_ERRORS.name)
+    if database:
+        declare_error_log(store, database)
+    fault = Window.partitionBy("progname", "errcode").orderBy("progtime", "bad_rows")
+    return entries.select(
+        "progtime",
+        "progname",
+        "errcode",
+        "bad_rows",
+        "errmesg",
+        F.min("progtime").over(fault).alias("first_seen"),
+        (F.col("bad_rows") - F.lag("bad_rows").over(fault)).alias("bad_rows_change"),
+    )
+
+
+def load_error_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_times: Sequence[datetime] = ()
+) -> DataFrame:
+    """Replay strict loads at the given times, or run one now, and report from the log how their faults developed.
+
+    Each run sees the daily records received before its time, except the last, which sees all.
+    """
+    store = Store(spark, out_dir)
+    *earlier, last = sorted(run_times) or [None]
+    for at, before in [*zip(earlier, earlier), (last, None)]:
+        try:
+            load_strictly(store, data_dir, at, before)
+        except errors.LoadError as error:
+            log.error("nothing was published: %s", error)
+    return report_load_errors(spark, store.root)

@@ -16,17 +16,19 @@ from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.load import steps
 from tallyhouse.plans.load.runner import Load
 from tallyhouse.plans.load.staged import read_source, staged_counties
+from tallyhouse.sources.inputs import has_table
 from tallyhouse.sources.store import Release, Store
 
-# Jobs whose result shows the load time default to this one, so that a rerun gives the same rows.
-FIXED_LOAD_TIME = datetime(2021, 7, 1)
-
 
 def load_steps(
     spark: SparkSession, data_dir: str, out_dir: str | None, *chosen: steps.Step, at: datetime | None = None
 ) -> Release:
-    """Run some steps on the inputs of a data folder and publish their tables together."""
-    return Load(Store(spark, out_dir), at).run(chosen, partial(read_source, spark, data_dir)).publish()
+    """Run some steps on the inputs of a data folder and publish their tables together.
+
+    A step that is run by itself replaces its table even by an empty one.
+    """
+    load = Load(Store(spark, out_dir), at).run(chosen, partial(read_source, spark, data_dir))
+    return load.publish(allow_empty=len(chosen) == 1)
 
 
 def build_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,11 +57,11 @@ def build_bridge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def build_measures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime | None = FIXED_LOAD_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Load cases and deaths: the latest record of each known county and day, stamped with the load time.
 
-    ``at=None`` stamps the present moment. Superseded records are counted in ``measures_set_aside``.
+    That is ``at``, or else the present moment. Superseded records are counted in ``measures_set_aside``.
     """
     release = load_steps(spark, data_dir, out_dir, steps.MEASURES_STEP, at=at)
     stored = union_all(named(release.read(table.name), table) for table in (CASES, DEATHS))
@@ -72,7 +74,10 @@ def build_census(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def enrich_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set every census row's annual average of deaths from all causes."""
+    """Set every census row's annual average of deaths from all causes. Fails without a mortality table."""
+    with Load(Store(spark, out_dir)).logging_failures(steps.AVERAGES_STEP.name):
+        if not has_table(spark, data_dir, "mortality"):
+            raise FileNotFoundError(f"{data_dir} has no mortality table")
     return load_steps(spark, data_dir, out_dir, steps.AVERAGES_STEP).read("census")
 
 
@@ -86,5 +91,5 @@ def revalidate_children(spark: SparkSession, data_dir: str, out_dir: str | None
     if missing := [step for step in (steps.MEASURES_STEP, steps.CENSUS_STEP) if step.tables[0] not in stored]:
         load_steps(spark, data_dir, store.root, *missing)
     revised = staged_counties(spark, data_dir, "revised_geocodes")
-    release = Load(store).run([steps.COUNTIES_STEP], lambda _: revised).publish()
+    release = Load(store).run([steps.COUNTIES_STEP], lambda _: revised).publish(allow_empty=True)
     return release.read("orphaned_keys").selectExpr("table_name AS child_table", *COUNTY, "row_count")

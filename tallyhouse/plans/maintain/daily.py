@@ -1,62 +1,55 @@
 """Keeping a table of daily counts up to date as records arrive, and keeping the history of its values."""
 
 from datetime import date, datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize
 from tallyhouse.functions.dates import month_start, received_date, time_literal
 from tallyhouse.model import SERIES_DAY
 from tallyhouse.operators.changes import versions
-from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, in_arrival_order, latest_records, usable_records
-from tallyhouse.operators.relational import latest_per_key
+from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, latest_records, usable_records
+from tallyhouse.operators.relational import union_all
+from tallyhouse.plans.maintain.updates import carry_into_warehouse, publish_update
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.months import KeyedTable, replace_months
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Draft, Store
 
-DAILY_COUNTS = KeyedTable(
-    "daily_counts", COUNT_KEY, partial(latest_per_key, keys=COUNT_KEY, order=["batch_month"], values=["quantity"])
-)
-_LOG_FIGURES = ["inserted", "updated", "unchanged", "stored_rows", "stored_total"]
+_OUTCOMES = {"inserted": "replaced IS NULL", "updated": "replaced != quantity", "unchanged": "replaced = quantity"}
 
 
-def upsert_batch(store: Store, batch_month: date, counts: DataFrame) -> None:
-    """Upsert one batch's counts into ``daily_counts``, unless that batch is already finished.
+def _latest_per_batch(records: DataFrame) -> DataFrame:
+    return latest_records(records, "batch_month")
 
-    What the batch changed goes into the notes of the same release, so the table and its log cannot disagree.
-    """
-    draft = store.draft()
-    last = draft.notes.get("upsert", {"batch_month": "", "measures": {}})
-    if batch_month.isoformat() <= last["batch_month"]:
-        return
-    upsert = DAILY_COUNTS.upsert(draft, counts.withColumn("batch_month", F.lit(batch_month)))
-    compared = upsert.batch().join(upsert.before().selectExpr(*COUNT_KEY, "quantity AS replaced"), COUNT_KEY, "left")
-    effects = compared.groupBy("type_code").agg(
-        F.expr("count_if(replaced IS NULL) AS inserted"),
-        F.expr("count_if(replaced != quantity) AS updated"),
-        F.expr("count_if(replaced = quantity) AS unchanged"),
-        F.expr("sum(quantity - coalesce(replaced, 0)) AS added"),
+
+# The table keeps each key's winner of every batch, so that a batch which grows later can still be accounted for.
+DAILY_COUNTS = KeyedTable("daily_counts", COUNT_KEY, _latest_per_batch, latest_records)
+
+
+def _effects(winners: DataFrame, sign: int) -> DataFrame:
+    """What each batch's winner did to its key, counted positively or negatively."""
+    replaced = F.lag("quantity").over(Window.partitionBy(COUNT_KEY).orderBy("batch_month"))
+    return winners.withColumn("replaced", replaced).selectExpr(
+        "batch_month",
+        "type_code",
+        *(f"IF({test}, {sign}L, 0) AS {name}" for name, test in _OUTCOMES.items()),
+        f"{sign} * (quantity - coalesce(replaced, 0)) AS added",
     )
-    idle = {"inserted": 0, "updated": 0, "unchanged": 0}
-    measures = {code: figures | idle for code, figures in last["measures"].items()}
-    for effect in effects.collect():
-        figures = measures.setdefault(effect.type_code, dict.fromkeys(_LOG_FIGURES, 0))
-        figures.update({name: effect[name] for name in idle})
-        figures["stored_rows"] += effect.inserted
-        figures["stored_total"] += effect.added
-    draft.notes["upsert"] = {"batch_month": batch_month.isoformat(), "measures": measures}
-    draft.publish()
-
-
-def upsert_log(store: Store) -> DataFrame:
-    """What each finished batch did to each measure that it held."""
-    figures = ", ".join(f"{name} bigint" for name in _LOG_FIGURES)
-    notes = store.history(f"upsert struct<batch_month date, measures map<string, struct<{figures}>>>")
-    entries = notes.select("upsert.batch_month", F.explode("upsert.measures").alias("type_code", "figures"))
-    entries = entries.select("batch_month", "type_code", "figures.*")
-    return entries.where("inserted + updated + unchanged > 0").distinct()
+
+
+def upsert_batch(draft: Draft, winners: DataFrame) -> None:
+    """Upsert a batch's winning records, and move ``batch_effects`` by the difference that this makes to their keys.
+
+    The batch may have been applied before with fewer records, and later batches may have followed it.
+    """
+    upsert = DAILY_COUNTS.upsert(draft, winners)
+    entries = [_effects(upsert.after(), 1), _effects(upsert.before(), -1)]
+    if "batch_effects" in draft:
+        entries.append(draft.read("batch_effects"))
+    sums = [F.sum(name).alias(name) for name in (*_OUTCOMES, "added")]
+    draft.replace("batch_effects", union_all(entries).groupBy("batch_month", "type_code").agg(*sums))
+    carry_into_warehouse(draft, winners)
 
 
 def incremental_fact_upsert(
@@ -64,21 +57,30 @@ def incremental_fact_upsert(
 ) -> DataFrame:
     """Upsert the received records month by month, and return the log of what each month changed.
 
-    A finished month is never applied again, so a stopped run resumes where it was. While a month is still
-    receiving records, pass a day in it as ``before`` to hold it back.
+    Each month is published with a fingerprint of its records. A later run skips the months whose fingerprint stands
+    and applies the others again, so it resumes a stopped run and takes in whatever has arrived since. A warehouse
+    in the same store takes the records too. ``before`` holds back its month and all later ones.
     """
     store = Store(spark, out_dir)
     records = usable_records(read_input(spark, data_dir, "staged_daily"))
-    records = in_arrival_order(records).withColumn("batch_month", month_start(received_date()))
-    if last := store.current().notes.get("upsert"):
-        records = records.where(F.col("batch_month") > date.fromisoformat(last["batch_month"]))
+    records = records.withColumn("batch_month", month_start(received_date()))
     if before:
         records = records.where(F.col("batch_month") < before.replace(day=1))
-    winners = records.groupBy(*COUNT_KEY, "batch_month").agg(F.max_by("quantity", "position").alias("quantity"))
-    winners = materialize(winners, "batch_month")
-    for (batch_month,) in sorted(winners.select("batch_month").distinct().collect()):
-        upsert_batch(store, batch_month, winners.where(F.col("batch_month") == batch_month))
-    return upsert_log(store)
+    fingerprint = F.concat_ws("/", F.count("*"), F.sum(F.xxhash64(*records.columns).cast("decimal(28)")))
+    delivered = dict(records.groupBy(F.col("batch_month").cast("string")).agg(fingerprint).collect())
+    finished = store.current().notes.get("upserted_months", {})
+    due = sorted(month for month in delivered if delivered[month] != finished.get(month))
+    winners = materialize(_latest_per_batch(records.where(F.col("batch_month").isin(due))), "batch_month")
+    for month in due:
+        draft = store.draft()
+        upsert_batch(draft, winners.where(F.col("batch_month") == month))
+        draft.notes.setdefault("upserted_months", {})[month] = delivered[month]
+        publish_update(draft)
+
+    release, so_far = store.current(), Window.partitionBy("type_code").orderBy("batch_month")
+    effects = release.read("batch_effects") if "batch_effects" in release else _effects(winners, 1)
+    stored = {"stored_rows": F.sum("inserted").over(so_far), "stored_total": F.sum("added").over(so_far)}
+    return effects.withColumns(stored).drop("added")
 
 
 def backfill_month(
@@ -90,7 +92,8 @@ def backfill_month(
 ) -> DataFrame:
     """Reload one month of ``daily_records`` to take in late reports, leaving the other months' files alone.
 
-    A store without that table first gets the counts as they were known at ``cutoff``.
+    A store without that table first gets the counts as they were known at ``cutoff``. A warehouse in the same store
+    takes the month's records too.
     """
     store, records = Store(spark, out_dir), usable_records(read_input(spark, data_dir, "staged_daily"))
     columns = [*SERIES_DAY, "quantity", "record_id"]
@@ -103,7 +106,8 @@ def backfill_month(
     reloaded = latest_records(records.where(F.col("reportdate").between(first_day, F.last_day(F.lit(first_day)))))
     draft = store.draft()
     replace_months(draft, "daily_records", reloaded.select(columns), [first_day.isoformat()])
-    return draft.publish().read("daily_records")
+    carry_into_warehouse(draft, reloaded)
+    return publish_update(draft).read("daily_records")
 
 
 def fact_revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

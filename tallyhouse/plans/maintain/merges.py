@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.model import COUNTY, SERIES, SERIES_DAY
+from tallyhouse.model import COUNTY, SERIES_DAY
 from tallyhouse.operators.changes import compare
 from tallyhouse.operators.counts import COUNT_KEY
 from tallyhouse.operators.feed import Feed, newest_files
-from tallyhouse.operators.wide import unpivot_series
 from tallyhouse.plans.load.facts import known_counties
+from tallyhouse.plans.maintain.updates import carry_into_warehouse, publish_update
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.months import months_of, replace_months
 from tallyhouse.sources.store import Release, Store
@@ -19,26 +19,23 @@ from tallyhouse.sources.store import Release, Store
 HISTORY_COLUMNS = [*COUNTY, "valid_from", "valid_to", "countyname", "change_kind"]
 
 
-def _feed_values(feed: Feed) -> DataFrame:
-    """One quantity per measure, county and day, from a feed with at most one file per measure."""
-    return unpivot_series(feed.county_lines(), SERIES).where("NOT repeated").select(*SERIES_DAY, "quantity")
-
-
 def merge_release(store: Store, feed: Feed) -> Release:
     """Make ``feed_daily`` agree with a release, and keep the row-by-row comparison as ``feed_changes``.
 
     Months without a change are not rewritten, and a measure of which the release has no file is left alone.
+    A warehouse in the same store takes the release's values too.
     """
     draft = store.draft()
     delivered = F.col("type_code").isin([code for (code,) in feed.layouts.select("type_code").distinct().collect()])
-    changes = compare(draft.read("feed_daily").where(delivered), _feed_values(feed), COUNT_KEY, "quantity")
+    changes = compare(draft.read("feed_daily").where(delivered), feed.values(), COUNT_KEY, "quantity")
     draft.replace("feed_changes", changes.select(*SERIES_DAY, "old_quantity", "new_quantity", "merge_action"))
     changes = draft.read("feed_changes")
     if months := months_of(changes.where("merge_action != 'keep'")):
         surviving = changes.where("merge_action != 'delete'").where(month_start().isin(months))
         untouched = draft.read("feed_daily", months).where(~delivered)
         replace_months(draft, "feed_daily", untouched.union(surviving.select(*SERIES_DAY, "new_quantity")), months)
-    return draft.publish()
+    carry_into_warehouse(draft, changes.selectExpr(*SERIES_DAY, "new_quantity AS quantity"), overrule=True)
+    return publish_update(draft)
 
 
 def merge_feed_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,13 +44,13 @@ def merge_feed_release(spark: SparkSession, data_dir: str, out_dir: str | None =
     A store that has no daily rows yet starts with those of the release before.
     """
     files, lines = read_input(spark, data_dir, "feed_files"), read_input(spark, data_dir, "feed_rows")
-    store, latest = Store(spark, out_dir), newest_files(files)
+    store = Store(spark, out_dir)
     if "feed_daily" not in store.current():
-        earlier = newest_files(files.join(latest, "file_id", "left_anti"))
+        earlier = files.join(newest_files(files), "file_id", "left_anti")
         draft = store.draft()
-        draft.replace("feed_daily", _feed_values(Feed.of(earlier, lines)), month_start())
+        draft.replace("feed_daily", Feed.newest(earlier, lines).values(), month_start())
         draft.publish()
-    return merge_release(store, Feed.of(latest, lines)).read("feed_changes")
+    return merge_release(store, Feed.newest(files, lines)).read("feed_changes")
 
 
 def apply_edition(history: DataFrame, counties: DataFrame, effective: date) -> DataFrame:

@@ -1,14 +1,16 @@
 """Staging daily cases and deaths from the wide files of cumulative counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.execution import concurrently, materialize
+from tallyhouse.execution import bucket_count, concurrently
 from tallyhouse.functions.codes import measure_of, type_code_of
-from tallyhouse.operators.feed import DAILY_COLUMNS, Feed
+from tallyhouse.operators.feed import DAILY_COLUMNS, Feed, daily_rows
+from tallyhouse.operators.wide import drop_incomplete_rows
 from tallyhouse.sources.catalog import publish
-from tallyhouse.sources.csv_files import read_feed_files, read_feed_lines
-from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.landing import current_landings
+from tallyhouse.sources.csv_files import read_feed
+from tallyhouse.sources.inputs import read_input, read_landings
+from tallyhouse.sources.landing import Landings
 from tallyhouse.sources.staging import read_staged, stage
 from tallyhouse.sources.store import Draft, Store
 
@@ -16,15 +18,35 @@ from tallyhouse.sources.store import Draft, Store
 LANDED_CELL = ("landing_id", "line_no", "column_no")
 
 
-def landed_feed(landings: DataFrame) -> Feed:
-    """The feed in some landed files; ``file_id`` is the landing and ``row_id`` the line. Lines are parsed once."""
-    return Feed.of(read_feed_files(landings), materialize(read_feed_lines(landings)))
+def landed_feed(landings: Landings) -> Feed:
+    """The feed in some landed files; ``file_id`` is the landing and ``row_id`` the line."""
+    return Feed.of(*read_feed(landings))
 
 
-def stage_landed_feed(draft: Draft, landings: DataFrame) -> None:
+def _in_staging_order(feed: Feed, lines: DataFrame, folder: str, folder_name: Column) -> DataFrame:
+    """The daily rows by folder, file, line and column, since a load lets the last of repeated rows win.
+
+    Only the wide lines are shuffled. The long rows leave them in order already, and the second sort says so to the
+    writer, whose own sort by folder might not keep that order.
+    """
+    order = [folder, "file_id", "row_id"]
+    complete = drop_incomplete_rows(lines, feed.accepted().withColumn(folder, folder_name))
+    dealt = complete.repartitionByRange(bucket_count(lines), *order).sortWithinPartitions(order)
+    return daily_rows(dealt, folder).sortWithinPartitions(*order, "column_no")
+
+
+def _release_name() -> Column:
+    """A file's time of publication and its id, as text that sorts like the two."""
+    time = F.rpad(F.regexp_replace(F.col("published_at").cast("string"), r"\D", ""), 20, "0")
+    number = F.lpad(F.col("file_id").bitwiseAND(2**63 - 1).cast("string"), 19, "0")
+    return F.concat(time, F.when(F.col("file_id") < 0, "-").otherwise("_"), number)
+
+
+def stage_landed_feed(draft: Draft, landings: Landings) -> None:
     """Stage the daily rows of landed files, cases and deaths apart, and report the files that are refused."""
-    feed = landed_feed(landings)
-    daily = feed.daily().toDF(*LANDED_CELL, *DAILY_COLUMNS).withColumn("measure", measure_of())
+    files, lines = read_feed(landings)
+    feed = Feed.of(files, lines)
+    daily = _in_staging_order(feed, lines, "measure", measure_of()).toDF(*LANDED_CELL, *DAILY_COLUMNS, "measure")
     concurrently(
         draft.spark,
         [
@@ -37,27 +59,27 @@ def stage_landed_feed(draft: Draft, landings: DataFrame) -> None:
 def prepare_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn every cumulative file into daily rows tagged as cases or deaths, and stage them file by file.
 
-    Files that are refused, and files whose label names no measure, are reported.
+    The folders sort by time of publication. Files that are refused or whose label names no measure are reported.
     """
-    files = read_input(spark, data_dir, "feed_files")
-    feed = Feed.of(files, read_input(spark, data_dir, "feed_rows"))
-    daily = feed.daily()
+    files, lines = read_input(spark, data_dir, "feed_files"), read_input(spark, data_dir, "feed_rows")
+    feed = Feed.of(files, lines)
+    daily = _in_staging_order(feed, lines, "release", _release_name())
     mislabelled = files.where(type_code_of("file_label").isNull()).select("file_id", "file_label")
     draft = Store(spark, out_dir).draft()
     concurrently(
         spark,
         [
-            lambda: stage(draft, "daily", daily, split_by="file_id"),
+            lambda: stage(draft, "daily", daily, split_by="release"),
             lambda: draft.report("refused_files", feed.refused()),
             lambda: draft.report("unknown_labels", mislabelled),
         ],
     )
     publish(draft)
-    return daily
+    return feed.daily()
 
 
 def prepare_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the latest landing of each cumulative CSV file, and read cases and deaths back as one table."""
     draft = Store(spark, out_dir).draft()
-    stage_landed_feed(draft, current_landings(read_input(spark, data_dir, "landed_files")))
+    stage_landed_feed(draft, read_landings(spark, data_dir).current())
     return read_staged(publish(draft), "daily").select("landing_id", *DAILY_COLUMNS)

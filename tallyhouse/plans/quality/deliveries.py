@@ -10,8 +10,8 @@ from tallyhouse.operators.relational import latest_per_key
 from tallyhouse.plans.load.facts import geography_tables
 from tallyhouse.plans.prepare.feeds import landed_feed
 from tallyhouse.plans.prepare.geography import flatten_hierarchy, split_levels
-from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.landing import KINDS, LANDING_ORDER
+from tallyhouse.sources.inputs import read_input, read_landings
+from tallyhouse.sources.landing import LANDING_ORDER, Landings, Patterns, has_known_kind
 from tallyhouse.sources.workbooks import read_workbooks
 
 
@@ -20,10 +20,11 @@ def _flag(rows: DataFrame, name: str, matches: DataFrame, on: list[str]) -> Data
     return rows.join(matches.selectExpr(*on, f"true AS {name}").distinct(), on, "left").fillna(False, name)
 
 
-def landing_statuses(landed: DataFrame) -> DataFrame:
+def landing_statuses(landings: Landings) -> DataFrame:
     """Each landing's size and the first reason for which a load passes over it, or else ``used``."""
-    books, feed = concurrently(landed.sparkSession, [lambda: read_workbooks(landed), lambda: landed_feed(landed)])
-    files = landed.selectExpr("* EXCEPT (file_bytes)", "bigint(coalesce(length(file_bytes), 0)) AS size_bytes")
+    files = landings.files.selectExpr("landing_id", "file_name", "file_kind", "landed_at", "byte_count AS size_bytes")
+    readers = [lambda: read_workbooks(landings.files), lambda: landed_feed(landings)]
+    books, feed = concurrently(files.sparkSession, readers)
     marked = checkpoint(_flag(files, "unreadable", books.unreadable, ["landing_id"]))
     newest = latest_per_key(marked.where("size_bytes > 0 AND NOT unreadable"), ["file_name"], LANDING_ORDER)
     marked = _flag(marked, "newest", newest, ["landing_id"])
@@ -32,16 +33,16 @@ def landing_statuses(landed: DataFrame) -> DataFrame:
         F.when(F.col("size_bytes") == 0, "empty")
         .when(F.col("unreadable"), "unreadable")
         .when(~F.col("newest"), "replaced")
-        .when(~F.col("file_kind").isin(*KINDS), "unknown_kind")
+        .when(~has_known_kind(), "unknown_kind")
         .when(F.col("refused"), "refused")
         .otherwise("used")
     )
     return marked.select(*files.columns, status.alias("status"))
 
 
-def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_audit(spark: SparkSession, data_dir: str, patterns: Patterns | None = None) -> DataFrame:
     """Say for every landed file whether a load uses it, and if not, why."""
-    return landing_statuses(read_input(spark, data_dir, "landed_files"))
+    return landing_statuses(read_landings(spark, data_dir, patterns))
 
 
 def unplaced_states(spark: SparkSession, data_dir: str) -> DataFrame:

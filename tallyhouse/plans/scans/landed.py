@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.csv_files import read_population, read_wide_series
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import read_landings
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.workbooks import read_workbooks
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the data rows of the geography workbooks as text, and report the files that are unreadable."""
-    books = read_workbooks(read_input(spark, data_dir, "landed_files"))
+    books = read_workbooks(read_landings(spark, data_dir).files)
     draft = Store(spark, out_dir).draft()
     draft.report("unreadable_files", books.unreadable)
     draft.publish()
@@ -19,10 +19,10 @@ def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def scan_population_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the Latin-1 population files by heading, with codes as text and figures as integers."""
-    lines = read_population(read_input(spark, data_dir, "landed_files"))
+    lines = read_population(read_landings(spark, data_dir))
     return lines.withColumnsRenamed({"census2010pop": "pop2010", "popestimate2019": "pop2019"})
 
 
 def scan_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every line of the cumulative CSV files, with its file's headings and one total for each."""
-    return read_wide_series(read_input(spark, data_dir, "landed_files"))
+    return read_wide_series(read_landings(spark, data_dir))

@@ -1,105 +1,168 @@
-"""The warehouse and the staging files as named tables in Spark's catalog, for users of SQL.
+"""A store's tables, fact view and outputs under stable names in Spark's catalog, for users of SQL.
 
-All tables are external and all staging tables are views, so dropping any of them leaves its files.
+Each stored version of a dataset is declared as an external table of its own, which never changes. The stable names
+are views, and one statement moves each from version to version. The fact view reads the versions directly, so it
+shows one whole release at every moment. Dropping any of these names leaves its files.
 """
 
+import re
+import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.functions.delimited import split_fields_sql
-from tallyhouse.model import LAYOUTS, WAREHOUSE, Field, Table
+from tallyhouse.model import FACT_TABLES, LAYOUTS, LOAD_ERRORS, WAREHOUSE, Field, Table
 from tallyhouse.operators.line_rules import reason_sql, values_sql
-from tallyhouse.sources.store import Draft, Release, Store, sql_string
+from tallyhouse.operators.relational import empty_frame
+from tallyhouse.sources import files
+from tallyhouse.sources.store import Draft, Release, Store, quoted, sql_string
 
 FACT_VIEW = "county_facts"
+OUTPUTS = ("fact_months", "fact_changes", "public_counts", "wide_cases", "wide_deaths")
 
 _FACT_VIEW_QUERY = """
     SELECT regionname, divisionname, statefips, statecode, countyfips, countyname, reportdate,
            cases.quantity AS cases, deaths.quantity AS deaths
-    FROM {database}.cases
-    JOIN {database}.deaths USING (countyfips, reportdate, statefips)
-    JOIN {database}.counties USING (statefips, countyfips)
-    JOIN {database}.states USING (statefips)
-    JOIN {database}.bridge USING (statefips)
-    JOIN {database}.divisions USING (divisionid)
-    JOIN {database}.regions USING (regionid)
+    FROM ({cases}) cases
+    JOIN ({deaths}) deaths USING (countyfips, reportdate, statefips)
+    JOIN ({counties}) counties USING (statefips, countyfips)
+    JOIN ({states}) states USING (statefips)
+    JOIN ({bridge}) bridge USING (statefips)
+    JOIN ({divisions}) divisions USING (divisionid)
+    JOIN ({regions}) regions USING (regionid)
 """
 
 
-def quoted(name: str) -> str:
-    """A name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _column_ddl(field: Field) -> str:
     data_type = f"varchar({field.width})" if field.type == "string" else field.type
     return f"{field.name} {data_type}" + (" NOT NULL" if field.required else "")
 
 
-def declare_table(release: Release, database: str, table: Table) -> None:
-    """Drop a warehouse table's entry and declare it anew over the release's files.
-
-    Spark keeps no constraints for Parquet, so they are also recorded as table properties.
-    """
-    name = f"{quoted(database)}.{table.name}"
+def _constraints(table: Table) -> str:
+    """Spark keeps no constraints for Parquet, so they are recorded as properties."""
     constraints = {
         "required": [field.name for field in table.fields if field.required],
         "primary_key": table.key,
         **{f"foreign_key.{parent.name}": parent.key for parent in table.parents},
     }
-    properties = ", ".join(f"'{kind}' = '{','.join(columns)}'" for kind, columns in constraints.items())
-    release.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    release.spark.sql(
-        f"CREATE TABLE {name} ({', '.join(map(_column_ddl, table.fields))}) "
-        f"{release.storage_clause(table.name)} TBLPROPERTIES ({properties})"
-    )
+    return "TBLPROPERTIES (" + ", ".join(f"'{kind}' = '{','.join(own)}'" for kind, own in constraints.items()) + ")"
 
 
-def declare_staging_view(spark: SparkSession, database: str, layout: str, folder: str) -> None:
-    """Declare a read-only table of the good lines that lie under a folder whenever it is queried.
+def _version_name(release: Release, name: str) -> str:
+    return f"{name}_{release.version(name).replace('-', '_')}"
 
-    Headers need no rule of their own: column names never pass as codes or numbers.
-    """
+
+def _declare_version(release: Release, database: str, name: str) -> str:
+    """Declare the release's version of a dataset, and return a query for its rows."""
+    if len(folders := release.folders(name)) > 1:
+        return " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(folder)}" for folder in folders)
+    version, columns, properties = f"{quoted(database)}.{_version_name(release, name)}", release.schema(name), ""
+    if table := WAREHOUSE.get(name):
+        columns, properties = ", ".join(map(_column_ddl, table.fields)), _constraints(table)
+    if not release.spark.catalog.tableExists(version):
+        release.spark.sql(f"CREATE TABLE {version} ({columns}) {release.storage_clause(name)} {properties}")
+        if "partitioned_by" in release.datasets[name]:
+            release.spark.catalog.recoverPartitions(version)
+    return release.query(name, version)
+
+
+def _point(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Make a name show a query. Altering a view is one step, where replacing it would drop it first."""
+    view = f"{quoted(database)}.{name}"
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType == "VIEW":
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {view}")
+        spark.sql(f"CREATE VIEW {view} {_constraints(WAREHOUSE[name]) if name in WAREHOUSE else ''} AS {query}")
+
+
+def _staging_query(layout: str, folder: str) -> str:
+    """The good lines that lie under a folder whenever it is queried. A file's first line is its header."""
     values = ", ".join(f"{value} AS {name}" for name, value in values_sql(layout).items())
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {quoted(database)}.{LAYOUTS[layout].name} AS
-        SELECT {values}
-        FROM (
+    return f"""
+        WITH lines AS (
+            SELECT value AS line_text, _metadata.file_path, _metadata.file_block_start,
+                   monotonically_increasing_id() AS serial
+            FROM text.{quoted(folder)} WITH (recursiveFileLookup = 'true')
+        ), placed AS (
+            SELECT *, row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY serial) AS place FROM lines
+        ), accepted AS (
             SELECT {split_fields_sql("line_text")} AS fields
-            FROM (SELECT value AS line_text FROM text.{quoted(folder)} WITH (recursiveFileLookup = 'true'))
-            WHERE {reason_sql(layout)} IS NULL
+            FROM placed
+            WHERE (file_block_start > 0 OR place > 1) AND {reason_sql(layout)} IS NULL
         )
-    """)
+        SELECT {values} FROM accepted
+    """
 
 
-def declare_all(release: Release, database: str, staging_folders: Mapping[str, str]) -> None:
-    """Declare the eight warehouse tables, the fact view over them and the four staging tables."""
+def _declare(release: Release, database: str, changed: Collection[str]) -> None:
     spark = release.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_string(release.root + '/catalog')}")
-    for table in WAREHOUSE.values():
-        declare_table(release, database, table)
-    for layout, folder in staging_folders.items():
-        declare_staging_view(spark, database, layout, folder)
-    query = _FACT_VIEW_QUERY.format(database=quoted(database))
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{FACT_VIEW} AS {query}")
-
-
-def _repoint(release: Release, database: str, changed: Collection[str]) -> None:
-    for table in WAREHOUSE.values():
-        if table.name in changed:
-            declare_table(release, database, table)
+    queries = {name: _declare_version(release, database, name) for name in (*WAREHOUSE, *OUTPUTS) if name in release}
+    if queries.keys() >= set(FACT_TABLES) and set(changed) & set(FACT_TABLES):
+        _point(spark, database, FACT_VIEW, _FACT_VIEW_QUERY.format(**queries))
     for layout, table in LAYOUTS.items():
-        if table.name in changed:
-            declare_staging_view(release.spark, database, layout, release.folders(table.name)[0])
+        if table.name in release:
+            queries[table.name] = _staging_query(layout, *release.folders(table.name))
+    for name in queries.keys() & changed:
+        _point(spark, database, name, queries[name])
+
+
+def _forget_versions(database: str, *kept: Release) -> None:
+    spark, names = kept[0].spark, (*WAREHOUSE, *OUTPUTS)
+    needed = {_version_name(release, name) for release in kept for name in names if name in release}
+    for _, table, _ in spark.sql(f"SHOW TABLES IN {quoted(database)}").collect():
+        if table not in needed and re.fullmatch(rf"({'|'.join(names)})_\d+_[0-9a-f]{{12}}", table):
+            spark.sql(f"DROP TABLE {quoted(database)}.{table}")
+
+
+def declare_error_log(store: Store, database: str) -> None:
+    """Name a store's error log ``load_errors``. The view lists the log's files anew for every query."""
+    spark, folder = store.spark, f"{store.root}/{LOAD_ERRORS.name}"
+    home = sql_string(f"{store.root}/catalog/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
+    if not files.matching(spark, f"{folder}/*/*.parquet"):
+        # Spark takes the columns of a view over files from one of the files.
+        empty_frame(spark, LOAD_ERRORS.schema).write.parquet(f"{folder}/{uuid.uuid4().hex}")
+    query = f"SELECT * FROM parquet.{quoted(folder)} WITH (recursiveFileLookup = 'true')"
+    _point(spark, database, LOAD_ERRORS.name, query)
+
+
+def declare_all(release: Release, database: str, staging_folders: Mapping[str, str] | None = None) -> None:
+    """Make a database show a store, now and after each later release that a job publishes through this catalog.
+
+    ``staging_folders`` puts files outside the store behind the staging tables.
+    """
+    spark = release.spark
+    declare_error_log(Store(spark, release.root), database)
+    spark.sql(f"COMMENT ON DATABASE {quoted(database)} IS {sql_string(release.root)}")
+    files.make_folder(spark, f"{release.root}/catalog/{database}")
+    outside = {LAYOUTS[layout].name: _staging_query(layout, path) for layout, path in (staging_folders or {}).items()}
+    _declare(release, database, release.datasets.keys() - outside.keys())
+    for name, query in outside.items():
+        _point(spark, database, name, query)
+    for name in {*WAREHOUSE, *OUTPUTS} - release.datasets.keys():
+        spark.sql(f"DROP VIEW IF EXISTS {quoted(database)}.{name}")
+    _forget_versions(database, release)
 
 
 def publish(draft: Draft) -> Release:
-    """Publish a draft and, if its store is declared in this catalog, point the tables at the new files."""
-    database = draft.notes.get("database")
-    if not database or not draft.spark.catalog.databaseExists(database):
+    """Publish a draft, and move the names of every database in this catalog that shows its store.
+
+    The versions of the release before stay declared, for queries that are just being planned.
+    """
+    catalog = draft.spark.catalog
+    databases = [
+        database
+        for database in files.list_names(draft.spark, f"{draft.root}/catalog")
+        if catalog.databaseExists(quoted(database)) and catalog.getDatabase(quoted(database)).description == draft.root
+    ]
+    if not databases:
         return draft.publish()
-    before = Store(draft.spark, draft.root).current().datasets
+    before = Store(draft.spark, draft.root).current()
     release = draft.publish()
-    _repoint(release, database, [name for name, dataset in release.datasets.items() if dataset != before.get(name)])
+    changed = [name for name, dataset in release.datasets.items() if dataset != before.datasets.get(name)]
+    for database in databases:
+        _declare(release, database, changed)
+        _forget_versions(database, before, release)
     return release

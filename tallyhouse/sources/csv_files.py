@@ -2,16 +2,19 @@
 
 Spark's CSV source applies one header to all files and silently aligns the others by position. Here the
 header travels as data, so a single scan reads any mix of column orders and date ranges, all in the JVM.
+Files are decoded and parsed once, and each header joins its lines only after they have been dealt out.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.execution import lookup_side, materialize
 from tallyhouse.functions.codes import padded_codes
 from tallyhouse.functions.delimited import split_fields_sql
 from tallyhouse.functions.numbers import parse_integer, parse_whole_number
 from tallyhouse.model import TYPE_CODES
 from tallyhouse.operators.wide import LEADING_CELLS
+from tallyhouse.sources.landing import Landings
 
 # The columns taken from a population file, by their lower-cased heading.
 POPULATION_TEXTS = {
@@ -24,83 +27,64 @@ POPULATION_TEXTS = {
 }
 POPULATION_FIGURES = ["census2010pop", "popestimate2019"]
 
-# A file may start with a byte-order mark, and one that was cut off may end inside a character.
-_CONTENT = "IF(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)"
-_UTF8 = f"make_valid_utf8(CAST({_CONTENT} AS STRING))"
-_LATIN1 = f"decode({_CONTENT}, 'ISO-8859-1')"
-_HEADER_LINE = r"regexp_replace(substring_index(text, '\n', 1), r'\r\z', '')"
-
-
-def _decoded(landed: DataFrame, text: str, *kinds: str) -> DataFrame:
-    return landed.where(F.col("file_kind").isin(*kinds)).withColumn("text", F.expr(text))
-
-
-def _body_lines(texts: DataFrame, *carry: str) -> DataFrame:
-    """The non-empty lines after each file's header, numbered as in the file.
-
-    They are dealt out before they are parsed, so that one large file is shared by many tasks.
-    """
-    lines = texts.select("landing_id", *carry, F.posexplode(F.split("text", r"\r?\n")).alias("offset", "line"))
-    lines = lines.where("offset > 0 AND line != ''").selectExpr("landing_id", *carry, "offset + 1 AS line_no", "line")
-    return lines.repartition("landing_id", "line_no")
-
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.expr(split_fields_sql("line")))
+    """Headers and non-empty lines, dealt out before they are parsed so that one file is shared by many tasks."""
+    dealt = lines.where("line_no = 1 OR line != ''").repartition("landing_id", "line_no")
+    return dealt.withColumn("fields", F.expr(split_fields_sql("line"))).drop("line")
 
 
 def _field(offset: int | str) -> Column:
     return F.expr(f"nullif(get(fields, {offset}), '')")
 
 
-def read_population(landed: DataFrame) -> DataFrame:
+def read_population(landings: Landings) -> DataFrame:
     """The lines of the landed Latin-1 population files. Headings match in any order and case."""
-    headings = F.lit([*POPULATION_TEXTS, *POPULATION_FIGURES])
-    offsets = F.transform(headings, lambda heading: F.array_position("header", heading).cast("int") - 1)
-    texts = (
-        _decoded(landed, _LATIN1, "population")
-        .withColumn("header", F.expr(split_fields_sql(f"lower({_HEADER_LINE})")))
-        .withColumn("offsets", F.map_from_arrays(headings, offsets))
-    )
-    return _with_fields(_body_lines(texts, "offsets")).select(
-        "landing_id",
-        "line_no",
-        *(_field(f"offsets['{heading}']").alias(name) for heading, name in POPULATION_TEXTS.items()),
-        *(parse_integer(_field(f"offsets['{heading}']")).alias(heading) for heading in POPULATION_FIGURES),
+    lines = landings.lines(["population"], "ISO-8859-1").select("landing_id", "line_no", "line")
+    lines = materialize(_with_fields(lines))
+    headings, header = F.lit([*POPULATION_TEXTS, *POPULATION_FIGURES]), F.expr("transform(fields, cell -> lower(cell))")
+    offsets = F.transform(headings, lambda heading: F.array_position(header, heading).cast("int") - 1)
+    headers = lines.where("line_no = 1").select("landing_id", F.map_from_arrays(headings, offsets).alias("offsets"))
+    return (
+        lines.where("line_no > 1")
+        .join(lookup_side(headers, 320), "landing_id")
+        .select(
+            "landing_id",
+            "line_no",
+            *(_field(f"offsets['{heading}']").alias(name) for heading, name in POPULATION_TEXTS.items()),
+            *(parse_integer(_field(f"offsets['{heading}']")).alias(heading) for heading in POPULATION_FIGURES),
+        )
     )
 
 
-def _wide_texts(landed: DataFrame) -> DataFrame:
-    texts = _decoded(landed, _UTF8, *TYPE_CODES).withColumn("header", F.expr(split_fields_sql(_HEADER_LINE)))
-    return texts.withColumn("headings", F.slice("header", len(LEADING_CELLS) + 1, F.size("header")))
-
-
-def _wide_cells(lines: DataFrame, *carry: str) -> DataFrame:
-    counts = F.slice("fields", len(LEADING_CELLS) + 1, F.size("fields"))
-    return _with_fields(lines).select(
-        "landing_id",
-        "line_no",
-        *(_field(offset).alias(name) for offset, name in enumerate(LEADING_CELLS)),
-        *carry,
-        F.transform(counts, parse_whole_number).alias("totals"),
+def read_feed(landings: Landings) -> tuple[DataFrame, DataFrame]:
+    """The landed cumulative files as a feed's files and lines; ``file_id`` is the landing and ``row_id`` the line."""
+    is_header, rest = F.col("line_no") == 1, F.slice("fields", len(LEADING_CELLS) + 1, F.size("fields"))
+    file = F.struct(F.expr("file_kind AS file_label"), F.expr("landed_at AS published_at"), rest.alias("headings"))
+    parsed = materialize(
+        _with_fields(landings.lines(list(TYPE_CODES), "UTF-8")).select(
+            F.col("landing_id").alias("file_id"),
+            F.col("line_no").alias("row_id"),
+            *(_field(offset).alias(name) for offset, name in enumerate(LEADING_CELLS)),
+            F.when(~is_header, F.transform(rest, parse_whole_number)).alias("totals"),
+            F.when(is_header, file).alias("file"),
+        )
     )
+    return parsed.where("row_id = 1").select("file_id", "file.*"), parsed.where("row_id > 1").drop("file")
 
 
-def read_wide_series(landed: DataFrame) -> DataFrame:
+def read_wide_series(landings: Landings) -> DataFrame:
     """The lines of the landed cumulative files, with padded codes and exactly one total per heading."""
-    lines = _wide_cells(_body_lines(_wide_texts(landed), "headings"), "headings")
-    aligned = F.expr("transform(headings, (heading, offset) -> get(totals, offset))")
-    return lines.withColumns({**padded_codes(), "totals": aligned})
-
-
-def read_feed_files(landed: DataFrame) -> DataFrame:
-    """The landed cumulative files in the form of a feed's ``files``."""
-    return _wide_texts(landed).selectExpr(
-        "landing_id AS file_id", "file_kind AS file_label", "landed_at AS published_at", "headings"
+    files, lines = read_feed(landings)
+    header_bytes = 48 + 16 * F.size("headings") + F.octet_length(F.concat_ws("", "headings"))
+    return (
+        lines.join(lookup_side(files.select("file_id", "headings"), header_bytes), "file_id")
+        .withColumns(padded_codes())
+        .selectExpr(
+            "file_id AS landing_id",
+            "row_id AS line_no",
+            *LEADING_CELLS,
+            "headings",
+            "transform(headings, (heading, offset) -> get(totals, offset)) AS totals",
+        )
     )
-
-
-def read_feed_lines(landed: DataFrame) -> DataFrame:
-    """The landed cumulative files in the form of a feed's ``lines``; ``row_id`` is the line number."""
-    lines = _wide_cells(_body_lines(_wide_texts(landed)))
-    return lines.withColumnsRenamed({"landing_id": "file_id", "line_no": "row_id"})

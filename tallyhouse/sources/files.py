@@ -3,6 +3,7 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +35,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def modified_micros(spark: SparkSession, uri: str) -> int:
+    """When a file was last written, in microseconds since 1970."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getModificationTime() * 1000
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+    return sorted(path.rpartition("/")[2] for path in matching(spark, f"{folder}/{pattern}"))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -2,21 +2,25 @@
 
 Each input is the Parquet file or folder ``<name>.parquet``. Where that is absent, the same rows are read
 from raw files: the workbooks and CSV files under ``inbox/``, or the staging files under ``staging/``.
+A file ``sources.json`` may say, for each kind of source file, under which names or paths it is found.
 """
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize
+from tallyhouse.execution import lookup_side
 from tallyhouse.model import SERIES
 from tallyhouse.operators.feed import Feed
+from tallyhouse.operators.ordering import ordered_slices, sum_before
 from tallyhouse.operators.relational import empty_frame
 from tallyhouse.operators.wide import unpivot_series
-from tallyhouse.sources import csv_files, files, landing, staging, workbooks
+from tallyhouse.sources import csv_files, files, staging, workbooks
+from tallyhouse.sources.landing import Inbox, Landings, Patterns
 from tallyhouse.sources.postal_codes import us_postal_codes
+from tallyhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -69,52 +73,65 @@ def read_input_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.read_inbox(spark, f"{data_dir}/inbox")
+def open_inbox(spark: SparkSession, data_dir: str, patterns: Patterns | None = None) -> Inbox:
+    """The raw files of a data folder, by the given patterns or else those of its ``sources.json``."""
+    if patterns is None and files.exists(spark, f"{data_dir}/sources.json"):
+        patterns = files.read_json(spark, f"{data_dir}/sources.json")
+    return Inbox(spark, f"{data_dir}/inbox", patterns)
 
 
-def _numbered(rows: DataFrame, within_file: str) -> DataFrame:
-    """Add a ``row_id`` that follows the order of arrival, then the order within each file."""
-    return rows.withColumn("row_id", F.col("landing_id") * 2**32 + F.col(within_file))
+def read_landings(spark: SparkSession, data_dir: str, patterns: Patterns | None = None) -> Landings:
+    """The source files of a data folder: its table of them, those collected into it as a store, or its inbox."""
+    if has_table(spark, data_dir, "landed_files"):
+        return Landings.of(read_input(spark, data_dir, "landed_files"))
+    if "landed_files" in (collected := Store(spark, data_dir).current()):
+        return Landings.of(collected.read("landed_files"))
+    return open_inbox(spark, data_dir, patterns).landings()
+
+
+def _numbered(rows: DataFrame, file: str, within_file: Column, name: str = "row_id") -> DataFrame:
+    """Add an id that follows the order of the files, then a positive number within each file."""
+    extents = rows.groupBy(file).agg(F.max(within_file).alias("extent"))
+    offsets = sum_before(ordered_slices(extents, [], [file]), [], [file], "extent", "offset").select(file, "offset")
+    return rows.join(lookup_side(offsets, 24), file).withColumn(name, F.col("offset") + within_file).drop("offset")
 
 
 def _sheet_rows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    books = workbooks.read_workbooks(_inbox(spark, data_dir).where(F.col("file_kind") == kind))
+    books = workbooks.read_workbooks(read_landings(spark, data_dir).files.where(F.col("file_kind") == kind))
     if damaged := books.unreadable.first():
         raise ValueError(f"cannot read {damaged.file_name}: {damaged.error}")
     return books.rows
 
 
 def _state_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _numbered(workbooks.state_listing(_sheet_rows(spark, data_dir, "state_workbook")), "row_no")
+    listing = workbooks.state_listing(_sheet_rows(spark, data_dir, "state_workbook"))
+    return _numbered(listing, "landing_id", F.col("row_no"))
 
 
 def _area_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _numbered(workbooks.area_listing(_sheet_rows(spark, data_dir, "area_workbook")), "row_no")
+    listing = workbooks.area_listing(_sheet_rows(spark, data_dir, "area_workbook"))
+    return _numbered(listing, "landing_id", F.col("row_no"))
 
 
 def _population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _numbered(csv_files.read_population(_inbox(spark, data_dir)), "line_no")
+    return _numbered(csv_files.read_population(read_landings(spark, data_dir)), "landing_id", F.col("line_no"))
 
 
 def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.read_feed_files(_inbox(spark, data_dir))
-
-
-def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(csv_files.read_feed_lines(_inbox(spark, data_dir)))
+    return csv_files.read_feed(read_landings(spark, data_dir))[0]
 
 
 def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _numbered(_feed_lines(spark, data_dir).withColumn("landing_id", F.col("file_id")), "row_id")
+    return _numbered(csv_files.read_feed(read_landings(spark, data_dir))[1], "file_id", F.col("row_id"))
 
 
 def _staged_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily count of every cumulative file, as a record that was received when its file landed."""
-    lines = Feed.of(_feed_files(spark, data_dir), _feed_lines(spark, data_dir)).complete_lines()
-    cells = unpivot_series(lines, ["file_id", "row_id", "published_at", *SERIES])
-    record_id = (F.col("file_id") * 2**28 + F.col("row_id")) * 2**16 + F.col("column_no")
-    return cells.withColumns({"record_id": record_id, "received_at": F.col("published_at")})
+    lines = Feed.of(*csv_files.read_feed(read_landings(spark, data_dir))).complete_lines()
+    width = F.array_max("columns.column_no").cast("bigint")
+    lines = _numbered(lines, "file_id", F.col("row_id") * width, "last_id").withColumn("base", F.col("last_id") - width)
+    cells = unpivot_series(lines, ["base", "published_at", *SERIES])
+    return cells.withColumns({"record_id": F.expr("base + column_no"), "received_at": F.col("published_at")})
 
 
 def _staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +139,7 @@ def _staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _no_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    log.warning("%s has no mortality table; the annual averages of deaths stay empty", data_dir)
+    log.warning("%s has no mortality table, so no county has mortality figures", data_dir)
     return empty_frame(spark, SCHEMAS["mortality"])
 
 
@@ -136,5 +153,4 @@ _WITHOUT_TABLE: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_rows": _feed_rows,
     "staged_daily": _staged_daily,
     "staged_lines": _staged_lines,
-    "landed_files": _inbox,
 }

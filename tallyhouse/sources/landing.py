@@ -1,39 +1,163 @@
-"""Landed files: whole source files as rows, with their name, kind, time of arrival and bytes."""
+"""Landed files: source files with their name, kind and time of arrival, held in a table or lying in folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import lookup_side
+from tallyhouse.execution import checkpoint, lookup_side
 from tallyhouse.operators.ordering import ordered_slices, sum_before
 from tallyhouse.operators.relational import latest_per_key
+from tallyhouse.sources import files
+from tallyhouse.sources.staging import numbered_lines
+from tallyhouse.sources.workbooks import SHEETS
+
+log = logging.getLogger(__name__)
 
-KINDS = ("state_workbook", "area_workbook", "population", "cases", "deaths")
+# For each kind, what its files are called; the first kind that matches wins. ``*`` is any text without a slash.
+# A pattern matches the end of a path, from a slash on. An absolute one also names files or folders to be read.
+Patterns = Mapping[str, Sequence[str]]
+
+PATTERNS: Patterns = {
+    "state_workbook": ("state-geocodes*.xlsx", "state_workbook*.xlsx"),
+    "area_workbook": ("all-geocodes*.xlsx", "area_workbook*.xlsx"),
+    "population": ("co-est*.csv", "population*.csv"),
+    "cases": ("*confirmed*.csv", "*cases*.csv"),
+    "deaths": ("*deaths*.csv",),
+}
+KINDS = tuple(PATTERNS)
 LANDING_ORDER = ["landed_at", "landing_id"]
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The files anywhere under a folder, numbered in order of arrival.
+def _is_absolute(pattern: str) -> bool:
+    return bool(re.match(r"(\w+:)?/", pattern))
+
+
+def kind_of(path: Column, patterns: Patterns) -> Column:
+    """The kind of file that a name or path stands for; null if no pattern matches."""
+    if unknown := patterns.keys() - set(KINDS):
+        raise ValueError(f"unknown kinds {sorted(unknown)}; expected some of {', '.join(KINDS)}")
+
+    def expression(pattern: str) -> str:
+        body = "[^/]*".join(map(re.escape, re.sub(r"^\w+:(//[^/]*)?", "", pattern).rstrip("/").split("*")))
+        return rf"\A(\w+:(//[^/]*)?)?{body}(/|\z)" if _is_absolute(pattern) else rf"(\A|/){body}\z"
+
+    tests = [F.when(path.rlike(expression(pattern)), kind) for kind, own in patterns.items() for pattern in own]
+    return F.coalesce(*tests, F.lit(None).cast("string"))
+
 
-    A file's name starts with its kind, as in ``2021-08/cases.csv`` or ``area_workbook_2019.xlsx``. Other
-    files are not read.
+def _decoded(content: Column, charset: str) -> Column:
+    """A file that was cut off may end inside a character."""
+    return F.make_valid_utf8(content.cast("string")) if charset == "UTF-8" else F.decode(content, charset)
+
+
+@dataclass(frozen=True)
+class Landings:
+    """``files`` has ``landing_id``, ``file_name``, ``file_kind``, ``landed_at``, ``byte_count`` and ``file_bytes``.
+
+    Of files in folders only workbooks have their bytes there. ``read_in_place`` gives the lines of the others.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(KINDS)}}}*")
-    found = reader.load(folder)
-    order = ["modificationTime", "path"]
-    numbered = sum_before(ordered_slices(found.select(order), [], order), [], order, F.lit(1), "landing_id")
-    numbers = lookup_side(numbered.select("path", "landing_id"), 32 + F.octet_length("path"))
-    return found.join(numbers, "path").select(
-        "landing_id",
-        F.col("path").alias("file_name"),
-        F.regexp_extract("path", f"/({'|'.join(KINDS)})[^/]*$", 1).alias("file_kind"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01') AS landed_at"),
-        F.col("content").alias("file_bytes"),
-    )
+
+    files: DataFrame
+    read_in_place: Callable[[Sequence[str]], DataFrame] | None = None
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Landings":
+        """The landings of a table that holds each file whole."""
+        return cls(table.withColumn("byte_count", F.expr("bigint(coalesce(length(file_bytes), 0))")))
+
+    def only(self, ids: DataFrame) -> "Landings":
+        return replace(self, files=self.files.join(ids, "landing_id", "left_semi"))
+
+    def current(self) -> "Landings":
+        """The landings that count."""
+        return self.only(current_landing_ids(self.files))
+
+    def lines(self, kinds: Sequence[str], charset: str) -> DataFrame:
+        """Every ``line`` of the files of some kinds, with ``landing_id``, ``file_kind``, ``landed_at``, ``line_no``."""
+        wanted, carried = self.files.where(F.col("file_kind").isin(*kinds)), ["landing_id", "file_kind", "landed_at"]
+        if self.read_in_place:
+            line = F.regexp_replace(_decoded(F.col("line_text").cast("binary"), charset), r"\r\z", "")
+            names = lookup_side(wanted.select("file_name", *carried), 64 + F.octet_length("file_name"))
+            return self.read_in_place(kinds).join(names, "file_name").select(*carried, "line_no", line.alias("line"))
+        without_mark = F.expr("IF(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)")
+        lines = wanted.select(*carried, F.posexplode(F.split(_decoded(without_mark, charset), r"\r?\n")))
+        return lines.selectExpr(*carried, "pos + 1 AS line_no", "col AS line")
+
+
+class Inbox:
+    """The files anywhere under a folder, and those that absolute patterns name.
+
+    ``patterns`` replace the usual ones for the kinds that they mention. As everywhere in Spark, names that start
+    with a dot or an underscore are hidden.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, patterns: Patterns | None = None):
+        given = {kind: [own] if isinstance(own, str) else own for kind, own in (patterns or {}).items()}
+        self._spark, self._patterns = spark, given | {kind: PATTERNS[kind] for kind in KINDS if kind not in given}
+        elsewhere = [pattern.rstrip("/") for own in given.values() for pattern in own if _is_absolute(pattern)]
+        found = {path for place in (folder, *elsewhere) for path in files.matching(spark, place)}
+        if not found:
+            raise FileNotFoundError(f"no source files: expected {' or '.join([folder, *elsewhere])}")
+        nested = {path for path in found for slash in re.finditer("/", path) if path[: slash.start()] in found}
+        self._places = sorted(found - nested)
+
+    @staticmethod
+    def _plain(uri: str = "_metadata.file_path") -> Column:
+        return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+    def _scan(self, file_format: str, kinds: Sequence[str] | None = None) -> DataFrame:
+        found = self._spark.read.load(self._places, file_format, recursiveFileLookup=True, lineSep="\n")
+        return found if kinds is None else found.where(kind_of(self._plain(), self._patterns).isin(*kinds))
+
+    def _stamps(self) -> DataFrame:
+        """Each file's name, size and time. Spark lists empty files but gives them no row, so they are looked up."""
+        scan = self._scan("binaryFile")
+        columns = ["_metadata.file_path AS uri", "length", "unix_micros(modificationTime) AS micros"]
+        stamps = checkpoint(scan.selectExpr(columns))
+        if len(listed := scan.inputFiles()) > stamps.count():
+            uris = self._spark.createDataFrame(pa.table({"uri": [uri.replace(":///", ":/") for uri in listed]}))
+            empty = [uri for (uri,) in uris.join(stamps, "uri", "left_anti").collect()]
+            rows = [(uri, 0, files.modified_micros(self._spark, uri)) for uri in empty]
+            stamps = stamps.union(self._spark.createDataFrame(rows, stamps.schema))
+        landed_at = F.expr("timestampadd(MICROSECOND, micros, TIMESTAMP_NTZ'1970-01-01') AS landed_at")
+        return stamps.select(self._plain("uri"), landed_at, F.col("length").alias("byte_count"))
+
+    def listing(self) -> DataFrame:
+        """All files without their bytes, numbered in order of arrival. One that matches no pattern has no kind."""
+        order = ["landed_at", "file_name"]
+        numbered = sum_before(ordered_slices(self._stamps(), [], order), [], order, F.lit(1), "landing_id")
+        kind = kind_of(F.col("file_name"), self._patterns).alias("file_kind")
+        listing = checkpoint(numbered.select("landing_id", "file_name", kind, "landed_at", "byte_count"))
+        count, example = listing.where("file_kind IS NULL").selectExpr("count(*)", "min(file_name)").first()
+        if count:
+            log.warning("files that match no kind's pattern and are not read: %d, such as %s", count, example)
+        return listing
+
+    def with_bytes(self, listing: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """Add ``file_bytes`` to a listing, reading only the files of some kinds."""
+        wanted = F.coalesce(F.col("file_kind").isin(*kinds), F.lit(False)) & (F.col("byte_count") > 0)
+        contents = self._scan("binaryFile", kinds).select(self._plain(), F.col("content").alias("file_bytes"))
+        filled = contents.join(lookup_side(listing.where(wanted), 96 + F.octet_length("file_name")), "file_name")
+        return listing.where(~wanted).unionByName(filled, allowMissingColumns=True)
+
+    def landings(self) -> Landings:
+        """The files as landings. CSV files of any size are read in blocks, by many tasks."""
+
+        def read_in_place(kinds: Sequence[str]) -> DataFrame:
+            lines = numbered_lines([self._scan("text", kinds)])
+            return lines.select(self._plain("file_name"), "line_no", "line_text")
+
+        return Landings(self.with_bytes(self.listing(), list(SHEETS)), read_in_place)
 
 
 def newest_per_name(landed: DataFrame) -> DataFrame:
     """For each file name, the landing that counts: the latest one that is not empty."""
-    return latest_per_key(landed.where("length(file_bytes) > 0"), ["file_name"], LANDING_ORDER)
+    return latest_per_key(landed.where("byte_count > 0"), ["file_name"], LANDING_ORDER)
 
 
 def current_landing_ids(landed: DataFrame) -> DataFrame:
@@ -41,6 +165,11 @@ def current_landing_ids(landed: DataFrame) -> DataFrame:
     return lookup_side(newest_per_name(landed).select("landing_id"), 16)
 
 
-def current_landings(landed: DataFrame) -> DataFrame:
-    """The landings that count, with their bytes."""
-    return landed.join(current_landing_ids(landed), "landing_id", "left_semi")
+def has_known_kind() -> Column:
+    return F.coalesce(F.col("file_kind").isin(*KINDS), F.lit(False))
+
+
+def warn_of_missing_kinds(landed: DataFrame) -> None:
+    present = {kind for (kind,) in landed.where(has_known_kind()).select("file_kind").distinct().collect()}
+    if missing := [kind for kind in KINDS if kind not in present]:
+        log.warning("there is no file of these kinds: %s", ", ".join(missing))

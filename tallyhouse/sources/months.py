@@ -1,20 +1,32 @@
-"""Tables stored in one partition per month of ``reportdate``, so that a change touches only its own months."""
+"""Tables stored in partitions by month of ``reportdate``, so that a change touches only its own partitions."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.execution import materialize, shuffle_partitions
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.relational import union_all
 from tallyhouse.sources import files
 from tallyhouse.sources.store import Draft, Release
 
-# A month is rewritten as one layer once this many have piled up in it.
+# The newest layers of a partition are merged once this many have piled up in it.
 MAX_LAYERS = 12
 
 # The parts of a batch that are each a small share of this size are looked up together.
-LIGHT_MONTHS_BYTES = 2 * 1024 * 1024
+LIGHT_PARTS_BYTES = 2 * 1024 * 1024
+
+# A keyed table gets one bucket of counties for so many shuffle partitions of the session that creates it.
+_MIN_BUCKETS, _PARTITIONS_PER_BUCKET = 4, 64
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def months_of(rows: DataFrame) -> list[str]:
@@ -27,37 +39,50 @@ def replace_months(draft: Draft, name: str, rows: DataFrame, months: Sequence[st
     draft.append(name, rows, month_start(), replacing=months)
 
 
-def crowded_months(release: Release, name: str) -> list[str]:
-    """The months of a table that are due to be compacted."""
-    return [month for month, count in release.layers(name).items() if count >= MAX_LAYERS]
+def compact(draft: Draft, name: str, partition_by: Column | None = None, thin: Transform = _unchanged) -> None:
+    """Merge the layers of a table's crowded partitions, but leave each old one that outweighs all after it.
+
+    A row is thus rewritten only when its layer doubles, however many batches come.
+    """
+    merged = []
+    for partition in (partition for partition, count in draft.layers(name).items() if count >= MAX_LAYERS):
+        folders = draft.folders(name, [partition])
+        sizes = [files.size_of(draft.spark, folder) for folder in folders]
+        merged += folders[next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2) :]
+    if merged:
+        draft.append(name, thin(draft.spark.read.schema(draft.schema(name)).parquet(*merged)), partition_by, merged)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that takes upserts at the cost of the batch rather than of the table.
+    """A table of county days that takes upserts at the cost of the batch rather than of the table.
 
-    One county that resends its history touches every month, so rewriting the touched months would rewrite
-    everything. Instead each batch is added as a layer, and ``resolve``, which keeps one row per key, is
-    applied when a month with several layers is read or compacted.
+    It has a partition for each month and bucket of counties, since one county that resends its history touches
+    every month. Each batch is added as a layer. ``resolve`` drops the rows that others have replaced; it is applied
+    when a partition with several layers is read or compacted. ``present`` makes the rest into what readers see.
     """
 
     name: str
     key: Sequence[str]
-    resolve: Callable[[DataFrame], DataFrame]
+    resolve: Transform
+    present: Transform = _unchanged
 
     def read(self, release: Release) -> DataFrame:
         """The table as it stands, with one row per key."""
         layers = release.layers(self.name)
-        single = [month for month, count in layers.items() if count == 1]
-        layered = [month for month, count in layers.items() if count > 1]
-        return release.read(self.name, single).unionByName(self.resolve(release.read(self.name, layered)))
+        single = release.read(self.name, [partition for partition, count in layers.items() if count == 1])
+        layered = release.read(self.name, [partition for partition, count in layers.items() if count > 1])
+        return self.present(single.unionByName(self.resolve(layered)))
 
     def upsert(self, draft: Draft, rows: DataFrame) -> "Upsert":
         """Add rows that have one row per key among themselves."""
-        if crowded := crowded_months(draft, self.name):
-            replace_months(draft, self.name, self.resolve(draft.read(self.name, crowded)), crowded)
+        suitable = max(_MIN_BUCKETS, shuffle_partitions(draft.spark) // _PARTITIONS_PER_BUCKET)
+        buckets = draft.notes.setdefault(f"{self.name}_buckets", suitable)
+        partition = F.concat_ws("_", month_start(), F.pmod(F.xxhash64("countyfips"), buckets))
+        compact(draft, self.name, partition, self.resolve)
         earlier = draft.snapshot()
-        return Upsert(self, earlier, draft.append(self.name, rows, month_start()))
+        gathered = rows.withColumn("part", partition).hint("rebalance", "part").drop("part")
+        return Upsert(self, earlier, draft.append(self.name, gathered, partition))
 
 
 @dataclass(frozen=True)
@@ -73,24 +98,26 @@ class Upsert:
         return self.added.read(self.table.name)
 
     def before(self) -> DataFrame:
-        """The rows that these keys had.
-
-        The months that the batch barely touches are joined apart from the others. Spark then finds their
-        few keys small enough to broadcast, and does not shuffle those months.
-        """
-        name, key, shared = self.table.name, list(self.table.key), self._shared_months()
-        sizes = {month: files.size_of(self.added.spark, *self.added.folders(name, [month])) for month in shared}
-        light = {month for month in shared if sizes[month] * len(shared) <= LIGHT_MONTHS_BYTES}
-        rivals = [
-            self.earlier.read(name, months).join(self.added.read(name, months), key, "left_semi")
-            for months in (light, shared - light)
-            if months
-        ]
-        return self.table.resolve(union_all(rivals)) if rivals else self.batch().limit(0)
+        """The rows that these keys had. They are looked up once, and only in the partitions of the batch."""
+        return self._before
 
     def after(self) -> DataFrame:
         """The rows that these keys have now."""
-        return self.table.resolve(self.batch().unionByName(self.before())) if self._shared_months() else self.batch()
+        return self.table.resolve(self.batch().unionByName(self._before)) if self._shared() else self.batch()
+
+    @cached_property
+    def _before(self) -> DataFrame:
+        """The partitions that the batch barely touches are joined apart from the others. Spark then finds their
+        few keys small enough to broadcast, and does not shuffle those partitions."""
+        name, key, shared = self.table.name, list(self.table.key), self._shared()
+        sizes = {part: files.size_of(self.added.spark, *self.added.folders(name, [part])) for part in shared}
+        light = {part for part in shared if sizes[part] * len(shared) <= LIGHT_PARTS_BYTES}
+        rivals = [
+            self.earlier.read(name, parts).join(self.added.read(name, parts), key, "left_semi")
+            for parts in (light, shared - light)
+            if parts
+        ]
+        return materialize(self.table.resolve(union_all(rivals))) if rivals else self.batch().limit(0)
 
-    def _shared_months(self) -> set[str]:
+    def _shared(self) -> set[str]:
         return self.added.layers(self.table.name).keys() & self.earlier.layers(self.table.name).keys()

@@ -5,7 +5,7 @@ source cannot tell a short line from a bad one. Files that a job has just writte
 that source.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,38 +63,39 @@ def staging_folders(spark: SparkSession, staging_dir: str) -> dict[str, str]:
     return {layout: folder for layout, folder in folders.items() if files.exists(spark, folder)}
 
 
-def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """Every line of the files under each layout's folder; ``line_id`` follows file name, then line.
+def numbered_lines(scans: Iterable[DataFrame], *carry: str) -> DataFrame:
+    """Number the lines of text scans: ``line_no`` within each file, and ``line_id`` by file name, then line.
 
     A large file is read in blocks by many tasks, and the lines of the earlier blocks say at what number each
     starts. The lines are stored first, because Spark cuts the blocks anew whenever the cluster changes size.
     """
-    if not folders:
-        raise FileNotFoundError(f"no staging files: expected a folder for any of {', '.join(LAYOUTS)}")
     block = ["file_name", "block_start"]
-    scans = [
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.lit(layout).alias("file_layout"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-        for layout, folder in folders.items()
-    ]
-    lines = materialize(union_all(scans))
+    origin = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start"]
+    columns = [*origin, *carry, "monotonically_increasing_id() AS serial", "value AS line_text"]
+    lines = materialize(union_all(scan.selectExpr(columns) for scan in scans))
     blocks = lines.groupBy(block).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     blocks = sum_before(ordered_slices(blocks, [], block), [], block, "lines", "before_block")
     blocks = blocks.withColumn("before_file", F.min("before_block").over(Window.partitionBy("file_name")))
     return lines.join(lookup_side(blocks, 64 + F.octet_length("file_name")), block).selectExpr(
         "serial - first_serial + before_block + 1 AS line_id",
         "file_name",
-        "file_layout",
+        *carry,
         "serial - first_serial + before_block - before_file + 1 AS line_no",
         "line_text",
     )
 
 
+def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Every line of the files under each layout's folder, numbered."""
+    if not folders:
+        raise FileNotFoundError(f"no staging files: expected a folder for any of {', '.join(LAYOUTS)}")
+    scans = [
+        spark.read.text(folder, recursiveFileLookup=True).withColumn("file_layout", F.lit(layout))
+        for layout, folder in folders.items()
+    ]
+    return numbered_lines(scans, "file_layout")
+
+
 def restore_files(draft: Draft, lines: DataFrame) -> dict[str, str]:
     """Write lines that are archived in a table back out as staging files, one line each, and say where."""
     folders = {layout: draft.new_folder(table.name, table.schema, "csv") for layout, table in LAYOUTS.items()}

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 # The only partition of a dataset that is not partitioned.
 _WHOLE = ""
+_CSV_SOURCE = """csv OPTIONS (header true, multiLine true, escape '"')"""
 
 
 def sql_string(text: str) -> str:
@@ -30,11 +31,20 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def schema_of(rows: DataFrame) -> str:
     """The columns of a DataFrame as DDL."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
+def _release_file(root: str, number: int) -> str:
+    return f"{root}/releases/{number:010d}.json"
+
+
 @contextmanager
 def _transient_table(spark: SparkSession) -> Iterator[str]:
     """A catalog name for the length of one read or write; Spark knows of buckets only through its catalog."""
@@ -61,7 +71,7 @@ class Release:
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """Where the files of a dataset, or of some of its partitions, lie."""
         stored = self.datasets[name]["partitions"]
-        if partitions is not None and _WHOLE in stored:
+        if partitions is not None and _WHOLE in stored and _WHOLE not in partitions:
             raise ValueError(f"{name} in {self.root} is not partitioned")
         wanted = stored if partitions is None else partitions
         return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
@@ -71,24 +81,57 @@ class Release:
         stored = self.datasets[name]["partitions"] if name in self else {}
         return {partition: len(folders) for partition, folders in stored.items()}
 
+    def schema(self, name: str) -> str:
+        return self.datasets[name]["schema"]
+
+    def version(self, name: str) -> str:
+        """What tells this write of an unpartitioned dataset from all others."""
+        return self.datasets[name]["partitions"][_WHOLE][0].split("/")[2]
+
+    def patches(self, name: str) -> list[str]:
+        """The folders of the rows that have changed in a bucketed table since it was written, oldest first."""
+        return [f"{self.root}/{folder}" for folder in self.datasets[name].get("patches", [])]
+
     def storage_clause(self, name: str) -> str:
         """The end of a ``CREATE TABLE`` statement that exposes an unpartitioned dataset in place."""
-        (folder,) = self.folders(name)
-        clustering = ""
-        if buckets := self.datasets[name].get("buckets"):
+        dataset, (folder,) = self.datasets[name], self.folders(name)
+        layout = _CSV_SOURCE if dataset.get("format") == "csv" else "parquet"
+        if buckets := dataset.get("buckets"):
             columns = ", ".join(buckets["columns"])
-            clustering = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets['count']} BUCKETS"
-        return f"USING parquet {clustering} LOCATION {sql_string(folder)}"
+            layout += f" CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets['count']} BUCKETS"
+        if column := dataset.get("partitioned_by"):
+            layout += f" PARTITIONED BY ({column})"
+        return f"USING {layout} LOCATION {sql_string(folder)}"
+
+    def query(self, name: str, table: str) -> str:
+        """A query for a dataset's rows, given a table over its folder. Patches override the rows with their key."""
+        if not self.patches(name):
+            return f"SELECT * FROM {table}"
+        columns, key = ", ".join(self.spark.table(table).columns), ", ".join(self.datasets[name]["buckets"]["columns"])
+        return f"""
+            SELECT {columns} FROM {table} LEFT ANTI JOIN ({self._all_patches(name)}) patched USING ({key})
+            UNION ALL SELECT {columns} FROM ({self._latest_patches(name)}) WHERE NOT removed
+        """
+
+    def _all_patches(self, name: str) -> str:
+        scans = (f"SELECT *, {n} AS patch_no FROM parquet.{quoted(path)}" for n, path in enumerate(self.patches(name)))
+        return " UNION ALL ".join(scans)
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A stored table, or some of its partitions."""
+    def _latest_patches(self, name: str) -> str:
+        key = ", ".join(self.datasets[name]["buckets"]["columns"])
+        age = f"rank() OVER (PARTITION BY {key} ORDER BY patch_no DESC) AS age"
+        return f"SELECT * EXCEPT (patch_no, age) FROM (SELECT *, {age} FROM ({self._all_patches(name)})) WHERE age = 1"
+
+    def read(self, name: str, partitions: Collection[str] | None = None, hidden: bool = False) -> DataFrame:
+        """A stored table, or some of its partitions. A bucketed table may have ``hidden`` columns to show."""
         dataset = self.datasets[name]
         if dataset.get("format", "parquet") != "parquet":
             raise ValueError(f"{name} is not a table but {dataset['format']} files in {self.folders(name)}")
         if "buckets" in dataset and partitions is None:
+            columns = ", ".join(filter(None, [dataset["schema"], hidden and dataset["hidden"]]))
             with _transient_table(self.spark) as table:
-                self.spark.sql(f"CREATE TABLE {table} ({dataset['schema']}) {self.storage_clause(name)}")
-                return self.spark.table(table)
+                self.spark.sql(f"CREATE TABLE {table} ({columns}) {self.storage_clause(name)}")
+                return self.spark.sql(self.query(name, table))
         if folders := self.folders(name, partitions):
             return self.spark.read.schema(dataset["schema"]).parquet(*folders)
         return empty_frame(self.spark, dataset["schema"])
@@ -97,10 +140,11 @@ class Release:
 class Draft(Release):
     """The next release in the making. It reads its own writes; nobody else does until it is published."""
 
-    def new_folder(self, name: str, schema: str, file_format: str = "parquet") -> str:
+    def new_folder(self, name: str, schema: str, file_format: str = "parquet", partitioned_by: str = "") -> str:
         """Replace a dataset by an unused folder, which the caller fills."""
         folder = self._unused_folder(name)
-        self.datasets[name] = {"schema": schema, "format": file_format, "partitions": {_WHOLE: [folder]}}
+        dataset = {"schema": schema, "format": file_format, "partitions": {_WHOLE: [folder]}}
+        self.datasets[name] = dataset | ({"partitioned_by": partitioned_by} if partitioned_by else {})
         return f"{self.root}/{folder}"
 
     def replace(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> None:
@@ -110,19 +154,26 @@ class Draft(Release):
     def append(
         self, name: str, rows: DataFrame, partition_by: Column | None = None, replacing: Collection[str] = ()
     ) -> Release:
-        """Add rows to a table, in place of the partitions in ``replacing``. No other file is rewritten.
+        """Add rows to a table, in place of the partitions or folders in ``replacing``. Nothing else is rewritten.
 
         Returns a view of the store in which the table consists of the added rows alone.
         """
         added = {"schema": schema_of(rows), "partitions": self._write(name, rows, partition_by)}
         stored = self.datasets[name]["partitions"] if name in self else {}
-        partitions = {partition: folders for partition, folders in stored.items() if partition not in replacing}
+        gone = {entry.removeprefix(f"{self.root}/") for entry in replacing}
+        partitions = {
+            partition: [folder for folder in folders if folder not in gone]
+            for partition, folders in stored.items()
+            if partition not in gone
+        }
         for partition, folders in added["partitions"].items():
             partitions[partition] = partitions.get(partition, []) + folders
         self.datasets[name] = added | {"partitions": partitions}
         return Release(self.spark, self.root, self.number, {name: added})
 
-    def replace_bucketed(self, schemas: Mapping[str, str], rows: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    def replace_bucketed(
+        self, schemas: Mapping[str, str], rows: DataFrame, by: Sequence[str], count: int, hidden: str = ""
+    ) -> DataFrame:
         """Replace several tables in one pass over rows that name theirs in ``table_name``.
 
         The tables are bucketed alike, so joining or grouping them on ``by`` needs no shuffle. For one file per
@@ -136,11 +187,22 @@ class Draft(Release):
             files.make_folder(self.spark, f"{self.root}/{folder}/table_name={name}")
             self.datasets[name] = {
                 "schema": schema,
+                "hidden": hidden,
                 "partitions": {_WHOLE: [f"{folder}/table_name={name}"]},
                 "buckets": {"columns": list(by), "count": count},
             }
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
+    def patch(self, name: str, rows: DataFrame, merge: bool = False) -> None:
+        """Override rows of a table that is bucketed by its key, or delete them where ``removed`` is true.
+
+        With ``merge``, the earlier patches are first rewritten as one.
+        """
+        earlier = self.datasets[name].get("patches", [])
+        if merge:
+            earlier = self._write(name, self.spark.sql(self._latest_patches(name)), None)[_WHOLE]
+        self.datasets[name] = self.datasets[name] | {"patches": earlier + self._write(name, rows, None)[_WHOLE]}
+
     def report(self, name: str, findings: DataFrame, keep_earlier: bool = False) -> int:
         """Store rows that need someone's attention, warn if there are any and return their number."""
         if not keep_earlier:
@@ -157,7 +219,7 @@ class Draft(Release):
     def publish(self) -> Release:
         """Make everything visible at once. Fails if another release has appeared since the draft began."""
         content = {"datasets": self.datasets, "notes": self.notes}
-        files.create_json(self.spark, f"{self.root}/releases/{self.number:010d}.json", content)
+        files.create_json(self.spark, _release_file(self.root, self.number), content)
         return self.snapshot()
 
     def _unused_folder(self, name: str) -> str:
@@ -181,25 +243,24 @@ class Store:
         self.root = files.absolute(spark, root or scratch_folder(spark, "store"))
 
     def current(self) -> Release:
-        """The latest release, which is empty if nothing has been published."""
-        names = files.list_names(self.spark, f"{self.root}/releases", "*.json")
-        if not names:
-            return Release(self.spark, self.root)
-        content = files.read_json(self.spark, f"{self.root}/releases/{names[-1]}")
-        return Release(self.spark, self.root, int(names[-1].removesuffix(".json")), **content)
+        """The latest release, which is empty if nothing has been published.
+
+        Releases are numbered without gaps, so a search finds the last without listing them all.
+        """
+        number, step = 0, 1
+        while step:
+            if files.exists(self.spark, _release_file(self.root, number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        content = files.read_json(self.spark, _release_file(self.root, number)) if number else {}
+        return Release(self.spark, self.root, number, **content)
 
     def draft(self) -> Draft:
         """Begin the next release from the latest one."""
         base = self.current()
         return Draft(self.spark, self.root, base.number + 1, base.datasets, base.notes)
 
-    def history(self, notes_schema: str) -> DataFrame:
-        """The notes of every release as a table."""
-        if not self.current().number:
-            return empty_frame(self.spark, notes_schema)
-        releases = self.spark.read.schema(f"notes struct<{notes_schema}>").json(f"{self.root}/releases")
-        return releases.select("notes.*")
-
     def unused_folders(self) -> list[str]:
         """The folders that the latest release does not need, for the storage's retention policy to expire.
 
@@ -209,7 +270,7 @@ class Store:
         used = {
             tuple(folder.split("/")[1:3])
             for dataset in release.datasets.values()
-            for folders in dataset["partitions"].values()
+            for folders in (*dataset["partitions"].values(), dataset.get("patches", []))
             for folder in folders
         }
         return [

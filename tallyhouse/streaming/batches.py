@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.relational import empty_frame
+from tallyhouse.sources.catalog import publish
 from tallyhouse.sources.store import Draft, Release, Store
 
 # About how much input one batch takes in; a batch always holds at least one file.
@@ -26,7 +27,7 @@ def apply_batches(stream: DataFrame, store: Store, name: str, apply: Callable[[D
         if batch_no != draft.notes.get(note):
             apply(draft, batch)
             draft.notes[note] = batch_no
-            draft.publish()
+            publish(draft)
 
     writer = stream.writeStream.foreachBatch(publish_batch).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{store.root}/streams/{name}").awaitTermination()

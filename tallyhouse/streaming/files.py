@@ -11,8 +11,9 @@ from tallyhouse.operators.line_rules import classify_lines, with_values
 from tallyhouse.operators.relational import latest_per_key
 from tallyhouse.plans.prepare.feeds import landed_feed
 from tallyhouse.sources.inputs import read_input_stream
-from tallyhouse.sources.landing import LANDING_ORDER, newest_per_name
-from tallyhouse.sources.store import Draft, Store
+from tallyhouse.sources.landing import LANDING_ORDER, Landings, newest_per_name
+from tallyhouse.sources.months import compact
+from tallyhouse.sources.store import Draft, Release, Store
 from tallyhouse.streaming.batches import BATCH_BYTES, apply_batches
 
 
@@ -43,27 +44,32 @@ def stream_staged_ingest(
     return stored.select("line_id", "route", *COUNTY_DAY, "quantity")
 
 
+def landed_daily(release: Release) -> DataFrame:
+    """The stored daily rows of the latest landing of each file."""
+    return release.read("landed_rows").join(release.read("landings"), "landing_id", "left_semi")
+
+
 def apply_landings(draft: Draft, landed: DataFrame) -> None:
-    """Store the daily rows of the landings that are now the latest of their name, in place of earlier ones.
+    """Append the daily rows of the landings that are now the latest of their name.
 
-    ``landed_daily`` is partitioned by the release that added the rows, and ``landings`` records that release
-    for each name. A batch of new names rewrites nothing; a replacement rewrites only where its name lay.
+    ``landings`` says which those are, so replacing a file rewrites no rows. Those of replaced landings are skipped
+    by readers, and dropped when their layer is next merged.
     """
-    this_release = F.lit(draft.number)
-    arrivals = newest_per_name(landed).withColumn("release_no", this_release)
+    this_release, landings = F.lit(draft.number), Landings.of(landed)
+    compact(draft, "landed_rows", thin=lambda rows: rows.join(draft.read("landings"), "landing_id", "left_semi"))
+    compact(draft, "refused_files")
+    arrivals = newest_per_name(landings.files).withColumn("release_no", this_release)
     known = draft.read("landings") if "landings" in draft else arrivals.limit(0)
-    draft.replace("landings", latest_per_key(known.unionByName(arrivals), ["file_name"], LANDING_ORDER, ["release_no"]))
+    rivals = known.unionByName(arrivals.join(known, "landing_id", "left_anti"))
+    draft.replace("landings", latest_per_key(rivals, ["file_name"], LANDING_ORDER, ["release_no"]))
     winners = draft.read("landings").where(F.col("release_no") == this_release)
 
-    feed = landed_feed(landed.join(winners, "landing_id", "left_semi"))
-    rows = feed.daily().select(F.col("file_id").alias("landing_id"), *DAILY_COLUMNS, this_release.alias("release_no"))
-    replaced = known.join(winners, "file_name", "left_semi")
-    if stale := [str(number) for (number,) in replaced.select("release_no").distinct().collect()]:
-        rows = rows.unionByName(draft.read("landed_daily", stale).join(replaced, "landing_id", "left_anti"))
+    feed = landed_feed(landings.only(winners))
+    rows = feed.daily().select(F.col("file_id").alias("landing_id"), *DAILY_COLUMNS)
     concurrently(
         draft.spark,
         [
-            lambda: draft.append("landed_daily", rows, F.col("release_no"), replacing=stale),
+            lambda: draft.append("landed_rows", rows),
             lambda: draft.report("refused_files", feed.refused(), keep_earlier=True),
         ],
     )
@@ -76,7 +82,7 @@ def stream_landed_feeds(
     landed = read_input_stream(spark, data_dir, "landed_files", batch_bytes)
     release = apply_batches(landed, Store(spark, out_dir), "landed_feeds", apply_landings)
     return (
-        release.read("landed_daily")
+        landed_daily(release)
         .groupBy("landing_id", "type_code", "reportdate")
         .agg(F.count("*").alias("row_count"), F.sum("quantity").alias("quantity_total"))
         .join(release.read("landings"), "landing_id")

@@ -9,15 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import lookup_side, side_by_side
-from tallyhouse.functions.dates import month_start, received_date, time_literal, utc_time
-from tallyhouse.model import COUNTY, COUNTY_DAY, TYPE_CODES
+from tallyhouse.functions.dates import month_start, received_date
+from tallyhouse.model import COUNTY_DAY, TYPE_CODES
 from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, PAIR_KEY, latest_records, usable_records
-from tallyhouse.operators.relational import latest_per_key, union_all
-from tallyhouse.plans.load.facts import known_counties
-from tallyhouse.plans.load.screens import incomplete_records, keep_known_counties
+from tallyhouse.operators.relational import union_all
+from tallyhouse.plans.load.facts import register_fact_view
+from tallyhouse.plans.load.runner import Load
+from tallyhouse.plans.load.staged import read_source
+from tallyhouse.plans.load.steps import GEOGRAPHY_STEPS
+from tallyhouse.plans.maintain.updates import take_in_records
 from tallyhouse.sources.inputs import read_input_stream
-from tallyhouse.sources.months import KeyedTable, crowded_months
+from tallyhouse.sources.measures import read_measures
+from tallyhouse.sources.months import KeyedTable, compact
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.batches import BATCH_BYTES, apply_batches
 
@@ -25,10 +28,6 @@ from tallyhouse.streaming.batches import BATCH_BYTES, apply_batches
 LATE_AFTER_DAYS = 7
 
 
-def _latest_stamped(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, PAIR_KEY, ARRIVAL, ["quantity", "loaddate"])
-
-
 def _merge_sides(sides: DataFrame) -> DataFrame:
     """Per county day, each measure's latest record and its first arrival."""
     return sides.groupBy(PAIR_KEY).agg(
@@ -37,32 +36,29 @@ def _merge_sides(sides: DataFrame) -> DataFrame:
     )
 
 
-LIVE_MEASURES = {name: KeyedTable(f"live_{name}", PAIR_KEY, _latest_stamped) for name in TYPE_CODES}
 COUNTY_DAYS = KeyedTable("county_days", PAIR_KEY, _merge_sides)
 COUNTY_COUNTS = KeyedTable("county_counts", COUNT_KEY, latest_records)
 
 
-def upsert_measures(counties: DataFrame, draft: Draft, records: DataFrame) -> None:
-    """Upsert a batch into ``live_cases`` and ``live_deaths``, stamped with the time; set incomplete rows aside."""
-    stamped = records.withColumn("loaddate", time_literal(utc_time()))
-    with side_by_side(draft.spark) as start:
-        for name, table in LIVE_MEASURES.items():
-            winners = _latest_stamped(usable_records(stamped, TYPE_CODES[name]))
-            start(table.upsert, draft, keep_known_counties(winners, counties))
-        draft.report("live_set_aside", incomplete_records(records, counties), keep_earlier=True)
-
-
 def stream_load_measures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep the cases and deaths of known counties current, through corrections, repeats and late reports."""
-    counties = lookup_side(known_counties(spark, data_dir).select(COUNTY), 48)
+    """Keep the warehouse's cases and deaths current, through corrections, repeats and late reports.
+
+    A store without counties first gets the data folder's geography.
+    """
+    store = Store(spark, out_dir)
+
+    def load_batch(draft: Draft, batch: DataFrame) -> None:
+        if "counties" not in draft or draft.read("counties").isEmpty():
+            geography = Load(store).run(GEOGRAPHY_STEPS, partial(read_source, spark, data_dir))
+            draft.datasets.update(geography.draft.datasets)
+        take_in_records(draft, batch)
+
     records = read_input_stream(spark, data_dir, "staged_daily", batch_bytes)
-    release = apply_batches(records, Store(spark, out_dir), "load_measures", partial(upsert_measures, counties))
-    return union_all(
-        table.read(release).select(F.lit(name).alias("table_name"), *COUNTY_DAY, "quantity", "record_id")
-        for name, table in LIVE_MEASURES.items()
-    )
+    release = apply_batches(records, store, "load_measures", load_batch)
+    register_fact_view(release)
+    return read_measures(release).select("table_name", *COUNTY_DAY, "quantity", "record_id")
 
 
 def _pairs(county_days: DataFrame) -> DataFrame:
@@ -85,6 +81,7 @@ def align_batch(draft: Draft, records: DataFrame) -> None:
     upsert = COUNTY_DAYS.upsert(draft, _merge_sides(sides))
     pairs = _pairs(upsert.after())
     changed = pairs.join(_pairs(upsert.before()), pairs.columns, "left_anti")
+    compact(draft, "pair_changes")
     draft.append("pair_changes", changed.withColumn("release_no", F.lit(draft.number)))
 
 
@@ -136,8 +133,7 @@ def monitor_batch(draft: Draft, records: DataFrame) -> None:
     months = sorted({day.replace(day=1).isoformat() for day in days})
     on_those_days, month = F.col("received_date").isin(days), month_start("received_date")
 
-    if crowded := crowded_months(draft, "arrivals"):
-        draft.append("arrivals", draft.read("arrivals", crowded), month, replacing=crowded)
+    compact(draft, "arrivals", month)
     fresh = arrivals.distinct()
     if "arrivals" in draft:
         fresh = fresh.join(draft.read("arrivals", months).where(on_those_days), "record_id", "left_anti")

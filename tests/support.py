@@ -43,10 +43,11 @@ def input_table(name, rows):
 
 
 def write_tables(folder, **tables):
-    """Make a data folder from lists of tuples."""
+    """Make a data folder from lists of tuples. A table given as None is left out."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(input_table(name, rows), f"{folder}/{name}.parquet")
+        if rows is not None:
+            pq.write_table(input_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 

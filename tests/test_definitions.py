@@ -1,6 +1,7 @@
 """Every job that has a definition in SQL returns exactly the rows of that definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -9,13 +10,20 @@ from tests.support import assert_same_rows, plan_of, rows_of
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BIGINT[]": "array<bigint>"}
 
+# The times that the definitions take for granted.
+_TIMES = {
+    **dict.fromkeys(["build_measures", "strict_load_errors", "attach_warehouse"], {"at": datetime(2021, 7, 1)}),
+    "load_error_history": {"run_times": [datetime(2021, month, 1) for month in (1, 4, 7)]},
+    "publish_fact_changes": {"cutoffs": [datetime(2021, 2, 5), datetime(2021, 2, 20)]},
+}
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
     """The selected jobs, run a few at a time: on small tables they mostly wait for Spark to plan."""
 
     def run(name):
-        result = getattr(jobs, name)(spark, data_dir)
+        result = getattr(jobs, name)(spark, data_dir, **_TIMES.get(name, {}))
         return result, rows_of(result)
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.functions.dates import utc_time
 from tallyhouse.model import WAREHOUSE
 from tallyhouse.plans.load import screens
 from tallyhouse.plans.load.errors import ConstraintError, LoadError, read_load_errors
@@ -41,7 +42,9 @@ def test_declared_tables_follow_preparation_and_load(spark, tmp_path, out_dir):
     assert_same_rows(spark.sql("SELECT * FROM small.county_facts"), small_country.FACTS)
     assert_same_rows(spark.sql("SELECT * FROM small.census"), small_country.CENSUS)
 
-    declaration = spark.sql("SHOW CREATE TABLE small.counties").first()[0]
+    version = max(table.tableName for table in spark.sql("SHOW TABLES IN small LIKE 'counties_*'").collect())
+    assert version in spark.sql("SHOW CREATE TABLE small.counties").first()[0]
+    declaration = spark.sql(f"SHOW CREATE TABLE small.{version}").first()[0]
     assert "countyname VARCHAR(100)" in declaration
     assert "'primary_key' = 'statefips,countyfips'" in declaration
     assert "'foreign_key.states' = 'statefips'" in declaration
@@ -169,3 +172,14 @@ def test_reloading_a_parent_reports_its_orphans_and_leaves_them(spark, tmp_path,
     jobs.enrich_census(spark, data_dir, out_dir)
     averages = jobs.enrich_census(spark, emptied, out_dir).select("countyfips", "annual_avg_all_deaths")
     assert dict(rows_of(averages)) == {"24033": None, "24510": 2.0}
+
+
+def test_a_missing_mortality_table_wipes_no_average(spark, tmp_path, out_dir):
+    jobs.enrich_census(spark, small_country.as_tables(tmp_path / "with"), out_dir)
+    without = small_country.as_tables(tmp_path / "without", staged_daily=RECORDS, mortality=None)
+    with pytest.raises(LoadError, match="no mortality table"):
+        jobs.enrich_census(spark, without, out_dir)
+    started = utc_time()
+    jobs.refresh_warehouse(spark, without, out_dir)
+    assert_same_rows(Store(spark, out_dir).current().read("census"), small_country.CENSUS[:2])
+    assert jobs.build_measures(spark, without, out_dir).first().loaddate > started

@@ -85,14 +85,29 @@ def test_upserts_resume_and_repeat_without_effect(spark, tmp_path, out_dir):
     data_dir, store = write_tables(tmp_path / "in", staged_daily=RECORDS), Store(spark, out_dir)
     expected = defined_rows(database_over(data_dir), "incremental_fact_upsert")
     assert jobs.incremental_fact_upsert(spark, data_dir, out_dir, before=date(2021, 4, 20)).count() == 5
-    january = store.current().folders("daily_counts", ["2021-01-01"])
+    (partition,) = (part for part in store.current().layers("daily_counts") if part.startswith("2021-01"))
+    january = store.current().folders("daily_counts", [partition])
     for _ in range(2):
         assert_same_rows(jobs.incremental_fact_upsert(spark, data_dir, out_dir), expected)
     assert store.current().number == 4
-    assert store.current().folders("daily_counts", ["2021-01-01"]) == january
+    assert store.current().folders("daily_counts", [partition]) == january
     assert sorted(row.quantity for row in DAILY_COUNTS.read(store.current()).collect()) == [0, 1, 7, 9]
 
 
+def test_records_that_join_an_applied_month_count_as_in_a_single_run(spark, tmp_path, out_dir):
+    correction = (7, datetime(2021, 1, 31, 9), "24", "24033", JANUARY, 8, "c")
+    new_day = (8, datetime(2021, 1, 31, 9), "24", "24033", date(2021, 1, 31), 2, "c")
+    found_late = (9, datetime(2021, 1, 31, 10), "24", "24033", JANUARY, 7, "c")
+    records = []
+    for run, arrived in enumerate([RECORDS[:2], [correction, new_day, *RECORDS[2:]], [found_late]]):
+        records += arrived
+        data_dir = write_tables(tmp_path / str(run), staged_daily=records)
+        log = jobs.incremental_fact_upsert(spark, data_dir, out_dir)
+        assert_same_rows(log, defined_rows(database_over(data_dir), "incremental_fact_upsert"))
+    stored = DAILY_COUNTS.read(Store(spark, out_dir).current())
+    assert sorted(row.quantity for row in stored.collect()) == [0, 1, 2, 7, 9]
+
+
 def test_a_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "in", staged_daily=RECORDS)
     for _ in range(2):

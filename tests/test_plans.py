@@ -5,8 +5,13 @@ import re
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.execution import materialize
 from tallyhouse.model import CASES
+from tallyhouse.operators import wide
+from tallyhouse.operators.feed import Feed
 from tallyhouse.operators.integrity import key_profile, named
+from tallyhouse.sources import csv_files
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.store import Store
 from tests import small_country
 from tests.support import assert_same_rows, daily_records, local_folder, plan_of, rows_of
@@ -32,10 +37,24 @@ def test_staging_scans_do_not_shuffle(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", ["scan_population_csv", "scan_wide_series"])
-def test_the_lines_of_a_landed_file_are_shared_among_tasks(spark, sample, name):
-    result = getattr(jobs, name)(spark, sample)
-    assert shuffles(result) == 1
-    assert re.search(r"hashpartitioning\(landing_id#\w+, line_no", plan_of(result))
+def test_the_lines_of_a_landed_file_are_shared_among_tasks_without_their_header(spark, sample, name, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(csv_files, "materialize", lambda rows: parsed.append(rows) or materialize(rows))
+    assert shuffles(getattr(jobs, name)(spark, sample)) == 0
+    (lines,) = parsed
+    assert shuffles(lines) == 1
+    shuffled = re.search(r"hashpartitioning\(landing_id#\w+, line_no.*", plan_of(lines), re.DOTALL)[0]
+    assert not re.search("headings|offsets|fields", shuffled)
+
+
+def test_older_releases_of_a_feed_are_skipped_by_the_scan(spark, sample, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    count_cells, exploded = wide.filled_cells, []
+    monkeypatch.setattr(wide, "filled_cells", lambda lines: exploded.append(lines) or count_cells(lines))
+    feed = Feed.newest(read_input(spark, sample, "feed_files"), read_input(spark, sample, "feed_rows"))
+    for lines in (*exploded, feed.lines):
+        assert re.search(r"PushedFilters: .*In\(file_id, \[\d+,\d+\]\)", plan_of(lines))
+        assert lines.select("file_id").distinct().count() == 2
 
 
 @pytest.mark.parametrize(

@@ -49,8 +49,8 @@ def test_each_feed_file_is_staged_apart_and_bad_files_are_reported(spark, tmp_pa
     jobs.prepare_daily(spark, data_dir, out_dir)
     release = Store(spark, out_dir).current()
     folder = local_folder(release, "stg_daily")
-    assert sorted(path.name for path in folder.glob("file_id=*")) == ["file_id=0", "file_id=1"]
-    assert csv_content(folder / "file_id=1") == (
+    _, deaths = sorted(folder.glob("release=*"))
+    assert csv_content(deaths) == (
         "statefips,countyfips,reportdate,quantity,type",
         [["01", "01001", "2020-03-01", "4", "d"], ["01", "01001", "2020-03-02", "-1", "d"]],
     )
@@ -58,6 +58,24 @@ def test_each_feed_file_is_staged_apart_and_bad_files_are_reported(spark, tmp_pa
     assert rows_of(release.read("unknown_labels")) == [(3, "tests")]
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "200"])
+def test_the_last_line_of_the_newest_file_is_loaded_from_staging(spark, tmp_path, out_dir, configure, split_bytes):
+    published = {11: PUBLISHED, 9: datetime(2020, 5, 1), 10: datetime(2020, 5, 1)}
+    row_ids = [100 * file + n for file in published for n in range(40)]
+    lines = [(row_id, row_id // 100, "24033", "PG", "MD", "24", [1, row_id]) for row_id in row_ids]
+    files = [(file, "cases", at, ["3/1/20", "3/1/20"]) for file, at in published.items()]
+    data_dir = small_country.as_tables(tmp_path / "in", feed_files=files, feed_rows=lines[::-1])
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    jobs.prepare_daily(spark, data_dir, out_dir)
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    for prepare in (jobs.prepare_hierarchy, jobs.prepare_counties):
+        prepare(spark, data_dir, out_dir)
+    _, staged = csv_content(local_folder(Store(spark, out_dir).current(), "stg_daily"))
+    assert [int(line[3]) + 1 for line in staged[1::2]] == row_ids
+    jobs.refresh_from_staging(spark, data_dir, out_dir, staging_dir=out_dir)
+    assert rows_of(Store(spark, out_dir).current().read("cases").select("quantity")) == [(1038,)]
+
+
 def test_a_frame_with_a_column_per_date_becomes_daily_rows(spark, tmp_path):
     (tmp_path / "cases.csv").write_text(small_country.CASES, encoding="utf-8")
     wide = spark.read.csv(str(tmp_path / "cases.csv"), header=True)

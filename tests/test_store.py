@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import latest_per_key
 from tallyhouse.sources import months
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Release, Store
 from tests.support import assert_same_rows, frame_of
 
 PARITY = "id % 2"
 DAYS = (date(2021, 1, 1), date(2021, 1, 2), date(2021, 2, 1))
+KEY = ["reportdate", "countyfips"]
+COUNTS = months.KeyedTable("counts", KEY, lambda rows: latest_per_key(rows, KEY, ["serial"]))
 
 
 def ids(rows):
@@ -74,19 +76,35 @@ def test_bucketed_tables_leave_nothing_in_the_catalog(spark, tmp_path):
 @pytest.mark.parametrize("light_bytes", [0, 10**6])
 def test_a_keyed_table_resolves_its_layers_and_compacts_them(spark, out_dir, monkeypatch, light_bytes):
     monkeypatch.setattr(months, "MAX_LAYERS", 2)
-    monkeypatch.setattr(months, "LIGHT_MONTHS_BYTES", light_bytes)
-    table = months.KeyedTable("counts", ["reportdate"], lambda rows: latest_per_key(rows, ["reportdate"], ["serial"]))
+    monkeypatch.setattr(months, "LIGHT_PARTS_BYTES", light_bytes)
     draft, (january, second, february) = Store(spark, out_dir).draft(), DAYS
 
     def upsert(*rows):
-        return table.upsert(draft, frame_of(spark, "reportdate date, serial int", rows))
+        days = frame_of(spark, "reportdate date, serial int", rows)
+        return COUNTS.upsert(draft, days.withColumn("countyfips", F.lit("01001")))
 
     upsert((january, 1), (second, 5), (february, 1))
-    untouched = draft.folders("counts", ["2021-02-01"])
+    touched, untouched = sorted(draft.layers("counts"))
+    folders = draft.folders("counts", [untouched])
     upsert((january, 2))
     last = upsert((january, 3), (second, 4))
-    assert_same_rows(last.before(), [(january, 2), (second, 5)])
-    assert_same_rows(last.after(), [(january, 3), (second, 5)])
-    assert_same_rows(table.read(draft), [(january, 3), (second, 5), (february, 1)])
-    assert draft.layers("counts") == {"2021-01-01": 2, "2021-02-01": 1}
-    assert draft.folders("counts", ["2021-02-01"]) == untouched
+    assert_same_rows(last.before().drop("countyfips"), [(january, 2), (second, 5)])
+    assert_same_rows(last.after().drop("countyfips"), [(january, 3), (second, 5)])
+    assert_same_rows(COUNTS.read(draft).drop("countyfips"), [(january, 3), (second, 5), (february, 1)])
+    assert draft.layers("counts") == {touched: 2, untouched: 1}
+    assert draft.folders("counts", [untouched]) == folders
+
+
+def test_one_county_s_history_reads_only_its_buckets_and_rewrites_no_large_layer(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(months, "MAX_LAYERS", 3)
+    draft, day = Store(spark, out_dir).draft(), "date_add(DATE'2021-01-30', int(id % 4)) AS reportdate"
+    table = spark.range(80_000).selectExpr(day, "int(id) AS serial", "string(id div 4) AS countyfips")
+    COUNTS.upsert(draft, table)
+    bases = draft.folders("counts")
+    for _ in range(4):
+        resent = COUNTS.upsert(draft, table.where("countyfips = '7'"))
+    assert len(bases) == 8 and set(bases) <= set(draft.folders("counts")) and max(draft.layers("counts").values()) <= 3
+
+    read, wanted = Release.read, set()
+    monkeypatch.setattr(Release, "read", lambda self, name, parts: wanted.update(parts) or read(self, name, parts))
+    assert resent.before().count() == 4 and len(wanted) == 2

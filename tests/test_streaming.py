@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import jobs
 from tallyhouse.sources import months
 from tallyhouse.sources.store import Draft, Store
+from tallyhouse.streaming import files as file_streams
 from tests import awkward, small_country
 from tests.support import assert_same_rows, database_over, defined_rows, input_table, rows_of
 
@@ -114,3 +115,40 @@ def test_a_landing_replaces_only_earlier_landings_of_its_name(spark, tmp_path, o
     assert totals_after(newer, older, empty) == [("a", 4), ("b", 2), ("c", 3)]
     assert totals_after(landing(4, "a", 6), landing(7, "b", 7, "Latest")) == [("a", 4), ("c", 3)]
     assert rows_of(Store(spark, out_dir).current().read("refused_files")) == [(7, "cases", ["Latest"])]
+
+
+def test_landed_feeds_resume_after_a_stop_in_mid_batch_and_a_relanding_rewrites_nothing(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    def landing(landing_id, name, lines):
+        content = "a,b,c,d,1/4/21\n" + "".join(f"{county},Elm,AL,1,{county}\n" for county in range(lines))
+        return landing_id, name, "cases", datetime(2021, 2, landing_id), content.encode()
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(months, "MAX_LAYERS", 3)
+    deliver(tmp_path, "landed_files", [landing(1, "large", 5000), landing(2, "small", 1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Draft, "report", stop)
+        jobs.stream_landed_feeds(spark, str(tmp_path), out_dir)
+    jobs.stream_landed_feeds(spark, str(tmp_path), out_dir)
+    (first,) = Store(spark, out_dir).current().folders("landed_rows")
+    deliver(tmp_path, "landed_files", *([landing(number, "small", number)] for number in (3, 4, 5)))
+    totals = jobs.stream_landed_feeds(spark, str(tmp_path), out_dir, batch_bytes=1)
+    assert dict(rows_of(totals.select("file_name", "row_count"))) == {"large": 5000, "small": 5}
+    release = Store(spark, out_dir).current()
+    assert release.folders("landed_rows")[0] == first
+    assert len(release.folders("landed_rows")) == 3 and len(release.folders("refused_files")) <= 3
+
+
+def test_staged_lines_resume_after_a_stop_in_mid_batch(spark, tmp_path, out_dir, monkeypatch):
+    lines = [(number, "a.csv", "daily", number, f"24,24033,2021-01-04,{number},c") for number in range(1, 60)]
+    deliver(tmp_path, "staged_lines", lines[:20], lines[20:40], lines[40:])
+    route = file_streams.route_lines
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        failing = "IF(line_id = 50, raise_error('stopped'), line_id) AS line_id"
+        patch.setattr(file_streams, "route_lines", lambda rows: route(rows).selectExpr(failing, "* EXCEPT (line_id)"))
+        jobs.stream_staged_ingest(spark, str(tmp_path), out_dir)
+    resumed = jobs.stream_staged_ingest(spark, str(tmp_path), out_dir)
+    assert_same_rows(resumed, [(number, "cases", "24", "24033", DAY, number) for number in range(2, 60)])
