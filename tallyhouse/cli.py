@@ -2,32 +2,36 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from tallyhouse import jobs
 from tallyhouse.plans.load.errors import LoadError
 from tallyhouse.plans.prepare.geography import UnknownStateError
 from tallyhouse.session import build_session
+from tallyhouse.sources.landing import Patterns
 from tallyhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_PARSERS: dict[type, Callable] = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS: dict[object, Callable] = {date: date.fromisoformat, datetime: datetime.fromisoformat, Patterns: json.loads}
 _ROWS_SHOWN = 20
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    parse = _PARSERS.get(kind, kind)
     if kind is bool:
         command.add_argument(flag, action="store_true")
-    elif parameter.name == "at":
-        command.add_argument(flag, type=datetime.fromisoformat, help="the load time (default: now)")
+    elif get_origin(parameter.annotation) is Sequence:
+        command.add_argument(flag, type=parse, nargs="+", default=parameter.default)
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, type=parse, required=True)
     else:
-        parse = _PARSERS.get(kind, kind)
         command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
@@ -54,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.pop("master"))
     try:
         result = getattr(jobs, name)(spark, **options)
-    except (LoadError, UnknownStateError) as error:
+    except (LoadError, UnknownStateError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if save:

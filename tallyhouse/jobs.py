@@ -1,6 +1,7 @@
 """Every job, for ``from tallyhouse import jobs`` and for the command line."""
 
 from tallyhouse.plans.analytics.areas import case_death_lag, case_fatality, geography_rollup
+from tallyhouse.plans.analytics.concentration import case_concentration
 from tallyhouse.plans.analytics.rates import (
     allocate_unassigned,
     county_rates,
@@ -22,6 +23,7 @@ from tallyhouse.plans.analytics.trends import (
     running_totals,
     weekly_growth,
 )
+from tallyhouse.plans.load.attach import attach_warehouse, open_warehouse
 from tallyhouse.plans.load.facts import geography_dimension
 from tallyhouse.plans.load.refresh import (
     fact_view,
@@ -32,7 +34,7 @@ from tallyhouse.plans.load.refresh import (
     refresh_warehouse,
 )
 from tallyhouse.plans.load.schema import create_tables
-from tallyhouse.plans.load.strict import strict_load_errors
+from tallyhouse.plans.load.strict import load_error_history, report_load_errors, strict_load_errors
 from tallyhouse.plans.load.tables import (
     build_bridge,
     build_census,
@@ -45,14 +47,17 @@ from tallyhouse.plans.load.tables import (
     revalidate_children,
 )
 from tallyhouse.plans.maintain.daily import backfill_month, fact_revision_history, incremental_fact_upsert
-from tallyhouse.plans.maintain.exports import export_wide_totals, publish_fact_folders
+from tallyhouse.plans.maintain.exports import export_wide_totals, publish_fact_folders, publish_suppressed_counts
 from tallyhouse.plans.maintain.merges import merge_county_edition, merge_feed_release
+from tallyhouse.plans.maintain.updates import publish_fact_changes, update_facts
 from tallyhouse.plans.models.clusters import cluster_county_curves
 from tallyhouse.plans.models.death_lag import death_lag_regression
 from tallyhouse.plans.models.forecasts import forecast_weekly_cases, predict_surges
 from tallyhouse.plans.models.imputation import impute_missing_days
 from tallyhouse.plans.models.nowcast import nowcast_late_reports
+from tallyhouse.plans.models.peers import peer_counties
 from tallyhouse.plans.models.waves import fit_epidemic_waves
+from tallyhouse.plans.prepare.collecting import collect_named_sources
 from tallyhouse.plans.prepare.feeds import prepare_daily, prepare_measures
 from tallyhouse.plans.prepare.geography import build_lookups, prepare_counties, prepare_hierarchy, prepare_population
 from tallyhouse.plans.quality.constraints import check_columns, check_foreign_keys, check_primary_keys
@@ -87,6 +92,7 @@ __all__ = [
     "approx_active_counties",
     "approx_heavy_senders",
     "approx_incidence_quantiles",
+    "attach_warehouse",
     "backfill_month",
     "backlog_spikes",
     "build_bridge",
@@ -97,12 +103,14 @@ __all__ = [
     "build_measures",
     "build_regions",
     "build_states",
+    "case_concentration",
     "case_death_lag",
     "case_fatality",
     "check_columns",
     "check_foreign_keys",
     "check_primary_keys",
     "cluster_county_curves",
+    "collect_named_sources",
     "county_coverage",
     "county_milestones",
     "county_rates",
@@ -126,25 +134,31 @@ __all__ = [
     "impute_missing_days",
     "incremental_fact_upsert",
     "landing_audit",
+    "load_error_history",
     "load_reconciliation",
     "merge_county_edition",
     "merge_feed_release",
     "monotone_totals",
     "mortality_burden",
     "nowcast_late_reports",
+    "open_warehouse",
+    "peer_counties",
     "predict_surges",
     "prepare_counties",
     "prepare_daily",
     "prepare_hierarchy",
     "prepare_measures",
     "prepare_population",
+    "publish_fact_changes",
     "publish_fact_folders",
+    "publish_suppressed_counts",
     "quarantine_rejects",
     "recover_county_codes",
     "refresh_from_staging",
     "refresh_resume",
     "refresh_warehouse",
     "release_revisions",
+    "report_load_errors",
     "reporting_delay",
     "reporting_gaps",
     "reproduction_number",
@@ -169,6 +183,7 @@ __all__ = [
     "surge_episodes",
     "unmatched_days",
     "unplaced_states",
+    "update_facts",
     "weekday_pattern",
     "weekly_growth",
     "weekly_hotspots",

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import concurrently, lookup_side, materialize
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.codes import measure_of
+from tallyhouse.functions.dates import month_start, week_start
 from tallyhouse.model import COUNTY, SERIES, TYPE_CODES
 from tallyhouse.operators.counts import current_counts, usable_records
-from tallyhouse.plans.load.facts import attach_geography, geography_tables, paired_days
+from tallyhouse.plans.load.facts import attach_geography, geography_tables, known_counties, paired_days
+from tallyhouse.plans.load.screens import keep_known_counties
+from tallyhouse.sources.catalog import publish
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.staging import write_csv
 from tallyhouse.sources.store import Draft, Store, schema_of
@@ -18,7 +21,8 @@ from tallyhouse.sources.store import Draft, Store, schema_of
 def write_month_folders(draft: Draft, facts: DataFrame) -> DataFrame:
     """Replace ``fact_months`` by a folder ``report_month=<first day>`` for each month, and read it back."""
     dated = facts.withColumn("report_month", month_start())
-    dated.write.partitionBy("report_month").parquet(draft.new_folder("fact_months", schema_of(dated)))
+    folder = draft.new_folder("fact_months", schema_of(dated), partitioned_by="report_month")
+    dated.write.partitionBy("report_month").parquet(folder)
     return draft.read("fact_months")
 
 
@@ -27,7 +31,7 @@ def publish_fact_folders(spark: SparkSession, data_dir: str, out_dir: str | None
     draft = Store(spark, out_dir).draft()
     facts = attach_geography(paired_days(spark, data_dir), geography_tables(spark, data_dir))
     written = write_month_folders(draft, facts)
-    draft.publish()
+    publish(draft)
     return written.groupBy("report_month", "statefips").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("countyfips").alias("counties"),
@@ -79,5 +83,42 @@ def export_wide_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
         write_csv(wide, draft.new_folder(f"wide_{measure}", schema_of(wide), "csv"))
 
     concurrently(spark, [partial(export, measure) for measure in TYPE_CODES])
-    draft.publish()
+    publish(draft)
     return totals
+
+
+def suppress_small_counts(counts: DataFrame, threshold: int) -> DataFrame:
+    """Weekly sums per county, and per state as county ``all``, without those that are positive but small.
+
+    One withheld value could be worked out from the others of its state and week. The least value that is not small
+    is then withheld with it, or else the total.
+    """
+    group = ["table_name", "statefips", "week_start"]
+    labelled = counts.withColumns({"table_name": measure_of(), "week_start": week_start()})
+    weekly = materialize(labelled.groupBy(*group, "countyfips").agg(F.sum("quantity").alias("value")))
+    small = F.col("value").between(1, threshold - 1)
+    states = weekly.groupBy(group).agg(
+        F.sum("value").alias("value"),
+        F.count_if(small).alias("small_counties"),
+        F.min(F.when(F.col("value") >= threshold, F.struct("value", "countyfips"))).alias("least"),
+    )
+    states = states.withColumn("lone", F.col("small_counties") + small.cast("int") == 1)
+    covers = F.col("lone") & F.col("countyfips").eqNullSafe(F.col("least.countyfips"))
+    counties = weekly.join(states.drop("value"), group).withColumn("withheld", small | covers)
+    totals = states.withColumns({"countyfips": F.lit("all"), "withheld": small | F.expr("lone AND least IS NULL")})
+    quantity = F.when(~F.col("withheld"), F.col("value")).alias("quantity")
+    return counties.unionByName(totals).select("table_name", *COUNTY, "week_start", "withheld", quantity)
+
+
+def publish_suppressed_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = 10
+) -> DataFrame:
+    """Publish weekly county counts and state totals as ``public_counts``, withholding what could identify people.
+
+    The files are sorted by key, so not even the order of their rows tells why one is withheld.
+    """
+    counties = lookup_side(known_counties(spark, data_dir).select(COUNTY), 48)
+    counts = keep_known_counties(current_counts(read_input(spark, data_dir, "staged_daily")), counties)
+    public, draft = suppress_small_counts(counts, threshold), Store(spark, out_dir).draft()
+    draft.replace("public_counts", public.orderBy("table_name", *COUNTY, "week_start"))
+    return publish(draft).read("public_counts")

@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.plans.analytics.basis import read_counts, read_residents
+from tallyhouse.plans.models import peers
 from tests.support import (
     assert_same_rows,
     daily_records,
@@ -193,3 +195,63 @@ def test_planted_waves_are_recovered_from_noisy_counts(spark, tmp_path):
         assert abs((wave.peak_date - start).days - peak) <= 2
         assert (wave.height, wave.width_days) == pytest.approx((height, width), rel=0.1)
         assert wave.explained > 0.98
+
+
+def test_any_number_of_waves_of_any_width_is_recovered(spark, tmp_path):
+    generator, start = np.random.default_rng(9), date(2020, 1, 6)
+    planted = {
+        "01001": (900, [(50 + 100 * number, 200 + 40 * number, 30) for number in range(9)]),
+        "01003": (900, [(450, 300, 330)]),
+        "01005": (2000, [(50 + 100 * number, 300, 25) for number in range(20)]),
+    }
+    series = {}
+    for county, (days, waves) in planted.items():
+        level = 5 + sum(height * 0.5 ** (2 * (np.arange(days) - peak) / width) ** 2 for peak, height, width in waves)
+        series[county] = generator.poisson(level)
+    found = jobs.fit_epidemic_waves(spark, write_tables(tmp_path, staged_daily=daily_records(series, start))).collect()
+    assert Counter(wave.countyfips for wave in found) == {"01001": 9, "01003": 1, "01005": 20}
+    for wave in found:
+        peak, height, width = planted[wave.countyfips][1][wave.wave_no - 1]
+        assert abs((wave.peak_date - start).days - peak) <= 2
+        assert (wave.height, wave.width_days, wave.baseline) == pytest.approx((height, width, 5), rel=0.15)
+
+
+@pytest.mark.parametrize("daily", [10**6, 10**8])
+def test_the_penalty_counts_beside_huge_numbers_of_cases(spark, tmp_path, daily):
+    records = daily_records({"01001": [daily] * 28}) + daily_records({"01001": [None] * 28 + [1000]}, type_code="d")
+    found = jobs.death_lag_regression(spark, write_tables(tmp_path, staged_daily=records)).collect()
+    assert [row.coefficient for row in found] == [7 * daily * 1000 / (4 * (7 * daily) ** 2 + 1)] * 4
+
+
+def _share_of_near_peers(curves, found, wanted):
+    """Check the form of the result, and return how many of its peers are about as near as the true ones."""
+    number = {(row.statefips, row.countyfips): n for n, row in enumerate(curves)}
+    points, near = np.array([row.curve for row in curves]), []
+    by_county = defaultdict(list)
+    for row in sorted(found, key=lambda row: row.peer_no):
+        by_county[number[row[:2]]].append(row)
+    assert len(by_county) == len(curves)
+    for own, rows in by_county.items():
+        distances, others = np.linalg.norm(points - points[own], axis=1), [number[row[3:5]] for row in rows]
+        assert [row.peer_no for row in rows] == list(range(1, wanted + 1)) and len({own, *others}) == wanted + 1
+        assert np.allclose([row.distance for row in rows], distances[others], rtol=1e-12)
+        near.extend(distances[others] <= 1.05 * np.sort(distances)[1 : wanted + 1])
+    return np.mean(near)
+
+
+def test_peers_are_the_nearest_counties(spark, data_dir, database):
+    curves = peers.rate_curves(read_counts(spark, data_dir, "cases"), read_residents(spark, data_dir)).collect()
+    residents, series = {row[:2]: row[2] for row in defined_rows(database, "residents")}, series_of(database)
+    rates = {county: 1e5 * sum(series[county].values()) / residents[county] for county in series.keys() & residents}
+    assert {row[:2]: sum(row.curve) for row in curves} == pytest.approx(rates)
+    assert not curves or _share_of_near_peers(curves, jobs.peer_counties(spark, data_dir).collect(), 5) == 1
+
+
+def test_peers_among_many_cells_crowded_blocks_and_equal_curves(spark, monkeypatch):
+    monkeypatch.setattr(peers, "_CELL_ROWS", 32)
+    monkeypatch.setattr(peers, "_BLOCK_ROWS", 500)
+    points = np.random.default_rng(3).standard_normal((4500, 30)).cumsum(axis=1) * (np.arange(4500) % 3 > 0)[:, None]
+    table = pd.DataFrame({"statefips": "01", "countyfips": np.arange(4500).astype(str), "curve": points.tolist()})
+    curves = spark.createDataFrame(table)
+    assert _share_of_near_peers(curves.collect(), peers.nearest_curves(curves).collect(), 5) >= 0.97
+    assert [peers.nearest_curves(curves.where(f"countyfips < {n}")).count() for n in (0, 1, 3)] == [0, 0, 6]
