@@ -1,12 +1,12 @@
-"""The array work behind passage deduplication: shingles, compact windows, and Jaccard similarity along two texts."""
+"""The array work behind passage deduplication: compact windows, and Jaccard similarity along two texts."""
 
 import re
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_intdigest
 
-from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges, run_hashes
+from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
 
 WORD = re.compile(r"\S+", re.ASCII)
 # An odd factor and its inverse modulo 2 ** 32. Scrambled positions break ties, which keeps trees over runs shallow.
@@ -14,9 +14,9 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 
 
-def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
-    """A hash of every run of ``shingle_words`` words, whatever their case and spacing."""
-    return run_hashes(np.fromiter(map(xxh64_intdigest, text.lower().encode().split()), np.uint64), shingle_words)
+def word_hashes(text: str) -> np.ndarray:
+    """Four bytes for every word, whatever its case. Words are only ever compared as parts of longer runs."""
+    return np.fromiter(map(xxh32_intdigest, text.lower().encode().split()), np.uint32)
 
 
 class CompactWindows(NamedTuple):

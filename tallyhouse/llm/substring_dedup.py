@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import join_hint, materialize
-from tallyhouse.llm.compact_windows import WORD, compact_windows, shingle_hashes, similar_windows
+from tallyhouse.llm.arrays import offsets_of, ranges, run_hashes
+from tallyhouse.llm.compact_windows import WORD, compact_windows, similar_windows, word_hashes
 from tallyhouse.llm.texts import map_texts, spread_texts
+from tallyhouse.llm.workspace import Keep, workspace
 
-# Shingles travel in blocks of this many window starts, so no row grows with a document.
+# Words travel as hashes, in blocks of this many window starts, so no row grows with a document.
 BLOCK = 256
+_WORD_BYTES = 4
 _SPANS = "array<struct<start_word int, end_word int, source_id long>>"
 _MATCHES = "doc_id long, text_hash long, source_id long, first long, last long, low long, high long, identical boolean"
 
@@ -53,22 +56,28 @@ class RepeatRules:
         return self.min_words - self.shingle_words + 1
 
 
+def _shingles(texts: list[np.ndarray], rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle hashes of some sequences of word hashes, end to end, and how many each has."""
+    words = np.array([len(text) for text in texts])
+    lengths = np.maximum(words - rules.shingle_words + 1, 0)
+    return run_hashes(np.concatenate(texts), rules.shingle_words)[ranges(offsets_of(words)[:-1], lengths)], lengths
+
+
 def _window_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
     """Windows are by far the largest shuffle, so the centre and its distances to both bounds share one number."""
-    shingles = [shingle_hashes(text, rules.shingle_words) for text in batch["text"].to_pylist()]
-    tokens, lengths = np.concatenate(shingles), np.array([len(own) for own in shingles])
+    tokens, lengths = _shingles([word_hashes(text) for text in batch["text"].to_pylist()], rules)
     by_hash = (compact_windows(tokens, lengths, rules.width, hash_no) for hash_no in range(rules.hashes))
     text, first, last, centre, signature = map(np.concatenate, zip(*by_hash))
     place = centre << 24 | (centre - first) << 12 | (centre - last)
     return {"signature": signature, "doc_id": batch["doc_id"].take(text), "place": place}
 
 
-def _shared_windows(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+def _shared_windows(texts: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
     """The compact windows whose signature occurs in several documents, with the earliest of those as ``source_id``."""
-    windows = materialize(map_texts(texts, partial(_window_rows, rules=rules), "signature long, doc_id long, place long"))
+    windows = keep(map_texts(texts, partial(_window_rows, rules=rules), "signature long, doc_id long, place long"))
     holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
     centre = F.shiftright("place", 24)
-    return windows.join(materialize(holders.where("source_id < latest").drop("latest")), "signature").select(
+    return windows.join(keep(holders.where("source_id < latest").drop("latest")), "signature").select(
         "signature",
         "doc_id",
         "source_id",
@@ -87,7 +96,8 @@ def _stacked(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
     opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("change"))
     closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("change"))
     sweep = Window.partitionBy(*keys).orderBy("at", "change", "shift")
-    stretches = intervals.select(*keys, "shift", F.inline(F.array(opening, closing))).select(
+    dealt = intervals.select(*keys, "shift", "first", "last").repartition(*keys)
+    stretches = dealt.select(*keys, "shift", F.inline(F.array(opening, closing))).select(
         *keys,
         F.col("at").alias("first"),
         (F.lead("at").over(sweep) - 1).alias("last"),
@@ -106,10 +116,10 @@ def _cut_at_blocks(stretches: DataFrame, block: str, shift: Column | int = 0) ->
     )
 
 
-def _candidates(shared: DataFrame, rules: RepeatRules) -> DataFrame:
+def _candidates(shared: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
     """Runs of window starts in ``doc_id`` to be compared with those ``shift`` words further on in ``source_id``."""
     anchors = shared.where("doc_id = source_id").groupBy("signature").agg(F.min("centre").alias("anchor"))
-    hits = shared.where("doc_id > source_id").join(materialize(anchors), "signature")
+    hits = shared.where("doc_id > source_id").join(keep(anchors), "signature")
     agreed = _stacked(hits.withColumn("shift", F.expr("anchor - centre")), ["doc_id", "source_id"], rules.min_agreeing)
     runs = _cut_at_blocks(_cut_at_blocks(agreed, "block"), "source_block", F.col("shift")).where("source_block >= 0")
     return runs.groupBy("doc_id", "source_id", "shift", "block", "source_block").agg(
@@ -132,35 +142,36 @@ def _suspects(shared: DataFrame, rules: RepeatRules) -> DataFrame:
 def _block_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
     pieces = []
     for text, blocks in zip(batch["text"].to_pylist(), batch["blocks"].to_pylist()):
-        shingles = shingle_hashes(text, rules.shingle_words)
-        pieces += [shingles[block * BLOCK : (block + 1) * BLOCK + rules.width - 1].tobytes() for block in blocks]
+        words = word_hashes(text)
+        pieces += [words[block * BLOCK : (block + 1) * BLOCK + rules.min_words - 1].tobytes() for block in blocks]
     owners = batch["blocks"].value_parent_indices()
     carried = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
-    return carried | {"block": batch["blocks"].flatten(), "shingles": pieces}
+    return carried | {"block": batch["blocks"].flatten(), "words": pieces}
 
 
-def _shingle_blocks(texts: DataFrame, wanted: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The shingle hashes of the wanted blocks, as eight bytes each."""
-    requests = materialize(wanted.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
+def _word_blocks(texts: DataFrame, wanted: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
+    """The word hashes of all windows that start in the wanted blocks."""
+    requests = keep(wanted.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
     asked = texts.join(requests.hint(join_hint(requests, 64 + 8 * F.size("blocks"))), "doc_id")
-    schema = "doc_id long, text_hash long, block long, shingles binary"
+    schema = "doc_id long, text_hash long, block long, words binary"
     return map_texts(asked.withColumn("text_hash", F.xxhash64("text")), partial(_block_rows, rules=rules), schema)
 
 
-def _shingles_from(start: Column, count: Column | int) -> Column:
-    return F.substring("shingles", (start % BLOCK * 8 + 1).cast("int"), (F.lit(count) * 8).cast("int"))
+def _words_from(start: Column, count: Column | int) -> Column:
+    offset, size = start % BLOCK * _WORD_BYTES, F.lit(count) * _WORD_BYTES
+    return F.substring("words", offset.cast("int") + 1, size.cast("int"))
 
 
 def _verify_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pa.Table.from_batches([whole]).to_batches(1024):
-            sides = list(zip(batch["own"].to_pylist(), batch["other"].to_pylist()))
-            sizes = np.array([min(map(len, pair)) for pair in sides])
-            own, other = (
-                np.frombuffer(b"".join(pair[side][:size] for pair, size in zip(sides, sizes)), np.int64)
-                for side in (0, 1)
+            sides = batch["own"].to_pylist(), batch["other"].to_pylist()
+            sizes = [min(map(len, pair)) for pair in zip(*sides)]
+            (own, lengths), (other, _) = (
+                _shingles([np.frombuffer(words[:size], np.uint32) for words, size in zip(side, sizes)], rules)
+                for side in sides
             )
-            found = similar_windows(own, other, sizes // 8, rules.width, rules.similarity)
+            found = similar_windows(own.view(np.int64), other.view(np.int64), lengths, rules.width, rules.similarity)
             origin = batch["first"].to_numpy()[found.pair]
             carried = {name: batch[name].take(found.pair) for name in ("doc_id", "text_hash", "source_id")}
             places = {name: getattr(found, name) + origin for name in ("first", "last", "low", "high")}
@@ -168,33 +179,35 @@ def _verify_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> It
 
 
 def _verified(candidates: DataFrame, blocks: DataFrame, rules: RepeatRules) -> DataFrame:
-    count = F.col("last") - F.col("first") + rules.width
-    sources = blocks.select(F.col("doc_id").alias("source_id"), F.col("block").alias("source_block"), "shingles")
+    count = F.col("last") - F.col("first") + rules.min_words
+    sources = blocks.select(F.col("doc_id").alias("source_id"), F.col("block").alias("source_block"), "words")
     return (
         candidates.join(blocks, ["doc_id", "block"])
-        .withColumn("own", _shingles_from(F.col("first"), count))
-        .drop("shingles")
+        .withColumn("own", _words_from(F.col("first"), count))
+        .drop("words")
         .join(sources, ["source_id", "source_block"])
-        .withColumn("other", _shingles_from(F.col("first") + F.col("shift"), count))
+        .withColumn("other", _words_from(F.col("first") + F.col("shift"), count))
         .select("doc_id", "text_hash", "source_id", "first", "own", "other")
         .mapInArrow(partial(_verify_batches, rules=rules), _MATCHES)
     )
 
 
-def _exact_remainder(suspects: DataFrame, verified: DataFrame, blocks: DataFrame, rules: RepeatRules) -> DataFrame:
+def _exact_remainder(
+    suspects: DataFrame, verified: DataFrame, blocks: DataFrame, rules: RepeatRules, keep: Keep
+) -> DataFrame:
     """Match by content the suspect windows without an identical partner. A first occurrence is always among them."""
     settled = verified.where("identical").groupBy("doc_id", "text_hash", F.floor(F.col("first") / BLOCK).alias("block"))
     remaining = F.array_except("starts", F.coalesce("settled", F.array()))
-    contents = materialize(
+    contents = keep(
         suspects.join(blocks, ["doc_id", "block"])
         .join(settled.agg(_starts().alias("settled")), ["doc_id", "text_hash", "block"], "left")
-        .select("doc_id", "text_hash", "shingles", F.explode(remaining).alias("low"))
-        .withColumn("window", _shingles_from(F.col("low"), rules.width))
-        .where(F.length("window") == 8 * rules.width)
+        .select("doc_id", "text_hash", "words", F.explode(remaining).alias("low"))
+        .withColumn("window", _words_from(F.col("low"), rules.min_words))
+        .where(F.length("window") == _WORD_BYTES * rules.min_words)
         .select("doc_id", "text_hash", "low", F.xxhash64("window").alias("content"))
     )
     holders = contents.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-    repeats = contents.join(materialize(holders.where("source_id < latest")), "content").where("doc_id > source_id")
+    repeats = contents.join(keep(holders.where("source_id < latest")), "content").where("doc_id > source_id")
     return repeats.withColumn("high", F.col("low") + rules.width - 1)
 
 
@@ -226,14 +239,16 @@ def repeated_passages(
     an empty result, and other columns are ignored.
     """
     texts = spread_texts(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
-    shared = materialize(_shared_windows(texts, rules))
-    candidates, suspects = materialize(_candidates(shared, rules)), materialize(_suspects(shared, rules))
-    wanted = candidates.select("doc_id", "block").union(candidates.select("source_id", "source_block"))
-    blocks = materialize(_shingle_blocks(texts, wanted.union(suspects.select("doc_id", "block")), rules))
-    verified = materialize(_verified(candidates, blocks, rules))
-    columns = ["doc_id", "text_hash", "source_id", "low", "high"]
-    remainder = _exact_remainder(suspects, verified, blocks, rules)
-    return _merged(verified.select(columns).union(remainder.select(columns)), rules)
+    with workspace(documents.sparkSession) as keep:
+        with workspace(documents.sparkSession) as keep_briefly:
+            shared = keep(_shared_windows(texts, rules, keep_briefly))
+        candidates, suspects = keep(_candidates(shared, rules, keep)), keep(_suspects(shared, rules))
+        wanted = candidates.select("doc_id", "block").union(candidates.select("source_id", "source_block"))
+        blocks = keep(_word_blocks(texts, wanted.union(suspects.select("doc_id", "block")), rules, keep))
+        verified = keep(_verified(candidates, blocks, rules))
+        remainder = _exact_remainder(suspects, verified, blocks, rules, keep)
+        columns = ["doc_id", "text_hash", "source_id", "low", "high"]
+        return materialize(_merged(verified.select(columns).union(remainder.select(columns)), rules))
 
 
 def _without(text: str, spans: list[dict]) -> str:
