@@ -24,6 +24,30 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 
+# The sentences in which such a name usually stands.
+_STATEMENTS = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "Distributed under the terms of {}.",
+    "This work is licensed under {}.",
+    "This project is licensed under {}; see the LICENSE file for details.",
+)
+
+# The titles of the full texts that are too long to be templates themselves.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the
 GNU {0} Public License as published by the Free Software Foundation, either version {1} of the License, or (at your
 option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
@@ -69,13 +93,16 @@ _NOTICES = {
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *(
-        (license_id, f"{opening} under {name}.")
+        (license_id, statement.format(name))
         for license_id, names in _NAMES.items()
         for name in names
-        for opening in ("Licensed", "Released", "This work is licensed")
+        for statement in _STATEMENTS
     ),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
+    *_TITLES.items(),
     *_NOTICES.items(),
+    # A statement that is closer to its bare form than to any licence's names none that is known.
+    *((UNRECOGNISED, statement.format("")) for statement in (*_STATEMENTS, "SPDX-License-Identifier:")),
     (RESERVED, "All rights reserved."),
     (RESERVED, "Copyright (c). All rights reserved."),
 )

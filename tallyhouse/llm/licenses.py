@@ -18,11 +18,11 @@ from tallyhouse.llm.license_templates import RESERVED, TEMPLATES, UNRECOGNISED
 # A line that holds one of these may be part of a licence header.
 _CUES = ("licen", "copyright", "rights", "permi", "warrant", "distribut", "software", "conditions", "public domain")
 _HEADER_GAP_LINES = 3
-_LICENSE_FILE = (
-    r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|html|lesser|lib))?$"
-)
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|html|lesser|lib))?$"
 _TERM = r"\d+(?:\.\d+)*|\p{L}[\p{L}\d]*"
 _POSTING_BYTES = 128
+# A word of no template, such as an owner's name, matches nothing and lengthens its vector like a middling word.
+UNKNOWN_IDF = 2.0
 
 
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
@@ -39,48 +39,49 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     weight = F.col("tf") * F.col("idf")
     return (
         _term_frequencies(rows, "template", "license")
-        .withColumn("idf", _idf(holders, len(templates)))
+        .withColumn("idf", F.log((len(templates) + 1) / holders))
         .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
     )
 
 
-def _idf(holders: Column, templates: int) -> Column:
-    return F.log((templates + 1) / holders)
-
-
 def _passages(files: DataFrame) -> DataFrame:
     """The lines to be matched, each under every ``passage`` that it belongs to.
 
-    A line with a cue is a passage by itself, and part of a header with the cued lines near it. All lines of a
-    licence file also form one passage.
+    A line with a cue is a passage by itself, and part of a header with the cued lines near it. In a licence file
+    every line, every paragraph and the whole text are passages. Such a file often cites other licences after naming
+    its own, so its earlier passages take ``precedence``.
     """
-    lines = files.select("file", "is_license_file", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
+    whole_file = F.col("is_license_file")
+    lines = files.select("file", whole_file, F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
     cued = reduce(or_, (F.col("text").contains(cue) for cue in _CUES))
-    lines = lines.withColumn("cued", cued).where("cued OR is_license_file").repartition("file").distinct()
-    in_order = Window.partitionBy("file", "cued").orderBy("line")
-    opens = F.coalesce(F.col("line") - F.lag("line").over(in_order) > _HEADER_GAP_LINES, F.lit(True))
+    lines = lines.where(F.when(whole_file, F.col("text").rlike(r"\S")).otherwise(cued)).repartition("file").distinct()
+    in_order, gap = Window.partitionBy("file").orderBy("line"), F.when(whole_file, 1).otherwise(_HEADER_GAP_LINES)
+    opens = F.coalesce(F.col("line") - F.lag("line").over(in_order) > gap, F.lit(True))
     lines = lines.withColumn("opening", F.when(opens, F.col("line")))
-    lines = lines.withColumn("header", F.max("opening").over(in_order))
+    lines = lines.withColumn("block", F.max("opening").over(in_order))
+
+    def passage(extent: str, start: Column, place: Column) -> Column:
+        precedence = F.when(whole_file, -place).otherwise(0)
+        return F.struct(F.lit(extent).alias("extent"), start.alias("start"), precedence.alias("precedence"))
+
     passages = F.array(
-        F.when(F.col("cued"), F.concat(F.lit("line "), "line")),
-        F.when(F.col("cued"), F.concat(F.lit("header "), "header")),
-        F.when(F.col("is_license_file"), F.lit("whole")),
+        passage("line", F.col("line"), F.col("block")),
+        passage("block", F.col("block"), F.col("block")),
+        F.when(whole_file, passage("file", F.lit(0), F.lit(0))),
     )
     return lines.select("file", "text", F.explode(F.array_compact(passages)).alias("passage"))
 
 
-def _best(license_id: Column, similarity: Column, *more: Column) -> Column:
-    """Orders matches: a grant beats a mere reservation of rights, then similarity and the identifier decide."""
-    grants = ~license_id.isin(RESERVED, UNRECOGNISED)
-    return F.struct(grants.alias("grants"), similarity.alias("similarity"), license_id.alias("license"), *more)
+def _grants(license_id: Column) -> Column:
+    """A grant outranks a mere reservation of rights, which often stands right above it."""
+    return (~license_id.isin(RESERVED, UNRECOGNISED)).alias("grants")
 
 
 def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     index = lookup_side(_template_index(files.sparkSession, templates), F.size("postings") * _POSTING_BYTES)
-    # A word of no template matches nothing, but lengthens its passage's vector as much as the rarest word would.
-    value = F.col("tf") * F.coalesce("idf", _idf(F.lit(1), len(templates)))
+    value = F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN_IDF))
     return (
         _term_frequencies(_passages(files), "file", "passage")
         .join(index, "term", "left")
@@ -89,16 +90,19 @@ def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_si
         .groupBy("file", "passage", "template", "license")
         .agg(F.round(F.sum(F.col("unit") * F.col("weight")), 6).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .groupBy("file", "passage")
+        .agg(F.max(F.struct("similarity", "license")).alias("nearest"))
+        .select("file", "passage.precedence", "nearest.*")
+        .where(F.col("license") != UNRECOGNISED)
         .groupBy("file")
-        .agg(F.max(_best(F.col("license"), F.col("similarity"))).alias("own"))
+        .agg(F.max(F.struct(_grants(F.col("license")), "precedence", "similarity", "license")).alias("own"))
     )
 
 
 def _inherited_licenses(listed: DataFrame) -> DataFrame:
     """For each directory that holds a file, the licence file of the nearest directory at or above it."""
-    stated = _best(
-        F.coalesce("own.license", F.lit(UNRECOGNISED)), F.col("own.similarity"), F.col("file.path").alias("path")
-    )
+    license_id = F.coalesce("own.license", F.lit(UNRECOGNISED))
+    stated = F.struct(_grants(license_id), "own.similarity", license_id.alias("license"), "file.path")
     declared = listed.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
     declared = materialize(declared.agg(F.max(stated).alias("stated")))
     directories = listed.select("directory").dropna().distinct()
@@ -114,7 +118,7 @@ def _inherited_licenses(listed: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    min_similarity: float = 0.65,
+    min_similarity: float = 0.7,
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -126,7 +130,8 @@ def scan_licenses(
     Returns per input row ``doc_id``, ``tree``, ``path``, ``license``, ``similarity``, ``license_path`` (the file that
     states it) and ``origin``: ``license_file``, ``header``, ``inherited`` or ``none``. Headers are looked for in the
     whole text. A licence file that matches no template still hides those further up, as ``NOASSERTION``. Among
-    equally similar matches the last identifier wins, and then the last path.
+    equally similar matches the last identifier wins, and then the last path. A licence without a template may be
+    taken for a close relative, with a lower similarity.
 
     A null or empty text has no licence of its own. A file with a null tree or path inherits and bequeaths nothing.
     Rows that agree in id, tree and path, null or not, are one file and get the same result. An empty table gives an
