@@ -28,7 +28,8 @@ _OPENERS = """after an and as at but by calculate compute each every find for fr
     she so suppose that the then there these they this to we what when where which who why with you""".split()
 
 # A run of letters, a number, a unit's sign, or one character of the scripts that are written without spaces.
-_TOKEN = r"[a-z[\p{L}\p{M}&&[^぀-鿿]]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°぀-鿿]"
+_UNSPACED = r"\x{3040}-\x{9FFF}"
+_TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°{_UNSPACED}]"
 _FILTER_WORDS = 1 << 20
 
 
@@ -119,7 +120,10 @@ def _consistency(slots: Column) -> Column:
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Merge the hits at one offset between a document and an item. The item's length bounds each group."""
+    """Merge the hits at one offset between a document and an item. The item's length bounds each group.
+
+    Of an item's two forms, the one that matches more tokens there is the one that counts.
+    """
     tokens = F.transform(
         "template",
         lambda kind, n: F.struct(
@@ -130,12 +134,16 @@ def _alignments(hits: DataFrame) -> DataFrame:
         ),
     )
     offset = (F.col("start") - F.col("item_start")).alias("offset")
+    positions = F.array_sort("tokens.position").alias("positions")
     return (
         hits.groupBy("doc_id", "item_id", "form", "item_tokens", offset)
         .agg(F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"))
         .withColumn("slots", F.filter("tokens", lambda token: token["kind"].isin(NUMBER, NAME, UNIT)))
         .withColumn("verbatim", F.forall("slots", lambda slot: slot["before"] == slot["now"]))
         .withColumn("consistency", F.when(F.col("verbatim"), 1.0).otherwise(_consistency(F.col("slots"))))
+        .groupBy("doc_id", "item_id", "offset")
+        .agg(F.max(F.struct(F.size("tokens"), "consistency", "verbatim", "item_tokens", positions)).alias("best"))
+        .select("doc_id", "item_id", "best.*")
     )
 
 
@@ -167,7 +175,7 @@ def find_leaks(
         .join(item_windows, "hash")
         .where("template = item_template AND (telling OR `values` = item_values)")
     )
-    matched = F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort("tokens.position")))))
+    matched = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
     return (
         _alignments(hits)
         .where(F.col("consistency") >= rules.min_consistency)

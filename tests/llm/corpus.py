@@ -31,7 +31,3 @@ def smallest_reachable(ids, links):
         for a, b in links:
             component[a] = component[b] = min(component[a], component[b])
     return component
-
-
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
