@@ -66,7 +66,7 @@ def sampled_encodings(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def passage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the passages of 50 words or more that an earlier document has, nearly or exactly."""
+    """Every text without the passages of 50 words or more that an earlier document has, nearly or exactly."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     words = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end_word"] - span["start_word"])
     return cut_passages(documents, repeated_passages(documents)).select(

@@ -259,7 +259,9 @@ def _without(text: str, spans: list[dict]) -> str:
     return rest.rstrip() if bounds[-2] == len(text) else rest
 
 
-def cut_passages(documents: DataFrame, passages: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_passages(
+    documents: DataFrame, passages: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Cut the ``repeated_passages`` out of the texts, and list each row's own in a column ``removed``.
 
     Every row stays, even if none of its text does, and a row without passages keeps its text exactly, null or not.
