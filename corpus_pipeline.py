@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop toxic documents, near copies, repeated passages and benchmark leaks, then encode.
+"""From raw documents to token ids, without toxic documents, near copies, repeated passages and benchmark leaks.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, from which it reads
 labels or the benchmark. All but the last return the columns that they were given.
