@@ -23,18 +23,19 @@ def merge_release(store: Store, feed: Feed) -> Release:
     """Make ``feed_daily`` agree with a release, and keep the row-by-row comparison as ``feed_changes``.
 
     Months without a change are not rewritten, and a measure of which the release has no file is left alone.
-    A warehouse in the same store takes the release's values too.
+    A warehouse in the same store takes the inserts, updates and deletes too.
     """
     draft = store.draft()
     delivered = F.col("type_code").isin([code for (code,) in feed.layouts.select("type_code").distinct().collect()])
     changes = compare(draft.read("feed_daily").where(delivered), feed.values(), COUNT_KEY, "quantity")
     draft.replace("feed_changes", changes.select(*SERIES_DAY, "old_quantity", "new_quantity", "merge_action"))
     changes = draft.read("feed_changes")
-    if months := months_of(changes.where("merge_action != 'keep'")):
+    differences = changes.where("merge_action != 'keep'")
+    if months := months_of(differences):
         surviving = changes.where("merge_action != 'delete'").where(month_start().isin(months))
         untouched = draft.read("feed_daily", months).where(~delivered)
         replace_months(draft, "feed_daily", untouched.union(surviving.select(*SERIES_DAY, "new_quantity")), months)
-    carry_into_warehouse(draft, changes.selectExpr(*SERIES_DAY, "new_quantity AS quantity"), overrule=True)
+        carry_into_warehouse(draft, differences.selectExpr(*SERIES_DAY, "new_quantity AS quantity"), overrule=True)
     return publish_update(draft)
 
 

@@ -58,11 +58,12 @@ def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
 
 def _fit_cells(curves: DataFrame, sample_rows: int) -> np.ndarray | None:
     """Centres that each are the nearest of at least one county."""
-    sample = curves.orderBy(F.xxhash64(*COUNTY)).limit(sample_rows).toArrow()
-    if not sample.num_rows:
+    if not (counties := curves.count()):
         return None
-    points = _matrix(sample["curve"])
-    cells = math.ceil(min(curves.count() / _CELL_ROWS, len(points) / _SAMPLED_PER_CELL))
+    draw = F.pmod(F.xxhash64(*COUNTY), counties)
+    sample = curves.where(draw < sample_rows).orderBy(draw, *COUNTY).limit(sample_rows)
+    points = _matrix(sample.toArrow()["curve"])
+    cells = math.ceil(min(counties / _CELL_ROWS, len(points) / _SAMPLED_PER_CELL))
     centres = np.unique(points[:cells], axis=0)
     for _ in range(_ROUNDS):
         _, cell, sizes = np.unique(_nearest(points, centres, 1)[:, 0], return_inverse=True, return_counts=True)

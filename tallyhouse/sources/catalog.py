@@ -141,7 +141,8 @@ def declare_all(release: Release, database: str, staging_folders: Mapping[str, s
     _declare(release, database, release.datasets.keys() - outside.keys())
     for name, query in outside.items():
         _point(spark, database, name, query)
-    for name in {*WAREHOUSE, *OUTPUTS} - release.datasets.keys():
+    absent = {*WAREHOUSE, *OUTPUTS} - release.datasets.keys()
+    for name in absent | ({FACT_VIEW} if absent & set(FACT_TABLES) else set()):
         spark.sql(f"DROP VIEW IF EXISTS {quoted(database)}.{name}")
     _forget_versions(database, release)
 
