@@ -69,6 +69,8 @@ def map_texts(
         for batch in batches:
             for part in _slices(batch, batch_bytes):
                 yield pa.RecordBatch.from_pydict(compute(part), arrow_schema)
+        # Workers outlive their tasks, and Arrow would hold on to all that this one has used.
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(compute_all, schema)
 

@@ -8,6 +8,7 @@ corrects the window that currently scores highest.
 
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,17 @@ from tallyhouse.llm.training import Examples, Optimiser, Weights, score_texts, s
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 _RUN_CHARACTERS = 4
 _EMBEDDING, _UNITS = 8, 16
-_WINDOWS_PER_PASS = 512
+_WINDOWS_PER_PASS, _WORDS_PER_PASS = 512, 20_000
 _PUNCTUATION = string.punctuation + "«»“”„‘’¡¿…–—"
 
 LABEL_NOISE = 0.02
-_MIN_TEXTS = 3
+_MIN_TEXTS, _COMMON_SHARE = 3, 0.01
 _SKETCH_HASHES = 8
 _EMBEDDING_RATES = {"word": 0.1, "gram": 0.03}
-# The embeddings' starting point: every feature is credited with a few clean texts, must be toxic in a fair share of
-# its texts to be blamed at all, and leaves a small share of toxic texts unexplained.
-_DOUBT_TEXTS, _SUSPECT_SHARE, _UNEXPLAINED = 3, 0.3, 0.002
-_BLAME_ROUNDS, _BLAME_SCALE = 60, 4.0
+# The embeddings' starting point: every feature is credited with a few clean texts, its texts must be toxic clearly
+# more often than usual for it to be blamed at all, and a small share of toxic texts may stay unexplained.
+_DOUBT_TEXTS, _SUSPECT_EXCESS, _UNEXPLAINED = 3, 0.2, 0.002
+_BLAME_ROUNDS, _LEAST_BLAME, _BLAME_SCALE = 60, 1e-4, 4.0
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -43,7 +44,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words' character n-grams, and the word of each.
+    """The hashes of the words' character n-grams, and how many each word has.
 
     They are all beginnings of a word, and all short runs of its characters. A space marks its end.
     """
@@ -54,8 +55,8 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     running = np.append(np.uint64(0), np.cumsum(mix(places << 32 | characters)))
     hashes[:, 0] = running[1:] - np.repeat(running[offsets_of(lengths)[:-1]], lengths)
     hashes[_RUN_CHARACTERS - 1 :, 1] = run_hashes(mix(characters), _RUN_CHARACTERS)
-    present = np.flatnonzero(places[:, None] >= (1, _RUN_CHARACTERS - 1))
-    return hashes.ravel()[present], owners_of(lengths).astype(np.int32)[present >> 1]
+    counts = lengths - 1 + np.maximum(lengths - _RUN_CHARACTERS + 1, 0)
+    return hashes[places[:, None] >= (1, _RUN_CHARACTERS - 1)], counts
 
 
 def _rows_in(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
@@ -63,21 +64,18 @@ def _rows_in(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(values, vocabulary).fill_null(len(vocabulary)).to_numpy()
 
 
-@dataclass(frozen=True)
-class Windows:
-    """Texts cut into windows of word numbers. The last word is a blank, which fills up short texts."""
+class Windows(NamedTuple):
+    """Texts cut into windows of word numbers, and the embedding rows of each word and of its n-grams.
+
+    The last word is a blank, which fills up short texts.
+    """
 
     word_rows: np.ndarray
     gram_rows: np.ndarray
-    gram_offsets: np.ndarray
+    gram_counts: np.ndarray
     windows: np.ndarray
     window_offsets: np.ndarray
 
-    def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding rows of the n-grams of some words, and how many each word has."""
-        counts = self.gram_offsets[words + 1] - self.gram_offsets[words]
-        return self.gram_rows[ranges(self.gram_offsets[words], counts)], counts
-
 
 def cut_windows(occurrences: np.ndarray, lengths: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows that cover every word of texts of the given lengths, at least one each, and their offsets by text."""
@@ -99,23 +97,22 @@ class ToxicityModel:
 
     def read(self, texts: pa.Array) -> Windows:
         words, occurrences, rows = _words(texts)
-        hashes, owners = _grams(words)
+        hashes, gram_counts = _grams(words)
         gram_rows = _rows_in(pa.array(hashes), self.grams)
         known = gram_rows < len(self.grams)
         return Windows(
             np.append(_rows_in(words, self.words), len(self.words)),
             gram_rows[known],
-            offsets_of(np.bincount(owners[known], minlength=len(words) + 1)),
+            np.bincount(owners_of(gram_counts)[known], minlength=len(words) + 1),
             *cut_windows(occurrences, np.bincount(rows, minlength=len(texts)), len(words)),
         )
 
-    def embed(self, cut: Windows, words: np.ndarray) -> np.ndarray:
+    def embed(self, cut: Windows) -> np.ndarray:
         """For each word: its embedding, the sum of its n-grams' embeddings, and a constant."""
-        rows, counts = cut.grams_of(words)
-        vectors = np.zeros((len(words), 2 * _EMBEDDING + 1), self.weights["word"].dtype)
-        vectors[:, :_EMBEDDING] = self.weights["word"][cut.word_rows[words]]
-        starts = offsets_of(counts)[:-1][counts > 0]
-        vectors[counts > 0, _EMBEDDING:-1] = np.add.reduceat(self.weights["gram"].take(rows, axis=0), starts)
+        vectors = np.zeros((len(cut.word_rows), 2 * _EMBEDDING + 1), self.weights["word"].dtype)
+        vectors[:, :_EMBEDDING] = self.weights["word"][cut.word_rows]
+        spelled, by_gram = cut.gram_counts > 0, self.weights["gram"].take(cut.gram_rows, axis=0)
+        vectors[spelled, _EMBEDDING:-1] = np.add.reduceat(by_gram, offsets_of(cut.gram_counts)[:-1][spelled])
         vectors[:, -1] = 1
         return vectors
 
@@ -126,22 +123,21 @@ class ToxicityModel:
     def logits(self, texts: pa.Array) -> np.ndarray:
         """For each text, the highest logit among its windows."""
         cut = self.read(texts)
-        vectors = self.embed(cut, np.arange(len(cut.word_rows)))
-        return np.maximum.reduceat(self.window_logits(vectors, cut.windows), cut.window_offsets[:-1])
-
-    def gradients(self, cut: Windows, texts: np.ndarray, labels: np.ndarray) -> Weights:
-        """The gradients of the mean log loss over some of the texts, a few of whose labels may be wrong."""
-        counts = np.diff(cut.window_offsets)[texts]
-        words, windows = np.unique(cut.windows[ranges(cut.window_offsets[texts], counts)], return_inverse=True)
-        vectors = self.embed(cut, words)
-        ranked = np.lexsort((-self.window_logits(vectors, windows), owners_of(counts)))
-        worst, trace = windows[ranked[offsets_of(counts)[:-1]]], Trace()
+        return np.maximum.reduceat(self.window_logits(self.embed(cut), cut.windows), cut.window_offsets[:-1])
+
+    def gradients(self, texts: pa.Array, labels: np.ndarray) -> Weights:
+        """The gradients of the mean log loss, allowing that a few labels are wrong."""
+        cut = self.read(texts)
+        vectors = self.embed(cut)
+        ranked = np.lexsort((-self.window_logits(vectors, cut.windows), owners_of(np.diff(cut.window_offsets))))
+        worst, trace = cut.windows[ranked[cut.window_offsets[:-1]]], Trace()
         chance = sigmoid(forward(self.weights, vectors, worst, trace))
         agreement = (1 - 2 * LABEL_NOISE) * np.where(labels, chance, 1 - chance)
         errors = (chance - labels) * agreement / (agreement + LABEL_NOISE)
         gradients, d_vectors = backward(self.weights, trace, errors / len(texts))
-        seen, d_vectors = words[worst.ravel()], d_vectors.reshape(worst.size, -1)
-        gram_rows, gram_counts = cut.grams_of(seen)
+        seen, d_vectors = worst.ravel(), d_vectors.reshape(worst.size, -1)
+        gram_counts = cut.gram_counts[seen]
+        gram_rows = cut.gram_rows[ranges(offsets_of(cut.gram_counts)[seen], gram_counts)]
         gradients |= {name: np.zeros_like(self.weights[name]) for name in ("word", "gram")}
         np.add.at(gradients["word"], cut.word_rows[seen], d_vectors[:, :_EMBEDDING])
         np.add.at(gradients["gram"], gram_rows, np.repeat(d_vectors[:, _EMBEDDING:-1], gram_counts, axis=0))
@@ -154,11 +150,13 @@ def _features_by_text(examples: Examples) -> tuple[pa.Array, pa.Array, list[tupl
     N-grams are numbered after the words. Near copies would make every rare word of one text look like evidence.
     """
     words, occurrences, rows = _words(examples.texts)
-    hashes, owners = _grams(words)
-    grams, gram_counts = pa.array(hashes).dictionary_encode(), np.bincount(owners, minlength=len(words))
+    parts = (_grams(words[start : start + _WORDS_PER_PASS]) for start in range(0, len(words) + 1, _WORDS_PER_PASS))
+    hashes, gram_counts = map(np.concatenate, zip(*parts))
+    grams = pa.array(hashes).dictionary_encode()
     gram_features, gram_offsets = grams.indices.to_numpy() + len(words), offsets_of(gram_counts)
     texts, sketched = [], set()
-    for label, text in zip(examples.labels, np.split(occurrences, np.searchsorted(rows, range(1, len(examples.texts))))):
+    by_text = np.split(occurrences, np.searchsorted(rows, range(1, len(examples.texts))))
+    for label, text in zip(examples.labels, by_text):
         sketch = set(np.sort(mix(run_hashes(mix(text.astype(np.uint64)), 3)))[:_SKETCH_HASHES].tolist())
         if 2 * len(sketch & sketched) < _SKETCH_HASHES:
             own = np.unique(text)
@@ -167,31 +165,42 @@ def _features_by_text(examples: Examples) -> tuple[pa.Array, pa.Array, list[tupl
     return words, grams.dictionary, texts
 
 
+def _holders(texts: list[np.ndarray], features: int) -> np.ndarray:
+    """For each feature, the number of texts that have it."""
+    holders = np.zeros(features, np.float32)
+    for own in texts:
+        holders[own] += 1
+    return holders
+
+
 def _blame(toxic_texts: list[np.ndarray], holders: np.ndarray) -> np.ndarray:
     """For each feature, the chance that it alone makes a text toxic: a noisy-or, fitted by expectation-maximisation.
 
     The features of a toxic text compete for the blame, so those that merely keep bad company end up with none.
     """
-    features = np.concatenate([np.empty(0, np.int32), *toxic_texts])
-    text = owners_of(np.array([len(own) for own in toxic_texts], int)).astype(np.int32)
-    chance = np.bincount(features, minlength=len(holders)) / (holders + _DOUBT_TEXTS)
-    suspect = chance[features] >= _SUSPECT_SHARE
-    features, text = features[suspect], text[suspect]
+    toxic_holders = _holders(toxic_texts, len(holders))
+    usual = toxic_holders.sum() / max(1, holders.sum())
+    blame = toxic_holders / (holders + _DOUBT_TEXTS)
+    blame[blame < usual + _SUSPECT_EXCESS * (1 - usual)] = 0
+    suspects = np.flatnonzero(blame)
+    by_text = [np.searchsorted(suspects, own[blame[own] > 0]) for own in toxic_texts] or [suspects]
+    features, text = np.concatenate(by_text), owners_of(np.array([len(own) for own in by_text]))
+    chance, exposure = blame[suspects].astype(float), holders[suspects] + _DOUBT_TEXTS
     for _ in range(_BLAME_ROUNDS):
         innocent = np.exp(np.bincount(text, np.log1p(-chance[features]))) * (1 - _UNEXPLAINED)
-        chance *= np.bincount(features, 1 / (1 - innocent[text]), len(holders)) / (holders + _DOUBT_TEXTS)
-    return chance
+        chance *= np.bincount(features, 1 / (1 - innocent[text]), len(suspects)) / exposure
+    blame[suspects] = chance * (chance >= _LEAST_BLAME)
+    return blame
 
 
 def _untrained(examples: Examples, random: np.random.Generator) -> ToxicityModel:
-    """A vocabulary of what occurs in several texts. Embeddings start from the blame, in their first component."""
+    """The vocabulary is what is common or blamed. Embeddings start from the blame, in their first component."""
     words, grams, texts = _features_by_text(examples)
-    holders = np.zeros(len(words) + len(grams))
-    for _, features in texts:
-        holders[features] += 1
-    known = holders >= _MIN_TEXTS
+    holders = _holders([features for _, features in texts], len(words) + len(grams))
+    blame = _blame([features for label, features in texts if label], holders)
+    known = (holders >= _MIN_TEXTS) & ((blame > 0) | (holders >= _COMMON_SHARE * len(texts)))
     table = np.zeros((known.sum(), _EMBEDDING), np.float32)
-    table[:, 0] = _BLAME_SCALE * _blame([features for label, features in texts if label], holders)[known]
+    table[:, 0] = _BLAME_SCALE * blame[known]
     words, grams = words.filter(known[: len(words)]), grams.filter(known[len(words) :])
     weights = recurrent_weights(random, 2 * _EMBEDDING + 1, _UNITS)
     weights |= {"word": np.pad(table[: len(words)], ((0, 1), (0, 0))), "gram": table[len(words) :]}
@@ -207,15 +216,20 @@ def train_toxicity(examples: Examples, steps: int = 300, batch_size: int = 32, s
         examples = Examples(pa.array([""]), np.zeros(1, np.float32))
     random = np.random.default_rng(seed)
     model = _untrained(examples, random)
-    cut = model.read(examples.texts)
+    pa.default_memory_pool().release_unused()
     optimiser = Optimiser(model.weights, 0.01, steps, _EMBEDDING_RATES)
     for batch in examples.balanced_batches(steps, batch_size, random):
-        optimiser.update(model.gradients(cut, batch, examples.labels[batch]))
+        optimiser.update(model.gradients(examples.texts.take(batch), examples.labels[batch]))
     return model
 
 
 def score_toxicity(
-    documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, *, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    model: ToxicityModel,
+    threshold: float = 0.5,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Return per input row ``doc_id``, ``score`` (the probability of its worst window) and ``predicted``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.texts import id_and_text, map_texts, spread_texts
 
 Weights = dict[str, np.ndarray]
+_SCORING_BATCH_BYTES = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def labelled_sample(
         .join(texts, "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64("doc_id"))
     )
-    zeros, ones = (known.where(F.col("label") == label).orderBy("draw").limit(bounds.rows_per_class) for label in (0, 1))
+    zeros, ones = (known.where(F.col("label") == n).orderBy("draw").limit(bounds.rows_per_class) for n in (0, 1))
     size = F.octet_length("text")
     sample = (
         texts.join(F.broadcast(zeros.union(ones)), "doc_id")
@@ -120,10 +121,11 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Return per input row ``doc_id``, a model's probability as ``score``, and ``predicted``, 1 from the threshold on."""
+    """Return per input row ``doc_id``, a model's probability as ``score``, and ``predicted``, 0 or 1."""
 
     def score_batch(batch: pa.RecordBatch) -> dict:
         return {"doc_id": batch["doc_id"], "score": sigmoid(logits(batch["text"]).astype(np.float64))}
 
-    scores = map_texts(spread_texts(documents, id_col, text_col), score_batch, "doc_id long, score double")
+    texts = spread_texts(documents, id_col, text_col)
+    scores = map_texts(texts, score_batch, "doc_id long, score double", _SCORING_BATCH_BYTES)
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -61,8 +61,7 @@ def test_the_recurrent_network_s_gradients_equal_finite_differences():
         right = sigmoid(model.logits(examples.texts) * (2 * examples.labels - 1))
         return -np.log(toxicity.LABEL_NOISE + (1 - 2 * toxicity.LABEL_NOISE) * right).mean()
 
-    cut = model.read(examples.texts)
-    _assert_gradients(model.weights, lambda: model.gradients(cut, np.arange(12), examples.labels), loss)
+    _assert_gradients(model.weights, lambda: model.gradients(examples.texts, examples.labels), loss)
 
 
 def test_the_convolutional_network_s_gradients_equal_finite_differences():
@@ -119,7 +118,8 @@ def test_training_without_examples():
 
 
 def test_the_sample_is_bounded_reproducible_and_free_of_odd_labels(spark):
-    table = documents(spark, [(n, f"text {n:03}") for n in range(100)] + [(0, "text 000"), (None, "x"), (200, "y")], "label")
+    rows = [(n, f"text {n:03}") for n in range(100)]
+    table = documents(spark, [*rows, rows[0], (None, "x"), (200, "y")], "label")
     marks = [(n, int(n < 5)) for n in range(100)] + [(0, 0), (None, 1), (200, None), (300, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     sample = labelled_sample(table, labels, "toxic", SampleBounds(rows_per_class=20))
