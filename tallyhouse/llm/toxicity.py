@@ -34,6 +34,7 @@ _EMBEDDING_RATES = {"word": 0.1, "gram": 0.03}
 # more often than usual for it to be blamed at all, and a small share of toxic texts may stay unexplained.
 _DOUBT_TEXTS, _SUSPECT_EXCESS, _UNEXPLAINED = 3, 0.2, 0.002
 _BLAME_ROUNDS, _LEAST_BLAME, _BLAME_SCALE = 60, 1e-4, 4.0
+_SURE_SIGMAS, _EVIDENCE_SCALE = 3.0, 0.5
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -173,13 +174,18 @@ def _holders(texts: list[np.ndarray], features: int) -> np.ndarray:
     return holders
 
 
-def _blame(toxic_texts: list[np.ndarray], holders: np.ndarray) -> np.ndarray:
+def _evidence(toxic_holders: np.ndarray, holders: np.ndarray, usual: float) -> np.ndarray:
+    """For each feature, how far the toxic share of its texts surely exceeds the usual one: Wilson's lower bound."""
+    variance = toxic_holders * (1 - toxic_holders / holders) + _SURE_SIGMAS**2 / 4
+    least_share = (toxic_holders + _SURE_SIGMAS**2 / 2 - _SURE_SIGMAS * np.sqrt(variance)) / (holders + _SURE_SIGMAS**2)
+    return np.interp(least_share, [usual, 1], [0, 1])
+
+
+def _blame(toxic_texts: list[np.ndarray], toxic_holders: np.ndarray, holders: np.ndarray, usual: float) -> np.ndarray:
     """For each feature, the chance that it alone makes a text toxic: a noisy-or, fitted by expectation-maximisation.
 
     The features of a toxic text compete for the blame, so those that merely keep bad company end up with none.
     """
-    toxic_holders = _holders(toxic_texts, len(holders))
-    usual = toxic_holders.sum() / max(1, holders.sum())
     blame = toxic_holders / (holders + _DOUBT_TEXTS)
     blame[blame < usual + _SUSPECT_EXCESS * (1 - usual)] = 0
     suspects = np.flatnonzero(blame)
@@ -194,13 +200,17 @@ def _blame(toxic_texts: list[np.ndarray], holders: np.ndarray) -> np.ndarray:
 
 
 def _untrained(examples: Examples, random: np.random.Generator) -> ToxicityModel:
-    """The vocabulary is what is common or blamed. Embeddings start from the blame, in their first component."""
+    """The vocabulary is what is common or blamed. Embeddings start from the blame and the evidence."""
     words, grams, texts = _features_by_text(examples)
+    toxic_texts = [features for label, features in texts if label]
     holders = _holders([features for _, features in texts], len(words) + len(grams))
-    blame = _blame([features for label, features in texts if label], holders)
+    toxic_holders = _holders(toxic_texts, len(holders))
+    usual = toxic_holders.sum() / max(1, holders.sum())
+    blame = _blame(toxic_texts, toxic_holders, holders, usual)
     known = (holders >= _MIN_TEXTS) & ((blame > 0) | (holders >= _COMMON_SHARE * len(texts)))
     table = np.zeros((known.sum(), _EMBEDDING), np.float32)
     table[:, 0] = _BLAME_SCALE * blame[known]
+    table[:, 1] = _EVIDENCE_SCALE * _evidence(toxic_holders[known], holders[known], usual)
     words, grams = words.filter(known[: len(words)]), grams.filter(known[len(words) :])
     weights = recurrent_weights(random, 2 * _EMBEDDING + 1, _UNITS)
     weights |= {"word": np.pad(table[: len(words)], ((0, 1), (0, 0))), "gram": table[len(words) :]}
