@@ -10,12 +10,12 @@ from tallyhouse.sources.inputs import has_table, open_inbox, read_input
 from tallyhouse.sources.landing import (
     KINDS,
     LANDING_ORDER,
-    PATTERNS,
     Inbox,
     Landings,
     Patterns,
     kind_of,
     warn_of_missing_kinds,
+    with_usual,
 )
 from tallyhouse.sources.store import Store
 
@@ -60,7 +60,7 @@ def collect_named_sources(
     known = draft.read("deliveries") if "deliveries" in draft else empty_frame(spark, _DELIVERIES)
     if has_table(spark, data_dir, "landed_files"):
         landed = Landings.of(read_input(spark, data_dir, "landed_files")).files
-        landed = landed.withColumn("file_kind", kind_of(F.col("file_name"), patterns or PATTERNS))
+        landed = landed.withColumn("file_kind", kind_of(F.col("file_name"), with_usual(patterns)))
     else:
         landed = _from_folders(open_inbox(spark, data_dir, patterns), known)
     delivered = checkpoint(landed.withColumn("digest", F.sha2("file_bytes", 256)).select(known.columns))

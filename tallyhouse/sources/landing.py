@@ -33,6 +33,12 @@ KINDS = tuple(PATTERNS)
 LANDING_ORDER = ["landed_at", "landing_id"]
 
 
+def with_usual(patterns: Patterns | None) -> Patterns:
+    """The given patterns, followed by the usual ones of the kinds that they do not mention."""
+    given = {kind: [own] if isinstance(own, str) else own for kind, own in (patterns or {}).items()}
+    return given | {kind: usual for kind, usual in PATTERNS.items() if kind not in given}
+
+
 def _is_absolute(pattern: str) -> bool:
     return bool(re.match(r"(\w+:)?/", pattern))
 
@@ -92,14 +98,12 @@ class Landings:
 class Inbox:
     """The files anywhere under a folder, and those that absolute patterns name.
 
-    ``patterns`` replace the usual ones for the kinds that they mention. As everywhere in Spark, names that start
-    with a dot or an underscore are hidden.
+    As everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patterns: Patterns | None = None):
-        given = {kind: [own] if isinstance(own, str) else own for kind, own in (patterns or {}).items()}
-        self._spark, self._patterns = spark, given | {kind: PATTERNS[kind] for kind in KINDS if kind not in given}
-        elsewhere = [pattern.rstrip("/") for own in given.values() for pattern in own if _is_absolute(pattern)]
+        self._spark, self._patterns = spark, with_usual(patterns)
+        elsewhere = [pattern.rstrip("/") for own in self._patterns.values() for pattern in own if _is_absolute(pattern)]
         found = {path for place in (folder, *elsewhere) for path in files.matching(spark, place)}
         if not found:
             raise FileNotFoundError(f"no source files: expected {' or '.join([folder, *elsewhere])}")
