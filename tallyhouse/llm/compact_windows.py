@@ -50,6 +50,25 @@ def compact_windows(tokens: np.ndarray, lengths: np.ndarray, width: int, hash_no
     return CompactWindows(text, first, last, centre, hashes[offsets[text] + centre].view(np.int64))
 
 
+def join_windows(left: CompactWindows, right: CompactWindows) -> CompactWindows:
+    """Join two groupings of the same windows on overlapping intervals, into groups that share both signatures."""
+
+    def covering(windows: CompactWindows, own_starts: np.ndarray) -> CompactWindows:
+        order = np.argsort(own_starts)
+        chosen = order[np.searchsorted(own_starts[order], starts, "right") - 1]
+        return windows._make(column[chosen] for column in windows)
+
+    left_starts, right_starts = (windows.text << 32 | windows.first for windows in (left, right))
+    starts = np.sort(np.concatenate([left_starts, right_starts]))
+    starts = starts[np.diff(starts, prepend=-1) > 0]
+    left, right = covering(left, left_starts), covering(right, right_starts)
+    return left._replace(
+        first=np.maximum(left.first, right.first),
+        last=np.minimum(left.last, right.last),
+        signature=mix(left.signature).view(np.int64) + right.signature,
+    )
+
+
 def _distinct_per_window(by_position: np.ndarray, width: int) -> np.ndarray:
     """For tokens with one row per position: the number of different ones in the window that starts at each row."""
     tokens, count = by_position.ravel(), len(by_position)

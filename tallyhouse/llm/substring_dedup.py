@@ -3,18 +3,20 @@
 After Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023. Tokens are word shingles.
 
 1. Under each of several hash functions, a Cartesian tree groups the windows of a text that share a min-hash.
-2. Each group meets the earliest document with the same min-hash. A passage that a million documents share thus
+2. Interval joins across the hash functions of a band leave groups that share all of its min-hashes. In a large
+   corpus most single shingles occur somewhere else, but several that are the least of one window rarely do.
+3. Each group meets the earliest document with the same signature. A passage that a million documents share thus
    gives a million hits, not their square.
-3. An interval join keeps the windows on which enough hash functions point to the same document.
-4. The Jaccard similarity of every such window is verified on the shingles themselves.
+4. A second interval join keeps the windows on which enough bands point to the same document.
+5. The Jaccard similarity of every such window is verified on the shingles themselves.
 
-The earliest holder of a min-hash may hold only a fragment of a passage. So windows that share all their min-hashes
+The earliest holder of a signature may hold only a fragment of a passage. So windows that share all their signatures
 and still have no identical partner are finally checked against each other by content. No exact repeat is missed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import join_hint, materialize
 from tallyhouse.llm.arrays import offsets_of, ranges, run_hashes
-from tallyhouse.llm.compact_windows import WORD, compact_windows, similar_windows, word_hashes
+from tallyhouse.llm.compact_windows import WORD, compact_windows, join_windows, similar_windows, word_hashes
 from tallyhouse.llm.texts import map_texts, spread_texts
 from tallyhouse.llm.workspace import Keep, workspace
 
@@ -42,12 +44,14 @@ class RepeatRules:
     shingle_words: int = 5
     similarity: float = 0.8
     """The least Jaccard similarity between the shingles of two windows of ``min_words`` words."""
-    hashes: int = 4
-    min_agreeing: int = 2
-    """A window is verified if this many of the ``hashes`` agree. Two of four do for 97% of windows at 0.8."""
+    bands: int = 3
+    hashes_per_band: int = 2
+    min_bands: int = 1
+    """A window is verified if so many bands agree. With the defaults, 95% of windows at 0.8 are, and 99% at 0.9."""
 
     def __post_init__(self) -> None:
-        if not (1 <= self.width < 2**12 and 1 <= self.min_agreeing <= self.hashes and 0 < self.similarity <= 1):
+        banded = 1 <= self.min_bands <= self.bands and self.hashes_per_band >= 1
+        if not (banded and 1 <= self.width < 2**12 and 0 < self.similarity <= 1):
             raise ValueError(f"these rules cannot be met: {self}")
 
     @property
@@ -66,8 +70,10 @@ def _shingles(texts: list[np.ndarray], rules: RepeatRules) -> tuple[np.ndarray,
 def _window_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
     """Windows are by far the largest shuffle, so the centre and its distances to both bounds share one number."""
     tokens, lengths = _shingles([word_hashes(text) for text in batch["text"].to_pylist()], rules)
-    by_hash = (compact_windows(tokens, lengths, rules.width, hash_no) for hash_no in range(rules.hashes))
-    text, first, last, centre, signature = map(np.concatenate, zip(*by_hash))
+    hashes = range(rules.bands * rules.hashes_per_band)
+    by_hash = [compact_windows(tokens, lengths, rules.width, hash_no) for hash_no in hashes]
+    by_band = (reduce(join_windows, by_hash[band :: rules.bands]) for band in range(rules.bands))
+    text, first, last, centre, signature = map(np.concatenate, zip(*by_band))
     place = centre << 24 | (centre - first) << 12 | (centre - last)
     return {"signature": signature, "doc_id": batch["doc_id"].take(text), "place": place}
 
@@ -90,8 +96,8 @@ def _shared_windows(texts: DataFrame, rules: RepeatRules, keep: Keep) -> DataFra
 def _stacked(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
     """Join intervals by sweeping over their bounds: the stretches that at least ``depth`` of one key cover.
 
-    One hash function's intervals never overlap, so the depth is the number of hash functions that agree. A stretch
-    carries the ``shift`` of the interval that opened last.
+    One band's intervals never overlap, so the depth is the number of bands that agree. A stretch carries
+    the ``shift`` of the interval that opened last.
     """
     opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("change"))
     closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("change"))
@@ -120,7 +126,7 @@ def _candidates(shared: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
     """Runs of window starts in ``doc_id`` to be compared with those ``shift`` words further on in ``source_id``."""
     anchors = shared.where("doc_id = source_id").groupBy("signature").agg(F.min("centre").alias("anchor"))
     hits = shared.where("doc_id > source_id").join(keep(anchors), "signature")
-    agreed = _stacked(hits.withColumn("shift", F.expr("anchor - centre")), ["doc_id", "source_id"], rules.min_agreeing)
+    agreed = _stacked(hits.withColumn("shift", F.expr("anchor - centre")), ["doc_id", "source_id"], rules.min_bands)
     runs = _cut_at_blocks(_cut_at_blocks(agreed, "block"), "source_block", F.col("shift")).where("source_block >= 0")
     return runs.groupBy("doc_id", "source_id", "shift", "block", "source_block").agg(
         F.min("first").alias("first"), F.max("last").alias("last")
@@ -134,8 +140,8 @@ def _starts() -> Column:
 
 
 def _suspects(shared: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Per block, the ``starts`` of the windows whose min-hashes all occur in other documents."""
-    stretches = _stacked(shared.withColumn("shift", F.lit(0)), ["doc_id"], rules.hashes)
+    """Per block, the ``starts`` of the windows whose signatures all occur in other documents."""
+    stretches = _stacked(shared.withColumn("shift", F.lit(0)), ["doc_id"], rules.bands)
     return _cut_at_blocks(stretches, "block").groupBy("doc_id", "block").agg(_starts().alias("starts"))
 
 

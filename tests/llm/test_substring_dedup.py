@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.arrays import mix
-from tallyhouse.llm.compact_windows import compact_windows, similar_windows
+from tallyhouse.llm.compact_windows import compact_windows, join_windows, similar_windows
 from tallyhouse.llm.substring_dedup import cut_passages, repeated_passages
 from tests.llm.corpus import documents, prose, words
 
@@ -22,6 +22,15 @@ def test_compact_windows_hold_every_window_once_under_its_min_hash(alphabet):
     assert len(found.text) < 450
 
 
+def test_joined_windows_share_a_signature_exactly_where_both_min_hashes_agree():
+    tokens, lengths = np.random.default_rng(3).integers(0, 40, 900, np.uint64), np.array([500, 5, 395])
+    joined = join_windows(*(compact_windows(tokens, lengths, 10, hash_no) for hash_no in (0, 1)))
+    signatures = [(505 * (n > 0) + at, own) for n, first, last, _, own in zip(*joined) for at in range(first, last + 1)]
+    assert [at for at, _ in signatures] == [*range(491), *range(505, 891)]
+    pairs = {(own, mix(tokens[at : at + 10]).min(), mix(tokens[at : at + 10] + 1).min()) for at, own in signatures}
+    assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1:] for pair in pairs})
+
+
 def test_similar_windows_equal_the_jaccard_similarity_of_sets():
     chance, lengths = np.random.default_rng(1), np.array([60, 3, 0, 45, 8, 80])
     own = chance.integers(0, 12, lengths.sum()) << 20
@@ -64,7 +73,10 @@ def test_recall_of_near_repeats_that_hold_no_exact_one(spark):
         passage = words(n, 70)
         edited = passage[:35] + [["changed"], [], ["added", passage[35]]][n % 3] + passage[36:]
         texts += [words(200 + n, n) + passage + words(400 + n, 40), words(600 + n, 240) + edited + words(800 + n, 40)]
-    passages = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    # The earliest document has every shingle of every passage, each among other words.
+    phrases = (words(n, 70)[at : at + 5] + words(f"{n} {at}", 20) for at in range(66) for n in range(90))
+    rows = [(-1, " ".join(map(" ".join, phrases))), *enumerate(map(" ".join, texts))]
+    passages = repeated_passages(documents(spark, rows)).collect()
     assert all(row.source_id == row.doc_id - 1 and 239 <= row.start_word and row.end_word <= 312 for row in passages)
     assert len({row.doc_id for row in passages}) >= 0.95 * 90
     assert len(_covered(passages)) >= 0.9 * 90 * 70
