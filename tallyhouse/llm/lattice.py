@@ -1,6 +1,7 @@
 """The pieces of a SentencePiece model, and the lattice of all ways to spell words with them."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,16 @@ class PieceModel:
 
     def __init__(self, spellings: Sequence[bytes], scores: Mapping[int, float], byte_ids: Sequence[int]) -> None:
         ids = {spellings[n]: n for n in scores}
-        if any(b" " in spelling.lstrip(b" ") for spelling in ids):
-            raise ValueError("pieces must not reach from one word into the next")
         self.spellings = pa.array(spellings, pa.large_binary())
         self.lengths = np.array([len(spelling) for spelling in spellings], np.int32)
         self.byte_ids = np.array(byte_ids, np.int32)
         self.scores = np.full(len(spellings), min(scores.values()) - _FALLBACK_PENALTY)
         self.scores[list(scores)] = list(scores.values())
 
+        # A text falls apart between two characters whose adjoining bytes no piece holds side by side.
+        self._parts = np.tile((np.arange(256) & 0xC0) != 0x80, 256)
+        self._parts[[left << 8 | right for piece in ids for left, right in pairwise(piece)]] = False
+
         # Nodes are numbered breadth first, so a child is its parent's first child plus the rank of its byte.
         prefixes = sorted({piece[:end] for piece in ids for end in range(len(piece) + 1)}, key=lambda p: (len(p), p))
         numbers = {prefix: n for n, prefix in enumerate(prefixes)}
@@ -64,6 +67,10 @@ class PieceModel:
             scores = np.log(shares / shares.sum())
         return cls(spellings, dict(zip(np.flatnonzero(~special).tolist(), scores)), byte_ids)
 
+    def opens_word(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, whether every segmentation starts a piece there. The stretches between are called words."""
+        return self._parts[np.roll(data, 1).astype(np.uint16) << 8 | data]
+
     def matches(self, data: np.ndarray, closes_word: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """The positions at which pieces start and those pieces, as one pair of arrays per length, shortest first."""
         found, unspelled = [], np.ones(len(data), bool)

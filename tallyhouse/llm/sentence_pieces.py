@@ -76,7 +76,7 @@ class PerturbedSearch:
         filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][filled], _SPACE)
         self._text_offsets = offsets + offsets_of(filled)
-        opens_word = (data == _SPACE) & (np.roll(data, 1) != _SPACE)
+        opens_word = model.opens_word(data)
         opens_word[self._text_offsets[:-1][filled]] = True
         self._word_offsets = np.append(np.flatnonzero(opens_word), len(data))
         self._first_words = np.searchsorted(self._word_offsets, self._text_offsets)
@@ -163,7 +163,8 @@ class PerturbedSearch:
         self._found.append(paths)
         self._push(paths, _changed(popped, parent=len(self._found) - 1, step=step, end=end, edge=_NO_EDGE))
         texts = np.sort(popped["text"])
-        ids = pa.ListArray.from_arrays(np.append(paths.offsets[texts], len(paths.edges)), self.lattice.piece[paths.edges])
+        offsets = np.append(paths.offsets[texts], len(paths.edges))
+        ids = pa.ListArray.from_arrays(offsets, self.lattice.piece[paths.edges])
         return texts, ids, paths.log_prob(paths.offsets[texts], paths.offsets[texts + 1])
 
     def log_inclusion(self, texts: np.ndarray, log_prob: np.ndarray) -> np.ndarray:

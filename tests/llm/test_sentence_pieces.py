@@ -71,6 +71,7 @@ def test_a_character_without_a_piece_of_its_own_may_be_spelled_in_bytes():
 
 def test_samples_are_distinct_and_decode_exactly(spark, model):
     texts = ["Hello world", "  two  spaces ", "tab\tline\n\x00", "中文 𝔘 ﬁ", prose(1, 100_000), "a" * 3000, "mark▁sign"]
+    texts.append("没有空格的长句。" * 30_000)
     encoded = sample_encodings(documents(spark, enumerate(texts), "seed", "piece_ids"), model)
     rows = encoded.withColumn("decoded", decode("piece_ids", model)).collect()
     library = SentencePieceProcessor(model_file=default_piece_model())
@@ -96,5 +97,6 @@ def test_odd_rows(spark):
     assert found[1, ()] == found[2, ()] == 1 and found.total() == 8
     assert [count for (doc_id, _), count in found.items() if doc_id == 3] == [2, 2]
     assert sample_encodings(table.limit(0), TINY).count() == 0
-    lists = spark.createDataFrame([(ids,) for ids in (None, [], [259, None], [999], [-1], [259, 0xC3])], "ids array<int>")
+    odd_lists = [None, [], [259, None], [999], [-1], [259, 0xC3]]
+    lists = spark.createDataFrame([(ids,) for ids in odd_lists], "ids array<int>")
     assert [row[0] for row in lists.select(decode("ids", TINY)).collect()] == [None, "", None, None, None, "a�"]
