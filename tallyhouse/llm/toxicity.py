@@ -3,7 +3,8 @@
 Each word enters as its own embedding joined to the sum of the embeddings of its character n-grams, so that an
 unseen inflection still resembles its stem. The network reads all overlapping windows of a text, and the text is as
 toxic as its worst window: one insult is not diluted by a long document. Labels belong to whole texts, so training
-corrects the window that currently scores highest.
+corrects the window that currently scores highest. To find the right windows from few labels, the embeddings start
+from how strongly each word and n-gram is tied to toxic texts; scores come from the trained network alone.
 """
 
 import string
