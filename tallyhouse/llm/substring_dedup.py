@@ -133,9 +133,9 @@ def _candidates(shared: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
     )
 
 
-def _starts() -> Column:
-    """The aggregate of the window starts in the stretches of one block."""
-    bounds = F.collect_set(F.struct("first", "last"))
+def _starts(chosen: Column | bool = True) -> Column:
+    """The aggregate of the window starts in the chosen stretches of one block."""
+    bounds = F.collect_set(F.when(F.lit(chosen), F.struct("first", "last")))
     return F.flatten(F.transform(bounds, lambda stretch: F.sequence(stretch["first"], stretch["last"])))
 
 
@@ -201,19 +201,27 @@ def _verified(candidates: DataFrame, blocks: DataFrame, rules: RepeatRules) -> D
 def _exact_remainder(
     suspects: DataFrame, verified: DataFrame, blocks: DataFrame, rules: RepeatRules, keep: Keep
 ) -> DataFrame:
-    """Match by content the suspect windows without an identical partner. A first occurrence is always among them."""
-    settled = verified.where("identical").groupBy("doc_id", "text_hash", F.floor(F.col("first") / BLOCK).alias("block"))
-    remaining = F.array_except("starts", F.coalesce("settled", F.array()))
+    """Match by content the suspect windows that no verified passage covers.
+
+    They are sought among all suspects without an identical partner, which include every first occurrence.
+    """
+    place, identical = ["doc_id", "text_hash", "block"], F.col("identical")
+    covered = _merged(verified, rules).selectExpr(
+        "doc_id", "text_hash", "start_word AS first", f"end_word - {rules.min_words} AS last", "false AS identical"
+    )
+    known = _cut_at_blocks(verified.where(identical).select(covered.columns).union(covered), "block").groupBy(place)
     contents = keep(
         suspects.join(blocks, ["doc_id", "block"])
-        .join(settled.agg(_starts().alias("settled")), ["doc_id", "text_hash", "block"], "left")
-        .select("doc_id", "text_hash", "words", F.explode(remaining).alias("low"))
+        .join(known.agg(_starts(identical).alias("copies"), _starts().alias("covered")), place, "left")
+        .withColumn("sought", F.array_except("starts", F.coalesce("covered", F.array())))
+        .withColumn("low", F.explode(F.array_except("starts", F.coalesce("copies", F.array()))))
         .withColumn("window", _words_from(F.col("low"), rules.min_words))
         .where(F.length("window") == _WORD_BYTES * rules.min_words)
-        .select("doc_id", "text_hash", "low", F.xxhash64("window").alias("content"))
+        .selectExpr("doc_id", "text_hash", "low", "xxhash64(window) content", "array_contains(sought, low) sought")
     )
-    holders = contents.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-    repeats = contents.join(keep(holders.where("source_id < latest")), "content").where("doc_id > source_id")
+    latest = F.max(F.when(F.col("sought"), F.col("doc_id"))).alias("latest")
+    holders = contents.groupBy("content").agg(F.min("doc_id").alias("source_id"), latest).where("source_id < latest")
+    repeats = contents.where("sought").join(keep(holders), "content").where("doc_id > source_id")
     return repeats.withColumn("high", F.col("low") + rules.width - 1)
 
 
