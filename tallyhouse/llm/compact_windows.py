@@ -1,6 +1,5 @@
 """The array work behind passage deduplication: compact windows, and Jaccard similarity along two texts."""
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +7,6 @@ from xxhash import xxh32_intdigest
 
 from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
 
-WORD = re.compile(r"\S+", re.ASCII)
 # An odd factor and its inverse modulo 2 ** 32. Scrambled positions break ties, which keeps trees over runs shallow.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)

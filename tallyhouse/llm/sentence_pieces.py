@@ -28,7 +28,7 @@ SCHEMA = (
     "doc_id long, sample_no int, piece_ids array<int>, n_pieces int, "
     "log_prob double, log_inclusion double, round_trip boolean"
 )
-_BATCH_BYTES = 512 * 1024
+_BATCH_BYTES = 256 * 1024
 _SPACE, _NO_EDGE = ord(" "), -1
 # Log probabilities are summed as multiples of this, which makes the sums independent of a text's place in its batch.
 _QUANTUM = 2.0**-32

@@ -17,6 +17,7 @@ and still have no identical partner are finally checked against each other by co
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import join_hint, materialize
 from tallyhouse.llm.arrays import offsets_of, ranges, run_hashes
-from tallyhouse.llm.compact_windows import WORD, compact_windows, join_windows, similar_windows, word_hashes
+from tallyhouse.llm.compact_windows import compact_windows, join_windows, similar_windows, word_hashes
 from tallyhouse.llm.texts import map_texts, spread_texts
 from tallyhouse.llm.workspace import Keep, workspace
 
@@ -265,12 +266,18 @@ def repeated_passages(
         return materialize(_merged(verified.select(columns).union(remainder.select(columns)), rules))
 
 
-def _without(text: str, spans: list[dict]) -> str:
+def _without(text: Column, spans: Column) -> Column:
     """Each passage goes with the white space after it, or before it if it ends the text."""
-    starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
-    bounds = [0, *(starts[span[end]] for span in spans for end in ("start_word", "end_word")), len(text)]
-    rest = "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-    return rest.rstrip() if bounds[-2] == len(text) else rest
+
+    def rest(words: Column) -> Column:
+        starts = F.array_prepend(spans["end_word"], 0)
+        ends = F.array_append(spans["start_word"], F.size(words))
+        kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
+        joined = F.concat(F.regexp_extract(text, r"\A\s*", 0), F.array_join(kept, ""))
+        return F.when(F.array_max(starts) == F.size(words), F.rtrim(joined, F.lit(whitespace))).otherwise(joined)
+
+    # As the argument of a function, the words are extracted only once.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)), rest)[0]
 
 
 def cut_passages(
@@ -281,12 +288,6 @@ def cut_passages(
     Every row stays, even if none of its text does, and a row without passages keeps its text exactly, null or not.
     A column named ``removed`` is replaced, and all others are kept.
     """
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([_without(text, own) if own else None for text, own in rows], pa.string())
-
     listed = F.array_sort(F.collect_list(F.struct("start_word", "end_word", "source_id")))
     by_text = materialize(passages.groupBy("doc_id", "text_hash").agg(listed.alias("spans")))
     by_text = by_text.hint(join_hint(by_text, 64 + 40 * F.size("spans")))
@@ -294,7 +295,7 @@ def cut_passages(
         F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash")
     )
     text, spans = F.col("row")[text_col], F.col("spans")
-    shortened = F.coalesce(cut(F.when(spans.isNotNull(), text), spans), text)
+    shortened = F.when(spans.isNull(), text).otherwise(_without(text, spans))
     return (
         rows.join(by_text, ["doc_id", "text_hash"], "left")
         .withColumn("row", F.col("row").withField(text_col, shortened))

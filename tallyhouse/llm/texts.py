@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.execution import checkpoint, lookup_side, spread
 from tallyhouse.llm.arrays import offsets_of
 
-BATCH_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 512 * 1024
+TRANSFER_BYTES = 2 * 1024 * 1024
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ID_ROW_BYTES = 32
 
 
@@ -62,7 +64,13 @@ def _slices(batch: pa.RecordBatch, limit_bytes: int) -> Iterator[pa.RecordBatch]
 def map_texts(
     texts: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, Any]], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply ``compute`` to batches that hold at most ``batch_bytes`` of text, or one longer text whole."""
+    """Apply ``compute`` to batches that hold at most ``batch_bytes`` of text, or one longer text whole.
+
+    By default Spark sends up to 64 MB at once, and both sides hold copies of that outside the heap. A session that
+    has not chosen a limit is therefore given a lower one.
+    """
+    if texts.sparkSession.conf.get(_TRANSFER_LIMIT, None) is None:
+        texts.sparkSession.conf.set(_TRANSFER_LIMIT, TRANSFER_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

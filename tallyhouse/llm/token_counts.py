@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.texts import distinct_words, map_texts, spread_texts
+from tallyhouse.llm.texts import TRANSFER_BYTES, distinct_words, map_texts, spread_texts
 
 CONTINUATION = "##"
 _WORD_START, _INSIDE_WORD, _NOWHERE = 0, 1, -1
@@ -115,4 +115,4 @@ def count_tokens(
         return {"doc_id": batch["doc_id"], **dict(zip(("n_words", "n_tokens", "n_unknown"), totals))}
 
     schema = "doc_id long, n_words long, n_tokens long, n_unknown long"
-    return map_texts(spread_texts(documents, id_col, text_col), count_batch, schema)
+    return map_texts(spread_texts(documents, id_col, text_col), count_batch, schema, TRANSFER_BYTES)
