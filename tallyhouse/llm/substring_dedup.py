@@ -204,13 +204,17 @@ def _exact_remainder(
 ) -> DataFrame:
     """Match by content the suspect windows that no verified passage covers.
 
-    They are sought among all suspects without an identical partner, which include every first occurrence.
+    They are sought among all suspects without an identical partner, which include every first occurrence. Where
+    the words on both sides agree as well, the neighbouring windows match too, so a run of matches is reported only
+    at its ends and once per window length.
     """
     place, identical = ["doc_id", "text_hash", "block"], F.col("identical")
     covered = _merged(verified, rules).selectExpr(
         "doc_id", "text_hash", "start_word AS first", f"end_word - {rules.min_words} AS last", "false AS identical"
     )
     known = _cut_at_blocks(verified.where(identical).select(covered.columns).union(covered), "block").groupBy(place)
+    widened = F.when(F.col("low") % BLOCK > 0, _words_from(F.col("low") - 1, rules.min_words + 2))
+    context = F.when(F.length(widened) == _WORD_BYTES * (rules.min_words + 2), F.xxhash64(widened))
     contents = keep(
         suspects.join(blocks, ["doc_id", "block"])
         .join(known.agg(_starts(identical).alias("copies"), _starts().alias("covered")), place, "left")
@@ -218,11 +222,19 @@ def _exact_remainder(
         .withColumn("low", F.explode(F.array_except("starts", F.coalesce("copies", F.array()))))
         .withColumn("window", _words_from(F.col("low"), rules.min_words))
         .where(F.length("window") == _WORD_BYTES * rules.min_words)
-        .selectExpr("doc_id", "text_hash", "low", "xxhash64(window) content", "array_contains(sought, low) sought")
+        .withColumn("sought", F.array_contains("sought", F.col("low")))
+        .select("doc_id", "text_hash", "low", "sought", F.xxhash64("window").alias("content"), context.alias("context"))
+    )
+    holders = contents.groupBy("content").agg(
+        F.min("doc_id").alias("source_id"),
+        F.min_by("context", "doc_id").alias("source_context"),
+        F.max(F.when(F.col("sought"), F.col("doc_id"))).alias("latest"),
+    )
+    repeats = (
+        contents.where("sought")
+        .join(keep(holders.where("source_id < latest")), "content")
+        .where(f"doc_id > source_id AND (low % {rules.min_words} = 0 OR (context = source_context) IS NOT TRUE)")
     )
-    latest = F.max(F.when(F.col("sought"), F.col("doc_id"))).alias("latest")
-    holders = contents.groupBy("content").agg(F.min("doc_id").alias("source_id"), latest).where("source_id < latest")
-    repeats = contents.where("sought").join(keep(holders), "content").where("doc_id > source_id")
     return repeats.withColumn("high", F.col("low") + rules.width - 1)
 
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyhouse.llm import substring_dedup
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.compact_windows import compact_windows, join_windows, similar_windows
 from tallyhouse.llm.substring_dedup import cut_passages, repeated_passages
@@ -49,7 +50,11 @@ def _covered(passages):
     return {(row.doc_id, at) for row in passages for at in range(row.start_word, row.end_word)}
 
 
-def test_every_exact_repeat_is_found_and_no_word_of_a_text_s_own(spark):
+@pytest.mark.parametrize("misled", [False, True])
+def test_every_exact_repeat_is_found_and_no_word_of_a_text_s_own(spark, monkeypatch, misled):
+    if misled:
+        candidates = substring_dedup._candidates
+        monkeypatch.setattr(substring_dedup, "_candidates", lambda *args: candidates(*args).where("doc_id % 2 = block"))
     chance, stock = random.Random(1), [words(1000 + n, size) for n, size in enumerate((50, 52, 60, 120, 700))]
     # The first texts hold fragments that share nearly all min-hashes with the passages but are too short to count.
     texts = [words(n, 60) + passage[4:46] + words(100 + n, 60) for n, passage in enumerate(stock)]
