@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize
+from tallyhouse.execution import lookup_side, materialize
 from tallyhouse.llm.components import Forest, connected_components
+from tallyhouse.llm.workspace import workspace
 
 _STRIP_PRODUCTS = 1 << 20
 
@@ -102,7 +103,8 @@ def _block_pairs(indexed: DataFrame, block_rows: int) -> DataFrame:
     """Each member of a cell once for every pair of blocks that its own block takes part in."""
     cell = ["group", "dimensions", "cell"]
     members = indexed.withColumn("cell", F.explode("cells"))
-    sizes = materialize(members.groupBy(cell).count().where("count > 1"))
+    row_bytes = 64 + F.octet_length(F.col("group").cast("string"))
+    sizes = lookup_side(members.groupBy(cell).count().where("count > 1"), row_bytes)
     blocks = F.ceil(F.col("count") / block_rows)
     return (
         members.join(sizes, cell)
@@ -168,18 +170,19 @@ def embedding_groups(
     content = F.array(*(F.xxhash64(F.lit(seed), "group", "vector") for seed in range(2)))
     merged = rows.where(usable).groupBy("group", "vector")
     merged = merged.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = materialize(merged.withColumn("dimensions", F.size("vector")))
-
-    found = materialize(
-        _block_pairs(materialize(_with_cells(distinct, index)), index.block_rows)
-        .groupBy("group", "dimensions", "cell", "low", "high")
-        .applyInArrow(lambda members: _compare_blocks(members, threshold), "node long, links long, parent long")
-    )
-    classes = (
-        distinct.select(content.alias("content"), "node", "copies")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(found.where(F.col("parent").isNotNull())), "node", "left")
-    )
+    with workspace(vectors.sparkSession) as keep:
+        with workspace(vectors.sparkSession) as keep_briefly:
+            indexed = keep(_with_cells(keep_briefly(merged.withColumn("dimensions", F.size("vector"))), index))
+        found = keep(
+            _block_pairs(indexed, index.block_rows)
+            .groupBy("group", "dimensions", "cell", "low", "high")
+            .applyInArrow(lambda members: _compare_blocks(members, threshold), "node long, links long, parent long")
+        )
+        classes = materialize(
+            indexed.select(content.alias("content"), "node", "copies")
+            .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            .join(connected_components(found.where(F.col("parent").isNotNull())), "node", "left")
+        )
     # Unusable rows get keys of their own, which match nothing and do not pile up in one task.
     keyed = rows.select("vec_id", F.when(usable, content).otherwise(F.array("vec_id")).alias("content"))
     component = F.coalesce("component_id", "node", "vec_id")
