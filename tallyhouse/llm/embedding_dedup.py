@@ -2,8 +2,9 @@
 
 Equal vectors are merged first and carry their number as a weight. Every other vector enters its few nearest
 cells, so that neighbours on two sides of a border still meet; a pair counts in the first cell that it shares.
-A crowded cell is cut into blocks, and each pair of blocks is a unit of work of its own. Tasks hand on link
-counts and a spanning forest, never the pairs.
+No two centroids are close enough to link, so a large group of near copies stays in one cell. A crowded cell is cut
+into blocks, and each pair of blocks is a unit of work of its own. Tasks hand on link counts and a spanning forest,
+never the pairs.
 """
 
 import math
@@ -59,18 +60,33 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray, probes: int) -> np.n
     return np.concatenate([np.argpartition(cosines, -probes)[:, -probes:].astype(np.int32) for _, cosines in strips])
 
 
-def spherical_kmeans(units: np.ndarray, cells: int, rounds: int) -> np.ndarray:
-    """Unit centroids for unit vectors that come in random order. A cell that runs empty keeps its centroid."""
-    centroids = units[:cells].copy()
+def _kept_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Drop each centroid whose cosine with an earlier one that stays reaches the threshold."""
+    stays = np.ones(len(centroids), bool)
+    for start, cosines in _cosine_strips(centroids, centroids):
+        for number, apart in enumerate(cosines < threshold, start):
+            if stays[number]:
+                stays[number + 1 :] &= apart[number + 1 :]
+    return centroids[stays]
+
+
+def spherical_kmeans(units: np.ndarray, cells: int, rounds: int, threshold: float) -> np.ndarray:
+    """At most ``cells`` unit centroids for unit vectors that come in random order. An empty cell keeps its centroid.
+
+    Left alone, k-means gives a dense group centroids in proportion to its size, and most of its members then share
+    no cell. Centroids whose cosine reaches ``threshold`` therefore become one.
+    """
+    centroids = _kept_apart(units[:cells], threshold)
     for _ in range(rounds):
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest_cells(units, centroids, 1)[:, 0], units)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centroids, where=lengths > 0)
+        centroids = _kept_apart(centroids, threshold)
     return centroids
 
 
-def _fit_centroids(distinct: DataFrame, index: CellIndex) -> dict[int, np.ndarray]:
+def _fit_centroids(distinct: DataFrame, index: CellIndex, threshold: float) -> dict[int, np.ndarray]:
     """Centroids for each number of dimensions that occurs in the sample."""
     largest = distinct.groupBy("group", "dimensions").count().agg(F.max("count")).first()[0] or 0
     wanted = math.ceil(largest * index.probes / index.cell_rows)
@@ -80,12 +96,12 @@ def _fit_centroids(distinct: DataFrame, index: CellIndex) -> dict[int, np.ndarra
     centroids = {}
     for dimensions in pc.unique(sample["dimensions"]).to_pylist():
         units = _unit_vectors(sample.filter(pc.equal(sample["dimensions"], dimensions))["vector"])
-        centroids[dimensions] = spherical_kmeans(units, max(1, min(wanted, len(units) // 8)), index.rounds)
+        centroids[dimensions] = spherical_kmeans(units, max(1, min(wanted, len(units) // 8)), index.rounds, threshold)
     return centroids
 
 
-def _with_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
-    centroids = distinct.sparkSession.sparkContext.broadcast(_fit_centroids(distinct, index))
+def _with_cells(distinct: DataFrame, index: CellIndex, threshold: float) -> DataFrame:
+    centroids = distinct.sparkSession.sparkContext.broadcast(_fit_centroids(distinct, index, threshold))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +188,8 @@ def embedding_groups(
     merged = merged.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     with workspace(vectors.sparkSession) as keep:
         with workspace(vectors.sparkSession) as keep_briefly:
-            indexed = keep(_with_cells(keep_briefly(merged.withColumn("dimensions", F.size("vector"))), index))
+            distinct = keep_briefly(merged.withColumn("dimensions", F.size("vector")))
+            indexed = keep(_with_cells(distinct, index, threshold))
         found = keep(
             _block_pairs(indexed, index.block_rows)
             .groupBy("group", "dimensions", "cell", "low", "high")

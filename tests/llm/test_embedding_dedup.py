@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tallyhouse.llm.embedding_dedup import CellIndex, embedding_groups
 from tests.llm.corpus import by_id, smallest_reachable
@@ -44,6 +45,14 @@ def test_recall_of_pairs_just_above_the_threshold_and_no_link_below_it(spark):
     assert counts.sum() >= 0.95 * true_counts.sum()
 
 
+@pytest.mark.parametrize("noise", [0.1, 0.27])
+def test_near_copies_that_make_up_a_third_of_the_vectors_keep_their_links(spark, noise):
+    vectors, labels = np.random.default_rng(3).standard_normal((6000, 64)), np.zeros(6000, int)
+    vectors[:2000] = 1 + noise * vectors[:2000]
+    found = by_id(embedding_groups(_table(spark, vectors, labels), index=CellIndex(cell_rows=64)), "vec_id")
+    assert [found[n].n_links for n in range(6000)] == _linked(vectors, labels).sum(axis=1).tolist()
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(alone + alone)]
