@@ -27,6 +27,19 @@ class Forest:
         if self._pending > LINKS_PER_TASK:
             self._links, self._pending = [np.stack(self.stars())], 0
 
+    def add_matrix(self, linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """Add the links between ``left`` rows and ``right`` columns, without listing those of a dense group.
+
+        Every row must have a link. It is tied to its first column, which takes over the links of all such rows.
+        """
+        first = linked.argmax(axis=1)
+        order = np.argsort(first)
+        hubs, starts = np.unique(first[order], return_index=True)
+        pooled = np.bitwise_or.reduceat(np.packbits(linked, axis=1)[order], starts)
+        rows, columns = np.nonzero(np.unpackbits(pooled, axis=1))
+        self.add(left, right[first])
+        self.add(right[hubs[rows]], right[columns])
+
     def stars(self) -> tuple[np.ndarray, np.ndarray]:
         """The nodes that are not the smallest of their component, in order, and that smallest node for each."""
         nodes, ends = np.unique(np.concatenate(self._links, axis=1), return_inverse=True)

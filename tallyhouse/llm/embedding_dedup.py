@@ -131,6 +131,13 @@ def _block_pairs(indexed: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _share_a_cell_before(cell: int, left_cells: np.ndarray, right_cells: np.ndarray) -> np.ndarray:
+    """For each pair of a left and a right vector, whether both also lie in some cell with a lower number."""
+    common = np.intersect1d(left_cells[left_cells < cell], right_cells)
+    left, right = ((cells.T[:, :, None] == common).any(axis=0) for cells in (left_cells, right_cells))
+    return left.astype(np.float32) @ right.astype(np.float32).T > 0
+
+
 def _compare_blocks(members: pa.Table, threshold: float) -> pa.Table:
     """For the linked vectors of one pair of blocks: how many rows they link with, and a parent in the forest."""
     cell, low, high = (members[name][0].as_py() for name in ("cell", "low", "high"))
@@ -140,14 +147,18 @@ def _compare_blocks(members: pa.Table, threshold: float) -> pa.Table:
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     links, forest = np.zeros(len(nodes), np.int64), Forest()
     for start, cosines in _cosine_strips(units[left], units[right]):
-        rows, columns = np.nonzero(cosines >= threshold)
-        one, two = left[start + rows], right[columns]
-        met_before = ((cells[one, :, None] == cells[two, None, :]) & (cells[one, :, None] < cell)).any(axis=(1, 2))
-        new = ~met_before & ((one < two) | (low != high))
-        one, two = one[new], two[new]
-        np.add.at(links, one, copies[two])
-        np.add.at(links, two, copies[one])
-        forest.add(nodes[one], nodes[two])
+        linked = cosines >= threshold
+        if low == high:
+            np.fill_diagonal(linked[:, start:], False)
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if not rows.size:
+            continue
+        one, two, linked = left[start + rows], right[columns], linked[rows].take(columns, axis=1)
+        forest.add_matrix(linked, nodes[one], nodes[two])
+        linked &= ~_share_a_cell_before(cell, cells[one], cells[two])
+        links[one] += linked @ copies[two]
+        if low != high:
+            links[two] += np.einsum("i,ij->j", copies[one], linked)
     counted = pa.table({"node": nodes[links > 0], "links": links[links > 0]})
     children, parents = forest.stars()
     return counted.append_column("parent", pc.take(parents, pc.index_in(counted["node"], pa.array(children))))

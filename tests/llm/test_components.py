@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tallyhouse.llm.components import LINK_SCHEMA, Forest, connected_components
 from tests.llm.corpus import smallest_reachable
@@ -19,6 +20,15 @@ def test_a_forest_points_every_node_at_the_smallest_of_its_component():
     assert dict(zip(*forest.stars())) == _expected(links.tolist())
 
 
+@pytest.mark.parametrize("density", [0.01, 0.04, 0.9])
+def test_a_matrix_of_links_connects_what_its_pairs_do(density):
+    linked = np.random.default_rng(3).random((70, 45)) < density
+    left, right = np.flatnonzero(linked.any(axis=1)), np.arange(50, 95)
+    forest = Forest()
+    forest.add_matrix(linked[left], left, right)
+    assert dict(zip(*forest.stars())) == _expected([(row, right[column]) for row, column in np.argwhere(linked)])
+
+
 def test_chains_and_hubs_that_span_many_tasks(spark):
     chain = random.Random(2).sample(range(1000), 40)
     links = [*zip(chain, chain[1:]), *((n, 2000) for n in range(2001, 2100)), (2099, -(2**40))]
