@@ -31,6 +31,8 @@ _OPENERS = """after an and as at but by calculate compute each every find for fr
 _UNSPACED = r"\x{3040}-\x{9FFF}"
 _TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°{_UNSPACED}]"
 _FILTER_WORDS = 1 << 20
+# A window that occurs more often than this in the benchmark is a stock phrase. It shapes the work, never the result.
+_STOCK_OCCURRENCES = 16
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,9 @@ class LeakRules:
     min_consistency: float = 0.75
     """The share of an alignment's slots that must be filled consistently."""
 
+    def suffices(self, matched_tokens: Column, item_tokens: Column) -> Column:
+        return (matched_tokens >= self.min_tokens) | (matched_tokens / item_tokens >= self.min_coverage)
+
 
 def _placeholder(token: Column, lowered: Column) -> Column:
     capitalised = (token != lowered) & token.rlike(r"^\p{Lu}.*\p{Ll}")
@@ -82,29 +87,74 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     )
 
 
+def _keyed(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add the ``key`` on which windows meet. It takes in the values where the template alone is not ``telling``.
+
+    Otherwise every row of numbers in the corpus would meet every row of numbers in the benchmark.
+    """
+    fixed = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
+    key = F.when(F.col("telling"), F.col("hash")).otherwise(F.xxhash64("hash", "values"))
+    return windows.withColumn("telling", fixed >= rules.min_fixed_tokens).withColumn("key", key)
+
+
 def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
     """Each item is indexed as written and in lower case, since a copy in one case shows no names."""
     forms = F.array_distinct(F.array("text", F.lower("text")))
     spelled = items.distinct().select("item_id", F.explode(forms).alias("text")).withColumn("form", F.xxhash64("text"))
     templates = with_template(spelled).withColumn("item_tokens", F.size("template"))
     templates = templates.where(F.col("item_tokens") >= max(1, rules.min_item_tokens))
-    windows = _windows(templates, F.array(F.least("item_tokens", F.lit(rules.window))))
-    fixed = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
-    return windows.withColumn("telling", fixed >= rules.min_fixed_tokens).withColumnsRenamed(
-        {"start": "item_start", "values": "item_values", "template": "item_template"}
-    )
+    windows = _keyed(_windows(templates, F.array(F.least("item_tokens", F.lit(rules.window)))), rules)
+    return windows.withColumnsRenamed({"start": "item_start", "values": "item_values", "template": "item_template"})
 
 
-def _possible_hits(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Drop most windows that match no item before any shuffle, with a Bloom filter held as a table.
+def _possible_hits(windows: DataFrame, item_windows: DataFrame, by: str) -> DataFrame:
+    """Drop most windows whose hash ``by`` is that of no item before any shuffle, with a Bloom filter held as a table.
 
     The filter has at most ``_FILTER_WORDS`` rows of two numbers, however large the benchmark is.
     """
-    word = F.pmod(F.shiftright("hash", 12), _FILTER_WORDS).alias("word")
-    bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))")
+    # A remainder counts as nullable, and Spark would test it where each window still carries its whole text.
+    word = F.shiftright(by, 12).bitwiseAND(_FILTER_WORDS - 1).alias("word")
+    bits = F.expr(f"shiftleft(1L, int({by} & 63)) | shiftleft(1L, int(shiftright({by}, 6) & 63))")
     bloom = item_windows.groupBy(word).agg(F.bit_or(bits).alias("mask"))
     probed = windows.select("*", word).join(F.broadcast(bloom), "word")
-    return probed.where(F.col("mask").bitwiseAND(bits) == bits).drop("word", "mask", "width")
+    return probed.where(F.col("mask").bitwiseAND(bits) == bits).drop("word", "mask")
+
+
+def _tokens_in(positions: Column | str) -> Column:
+    """The aggregate of how many different positions some lists hold."""
+    return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
+
+
+def _stock_phrases(item_windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """``item_id`` and ``key`` of the windows that many items have, where all those of an item are too few to leak."""
+    common = item_windows.groupBy("key").count().where(F.col("count") > _STOCK_OCCURRENCES)
+    covered = _tokens_in(F.sequence("item_start", F.col("item_start") + F.col("width") - 1))
+    return (
+        item_windows.join(common, "key", "left_semi")
+        .groupBy("item_id")
+        .agg(F.collect_set("key").alias("keys"), rules.suffices(covered, F.min("item_tokens")).alias("enough"))
+        .where("NOT enough")
+        .select("item_id", F.explode("keys").alias("key"))
+    )
+
+
+def window_hits(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The equal windows of ``doc_id`` and ``item_id`` that may add up to a leak. Both tables have a ``text``.
+
+    A stock phrase would pair all documents that use it with all items that do. It is therefore looked up only for
+    the pairs that share another window, since no other pair can reach a leak.
+    """
+    item_windows = materialize(_item_windows(items, rules))
+    widths = [row.width for row in item_windows.select("width").distinct().collect()] or [rules.window]
+    alike = _possible_hits(_windows(with_template(texts), F.lit(widths)), item_windows, "hash")
+    found = _possible_hits(_keyed(alike, rules), item_windows, "key")
+    found = materialize(found.select("doc_id", "key", "start", "template", "values"))
+    phrases = materialize(_stock_phrases(item_windows, rules))
+    stock, others = (item_windows.join(phrases, ["item_id", "key"], how) for how in ("left_semi", "left_anti"))
+    direct = found.join(others, "key")
+    suspected = direct.select("doc_id", "item_id").distinct().join(stock, "item_id")
+    hits = direct.unionByName(found.join(suspected, ["doc_id", "key"]))
+    return hits.where("template = item_template AND (telling OR `values` = item_values)")
 
 
 def _consistency(slots: Column) -> Column:
@@ -167,17 +217,10 @@ def find_leaks(
     id are skipped. An empty table on either side gives an empty result, and other columns are ignored.
     """
     items = id_and_text(benchmark, item_id_col, item_text_col).withColumnRenamed("doc_id", "item_id")
-    item_windows = materialize(_item_windows(items, rules))
-    widths = [row.width for row in item_windows.select("width").distinct().collect()] or [rules.window]
     texts = id_and_text(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
-    hits = (
-        _possible_hits(_windows(with_template(texts), F.lit(widths)), item_windows)
-        .join(item_windows, "hash")
-        .where("template = item_template AND (telling OR `values` = item_values)")
-    )
-    matched = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
+    matched = _tokens_in("positions")
     return (
-        _alignments(hits)
+        _alignments(window_hits(texts, items, rules))
         .where(F.col("consistency") >= rules.min_consistency)
         .groupBy("doc_id", "item_id")
         .agg(
@@ -185,8 +228,10 @@ def find_leaks(
             (matched / F.max("item_tokens")).alias("coverage"),
             F.min("consistency").alias("consistency"),
             F.bool_and("verbatim").alias("verbatim"),
+            rules.suffices(matched, F.max("item_tokens")).alias("enough"),
         )
-        .where((F.col("matched_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
+        .where("enough")
+        .drop("enough")
     )
 
 

@@ -1,6 +1,6 @@
 import random
 
-from tallyhouse.llm.decontamination import find_leaks, flag_leaks, with_template
+from tallyhouse.llm.decontamination import LeakRules, find_leaks, flag_leaks, window_hits, with_template
 from tests.llm.corpus import by_id, documents, prose, words
 from tests.support import plan_of
 
@@ -59,6 +59,22 @@ def test_matched_tokens_equal_brute_force(spark):
     assert expected and {(row.doc_id, row.item_id): row.matched_tokens for row in leaks} == expected
 
 
+def test_stock_phrases_and_rows_of_numbers_do_not_pair_all_documents_with_all_items(spark):
+    opening = "which of the following best explains why this old rule"
+    items = [f"{opening} {prose(100 + n, 20)} {' '.join(map(str, range(n, n + 9)))}" for n in range(40)]
+    clean = [f"{opening} matters {' '.join(map(str, range(900 + n, 920 + n)))}" for n in range(50)]
+    table = documents(spark, enumerate([f"{opening} {prose(107, 3)}", f"{opening} {prose(107, 2)}", *clean]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    assert {row.doc_id for row in window_hits(table, benchmark, LeakRules()).collect()} == {0, 1}
+    assert [row[:3] for row in find_leaks(table, benchmark).collect()] == [(0, 7, 13)]
+
+
+def test_a_template_that_many_items_fill_leaks_them_all(spark):
+    items = [(n, QUESTION.format("Tom", n, "km", "Ann", "Tom", 99, "km", "Ann", "Tom")) for n in range(40)]
+    leaks = find_leaks(documents(spark, [(1, ITEM)]), spark.createDataFrame(items, ITEMS))
+    assert {row.item_id: row.coverage for row in leaks.collect()} == dict.fromkeys(range(40), 1.0)
+
+
 def test_odd_rows_and_items(spark):
     short, sums = "which river flows past Vienna", "add 1 2 3 4 5 6 7 8 9"
     benchmark = spark.createDataFrame([(1, short), (1, short), (None, sums), (2, None), (3, ""), (4, "yes")], ITEMS)
