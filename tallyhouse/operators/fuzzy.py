@@ -53,5 +53,5 @@ def similar_names(sought: DataFrame, known: DataFrame, within: Sequence[str], na
     probes = _deletions(short_sought, name).union(_pieces(long_sought, name, MAX_EDITS))
     index = _deletions(known.where(is_short), known_name).union(_pieces(known.where(~is_short), known_name, 0))
     # Spark's size estimate ignores how many signatures a name has, so it must not choose to broadcast them.
-    candidates = probes.join(index.hint("merge"), ["signature", *within]).drop("signature").distinct()
-    return candidates.withColumn("edits", F.levenshtein(name, known_name, MAX_EDITS)).where("edits >= 0")
+    candidates = probes.join(index.hint("merge"), ["signature", *within]).drop("signature")
+    return candidates.withColumn("edits", F.levenshtein(name, known_name, MAX_EDITS)).where("edits >= 0").distinct()

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import received_date
 from tallyhouse.model import COUNTY, COUNTY_DAY, SERIES, TYPE_CODES
-from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, PAIR_KEY, pair_measures, usable_records
-from tallyhouse.operators.relational import latest_per_key
+from tallyhouse.operators.counts import COUNT_KEY, PAIR_KEY, in_arrival_order, pair_measures, usable_records
 from tallyhouse.operators.series import by_date
 from tallyhouse.plans.load.facts import known_counties
 from tallyhouse.plans.load.staged import staged_daily, staged_population
@@ -30,13 +29,15 @@ def tally_outcomes(rivals: DataFrame, by: list[str]) -> DataFrame:
 
 def record_outcomes(records: DataFrame, counties: DataFrame) -> DataFrame:
     """Per state, type code and outcome of a load, the number of records and the sum of their quantities."""
-    rivals = latest_per_key(
-        records.withColumn("complete", F.expr("reportdate IS NOT NULL AND quantity IS NOT NULL")),
-        [*COUNT_KEY, "complete"],
-        ARRIVAL,
-        ["quantity"],
-        records=F.count("*"),
-        total=F.zeroifnull(F.sum("quantity")),
+    complete = F.expr("reportdate IS NOT NULL AND quantity IS NOT NULL").alias("complete")
+    rivals = (
+        in_arrival_order(records)
+        .groupBy(*COUNT_KEY, complete)
+        .agg(
+            F.max_by("quantity", "position").alias("quantity"),
+            F.count("*").alias("records"),
+            F.zeroifnull(F.sum("quantity")).alias("total"),
+        )
     )
     outcome = (
         F.when(~F.coalesce(F.col("type_code").isin(*TYPE_CODES.values()), F.lit(False)), "unrouted")

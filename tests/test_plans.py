@@ -66,6 +66,10 @@ def test_records_are_thinned_before_a_county_meets_in_one_task(spark, sample, na
     assert re.search(r"HashAggregate.*partial_max_by", plan_of(result).rpartition("Exchange ")[2])
 
 
+def test_records_are_reconciled_without_sorting_them(spark, sample):
+    assert re.search(r" HashAggregate.*partial_max_by\(quantity", plan_of(jobs.load_reconciliation(spark, sample)))
+
+
 def test_the_choice_of_measure_reaches_the_scan(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert re.search(r"PushedFilters: .*EqualTo\(type_code,c\)", plan_of(jobs.weekly_growth(spark, sample)))
