@@ -67,7 +67,7 @@ def join_windows(left: CompactWindows, right: CompactWindows) -> CompactWindows:
     )
 
 
-def _distinct_per_window(by_position: np.ndarray, width: int) -> np.ndarray:
+def distinct_per_window(by_position: np.ndarray, width: int) -> np.ndarray:
     """For tokens with one row per position: the number of different ones in the window that starts at each row."""
     tokens, count = by_position.ravel(), len(by_position)
     order = np.argsort(tokens, kind="stable")
@@ -100,7 +100,7 @@ def similar_windows(own: np.ndarray, other: np.ndarray, lengths: np.ndarray, wid
     similar, shared = identical.copy(), np.ones(len(own), bool)
     if len(unlike := np.flatnonzero(np.diff(differences[offsets_of(lengths)])[pair])):
         both = np.stack([own[unlike], other[unlike]], axis=1) + pair[unlike, None]
-        left, right, union = (_distinct_per_window(tokens, width) for tokens in (both[:, :1], both[:, 1:], both))
+        left, right, union = (distinct_per_window(tokens, width) for tokens in (both[:, :1], both[:, 1:], both))
         similar[unlike] = (left + right - union) / union >= threshold
         shared[unlike] = np.isin(both[:, 0], both[:, 1])
     grade = (similar.astype(np.int8) + identical) * (position + width <= lengths[pair])

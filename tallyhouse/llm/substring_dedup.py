@@ -11,7 +11,8 @@ After Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023. Toke
 5. The Jaccard similarity of every such window is verified on the shingles themselves.
 
 The earliest holder of a signature may hold only a fragment of a passage. So windows that share all their signatures
-and still have no identical partner are finally checked against each other by content. No exact repeat is missed.
+and still have no identical partner are checked against each other by content. No exact repeat is missed. Windows
+that could still add to a passage then go on to the later holders of their signatures, until no earlier one is left.
 """
 
 from collections.abc import Iterator
@@ -21,12 +22,19 @@ from string import whitespace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import join_hint, materialize
-from tallyhouse.llm.arrays import offsets_of, ranges, run_hashes
-from tallyhouse.llm.compact_windows import compact_windows, join_windows, similar_windows, word_hashes
+from tallyhouse.llm.arrays import offsets_of, owners_of, ranges, run_hashes
+from tallyhouse.llm.compact_windows import (
+    compact_windows,
+    distinct_per_window,
+    join_windows,
+    similar_windows,
+    word_hashes,
+)
 from tallyhouse.llm.texts import map_texts, spread_texts
 from tallyhouse.llm.workspace import Keep, workspace
 
@@ -35,6 +43,11 @@ BLOCK = 256
 _WORD_BYTES = 4
 _SPANS = "array<struct<start_word int, end_word int, source_id long>>"
 _MATCHES = "doc_id long, text_hash long, source_id long, first long, last long, low long, high long, identical boolean"
+_FOUND = ["doc_id", "text_hash", "source_id", "low", "high"]
+_SEEKER = ["doc_id", "text_hash", "block", "signature", "centre", "first", "last", "low", "high", "earliest"]
+_NO_SOURCE = np.iinfo(np.int64).max
+# Each pass tries this many times more holders than the one before. It shapes the work, and every holder has its turn.
+_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -128,7 +141,12 @@ def _candidates(shared: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
     anchors = shared.where("doc_id = source_id").groupBy("signature").agg(F.min("centre").alias("anchor"))
     hits = shared.where("doc_id > source_id").join(keep(anchors), "signature")
     agreed = _stacked(hits.withColumn("shift", F.expr("anchor - centre")), ["doc_id", "source_id"], rules.min_bands)
-    runs = _cut_at_blocks(_cut_at_blocks(agreed, "block"), "source_block", F.col("shift")).where("source_block >= 0")
+    return _runs(_cut_at_blocks(agreed, "block"))
+
+
+def _runs(aligned: DataFrame) -> DataFrame:
+    """One comparison for each pair of blocks and ``shift``."""
+    runs = _cut_at_blocks(aligned, "source_block", F.col("shift")).where("source_block >= 0")
     return runs.groupBy("doc_id", "source_id", "shift", "block", "source_block").agg(
         F.min("first").alias("first"), F.max("last").alias("last")
     )
@@ -238,8 +256,177 @@ def _exact_remainder(
     return repeats.withColumn("high", F.col("low") + rules.width - 1)
 
 
-def _merged(matches: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Join the matches that overlap or touch into passages. A text's length bounds each group."""
+def _uncovered(stretches: DataFrame, covered: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The rows whose shingles from ``low`` to ``high`` hold a word that no match covers yet."""
+    end = F.col("high") + rules.shingle_words
+    inside = F.exists("spans", lambda span: (span["start_word"] <= F.col("low")) & (end <= span["end_word"]))
+    return stretches.join(covered, ["doc_id", "text_hash", "block"], "left").where(~inside.eqNullSafe(True))
+
+
+def _covered_by_block(matches: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Per block, the ``spans`` of matched words that its windows can reach."""
+    reach = {"first": F.greatest(F.col("start_word") - rules.min_words, F.lit(0)), "last": F.col("end_word")}
+    return (
+        _cut_at_blocks(_joined(matches, rules).withColumns(reach), "block")
+        .groupBy("doc_id", "text_hash", "block")
+        .agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
+    )
+
+
+def _held_shingles(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    """The ``shingles`` of each block, those ``held`` by its pieces, and the least ``variety`` of any of its windows."""
+    for whole in batches:
+        for batch in pa.Table.from_batches([whole]).to_batches(256):
+            tokens, lengths = _shingles([np.frombuffer(own, np.uint32) for own in batch["words"].to_pylist()], rules)
+            offsets, pieces = offsets_of(lengths), batch["pieces"].flatten()
+            owner = batch["pieces"].value_parent_indices().to_numpy()
+            first, last = (pieces.field(bound).to_numpy() % BLOCK for bound in ("first", "last"))
+            held = np.zeros(len(tokens), bool)
+            held[ranges(offsets[owner] + first, last - first + rules.width)] = True
+            starts, block_of = ranges(offsets[owner] + first, last - first + 1), owners_of(lengths)
+            variety = np.full(len(lengths), rules.width)
+            np.minimum.at(variety, block_of[starts], distinct_per_window(tokens[:, None], rules.width)[starts])
+            bounds = offsets_of(held)[offsets].astype(np.int32)
+            yield (
+                batch.append_column("variety", pa.array(variety))
+                .append_column("held", pa.ListArray.from_arrays(bounds, ranges(0, lengths)[held].astype(np.int32)))
+                .append_column("shingles", pa.ListArray.from_arrays(bounds, tokens[held].view(np.int64)))
+            )
+
+
+def _hopeful_pieces(row: dict, rules: RepeatRules) -> Iterator[tuple]:
+    """Narrow a block's open pieces to the windows that borrow enough shingles to match, and would cut more by it.
+
+    A partner must hold so many of them, and so cannot be older than the ``earliest`` id by which all have appeared.
+    """
+    origin, width, threshold = row["block"] * BLOCK, rules.width, rules.similarity
+    tokens = run_hashes(np.frombuffer(row["words"], np.uint32), rules.shingle_words)
+    sources, uncut = np.full(len(tokens), _NO_SOURCE), np.ones(len(tokens) + rules.shingle_words, bool)
+    sources[row["places"]] = row["sources"]
+    for span in row["spans"] or []:
+        uncut[max(span["start_word"] - origin, 0) : span["end_word"] - origin] = False
+    borrowed, uncut = np.flatnonzero(sources < _NO_SOURCE), offsets_of(uncut)
+    starts = np.arange(len(tokens) - width + 1)
+    before, through = np.searchsorted(borrowed, starts), np.searchsorted(borrowed, starts + width)
+    low, high = borrowed.take(before, mode="clip"), borrowed[through - 1]
+    adds = (through > before) & (uncut[high + rules.shingle_words] > uncut[low])
+    if not adds.any():
+        return
+    distinct = distinct_per_window(tokens[:, None], width)[starts]
+    hopeful = starts[adds & ((through - before) / distinct >= threshold)]
+    for piece in row["pieces"] if len(hopeful) else []:
+        own = hopeful[(piece["first"] <= origin + hopeful) & (origin + hopeful <= piece["last"])]
+        sizes = distinct[own] + np.maximum(piece["variety"], threshold * distinct[own])
+        needed = np.ceil(sizes * threshold / (1 + threshold) - 1e-9).astype(int)
+        earliest = np.sort(sliding_window_view(sources, width)[own])[np.arange(len(own)), needed - 1]
+        if len(own := own[earliest < _NO_SOURCE]):
+            bounds = origin + np.array([own[0], own[-1], low[own[0]], high[own[-1]]])
+            place = row["doc_id"], row["text_hash"], row["block"], piece["signature"], piece["centre"]
+            yield *place, *bounds, earliest.min()
+
+
+def _seeker_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in pa.Table.from_batches([whole]).to_batches(256):
+            if found := [piece for row in batch.to_pylist() for piece in _hopeful_pieces(row, rules)]:
+                yield pa.record_batch(list(np.array(found, np.int64).T.copy()), _SEEKER)
+
+
+def _holders(
+    texts: DataFrame, shared: DataFrame, covered: DataFrame, blocks: DataFrame, rules: RepeatRules, keep: Keep
+) -> DataFrame:
+    """The blocks that hold a signature of an uncovered window, each with those ``pieces`` of its compact windows."""
+    place = ["doc_id", "block"]
+    pieces = _cut_at_blocks(shared, "block")
+    hits = pieces.where("doc_id > source_id").join(blocks.select(*place, "text_hash"), place, "left")
+    hits = hits.withColumns({"low": F.col("first"), "high": F.col("last") + rules.width - 1})
+    sought = keep(_uncovered(hits, covered, rules).groupBy("signature").agg(F.max("doc_id").alias("latest")))
+    piece = F.struct("signature", "centre", "first", "last", F.expr("doc_id > source_id").alias("open"))
+    held = pieces.join(sought, "signature").where("doc_id <= latest")
+    held = keep(held.groupBy(place).agg(F.collect_set(piece).alias("pieces")))
+    # Rows that share an id share their pieces, some of which may lie beyond the end of the shorter text.
+    starts = F.length("words") / _WORD_BYTES - rules.min_words + 1
+    rows = _word_blocks(texts, held, rules, keep).join(held, place)
+    rows = rows.withColumn("pieces", F.filter("pieces", lambda own: own["last"] % BLOCK < starts))
+    schema = f"{rows.schema.toDDL()}, variety long, held array<int>, shingles array<long>"
+    return rows.mapInArrow(partial(_held_shingles, rules=rules), schema)
+
+
+def _seekers(holders: DataFrame, covered: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
+    """The pieces that some earlier holder may match. Boilerplate among words of a text's own ends here, unpaired."""
+    place = ["doc_id", "text_hash", "block"]
+    shingles = holders.select(*place, F.inline(F.arrays_zip("held", "shingles")).alias("at", "shingle"))
+    firsts = shingles.groupBy("shingle").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+    borrowed = (
+        shingles.join(keep(firsts.where("source_id < latest").drop("latest")), "shingle")
+        .where("source_id < doc_id")
+        .groupBy(place)
+        .agg(F.collect_list(F.struct("at", "source_id")).alias("loans"))
+        .selectExpr(*place, "loans.at AS places", "loans.source_id AS sources")
+    )
+    pieces = holders.select(*place, "variety", F.inline("pieces"))
+    varieties = pieces.groupBy("signature").agg(F.min("variety").alias("variety"))
+    return (
+        pieces.where("open")
+        .drop("variety")
+        .join(varieties, "signature")
+        .groupBy(place)
+        .agg(F.collect_set(F.struct("signature", "centre", "first", "last", "variety")).alias("pieces"))
+        .join(borrowed, place)
+        .join(holders.select(*place, "words"), place)
+        .join(covered, place, "left")
+        .mapInArrow(partial(_seeker_batches, rules=rules), ", ".join(f"{name} long" for name in _SEEKER))
+    )
+
+
+def _queues(holders: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Give the holders of each signature a ``turn``, oldest first, and each seeker its turns ``next`` to ``stop``.
+
+    Of the holders whose windows have the same words, the oldest stands for all.
+    """
+    words = _words_from(F.col("first"), F.col("last") - F.col("first") + rules.min_words)
+    distinct = (
+        holders.select("doc_id", "words", F.inline("pieces"))
+        .join(seekers, "signature", "left_semi")
+        .groupBy("signature", F.xxhash64(words, F.col("centre") - F.col("first")))
+        .agg(F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("centre").alias("anchor"))).alias("oldest"))
+        .select("signature", "oldest.*")
+    )
+    ends = F.explode(F.array("earliest", "doc_id")).alias("source_id")
+    marks = seekers.select("signature", ends, F.struct(*_SEEKER).alias("seeker"))
+    so_far = Window.partitionBy("signature").orderBy("source_id", "anchor").rowsBetween(Window.unboundedPreceding, 0)
+    lined_up = keep(distinct.unionByName(marks, True).withColumn("turn", F.count("anchor").over(so_far)))
+    turns = (F.min("turn") + 1).alias("next"), F.max("turn").alias("stop")
+    waiting = lined_up.where("anchor IS NULL").groupBy("seeker").agg(*turns).select("seeker.*", "next", "stop")
+    return lined_up.where("anchor IS NOT NULL").drop("seeker"), keep(waiting.where("next <= stop"))
+
+
+def _with_later_holders(
+    found: DataFrame, texts: DataFrame, shared: DataFrame, blocks: DataFrame, rules: RepeatRules, keep: Keep
+) -> DataFrame:
+    """Add the matches with further holders. A window goes on until all it could cut is cut, or no holder is left."""
+    covered = keep(_covered_by_block(found, rules))
+    holders = keep(_holders(texts, shared, covered, blocks, rules, keep))
+    queues, seekers = _queues(holders, keep(_seekers(holders, covered, rules, keep)), rules, keep)
+    if seekers.isEmpty():
+        return found
+    reach = queues.selectExpr("source_id", f"greatest(anchor - {rules.width - 1}, 0) AS first", "anchor AS last")
+    wanted = seekers.select("doc_id", "block").union(_cut_at_blocks(reach, "block").select("source_id", "block"))
+    blocks, count = keep(_word_blocks(texts, wanted, rules, keep)), _GROWTH
+    while not seekers.isEmpty():
+        turns = F.explode(F.sequence("next", F.least("stop", F.col("next") + count - 1)))
+        aligned = seekers.withColumn("turn", turns).join(queues, ["signature", "turn"])
+        verified = _verified(_runs(aligned.withColumn("shift", F.expr("anchor - centre"))), blocks, rules)
+        matches = verified.groupBy("doc_id", "text_hash", "low", "high").agg(F.min("source_id").alias("source_id"))
+        found = found.unionByName(keep(matches))
+        seekers = seekers.withColumn("next", F.col("next") + count).where("next <= stop")
+        covered = _covered_by_block(found.join(seekers, "doc_id", "left_semi"), rules)
+        seekers, count = keep(_uncovered(seekers, covered, rules).drop("spans")), count * _GROWTH
+    return found
+
+
+def _joined(matches: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Join the matches that overlap or touch. A text's length bounds each group."""
     in_order = Window.partitionBy("doc_id", "text_hash").orderBy("low", "high")
     end = F.col("high") + rules.shingle_words
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -248,10 +435,14 @@ def _merged(matches: DataFrame, rules: RepeatRules) -> DataFrame:
         .withColumn("start_word", F.max("opening").over(in_order).cast("int"))
         .groupBy("doc_id", "text_hash", "start_word")
         .agg(F.max(end).cast("int").alias("end_word"), F.min("source_id").alias("source_id"))
-        .where(F.col("end_word") - F.col("start_word") >= rules.min_words)
     )
 
 
+def _merged(matches: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The joined matches that are long enough to be passages."""
+    return _joined(matches, rules).where(F.col("end_word") - F.col("start_word") >= rules.min_words)
+
+
 def repeated_passages(
     documents: DataFrame, rules: RepeatRules = RepeatRules(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -274,8 +465,8 @@ def repeated_passages(
         blocks = keep(_word_blocks(texts, wanted.union(suspects.select("doc_id", "block")), rules, keep))
         verified = keep(_verified(candidates, blocks, rules))
         remainder = _exact_remainder(suspects, verified, blocks, rules, keep)
-        columns = ["doc_id", "text_hash", "source_id", "low", "high"]
-        return materialize(_merged(verified.select(columns).union(remainder.select(columns)), rules))
+        found = verified.select(_FOUND).union(keep(remainder.select(_FOUND)))
+        return materialize(_merged(_with_later_holders(found, texts, shared, blocks, rules, keep), rules))
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -87,6 +87,26 @@ def test_recall_of_near_repeats_that_hold_no_exact_one(spark):
     assert len(_covered(passages)) >= 0.9 * 90 * 70
 
 
+def test_near_copies_are_found_behind_many_fragments(spark):
+    passages = [words(n, 70) for n in range(8)]
+    quotes = [(n, at) for n in range(8) for at in range(31)]
+    texts = [words(f"a{n} {at}", 30) + passages[n][at : at + 40] + words(f"b{n} {at}", 30) for n, at in quotes]
+    texts += [words(100 + n, 230) + passage + words(200 + n, 20) for n, passage in enumerate(passages)]
+    texts += [words(300 + n, 30 * n) + own[:35] + ["changed"] + own[36:] for n, own in enumerate(passages)]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {(row.doc_id, row.source_id) for row in found} == {(256 + n, 248 + n) for n in range(8)}
+    assert _covered(found) <= {(256 + n, 30 * n + at) for n in range(8) for at in range(70)}
+    assert len(_covered(found)) >= 0.95 * 8 * 70
+
+
+def test_boilerplate_that_is_too_short_to_match_is_not_compared_in_pairs(spark, monkeypatch):
+    sought, queues = [], substring_dedup._queues
+    monkeypatch.setattr(substring_dedup, "_queues", lambda *args: sought.append(args[1].count()) or queues(*args))
+    texts = [f"{prose(n, 30)} before{n} {prose('boilerplate', 44)} after{n} {prose(500 + n, 30)}" for n in range(200)]
+    assert repeated_passages(documents(spark, enumerate(texts))).count() == 0
+    assert sought == [0]
+
+
 def test_cutting_odd_rows(spark):
     passage, long_text = prose(1, 60), prose(2, 100_000)
     kept = [(1, f"first {passage}"), (2, None), (3, ""), (None, passage), (4, f"{prose(3, 60)} " * 3)]
