@@ -7,7 +7,7 @@ consistently: where the item repeats a value the document must repeat one, and t
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize
@@ -31,7 +31,7 @@ _OPENERS = """after an and as at but by calculate compute each every find for fr
 _UNSPACED = r"\x{3040}-\x{9FFF}"
 _TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°{_UNSPACED}]"
 _FILTER_WORDS = 1 << 20
-# A window that occurs more often than this in the benchmark is a stock phrase. It shapes the work, never the result.
+# A window that occurs more often than this in the benchmark is a stock phrase.
 _STOCK_OCCURRENCES = 16
 
 
@@ -44,7 +44,8 @@ class LeakRules:
     min_item_tokens: int = 4
     """Items with fewer tokens are common phrases, and match nothing."""
     min_fixed_tokens: int = 4
-    """A window with fewer words outside its slots says too little as a template, and must match in its values."""
+    """A window with fewer words outside its slots says too little as a template. It must line up with a telling
+    one, which is widened if need be, or match in its values."""
     min_tokens: int = 13
     """So many matched tokens of an item are a leak, however long the item is."""
     min_coverage: float = 0.8
@@ -76,12 +77,33 @@ def with_template(rows: DataFrame) -> DataFrame:
     )
 
 
-def _windows(templates: DataFrame, widths: Column) -> DataFrame:
-    """Every window of the given widths, with its ``start``, its own ``values`` and ``template``, and a ``hash``."""
-    last = F.size("template") - F.col("width") + 1
+def _span(width: Column, first: Column, last: Column) -> Column:
+    return F.struct(width.alias("width"), first.alias("first"), last.alias("last"))
+
+
+def _widened_spans(rules: LeakRules) -> Column:
+    """From each plain word, the stretch that holds enough of them to be telling, where a window is too narrow."""
+    further = max(rules.min_fixed_tokens - 1, 0)
+
+    def spans(plain: Column) -> Column:
+        def width(n: Column) -> Column:
+            return F.get(plain, n + further) - F.get(plain, n) + 1
+
+        sparse = F.filter(F.sequence(F.lit(0), F.size(plain)), lambda n: width(n) > rules.window)
+        return F.transform(sparse, lambda n: _span(width(n), F.get(plain, n), F.get(plain, n)))
+
+    places = F.transform("template", lambda token, n: F.when(~token.isin(NUMBER, NAME, UNIT), n + 1))
+    # As the argument of a function, the places are listed only once.
+    return F.transform(F.array(F.array_compact(places)), spans)[0]
+
+
+def _windows(templates: DataFrame, widths: Column, rules: LeakRules) -> DataFrame:
+    """The windows of the given widths and the widened ones, with ``start``, ``values``, ``template`` and ``hash``."""
+    sliding = F.transform(widths, lambda width: _span(width, F.lit(1), F.size("template") - width + 1))
     return (
-        templates.withColumn("width", F.explode(widths))
-        .withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
+        templates.select("*", F.inline(F.concat(sliding, _widened_spans(rules))))
+        .withColumn("start", F.explode(F.when(F.col("last") >= F.col("first"), F.sequence("first", "last"))))
+        .drop("first", "last")
         .withColumns({name: F.slice(name, F.col("start"), F.col("width")) for name in ("values", "template")})
         .withColumn("hash", F.xxhash64("template"))
     )
@@ -103,7 +125,7 @@ def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
     spelled = items.distinct().select("item_id", F.explode(forms).alias("text")).withColumn("form", F.xxhash64("text"))
     templates = with_template(spelled).withColumn("item_tokens", F.size("template"))
     templates = templates.where(F.col("item_tokens") >= max(1, rules.min_item_tokens))
-    windows = _keyed(_windows(templates, F.array(F.least("item_tokens", F.lit(rules.window)))), rules)
+    windows = _keyed(_windows(templates, F.array(F.least("item_tokens", F.lit(rules.window))), rules), rules)
     return windows.withColumnsRenamed({"start": "item_start", "values": "item_values", "template": "item_template"})
 
 
@@ -126,11 +148,21 @@ def _tokens_in(positions: Column | str) -> Column:
 
 
 def _stock_phrases(item_windows: DataFrame, rules: LeakRules) -> DataFrame:
-    """``item_id`` and ``key`` of the windows that many items have, where all those of an item are too few to leak."""
+    """``item_id`` and ``key`` of the windows that many items have, where all those of an item are too few to leak.
+
+    The windows full of slots that continue such a phrase count with it, since they need no other window to match.
+    """
     common = item_windows.groupBy("key").count().where(F.col("count") > _STOCK_OCCURRENCES)
     covered = _tokens_in(F.sequence("item_start", F.col("item_start") + F.col("width") - 1))
+    stock = F.col("count").isNotNull()
+    own = F.col("telling") & ~stock & (F.col("width") <= rules.window)
+    in_order = Window.partitionBy("item_id", "form").orderBy("item_start")
     return (
-        item_windows.join(common, "key", "left_semi")
+        item_windows.join(common, "key", "left")
+        .withColumn("run", F.count_if(own).over(in_order))
+        .withColumn("continues", F.bool_or(stock).over(Window.partitionBy("item_id", "form", "run")))
+        .where(stock | (F.col("continues") & ~F.col("telling")))
+        .withColumn("key", F.when(stock, F.col("key")))
         .groupBy("item_id")
         .agg(F.collect_set("key").alias("keys"), rules.suffices(covered, F.min("item_tokens")).alias("enough"))
         .where("NOT enough")
@@ -142,19 +174,29 @@ def window_hits(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
     """The equal windows of ``doc_id`` and ``item_id`` that may add up to a leak. Both tables have a ``text``.
 
     A stock phrase would pair all documents that use it with all items that do. It is therefore looked up only for
-    the pairs that share another window, since no other pair can reach a leak.
+    the pairs that share another window, since no other pair can reach a leak. Likewise, a window full of slots is
+    looked up by its template wherever it lines up with a hit. A row of other numbers elsewhere in the text is no copy.
     """
     item_windows = materialize(_item_windows(items, rules))
     widths = [row.width for row in item_windows.select("width").distinct().collect()] or [rules.window]
-    alike = _possible_hits(_windows(with_template(texts), F.lit(widths)), item_windows, "hash")
-    found = _possible_hits(_keyed(alike, rules), item_windows, "key")
-    found = materialize(found.select("doc_id", "key", "start", "template", "values"))
+    alike = _possible_hits(_windows(with_template(texts), F.lit(widths), rules), item_windows, "hash")
+    alike = materialize(_keyed(alike, rules).select("doc_id", "key", "telling", "start", "template", "values"))
+    found = _possible_hits(alike.drop("telling"), item_windows, "key")
     phrases = materialize(_stock_phrases(item_windows, rules))
     stock, others = (item_windows.join(phrases, ["item_id", "key"], how) for how in ("left_semi", "left_anti"))
     direct = found.join(others, "key")
     suspected = direct.select("doc_id", "item_id").distinct().join(stock, "item_id")
     hits = direct.unionByName(found.join(suspected, ["doc_id", "key"]))
-    return hits.where("template = item_template AND (telling OR `values` = item_values)")
+    hits = materialize(hits.where("template = item_template AND (telling OR `values` = item_values)"))
+    refilled = (
+        hits.selectExpr("doc_id", "form", "start - item_start AS offset")
+        .distinct()
+        .join(item_windows.where("NOT telling"), "form")
+        .withColumn("start", F.col("item_start") + F.col("offset"))
+        .join(alike.where("NOT telling").drop("key", "telling"), ["doc_id", "start"])
+        .where("template = item_template AND `values` != item_values")
+    )
+    return hits.unionByName(refilled.drop("offset"))
 
 
 def _consistency(slots: Column) -> Column:

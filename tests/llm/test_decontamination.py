@@ -75,6 +75,35 @@ def test_a_template_that_many_items_fill_leaks_them_all(spark):
     assert {row.item_id: row.coverage for row in leaks.collect()} == dict.fromkeys(range(40), 1.0)
 
 
+def test_questions_full_of_slots_leak_with_other_values(spark):
+    # The questions are made up for the test. No eight tokens of the last hold four plain words.
+    money = "{} has {} dollars, {} has {} dollars and {} has {} dollars. Who has most?"
+    mean = "What is the mean of {}, {}, {}, {}, {}, {} and {}?"
+    sparse = "add {} km {} km plus {} km {} km minus {} km {} km times {}"
+    items = [money.format("Tom", 3, "Ann", 5, "Bob", 7), mean.format(*range(7)), sparse.format(*range(7))]
+    texts = [money.format("Li", 4, "Zoe", 9, "Kim", 2), mean.format(*range(10, 17)), sparse.format(*range(10, 17))]
+    texts.append(money.format("Li", 4, "Li", 9, "Li", 2))
+    table = documents(spark, [(n, f"{prose(n, 20)} {text} {prose(9, 20)}") for n, text in enumerate(texts)])
+    leaks = find_leaks(table, spark.createDataFrame(list(zip([0, None, 2], items)), ITEMS)).collect()
+    assert {(row.doc_id, row.item_id, row.coverage, row.verbatim) for row in leaks} == {
+        (0, 0, 1.0, False),
+        (1, None, 1.0, False),
+        (2, 2, 1.0, False),
+    }
+
+
+def test_numbers_count_where_they_continue_a_stock_phrase_and_not_elsewhere(spark):
+    def row_from(start):
+        return " ".join(map(str, range(start, start + 20)))
+
+    items = [(n, f"what is the mean of {row_from(100 * n)}") for n in range(20)]
+    texts = [items[3][1], f"what is the mean of 7 5 3 {prose(1, 30)} {row_from(9000)}"]
+    leaks = find_leaks(documents(spark, enumerate(texts)), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(row.doc_id, row.item_id, row.coverage, row.verbatim) for row in leaks} == {
+        (0, n, 1.0, n == 3) for n in range(20)
+    }
+
+
 def test_odd_rows_and_items(spark):
     short, sums = "which river flows past Vienna", "add 1 2 3 4 5 6 7 8 9"
     benchmark = spark.createDataFrame([(1, short), (1, short), (None, sums), (2, None), (3, ""), (4, "yes")], ITEMS)
