@@ -109,3 +109,37 @@ def similar_windows(own: np.ndarray, other: np.ndarray, lengths: np.ndarray, wid
     shared_at, origin = np.flatnonzero(shared), first - position[first]
     low, high = shared_at[np.searchsorted(shared_at, first)], shared_at[np.searchsorted(shared_at, last + width) - 1]
     return Matches(pair[first], first - origin, last - origin, low - origin, high - origin, identical[first])
+
+
+def similar_stretches(
+    own: np.ndarray, lengths: np.ndarray, other: np.ndarray, other_lengths: np.ndarray, width: int, threshold: float
+) -> Matches:
+    """In pairs of token sequences, the stretches of ``width`` tokens or more that are similar as a whole.
+
+    An edit weighs less in a long stretch than in any window around it. A stretch leads from one run of shared tokens
+    to a later one. Counts of tokens single out the likely ones, and their sets then decide.
+    """
+    pair, position = owners_of(lengths), ranges(0, lengths)
+    own, other = own + pair, np.append(other + owners_of(other_lengths), 0)
+    partner = np.minimum(offsets_of(other_lengths)[pair] + position, len(other) - 1)
+    moved, order = np.flatnonzero(other[partner] != own), np.argsort(other)
+    partner[moved] = order.take(np.searchsorted(other[order], own[moved]), mode="clip")
+    shared = other[partner] == own
+    follows = shared & np.roll(shared, 1) & (position > 0) & (partner == np.roll(partner, 1) + 1)
+    starts, ends = np.flatnonzero(shared & ~follows), np.flatnonzero(shared & ~np.roll(follows, -1))
+    after = np.searchsorted(pair[starts], pair[starts], "right")
+    later = after - np.arange(len(starts)) - 1
+    low, high = np.repeat(starts, later), ends[np.repeat(after - 1, later) - ranges(0, later)]
+    counts, size = offsets_of(shared), high - low + 1
+    common, other_size = counts[high + 1] - counts[low], partner[high] - partner[low] + 1
+    likely = (size >= width) & (other_size > 0) & (common >= threshold * (size + other_size - common) - 1e-9)
+    found, reached = [], -1
+    for start, end in zip(low[likely].tolist(), high[likely].tolist()):
+        if end > reached:
+            left, right = set(own[start : end + 1].tolist()), set(other[partner[start] : partner[end] + 1].tolist())
+            if len(left & right) / len(left | right) >= threshold:
+                found.append((start, end))
+                reached = end
+    low, high = np.array(found, np.int64).reshape(-1, 2).T
+    first, last = position[low], position[high]
+    return Matches(pair[low], first, last - width + 1, first, last, np.zeros(len(low), bool))

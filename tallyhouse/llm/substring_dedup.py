@@ -8,7 +8,8 @@ After Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023. Toke
 3. Each group meets the earliest document with the same signature. A passage that a million documents share thus
    gives a million hits, not their square.
 4. A second interval join keeps the windows on which enough bands point to the same document.
-5. The Jaccard similarity of every such window is verified on the shingles themselves.
+5. The Jaccard similarity of every such window is verified on the shingles themselves, and so is that of the longer
+   stretches around it.
 
 The earliest holder of a signature may hold only a fragment of a passage. So windows that share all their signatures
 and still have no identical partner are checked against each other by content. No exact repeat is missed. Windows
@@ -32,6 +33,7 @@ from tallyhouse.llm.compact_windows import (
     compact_windows,
     distinct_per_window,
     join_windows,
+    similar_stretches,
     similar_windows,
     word_hashes,
 )
@@ -57,7 +59,7 @@ class RepeatRules:
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    """The least Jaccard similarity between the shingles of two windows of ``min_words`` words."""
+    """The least Jaccard similarity between the shingles of two stretches of ``min_words`` words or more."""
     bands: int = 3
     hashes_per_band: int = 2
     min_bands: int = 1
@@ -165,20 +167,24 @@ def _suspects(shared: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _block_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
-    pieces = []
+    pieces, leads, trails, margin = [], [], [], rules.min_words
     for text, blocks in zip(batch["text"].to_pylist(), batch["blocks"].to_pylist()):
         words = word_hashes(text)
-        pieces += [words[block * BLOCK : (block + 1) * BLOCK + rules.min_words - 1].tobytes() for block in blocks]
+        for block in blocks:
+            start, end = block * BLOCK, (block + 1) * BLOCK + rules.min_words - 1
+            leads.append(words[max(start - margin, 0) : start].tobytes())
+            pieces.append(words[start:end].tobytes())
+            trails.append(words[end : end + margin].tobytes())
     owners = batch["blocks"].value_parent_indices()
     carried = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
-    return carried | {"block": batch["blocks"].flatten(), "words": pieces}
+    return carried | {"block": batch["blocks"].flatten(), "words": pieces, "lead": leads, "trail": trails}
 
 
 def _word_blocks(texts: DataFrame, wanted: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
-    """The word hashes of all windows that start in the wanted blocks."""
+    """The word hashes of all windows that start in the wanted blocks, between a ``lead`` and a ``trail`` of more."""
     requests = keep(wanted.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
     asked = texts.join(requests.hint(join_hint(requests, 64 + 8 * F.size("blocks"))), "doc_id")
-    schema = "doc_id long, text_hash long, block long, words binary"
+    schema = "doc_id long, text_hash long, block long, words binary, lead binary, trail binary"
     return map_texts(asked.withColumn("text_hash", F.xxhash64("text")), partial(_block_rows, rules=rules), schema)
 
 
@@ -187,32 +193,49 @@ def _words_from(start: Column, count: Column | int) -> Column:
     return F.substring("words", offset.cast("int") + 1, size.cast("int"))
 
 
+def _words_around(side: str, start: Column, count: Column, rules: RepeatRules) -> dict[str, Column]:
+    """Some words with up to a window's length more on both sides, and at which of these they begin."""
+    at = (F.length("lead") / _WORD_BYTES + start % BLOCK).cast("int")
+    before = F.least(at, F.lit(rules.min_words))
+    size = (before + count + rules.min_words).cast("int") * _WORD_BYTES
+    words = F.substring(F.concat("lead", "words", "trail"), (at - before) * _WORD_BYTES + 1, size)
+    return {side: words, f"{side}_at": before}
+
+
 def _verify_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pa.Table.from_batches([whole]).to_batches(1024):
-            sides = batch["own"].to_pylist(), batch["other"].to_pylist()
-            sizes = [min(map(len, pair)) for pair in zip(*sides)]
+            first, count, own_at, other_at = (batch[n].to_numpy() for n in ("first", "count", "own_at", "other_at"))
+            leads = np.minimum(own_at, other_at)
+            sides = [
+                [np.frombuffer(words, np.uint32)[skip:] for words, skip in zip(batch[side].to_pylist(), at - leads)]
+                for side, at in (("own", own_at), ("other", other_at))
+            ]
+            ends = np.minimum(leads + count, [min(map(len, pair)) for pair in zip(*sides)])
             (own, lengths), (other, _) = (
-                _shingles([np.frombuffer(words[:size], np.uint32) for words, size in zip(side, sizes)], rules)
-                for side in sides
+                _shingles([words[lead:end] for words, lead, end in zip(side, leads, ends)], rules) for side in sides
+            )
+            windows = similar_windows(own.view(np.int64), other.view(np.int64), lengths, rules.width, rules.similarity)
+            (own, lengths), (other, other_lengths) = (_shingles(side, rules) for side in sides)
+            stretches = similar_stretches(
+                own.view(np.int64), lengths, other.view(np.int64), other_lengths, rules.width, rules.similarity
             )
-            found = similar_windows(own.view(np.int64), other.view(np.int64), lengths, rules.width, rules.similarity)
-            origin = batch["first"].to_numpy()[found.pair]
-            carried = {name: batch[name].take(found.pair) for name in ("doc_id", "text_hash", "source_id")}
-            places = {name: getattr(found, name) + origin for name in ("first", "last", "low", "high")}
-            yield pa.record_batch(carried | places | {"identical": found.identical})
+            for found, origin in ((windows, first), (stretches, first - leads)):
+                carried = {name: batch[name].take(found.pair) for name in ("doc_id", "text_hash", "source_id")}
+                places = {name: getattr(found, name) + origin[found.pair] for name in ("first", "last", "low", "high")}
+                yield pa.record_batch(carried | places | {"identical": found.identical})
 
 
 def _verified(candidates: DataFrame, blocks: DataFrame, rules: RepeatRules) -> DataFrame:
     count = F.col("last") - F.col("first") + rules.min_words
-    sources = blocks.select(F.col("doc_id").alias("source_id"), F.col("block").alias("source_block"), "words")
+    sources = blocks.selectExpr("doc_id AS source_id", "block AS source_block", "lead", "words", "trail")
     return (
         candidates.join(blocks, ["doc_id", "block"])
-        .withColumn("own", _words_from(F.col("first"), count))
-        .drop("words")
+        .withColumns(_words_around("own", F.col("first"), count, rules))
+        .drop("lead", "words", "trail")
         .join(sources, ["source_id", "source_block"])
-        .withColumn("other", _words_from(F.col("first") + F.col("shift"), count))
-        .select("doc_id", "text_hash", "source_id", "first", "own", "other")
+        .withColumns(_words_around("other", F.col("first") + F.col("shift"), count, rules))
+        .select("doc_id", "text_hash", "source_id", "first", count.alias("count"), "own", "own_at", "other", "other_at")
         .mapInArrow(partial(_verify_batches, rules=rules), _MATCHES)
     )
 
@@ -316,7 +339,9 @@ def _hopeful_pieces(row: dict, rules: RepeatRules) -> Iterator[tuple]:
     hopeful = starts[adds & ((through - before) / distinct >= threshold)]
     for piece in row["pieces"] if len(hopeful) else []:
         own = hopeful[(piece["first"] <= origin + hopeful) & (origin + hopeful <= piece["last"])]
-        sizes = distinct[own] + np.maximum(piece["variety"], threshold * distinct[own])
+        # A window that is borrowed at both ends may also match as part of a longer stretch, with fewer shingles.
+        variety = np.where(high[own] - low[own] + 1 == width, 0, piece["variety"])
+        sizes = distinct[own] + np.maximum(variety, threshold * distinct[own])
         needed = np.ceil(sizes * threshold / (1 + threshold) - 1e-9).astype(int)
         earliest = np.sort(sliding_window_view(sources, width)[own])[np.arange(len(own)), needed - 1]
         if len(own := own[earliest < _NO_SOURCE]):
@@ -346,7 +371,7 @@ def _holders(
     held = keep(held.groupBy(place).agg(F.collect_set(piece).alias("pieces")))
     # Rows that share an id share their pieces, some of which may lie beyond the end of the shorter text.
     starts = F.length("words") / _WORD_BYTES - rules.min_words + 1
-    rows = _word_blocks(texts, held, rules, keep).join(held, place)
+    rows = _word_blocks(texts, held, rules, keep).drop("lead", "trail").join(held, place)
     rows = rows.withColumn("pieces", F.filter("pieces", lambda own: own["last"] % BLOCK < starts))
     schema = f"{rows.schema.toDDL()}, variety long, held array<int>, shingles array<long>"
     return rows.mapInArrow(partial(_held_shingles, rules=rules), schema)

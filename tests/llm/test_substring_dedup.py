@@ -107,6 +107,19 @@ def test_boilerplate_that_is_too_short_to_match_is_not_compared_in_pairs(spark,
     assert sought == [0]
 
 
+def test_a_passage_that_is_similar_only_as_a_whole_is_cut(spark):
+    # Two changed words leave 70 of 82 shingles in 80 words, but 46 of 58 in 56 words and 40 of 52 in a window.
+    rows = [(-1 - at, f"{prose(900 + at, 30)} {' '.join(words(0, 80)[at : at + 40])}") for at in range(41)]
+    for n, (size, start) in enumerate([(80, 20), (80, 0), (80, 240), (58, 100), (90, 500), (56, 20)]):
+        passage = words(n, size)
+        edited = passage[: size // 2 - 1] + ["two", "changed"] + passage[size // 2 + 1 :]
+        rows.append((2 * n, " ".join(words(100 + n, 110 * n) + passage + words(200 + n, 9))))
+        rows.append((2 * n + 1, " ".join(words(300 + n, start) + edited + words(400 + n, 40))))
+    found = repeated_passages(documents(spark, rows)).collect()
+    expected = {(1, 20, 100), (3, 0, 80), (5, 240, 320), (7, 100, 158), (9, 500, 590)}
+    assert {(row.doc_id, row.start_word, row.end_word) for row in found} == expected
+
+
 def test_cutting_odd_rows(spark):
     passage, long_text = prose(1, 60), prose(2, 100_000)
     kept = [(1, f"first {passage}"), (2, None), (3, ""), (None, passage), (4, f"{prose(3, 60)} " * 3)]
