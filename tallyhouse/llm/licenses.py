@@ -7,6 +7,7 @@ A file that names no licence itself inherits that of the nearest directory above
 import json
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,27 +50,50 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 def _passages(files: DataFrame) -> DataFrame:
     """The lines to be matched, each under every ``passage`` that it belongs to.
 
-    A line with a cue is a passage by itself, and part of a header with the cued lines near it. In a licence file
-    every line, every paragraph and the whole text are passages. Such a file often cites other licences after naming
-    its own, so its earlier passages take ``precedence``.
+    Cues only locate a header. A cued line is a passage by itself, and so are all lines from the first to the last of
+    the cued lines near it. Uncued lines between and next to them may also be code or prose, so the header is tried
+    with and without these.
+
+    In a licence file every line, every paragraph and the whole text are passages. Such a file often cites other
+    licences after naming its own, so its earlier passages take ``precedence``.
     """
-    whole_file = F.col("is_license_file")
-    lines = files.select("file", whole_file, F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
-    cued = reduce(or_, (F.col("text").contains(cue) for cue in _CUES))
-    lines = lines.where(F.when(whole_file, F.col("text").rlike(r"\S")).otherwise(cued)).repartition("file").distinct()
-    in_order, gap = Window.partitionBy("file").orderBy("line"), F.when(whole_file, 1).otherwise(_HEADER_GAP_LINES)
-    opens = F.coalesce(F.col("line") - F.lag("line").over(in_order) > gap, F.lit(True))
-    lines = lines.withColumn("opening", F.when(opens, F.col("line")))
-    lines = lines.withColumn("block", F.max("opening").over(in_order))
-
-    def passage(extent: str, start: Column, place: Column) -> Column:
+    whole_file, line, first, last = (F.col(name) for name in ("is_license_file", "line", "first", "last"))
+    gap = F.when(whole_file, 1).otherwise(_HEADER_GAP_LINES)
+
+    def marked(text: Column) -> Column:
+        return F.when(whole_file, text.rlike(r"\S")).otherwise(reduce(or_, (text.contains(cue) for cue in _CUES)))
+
+    def edges(step: int) -> Column:
+        return F.filter("marks", lambda at, n: F.coalesce(F.abs(F.get("marks", n + step) - at) > gap, F.lit(True)))
+
+    def block(opening: Column, closing: Column) -> Column:
+        top = F.greatest(opening - gap + 1, F.lit(0))
+        around = F.slice("lines", top + 1, closing + gap - top)
+        return F.struct(opening.alias("first"), closing.alias("last"), top.alias("top"), around.alias("lines"))
+
+    lines = (
+        files.select("file", whole_file, F.split(F.lower("text"), "\n").alias("lines"))
+        .withColumn("marks", F.array_compact(F.transform("lines", lambda text, n: F.when(marked(text), n))))
+        .select("file", whole_file, F.inline(F.zip_with(edges(-1), edges(1), block)))
+        .select("file", whole_file, first, last, "top", F.posexplode("lines").alias("line", "text"))
+        .withColumn("line", F.col("top") + line)
+        .repartition("file")
+        .distinct()
+    )
+
+    def passage(start: Column, end: Column, place: Column = first) -> Column:
         precedence = F.when(whole_file, -place).otherwise(0)
-        return F.struct(F.lit(extent).alias("extent"), start.alias("start"), precedence.alias("precedence"))
+        return F.struct(start.alias("start"), end.alias("end"), precedence.alias("precedence"))
+
+    def extended(above: int, below: int) -> Column:
+        inside = line.between(first - above, last + below) & (gap > max(above, below))
+        return F.when(inside, passage(first - above, last + below))
 
     passages = F.array(
-        passage("line", F.col("line"), F.col("block")),
-        passage("block", F.col("block"), F.col("block")),
-        F.when(whole_file, passage("file", F.lit(0), F.lit(0))),
+        F.when(marked(F.col("text")) & (first < last), passage(line, line)),
+        F.when(~whole_file & marked(F.col("text")) & (first < last), passage(first, F.lit(-1))),
+        *(extended(*margins) for margins in product(range(_HEADER_GAP_LINES), repeat=2)),
+        F.when(whole_file, passage(F.lit(0), F.lit(-1), F.lit(0))),
     )
     return lines.select("file", "text", F.explode(F.array_compact(passages)).alias("passage"))
 

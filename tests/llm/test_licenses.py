@@ -25,6 +25,43 @@ GPL_HEADER = """/* This program is free software; you can redistribute it and/or
  * but WITHOUT ANY WARRANTY; without even the implied warranty of
  * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
  * GNU General Public License for more details. */"""
+BSD_HEADER = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# * Redistributions of source code must retain the above copyright
+# notice, this list of conditions and the following disclaimer.
+# * Redistributions in binary form must reproduce the above
+# copyright notice, this list of conditions and the following disclaimer
+# in the documentation and/or other materials provided with the
+# distribution.
+# * Neither the name of Example Widgets nor the names of its
+# contributors may be used to endorse or promote products derived from
+# this software without specific prior written permission."""
+BSD_DISCLAIMER = """#
+# THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+# "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+# LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+# A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+# OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+# SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+# LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+# DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+# THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+# (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+# OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ISC_HEADER = """# Permission to use, copy, modify, and/or distribute this software for any
+# purpose with or without fee is hereby granted, provided that the above
+# copyright notice and this permission notice appear in all copies.
+#
+# THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+# WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+# MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+# ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+# WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+# ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+# OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
 CITING_TEXT = """GNU LESSER GENERAL PUBLIC LICENSE
 Version 3, 29 June 2007, as amended
 
@@ -61,6 +98,23 @@ def test_files_take_their_own_licence_or_that_of_the_nearest_directory(spark):
     ]
 
 
+def test_headers_are_scored_with_their_lines_that_hold_no_cue(spark):
+    two_clauses = "\n".join(BSD_HEADER.splitlines()[:-3])
+    cases = [
+        (BSD_HEADER, "BSD-3-Clause"),
+        (MPL_HEADER, "MPL-2.0"),
+        (f"{prose(1, 200)}\n{MPL_HEADER}\n{prose(2, 200)}", "MPL-2.0"),
+        (f"# Copyright Example Widgets.\n# All rights reserved.\n#\n{BSD_HEADER}\n{BSD_DISCLAIMER}", "BSD-3-Clause"),
+        (f"{two_clauses}\n{BSD_DISCLAIMER}", "BSD-2-Clause"),
+        (ISC_HEADER, "ISC"),
+        (f"{GPL_HEADER}\n{prose(3, 200)}\nimport permissions", "GPL-2.0"),
+    ]
+    rows = [(n, "s", f"{n}.c", text) for n, (text, _) in enumerate(cases)]
+    found = by_id(scan_licenses(spark.createDataFrame(rows, FILES)))
+    assert [found[n].license for n in range(len(cases))] == [name for _, name in cases]
+    assert all(found[n].similarity > 0.9 for n in range(3))
+
+
 def test_similarities_equal_a_dense_computation(spark):
     def terms(text):
         return Counter(re.findall(r"\d+(?:\.\d+)*|[a-z][a-z\d]*", text.lower()))
