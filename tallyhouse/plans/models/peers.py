@@ -1,7 +1,8 @@
 """For each county, the counties whose weekly case rates ran most alike.
 
 k-means, fitted on a bounded sample, divides the curves into cells. Every county is a member of its nearest cell and
-searches the few nearest, so its work does not grow with the country. A crowded cell is searched in blocks.
+searches the few nearest, and then every other cell that could hold a nearer peer than those found. The result is
+therefore exact. A crowded cell is searched in blocks.
 """
 
 import math
@@ -21,6 +22,7 @@ from tallyhouse.plans.analytics.basis import read_counts, read_residents
 ship_with_tasks(__name__)
 
 _PEER = ["peer_statefips", "peer_countyfips"]
+_COUNTY_SCHEMA = "statefips string, countyfips string"
 _CELL_ROWS, _BLOCK_ROWS, _STRIP_ROWS = 256, 4096, 256
 _SAMPLED_PER_CELL, _ROUNDS = 8, 8
 
@@ -81,41 +83,75 @@ def _search_block(seekers: pa.Table, members: pa.Table, peers: int) -> pa.Table:
     return pa.table([*pairs, np.linalg.norm(points[own] - targets[other], axis=1)], [*COUNTY, *_PEER, "distance"])
 
 
-def nearest_curves(curves: DataFrame, peers: int = 5, probes: int = 12, sample_rows: int = 100_000) -> DataFrame:
-    """Each county's ``peers`` nearest other counties within its ``probes`` nearest cells, with the true distance."""
-    centres = _fit_cells(curves, sample_rows)
+def _cells_in_reach(point: np.ndarray, searched: list[int], reach: float, centres: np.ndarray) -> np.ndarray:
+    """The cells not yet ``searched`` that may have a member within ``reach`` of a point.
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _nearest(_matrix(batch["curve"]), centres, max(probes, peers + 1))
-            yield batch.append_column("cells", pa.array(list(cells)))
+    A cell's members lie beyond the plane halfway between its centre and that of the point's own cell.
+    """
+    squares = ((centres - point) ** 2).sum(axis=1)
+    apart = np.linalg.norm(centres - centres[searched[0]], axis=1)
+    possible = squares - squares[searched[0]] <= 2 * apart * reach + 1e-9 * squares
+    possible[searched] = False
+    return np.flatnonzero(possible)
+
+
+def _search_cells(indexed: DataFrame, members: DataFrame, peers: int) -> DataFrame:
+    """Each county's nearest other ``members`` in every block of its ``cells``."""
 
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block.filter(~pc.field("member")), block.filter(pc.field("member")), peers)
 
-    county = "statefips string, countyfips string"
-    indexed = materialize(curves.mapInArrow(assign, f"{county}, curve array<double>, cells array<bigint>"))
-    # Counties with one curve are equally good peers, so a few of them can stand for any number.
-    among_equals = F.row_number().over(Window.partitionBy("curve").orderBy(*COUNTY))
-    members = indexed.withColumn("place", among_equals).where(F.col("place") <= peers + 1)
-    members = members.select(*COUNTY, "curve", F.col("cells")[0].alias("cell"), F.lit(True).alias("member"))
     seekers = indexed.select(*COUNTY, "curve", F.explode("cells").alias("cell"), F.lit(False).alias("member"))
-    rows = materialize(members).union(seekers)
+    rows = members.union(seekers)
     sizes = lookup_side(rows.groupBy("cell", "member").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks")), 32)
     rows = rows.join(sizes, ["cell", "member"]).withColumn("block", F.pmod(F.xxhash64(*COUNTY), F.col("blocks")))
     partners = lookup_side(rows.selectExpr("cell", "NOT member AS member", "block AS partner").distinct(), 32)
-    by_distance = Window.partitionBy(COUNTY).orderBy("distance", *_PEER)
     return (
         rows.join(partners, ["cell", "member"])
         .withColumn("pair", F.expr("IF(member, array(block, partner), array(partner, block))"))
         .groupBy("cell", "pair")
-        .applyInArrow(search, f"{county}, peer_statefips string, peer_countyfips string, distance double")
+        .applyInArrow(search, f"{_COUNTY_SCHEMA}, peer_statefips string, peer_countyfips string, distance double")
         .where("statefips != peer_statefips OR countyfips != peer_countyfips")
-        .select(*COUNTY, F.row_number().over(by_distance).alias("peer_no"), *_PEER, "distance")
-        .where(F.col("peer_no") <= peers)
     )
 
 
+def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
+    peer_no = F.row_number().over(Window.partitionBy(COUNTY).orderBy("distance", *_PEER))
+    return pairs.select(*COUNTY, peer_no.alias("peer_no"), *_PEER, "distance").where(F.col("peer_no") <= peers)
+
+
+def nearest_curves(curves: DataFrame, peers: int = 5, probes: int = 12, sample_rows: int = 100_000) -> DataFrame:
+    """Each county's ``peers`` nearest other counties, with their distance. ``probes`` cells are searched first."""
+    centres = _fit_cells(curves, sample_rows)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = _nearest(_matrix(batch["curve"]), centres, max(probes, peers + 1))
+            yield batch.append_column("cells", pa.array(list(cells)))
+
+    def assign_further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(_matrix(batch["curve"]), batch["cells"].to_pylist(), batch["reach"].to_pylist())
+            cells = pa.array([_cells_in_reach(*row, centres) for row in rows], pa.list_(pa.int64()))
+            yield batch.select([*COUNTY, "curve"]).append_column("cells", cells)
+
+    schema = f"{_COUNTY_SCHEMA}, curve array<double>, cells array<bigint>"
+    indexed = materialize(curves.mapInArrow(assign, schema))
+    # Counties with one curve are equally good peers, so a few of them can stand for any number.
+    among_equals = F.row_number().over(Window.partitionBy("curve").orderBy(*COUNTY))
+    members = indexed.withColumn("place", among_equals).where(F.col("place") <= peers + 1)
+    members = members.select(*COUNTY, "curve", F.col("cells")[0].alias("cell"), F.lit(True).alias("member"))
+    members = materialize(members)
+    found = _ranked(_search_cells(indexed, members, peers), peers)
+    if centres is None or len(centres) <= probes:
+        return found
+    found = materialize(found)
+    last = found.where(F.col("peer_no") == peers).select(*COUNTY, F.col("distance").alias("reach"))
+    reaching = indexed.join(last, COUNTY, "left").fillna(math.inf, ["reach"])
+    further = _search_cells(materialize(reaching.mapInArrow(assign_further, schema)), members, peers)
+    return _ranked(found.drop("peer_no").unionByName(further), peers)
+
+
 def peer_counties(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:
     """Find for each county the counties, anywhere in the country, whose weekly case rates ran most alike."""
     return nearest_curves(rate_curves(read_counts(spark, data_dir, "cases"), read_residents(spark, data_dir)), peers)

@@ -247,6 +247,16 @@ def test_peers_are_the_nearest_counties(spark, data_dir, database):
     assert not curves or _share_of_near_peers(curves, jobs.peer_counties(spark, data_dir).collect(), 5) == 1
 
 
+def test_peers_beyond_the_nearest_cells_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(peers, "_CELL_ROWS", 10)
+    points = np.random.default_rng(5).standard_normal((1000, 12))
+    table = pd.DataFrame({"statefips": "01", "countyfips": np.arange(1000).astype(str), "curve": points.tolist()})
+    rows = peers.nearest_curves(spark.createDataFrame(table)).collect()
+    nearest = np.linalg.norm(points[:, None] - points, axis=2).argsort()[:, 1:6]
+    expected = {(own, other) for own, others in enumerate(nearest.tolist()) for other in others}
+    assert len({(int(row.countyfips), int(row.peer_countyfips)) for row in rows} & expected) == len(rows) == 5000
+
+
 def test_peers_among_many_cells_crowded_blocks_and_equal_curves(spark, monkeypatch):
     monkeypatch.setattr(peers, "_CELL_ROWS", 32)
     monkeypatch.setattr(peers, "_BLOCK_ROWS", 500)
