@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _MAX_ACTIONS = 32
+_BROADCAST_THRESHOLDS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 T = TypeVar("T")
 
@@ -63,6 +64,25 @@ def lookup_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return rows.hint(join_hint(rows, row_bytes))
 
 
+@contextmanager
+def hinted_broadcasts_only(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from choosing broadcasts for the actions of a block.
+
+    It goes by the size of files and of shuffles. Arrays of small numbers take many times that in the driver.
+    """
+    before = {key: spark.conf.get(key, None) for key in _BROADCAST_THRESHOLDS}
+    for key in before:
+        spark.conf.set(key, -1)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before any are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

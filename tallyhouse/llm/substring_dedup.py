@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import join_hint, materialize
+from tallyhouse.execution import hinted_broadcasts_only, join_hint, materialize
 from tallyhouse.llm.arrays import offsets_of, owners_of, ranges, run_hashes
 from tallyhouse.llm.compact_windows import (
     compact_windows,
@@ -50,6 +50,8 @@ _SEEKER = ["doc_id", "text_hash", "block", "signature", "centre", "first", "last
 _NO_SOURCE = np.iinfo(np.int64).max
 # Each pass tries this many times more holders than the one before. It shapes the work, and every holder has its turn.
 _GROWTH = 8
+# Documents share this many masks of wanted blocks, however many documents there are.
+_MASKS = 2**17
 
 
 @dataclass(frozen=True)
@@ -167,23 +169,33 @@ def _suspects(shared: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _block_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
-    pieces, leads, trails, margin = [], [], [], rules.min_words
-    for text, blocks in zip(batch["text"].to_pylist(), batch["blocks"].to_pylist()):
+    owners, blocks, pieces, leads, trails, margin = [], [], [], [], [], rules.min_words
+    requests = zip(*(batch[name].to_pylist() for name in ("text", "mask", "origin")))
+    for row, (text, mask, origin) in enumerate(requests):
         words = word_hashes(text)
-        for block in blocks:
-            start, end = block * BLOCK, (block + 1) * BLOCK + rules.min_words - 1
-            leads.append(words[max(start - margin, 0) : start].tobytes())
-            pieces.append(words[start:end].tobytes())
-            trails.append(words[end : end + margin].tobytes())
-    owners = batch["blocks"].value_parent_indices()
-    carried = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
-    return carried | {"block": batch["blocks"].flatten(), "words": pieces, "lead": leads, "trail": trails}
-
-
-def _word_blocks(texts: DataFrame, wanted: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
-    """The word hashes of all windows that start in the wanted blocks, between a ``lead`` and a ``trail`` of more."""
-    requests = keep(wanted.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
-    asked = texts.join(requests.hint(join_hint(requests, 64 + 8 * F.size("blocks"))), "doc_id")
+        for block in range((len(words) + margin) // BLOCK + 1):
+            if mask >> (block + origin) % 64 & 1:
+                start, end = block * BLOCK, (block + 1) * BLOCK + rules.min_words - 1
+                owners.append(row)
+                blocks.append(block)
+                leads.append(words[max(start - margin, 0) : start].tobytes())
+                pieces.append(words[start:end].tobytes())
+                trails.append(words[end : end + margin].tobytes())
+    carried = {name: batch[name].take(np.array(owners, np.int64)) for name in ("doc_id", "text_hash")}
+    return carried | {"block": blocks, "words": pieces, "lead": leads, "trail": trails}
+
+
+def _word_blocks(texts: DataFrame, wanted: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The word hashes of all windows that start in the wanted blocks, between a ``lead`` and a ``trail`` of more.
+
+    The wishes reach the texts as a bitmap of fixed size, so the texts are not shuffled and the driver holds no list.
+    A block that shares its bit with a wanted one comes too, and drops out of the joins that follow.
+    """
+    digest = F.xxhash64("doc_id")
+    place = {"slot": F.pmod(digest, _MASKS), "origin": F.shiftrightunsigned(digest, 58)}
+    mask = F.expr("bit_or(shiftleft(1L, int((block + origin) % 64))) AS mask")
+    masks = wanted.select("doc_id", "block").withColumns(place).groupBy("slot").agg(mask)
+    asked = texts.withColumns(place).join(F.broadcast(masks), "slot")
     schema = "doc_id long, text_hash long, block long, words binary, lead binary, trail binary"
     return map_texts(asked.withColumn("text_hash", F.xxhash64("text")), partial(_block_rows, rules=rules), schema)
 
@@ -357,21 +369,25 @@ def _seeker_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> It
                 yield pa.record_batch(list(np.array(found, np.int64).T.copy()), _SEEKER)
 
 
-def _holders(
-    texts: DataFrame, shared: DataFrame, covered: DataFrame, blocks: DataFrame, rules: RepeatRules, keep: Keep
-) -> DataFrame:
-    """The blocks that hold a signature of an uncovered window, each with those ``pieces`` of its compact windows."""
+def _sought(shared: DataFrame, covered: DataFrame, blocks: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The signatures of the uncovered windows, each with the ``latest`` document that has such a window."""
     place = ["doc_id", "block"]
-    pieces = _cut_at_blocks(shared, "block")
-    hits = pieces.where("doc_id > source_id").join(blocks.select(*place, "text_hash"), place, "left")
+    hits = _cut_at_blocks(shared, "block").where("doc_id > source_id")
+    hits = hits.join(blocks.select(*place, "text_hash"), place, "left")
     hits = hits.withColumns({"low": F.col("first"), "high": F.col("last") + rules.width - 1})
-    sought = keep(_uncovered(hits, covered, rules).groupBy("signature").agg(F.max("doc_id").alias("latest")))
+    return _uncovered(hits, covered, rules).groupBy("signature").agg(F.max("doc_id").alias("latest"))
+
+
+def _holders(texts: DataFrame, shared: DataFrame, sought: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
+    """The blocks that hold a sought signature, each with those ``pieces`` of its compact windows."""
+    place = ["doc_id", "block"]
+    pieces = _cut_at_blocks(shared, "block")
     piece = F.struct("signature", "centre", "first", "last", F.expr("doc_id > source_id").alias("open"))
     held = pieces.join(sought, "signature").where("doc_id <= latest")
     held = keep(held.groupBy(place).agg(F.collect_set(piece).alias("pieces")))
     # Rows that share an id share their pieces, some of which may lie beyond the end of the shorter text.
     starts = F.length("words") / _WORD_BYTES - rules.min_words + 1
-    rows = _word_blocks(texts, held, rules, keep).drop("lead", "trail").join(held, place)
+    rows = _word_blocks(texts, held, rules).drop("lead", "trail").join(held, place)
     rows = rows.withColumn("pieces", F.filter("pieces", lambda own: own["last"] % BLOCK < starts))
     schema = f"{rows.schema.toDDL()}, variety long, held array<int>, shingles array<long>"
     return rows.mapInArrow(partial(_held_shingles, rules=rules), schema)
@@ -427,17 +443,14 @@ def _queues(holders: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Ke
 
 
 def _with_later_holders(
-    found: DataFrame, texts: DataFrame, shared: DataFrame, blocks: DataFrame, rules: RepeatRules, keep: Keep
+    found: DataFrame, texts: DataFrame, queues: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Keep
 ) -> DataFrame:
     """Add the matches with further holders. A window goes on until all it could cut is cut, or no holder is left."""
-    covered = keep(_covered_by_block(found, rules))
-    holders = keep(_holders(texts, shared, covered, blocks, rules, keep))
-    queues, seekers = _queues(holders, keep(_seekers(holders, covered, rules, keep)), rules, keep)
     if seekers.isEmpty():
         return found
     reach = queues.selectExpr("source_id", f"greatest(anchor - {rules.width - 1}, 0) AS first", "anchor AS last")
     wanted = seekers.select("doc_id", "block").union(_cut_at_blocks(reach, "block").select("source_id", "block"))
-    blocks, count = keep(_word_blocks(texts, wanted, rules, keep)), _GROWTH
+    blocks, count = keep(_word_blocks(texts, wanted, rules)), _GROWTH
     while not seekers.isEmpty():
         turns = F.explode(F.sequence("next", F.least("stop", F.col("next") + count - 1)))
         aligned = seekers.withColumn("turn", turns).join(queues, ["signature", "turn"])
@@ -482,16 +495,23 @@ def repeated_passages(
     an empty result, and other columns are ignored.
     """
     texts = spread_texts(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
-    with workspace(documents.sparkSession) as keep:
-        with workspace(documents.sparkSession) as keep_briefly:
-            shared = keep(_shared_windows(texts, rules, keep_briefly))
-        candidates, suspects = keep(_candidates(shared, rules, keep)), keep(_suspects(shared, rules))
-        wanted = candidates.select("doc_id", "block").union(candidates.select("source_id", "source_block"))
-        blocks = keep(_word_blocks(texts, wanted.union(suspects.select("doc_id", "block")), rules, keep))
-        verified = keep(_verified(candidates, blocks, rules))
-        remainder = _exact_remainder(suspects, verified, blocks, rules, keep)
-        found = verified.select(_FOUND).union(keep(remainder.select(_FOUND)))
-        return materialize(_merged(_with_later_holders(found, texts, shared, blocks, rules, keep), rules))
+    spark = documents.sparkSession
+    with hinted_broadcasts_only(spark), workspace(spark) as keep:
+        with workspace(spark) as briefly:
+            shared = keep(_shared_windows(texts, rules, briefly))
+        with workspace(spark) as briefly:
+            candidates, suspects = briefly(_candidates(shared, rules, briefly)), briefly(_suspects(shared, rules))
+            wanted = candidates.select("doc_id", "block").union(candidates.select("source_id", "source_block"))
+            blocks = briefly(_word_blocks(texts, wanted.union(suspects.select("doc_id", "block")), rules))
+            verified = keep(_verified(candidates, blocks, rules))
+            remainder = _exact_remainder(suspects, verified, blocks, rules, briefly)
+            found = verified.select(_FOUND).union(keep(remainder.select(_FOUND)))
+            covered = keep(_covered_by_block(found, rules))
+            sought = keep(_sought(shared, covered, blocks, rules))
+        with workspace(spark) as briefly:
+            holders = briefly(_holders(texts, shared, sought, rules, briefly))
+            queues, seekers = _queues(holders, briefly(_seekers(holders, covered, rules, briefly)), rules, keep)
+        return materialize(_merged(_with_later_holders(found, texts, queues, seekers, rules, keep), rules))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -518,7 +538,7 @@ def cut_passages(
     """
     listed = F.array_sort(F.collect_list(F.struct("start_word", "end_word", "source_id")))
     by_text = materialize(passages.groupBy("doc_id", "text_hash").agg(listed.alias("spans")))
-    by_text = by_text.hint(join_hint(by_text, 64 + 40 * F.size("spans")))
+    by_text = by_text.hint(join_hint(by_text, 128 + 40 * F.size("spans")))
     rows = documents.drop("removed").select(
         F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash")
     )

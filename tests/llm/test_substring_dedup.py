@@ -1,13 +1,16 @@
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.llm import substring_dedup
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.compact_windows import compact_windows, join_windows, similar_windows
 from tallyhouse.llm.substring_dedup import cut_passages, repeated_passages
 from tests.llm.corpus import documents, prose, words
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("alphabet", [1, 3, 10**9])
@@ -137,3 +140,20 @@ def test_cutting_odd_rows(spark):
     assert [tuple(span) for row in result if row.doc_id == 5 for span in row.removed] == [(1, 61, 1)]
     assert {(row.spans, row.row, row.text_hash) for row in result} == {("spans", "row", "text_hash")}
     assert cut_passages(table.limit(0), repeated_passages(table.limit(0))).count() == 0
+
+
+def test_only_a_bitmap_of_fixed_size_is_broadcast_and_its_collisions_change_nothing(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(substring_dedup, "_MASKS", 1, raising=False)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    texts = [f"{prose(n, 40 * n)} before{n} {prose(100 + n % 2 * n, 60)} after{n}" for n in range(40)]
+    found = repeated_passages(documents(spark, enumerate(texts))).drop("text_hash").collect()
+    assert set(map(tuple, found)) == {(n, 40 * n + 1, 40 * n + 61, 0) for n in range(2, 40, 2)}
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"slot"}
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
