@@ -24,7 +24,7 @@ from tallyhouse.llm.training import Examples, Optimiser, Weights, score_texts, s
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 _RUN_CHARACTERS = 4
 _EMBEDDING, _UNITS = 8, 16
-_WINDOWS_PER_PASS, _WORDS_PER_PASS = 512, 20_000
+_WINDOWS_PER_PASS, _WORDS_PER_PASS, _TEXTS_PER_PASS = 512, 20_000, 250
 _PUNCTUATION = string.punctuation + "«»“”„‘’¡¿…–—"
 
 LABEL_NOISE = 0.02
@@ -146,25 +146,59 @@ class ToxicityModel:
         return gradients
 
 
+def _words_by_text(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+    """All words, and each text as their numbers. Splitting takes many times a text's size, so few are split at once."""
+    words, by_text = pa.array([], texts.type), []
+    for start in range(0, len(texts), _TEXTS_PER_PASS):
+        part = texts[start : start + _TEXTS_PER_PASS]
+        own, occurrences, rows = _words(part)
+        numbers, known = np.full(len(own) + 1, -1, np.int32), _rows_in(words, own)
+        numbers[known] = np.arange(len(words))
+        new = np.flatnonzero(numbers[:-1] < 0)
+        numbers[new] = len(words) + np.arange(len(new))
+        words = pa.concat_arrays([words, own.take(new)])
+        by_text += np.split(numbers[occurrences], np.searchsorted(rows, range(1, len(part))))
+    return words, by_text
+
+
+def _numbered_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams in order of appearance, those of the words as numbers, and how many each word has.
+
+    They are looked up in a sorted array, which takes a fraction of the memory of a hash table.
+    """
+    parts = [words[start : start + _WORDS_PER_PASS] for start in range(0, len(words) + 1, _WORDS_PER_PASS)]
+    grams, numbers, counts = np.empty(0, np.uint64), [], []
+    for hashes, own_counts in map(_grams, parts):
+        own, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        own_numbers, places = np.full(len(own), -1, np.int32), np.searchsorted(own, grams)
+        if len(own):
+            known = np.flatnonzero(own.take(places, mode="clip") == grams)
+            own_numbers[places[known]] = known
+        new = inverse[np.sort(first[own_numbers < 0])]
+        own_numbers[new] = len(grams) + np.arange(len(new))
+        grams = np.append(grams, own[new])
+        numbers.append(own_numbers[inverse])
+        counts.append(own_counts)
+    return grams, np.concatenate(numbers), np.concatenate(counts)
+
+
 def _features_by_text(examples: Examples) -> tuple[pa.Array, pa.Array, list[tuple[float, np.ndarray]]]:
     """All words, all n-grams, and the label and feature numbers of each text that is no near copy of an earlier one.
 
     N-grams are numbered after the words. Near copies would make every rare word of one text look like evidence.
     """
-    words, occurrences, rows = _words(examples.texts)
-    parts = (_grams(words[start : start + _WORDS_PER_PASS]) for start in range(0, len(words) + 1, _WORDS_PER_PASS))
-    hashes, gram_counts = map(np.concatenate, zip(*parts))
-    grams = pa.array(hashes).dictionary_encode()
-    gram_features, gram_offsets = grams.indices.to_numpy() + len(words), offsets_of(gram_counts)
+    words, by_text = _words_by_text(examples.texts)
+    grams, gram_features, gram_counts = _numbered_grams(words)
+    gram_features += len(words)
+    gram_offsets = offsets_of(gram_counts)
     texts, sketched = [], set()
-    by_text = np.split(occurrences, np.searchsorted(rows, range(1, len(examples.texts))))
     for label, text in zip(examples.labels, by_text):
         sketch = set(np.sort(mix(run_hashes(mix(text.astype(np.uint64)), 3)))[:_SKETCH_HASHES].tolist())
         if 2 * len(sketch & sketched) < _SKETCH_HASHES:
             own = np.unique(text)
             texts.append((label, np.union1d(own, gram_features[ranges(gram_offsets[own], gram_counts[own])])))
         sketched |= sketch
-    return words, grams.dictionary, texts
+    return words, pa.array(grams), texts
 
 
 def _holders(texts: list[np.ndarray], features: int) -> np.ndarray:

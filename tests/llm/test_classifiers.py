@@ -127,3 +127,19 @@ def test_the_sample_is_bounded_reproducible_and_free_of_odd_labels(spark):
     assert len(sample.labels) == 25
     assert labelled_sample(table.repartition(7), labels, "toxic", SampleBounds(rows_per_class=20)).texts == sample.texts
     assert len(labelled_sample(table, labels, "toxic", SampleBounds(bytes_per_class=24)).labels) == 6
+
+
+def test_training_splits_few_texts_at_once_and_gives_the_same_model(monkeypatch):
+    texts = [insulting(n) if n % 2 else prose(n, n % 50) for n in range(600)]
+    examples = Examples(pa.array(texts), np.arange(600, dtype=np.float32) % 2)
+    sizes, split = [], toxicity._words
+    monkeypatch.setattr(toxicity, "_words", lambda part: sizes.append(len(part)) or split(part))
+    monkeypatch.setattr(toxicity, "_WORDS_PER_PASS", 1000)
+    in_passes = toxicity.train_toxicity(examples, steps=2)
+    assert max(sizes) < len(texts) / 2
+
+    monkeypatch.setattr(toxicity, "_TEXTS_PER_PASS", 10**6)
+    monkeypatch.setattr(toxicity, "_WORDS_PER_PASS", 10**6)
+    at_once = toxicity.train_toxicity(examples, steps=2)
+    assert (in_passes.words, in_passes.grams) == (at_once.words, at_once.grams)
+    assert all(np.array_equal(weights, at_once.weights[name]) for name, weights in in_passes.weights.items())
