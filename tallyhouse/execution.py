@@ -1,5 +1,7 @@
 """How jobs use the cluster: shared scratch space, measured broadcasts and actions run side by side."""
 
+import math
+import re
 import sys
 import tempfile
 import uuid
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# Daily records take about 7 bytes in a file, 10 to 35 in a shuffle, and 200 in an aggregation or a sort.
+DENSE_SPLIT_BYTES = 8 * 1024 * 1024
 _MAX_ACTIONS = 32
 _BROADCAST_THRESHOLDS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
 
@@ -88,6 +92,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _lower_to(spark: SparkSession, key: str, default: str, limit_bytes: int) -> None:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", (spark.conf.get(key, None) or default).strip().lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > limit_bytes:
+        spark.conf.set(key, limit_bytes)
+
+
+def size_tasks_for(spark: SparkSession, dense_bytes: int) -> None:
+    """Let the number of tasks grow with an input of tightly packed rows, instead of the memory of each task.
+
+    Spark sizes tasks by compressed bytes, and would give one of them twenty million such rows to aggregate. Results
+    are planned when they are used, so the settings stay in the session. Finer ones are kept, and an input of at most
+    one split for each core changes nothing.
+    """
+    splits = math.ceil(dense_bytes / DENSE_SPLIT_BYTES)
+    if splits > spark.sparkContext.defaultParallelism:
+        _lower_to(spark, "spark.sql.files.maxPartitionBytes", "128m", DENSE_SPLIT_BYTES)
+        _lower_to(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m", DENSE_SPLIT_BYTES)
+        spark.conf.set("spark.sql.shuffle.partitions", max(splits, shuffle_partitions(spark)))
+
+
 def bucket_count(scan: DataFrame) -> int:
     """One bucket per shuffle partition, or only one per core for a scan that has no more splits than that."""
     partitions, cores = shuffle_partitions(scan.sparkSession), scan.sparkSession.sparkContext.defaultParallelism

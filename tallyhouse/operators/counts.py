@@ -46,12 +46,13 @@ def current_counts(records: DataFrame, *type_codes: str) -> DataFrame:
     return rivals.agg(F.max_by("quantity", "position").alias("quantity"))
 
 
-def pair_measures(records: DataFrame) -> DataFrame:
+def pair_measures(records: DataFrame, *within: str) -> DataFrame:
     """One row per county and day with its ``cases`` and ``deaths``, either of which may be null.
 
     Of each measure, the record with the greatest ``position`` wins among ``<measure>_records`` contenders.
     Records that have an arrival also give the winner's, as ``<measure>_received_at`` and ``<measure>_record_id``.
     Choosing and pairing in one aggregation takes one shuffle where a join of the measures takes two.
+    Each value of the columns ``within`` gets rows of its own.
     """
     aggregates = []
     for name, code in TYPE_CODES.items():
@@ -61,4 +62,12 @@ def pair_measures(records: DataFrame) -> DataFrame:
         if "record_id" in records.columns:
             aggregates.append(F.max(F.when(own, F.col("received_at"))).alias(f"{name}_received_at"))
             aggregates.append(F.max_by("record_id", F.when(own, F.col("position"))).alias(f"{name}_record_id"))
-    return usable_records(records).groupBy(PAIR_KEY).agg(*aggregates)
+    return usable_records(records).groupBy(*PAIR_KEY, *within).agg(*aggregates)
+
+
+def latest_counts(records: DataFrame, *within: str) -> DataFrame:
+    """The ``latest_records`` of the usable ones. Both measures of a county day share one row of the shuffle."""
+    cells = ", ".join(f"'{code}', {name}_received_at, {name}_record_id, {name}" for name, code in TYPE_CODES.items())
+    unpaired = f"stack({len(TYPE_CODES)}, {cells}) AS (type_code, received_at, record_id, quantity)"
+    pairs = pair_measures(in_arrival_order(records), *within)
+    return pairs.selectExpr(*PAIR_KEY, *within, unpaired).where("quantity IS NOT NULL")

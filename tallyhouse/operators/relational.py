@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The 64-bit words of a Bloom filter. It passes about 3% of other keys once it holds eight million.
+_FILTER_WORDS = 2**20
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, given its columns as DDL."""
@@ -26,6 +29,19 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is wanted, and a few others, so that an exact join has little left to shuffle.
+
+    The keys, which must have the same types on both sides, are broadcast as a Bloom filter of bounded size.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52)))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (F.bitwise_not("filter_bits").bitwiseAND(bits) == 0)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = (), **also: Column
 ) -> DataFrame:

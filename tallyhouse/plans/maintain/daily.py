@@ -9,7 +9,7 @@ from tallyhouse.execution import materialize
 from tallyhouse.functions.dates import month_start, received_date, time_literal
 from tallyhouse.model import SERIES_DAY
 from tallyhouse.operators.changes import versions
-from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, latest_records, usable_records
+from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, latest_counts, latest_records, usable_records
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.maintain.updates import carry_into_warehouse, publish_update
 from tallyhouse.sources.inputs import read_input
@@ -27,10 +27,10 @@ def _latest_per_batch(records: DataFrame) -> DataFrame:
 DAILY_COUNTS = KeyedTable("daily_counts", COUNT_KEY, _latest_per_batch, latest_records)
 
 
-def _effects(winners: DataFrame, sign: int) -> DataFrame:
-    """What each batch's winner did to its key, counted positively or negatively."""
+def _effects(winners: DataFrame, sign: int, new_keys: bool = False) -> DataFrame:
+    """What each batch's winner did to its key, counted positively or negatively. ``new_keys`` need no shuffle."""
     replaced = F.lag("quantity").over(Window.partitionBy(COUNT_KEY).orderBy("batch_month"))
-    return winners.withColumn("replaced", replaced).selectExpr(
+    return winners.withColumn("replaced", F.lit(None).cast("bigint") if new_keys else replaced).selectExpr(
         "batch_month",
         "type_code",
         *(f"IF({test}, {sign}L, 0) AS {name}" for name, test in _OUTCOMES.items()),
@@ -43,8 +43,12 @@ def upsert_batch(draft: Draft, winners: DataFrame) -> None:
 
     The batch may have been applied before with fewer records, and later batches may have followed it.
     """
-    upsert = DAILY_COUNTS.upsert(draft, winners)
-    entries = [_effects(upsert.after(), 1), _effects(upsert.before(), -1)]
+    upsert = DAILY_COUNTS.upsert(draft, winners, bulk=month_start() == F.col("batch_month"))
+    entries = [
+        _effects(upsert.uncontested(), 1, new_keys=True),
+        _effects(upsert.contested(), 1),
+        _effects(upsert.before(), -1),
+    ]
     if "batch_effects" in draft:
         entries.append(draft.read("batch_effects"))
     sums = [F.sum(name).alias(name) for name in (*_OUTCOMES, "added")]
@@ -70,7 +74,7 @@ def incremental_fact_upsert(
     delivered = dict(records.groupBy(F.col("batch_month").cast("string")).agg(fingerprint).collect())
     finished = store.current().notes.get("upserted_months", {})
     due = sorted(month for month in delivered if delivered[month] != finished.get(month))
-    winners = materialize(_latest_per_batch(records.where(F.col("batch_month").isin(due))), "batch_month")
+    winners = materialize(latest_counts(records.where(F.col("batch_month").isin(due)), "batch_month"), "batch_month")
     for month in due:
         draft = store.draft()
         upsert_batch(draft, winners.where(F.col("batch_month") == month))

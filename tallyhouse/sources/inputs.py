@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import lookup_side
+from tallyhouse.execution import lookup_side, size_tasks_for
 from tallyhouse.model import SERIES
 from tallyhouse.operators.feed import Feed
 from tallyhouse.operators.ordering import ordered_slices, sum_before
@@ -51,16 +51,25 @@ SCHEMAS = {
     ),
 }
 
+# The inputs whose rows are very small in their files, and are grouped by a key that few of them share.
+_DENSE = {"staged_daily"}
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds an input as Parquet."""
     return files.exists(spark, f"{data_dir}/{name}.parquet")
 
 
+def _dense_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    dense = name in _DENSE and has_table(spark, data_dir, name)
+    return files.size_of(spark, f"{data_dir}/{name}.parquet") if dense else 0
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared columns. Nothing is inferred."""
     if name in _WITHOUT_TABLE and not has_table(spark, data_dir, name):
         return _WITHOUT_TABLE[name](spark, data_dir).select(empty_frame(spark, SCHEMAS[name]).columns)
+    size_tasks_for(spark, _dense_bytes(spark, data_dir, name))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize, shuffle_partitions
 from tallyhouse.functions.dates import month_start
-from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.relational import possible_matches, union_all
 from tallyhouse.sources import files
 from tallyhouse.sources.store import Draft, Release
 
@@ -74,14 +74,21 @@ class KeyedTable:
         layered = release.read(self.name, [partition for partition, count in layers.items() if count > 1])
         return self.present(single.unionByName(self.resolve(layered)))
 
-    def upsert(self, draft: Draft, rows: DataFrame) -> "Upsert":
-        """Add rows that have one row per key among themselves."""
+    def upsert(self, draft: Draft, rows: DataFrame, bulk: Column | None = None) -> "Upsert":
+        """Add rows that have one row per key among themselves.
+
+        They are gathered by partition, to keep the files few. Rows in the ``bulk``, which should lie in one month or
+        two, are written from where they are.
+        """
         suitable = max(_MIN_BUCKETS, shuffle_partitions(draft.spark) // _PARTITIONS_PER_BUCKET)
         buckets = draft.notes.setdefault(f"{self.name}_buckets", suitable)
         partition = F.concat_ws("_", month_start(), F.pmod(F.xxhash64("countyfips"), buckets))
         compact(draft, self.name, partition, self.resolve)
         earlier = draft.snapshot()
-        gathered = rows.withColumn("part", partition).hint("rebalance", "part").drop("part")
+        scattered = rows if bulk is None else rows.where(~bulk.eqNullSafe(True))
+        gathered = scattered.withColumn("part", partition).hint("rebalance", "part").drop("part")
+        if bulk is not None:
+            gathered = gathered.union(rows.where(bulk))
         return Upsert(self, earlier, draft.append(self.name, gathered, partition))
 
 
@@ -103,20 +110,29 @@ class Upsert:
 
     def after(self) -> DataFrame:
         """The rows that these keys have now."""
-        return self.table.resolve(self.batch().unionByName(self._before)) if self._shared() else self.batch()
+        return self.uncontested().unionByName(self.contested())
+
+    def uncontested(self) -> DataFrame:
+        """The part of ``after`` in partitions that the table did not have. These rows replace nothing."""
+        return self.added.read(self.table.name, self.added.layers(self.table.name).keys() - self._shared())
+
+    def contested(self) -> DataFrame:
+        """The rest of ``after``, which holds every key of ``before``."""
+        return self.table.resolve(self.added.read(self.table.name, self._shared()).unionByName(self._before))
 
     @cached_property
     def _before(self) -> DataFrame:
         """The partitions that the batch barely touches are joined apart from the others. Spark then finds their
-        few keys small enough to broadcast, and does not shuffle those partitions."""
+        few keys small enough to broadcast, and does not shuffle those partitions. The others are sifted first, or
+        each batch with a few late reports for every month would shuffle the whole table."""
         name, key, shared = self.table.name, list(self.table.key), self._shared()
         sizes = {part: files.size_of(self.added.spark, *self.added.folders(name, [part])) for part in shared}
         light = {part for part in shared if sizes[part] * len(shared) <= LIGHT_PARTS_BYTES}
-        rivals = [
-            self.earlier.read(name, parts).join(self.added.read(name, parts), key, "left_semi")
-            for parts in (light, shared - light)
-            if parts
-        ]
+        rivals = []
+        for parts in filter(None, (light, shared - light)):
+            stored, offered = self.earlier.read(name, parts), self.added.read(name, parts)
+            sifted = stored if parts is light else possible_matches(stored, offered, key)
+            rivals.append(sifted.join(offered, key, "left_semi"))
         return materialize(self.table.resolve(union_all(rivals))) if rivals else self.batch().limit(0)
 
     def _shared(self) -> set[str]:
