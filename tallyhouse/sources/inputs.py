@@ -75,6 +75,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_input_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """One input table as a stream of the Parquet files that appear in it."""
+    size_tasks_for(spark, min(_dense_bytes(spark, data_dir, name), batch_bytes))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # Without a generous age limit, Spark would skip a late file that kept an old modification time.
     reader = reader.option("maxFileAge", "36500d")

@@ -12,6 +12,7 @@ from tallyhouse import execution, jobs
 from tallyhouse.plans.maintain import daily
 from tallyhouse.sources import months
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming import records as record_streams
 from tests import small_country
 from tests.support import assert_same_rows, daily_records, database_over, defined_rows, input_table
 from tests.test_store import COUNTS
@@ -90,3 +91,7 @@ def test_scattered_corrections_do_not_shuffle_the_stored_table(spark, out_dir, m
     before.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert max(map(float, shuffled)) < 1000
+
+
+def test_arrivals_are_monitored_in_small_tasks(run_in_small_tasks):
+    assert_same_rows(*run_in_small_tasks("stream_arrival_windows", record_streams, "monitor_batch"))
