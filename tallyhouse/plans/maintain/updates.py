@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import lookup_side, side_by_side
+from tallyhouse.execution import bucket_count, lookup_side, side_by_side
 from tallyhouse.functions.dates import received_between, utc_time
 from tallyhouse.model import COUNTY_DAY, FACT_TABLES
-from tallyhouse.operators.counts import latest_records, usable_records
+from tallyhouse.operators.counts import latest_counts
 from tallyhouse.plans.load.facts import register_fact_view, state_areas
 from tallyhouse.plans.load.runner import Load
 from tallyhouse.plans.load.screens import incomplete_records
@@ -22,7 +22,9 @@ from tallyhouse.sources.months import compact
 from tallyhouse.sources.store import Draft, Release, Store
 
 
-def carry_into_warehouse(draft: Draft, counts: DataFrame, at: datetime | None = None, overrule: bool = False) -> None:
+def carry_into_warehouse(
+    draft: Draft, counts: DataFrame, at: datetime | None = None, overrule: bool = False, buckets: int | None = None
+) -> None:
     """Amend cases and deaths, and append to ``fact_changes`` the days of the fact view that this adds or changes.
 
     A store that holds no warehouse is left as it is. See ``amend_measures`` for the counts.
@@ -35,7 +37,7 @@ def carry_into_warehouse(draft: Draft, counts: DataFrame, at: datetime | None =
         for age in ("old", "new")
     )
     changes = (
-        amend_measures(draft, counts, utc_time(at), overrule)
+        amend_measures(draft, counts, utc_time(at), overrule, buckets)
         .withColumns({"old": old, "new": new})
         .where("old IS DISTINCT FROM new")
         .selectExpr(
@@ -62,7 +64,7 @@ def take_in_records(draft: Draft, records: DataFrame, at: datetime | None = None
         incomplete = incomplete.join(draft.read("updates_set_aside"), "record_id", "left_anti")
     with side_by_side(draft.spark) as start:
         start(draft.report, "updates_set_aside", incomplete, True)
-        carry_into_warehouse(draft, latest_records(usable_records(records)), at)
+        carry_into_warehouse(draft, latest_counts(records), at, buckets=bucket_count(records))
 
 
 def publish_update(draft: Draft) -> Release:

@@ -9,13 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.execution import bucket_count, concurrently, materialize
+from tallyhouse.execution import bucket_count, concurrently, materialize, shuffle_partitions
 from tallyhouse.functions.codes import measure_of
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.model import CASES, COUNTY, TYPE_CODES
 from tallyhouse.operators.counts import ARRIVAL, PAIR_KEY
-from tallyhouse.operators.relational import empty_frame, union_all
+from tallyhouse.operators.relational import union_all
 from tallyhouse.sources import files, months
 from tallyhouse.sources.store import Draft, Release
 
@@ -66,18 +67,31 @@ def _patch(draft: Draft, accepted: DataFrame) -> None:
         _rewrite(draft, read_measures(draft), bucket_count(scan))
 
 
-def amend_measures(draft: Draft, counts: DataFrame, at: datetime, overrule: bool = False) -> DataFrame:
+def _create_measures(draft: Draft, offered: DataFrame, at: datetime, buckets: int) -> DataFrame:
+    """With nothing to compare them to, the rows go straight into buckets, where the measures pair without a shuffle."""
+    _rewrite(draft, offered.where("quantity IS NOT NULL").withColumn("loaddate", time_literal(at)), buckets)
+    cases, deaths = (draft.read(name).selectExpr(*PAIR_KEY, f"quantity AS new_{name}") for name in TYPE_CODES)
+    days = cases.join(deaths, PAIR_KEY, "full")
+    return days.withColumns({f"old_{name}": F.lit(None).cast("bigint") for name in TYPE_CODES})
+
+
+def amend_measures(
+    draft: Draft, counts: DataFrame, at: datetime, overrule: bool = False, buckets: int | None = None
+) -> DataFrame:
     """Upsert the counts of known counties into cases and deaths. New and changed rows get the load time ``at``.
 
     ``counts`` has one row per measure, county and day, with its arrival. It replaces a stored row that arrived
     earlier, or any row if it is to ``overrule``; a null quantity then deletes. Returns the county days offered, with
-    ``old_cases``, ``old_deaths``, ``new_cases`` and ``new_deaths``.
+    ``old_cases``, ``old_deaths``, ``new_cases`` and ``new_deaths``. Tables that are yet to be made get ``buckets``.
     """
     known = counts.join(draft.read("counties"), COUNTY, "left_semi").withColumn("table_name", measure_of())
-    arrivals = empty_frame(draft.spark, ARRIVAL_SCHEMA)
-    offered = materialize(union_all([known, arrivals]).select(*_KEY, "quantity", *ARRIVAL))
-    loaded = all("buckets" in draft.datasets.get(name, {}) for name in TYPE_CODES)
-    stored = _stored_days(draft, offered) if loaded else offered.limit(0).withColumn("loaddate", time_literal(at))
+    absent = [field for field in StructType.fromDDL(ARRIVAL_SCHEMA) if field.name not in known.columns]
+    offered = known.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+    offered = offered.select(*_KEY, "quantity", *ARRIVAL)
+    if not all("buckets" in draft.datasets.get(name, {}) for name in TYPE_CODES):
+        return _create_measures(draft, offered, at, buckets or shuffle_partitions(draft.spark))
+    offered = materialize(offered)
+    stored = _stored_days(draft, offered)
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select(*_KEY, F.struct(*ARRIVAL, "quantity").alias(name), *more)
@@ -86,12 +100,10 @@ def amend_measures(draft: Draft, counts: DataFrame, at: datetime, overrule: bool
     same_value = new.quantity.eqNullSafe(old.quantity)
     wins = new.isNotNull() & (~same_value if overrule else old.isNull() | (new > old))
     compared = side(offered, "new").join(side(stored, "old", "loaddate"), _KEY, "full").withColumn("wins", wins)
-    compared = materialize(compared) if loaded else compared
+    compared = materialize(compared)
     loaddate = F.when(same_value, F.col("loaddate")).otherwise(time_literal(at))
     accepted = compared.where("wins").select(*_KEY, "new.*", loaddate.alias("loaddate"))
-    if not loaded:
-        _rewrite(draft, accepted, bucket_count(offered))
-    elif not accepted.isEmpty():
+    if not accepted.isEmpty():
         _patch(draft, accepted)
     values = {"old": old.quantity, "new": F.when(F.col("wins"), new.quantity).otherwise(old.quantity)}
     return compared.groupBy(PAIR_KEY).agg(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse import execution, jobs
 from tallyhouse.plans.maintain import daily
-from tallyhouse.sources import months
-from tallyhouse.sources.store import Store
+from tallyhouse.sources import measures, months
+from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming import records as record_streams
 from tests import small_country
 from tests.support import assert_same_rows, daily_records, database_over, defined_rows, input_table
+from tests.test_plans import shuffles
 from tests.test_store import COUNTS
 
 TASK_SIZES = (
@@ -95,3 +96,21 @@ def test_scattered_corrections_do_not_shuffle_the_stored_table(spark, out_dir, m
 
 def test_arrivals_are_monitored_in_small_tasks(run_in_small_tasks):
     assert_same_rows(*run_in_small_tasks("stream_arrival_windows", record_streams, "monitor_batch"))
+
+
+def test_a_first_batch_is_written_once_and_its_changes_need_no_shuffle(spark, tmp_path, out_dir, monkeypatch):
+    copies, appended, append = [], {}, Draft.append
+
+    def record(draft, name, rows):
+        appended[name] = shuffles(rows)
+        return append(draft, name, rows)
+
+    monkeypatch.setattr(measures, "materialize", lambda rows: copies.append(rows) or execution.materialize(rows))
+    monkeypatch.setattr(Draft, "append", record)
+    deaths = [(10 + number, *rest) for number, *rest in daily_records({"24033": [1, None, 2]}, type_code="d")]
+    data_dir = small_country.as_tables(tmp_path, staged_daily=daily_records({"24033": [5, 6]}) + deaths)
+    loaded = jobs.stream_load_measures(spark, data_dir, out_dir)
+    assert_same_rows(loaded, defined_rows(database_over(data_dir), "stream_load_measures"))
+    changes = Store(spark, out_dir).current().read("fact_changes")
+    assert_same_rows(changes, [(1, "24", "24033", date(2021, 1, 4), "insert", None, None, 5, 1)])
+    assert not copies and appended["fact_changes"] == 0
