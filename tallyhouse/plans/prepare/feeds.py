@@ -1,5 +1,7 @@
 """Staging daily cases and deaths from the wide files of cumulative counts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from tallyhouse.sources.store import Draft, Store
 # Where in the landed files a staged daily row came from; the greatest wins among repeats.
 LANDED_CELL = ("landing_id", "line_no", "column_no")
 
+# About how many daily rows one task sorts and stages.
+ROWS_PER_TASK = 1_000_000
+
 
 def landed_feed(landings: Landings) -> Feed:
     """The feed in some landed files; ``file_id`` is the landing and ``row_id`` the line."""
@@ -27,11 +32,14 @@ def _in_staging_order(feed: Feed, lines: DataFrame, folder: str, folder_name: Co
     """The daily rows by folder, file, line and column, since a load lets the last of repeated rows win.
 
     Only the wide lines are shuffled. The long rows leave them in order already, and the second sort says so to the
-    writer, whose own sort by folder might not keep that order.
+    writer, whose own sort by folder might not keep that order. A line gives hundreds of rows, so their number decides
+    how many tasks share the work.
     """
     order = [folder, "file_id", "row_id"]
     complete = drop_incomplete_rows(lines, feed.accepted().withColumn(folder, folder_name))
-    dealt = complete.repartitionByRange(bucket_count(lines), *order).sortWithinPartitions(order)
+    cells = lines.agg(F.sum(F.array_size("totals"))).first()[0] or 0
+    tasks = max(bucket_count(lines), math.ceil(cells / ROWS_PER_TASK))
+    dealt = complete.repartitionByRange(tasks, *order).sortWithinPartitions(order)
     return daily_rows(dealt, folder).sortWithinPartitions(*order, "column_no")
 
 

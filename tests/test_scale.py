@@ -1,7 +1,7 @@
 """What a task holds and what a job shuffles stay small as the daily records grow. All records are made up."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import execution, jobs
+from tallyhouse.model import LAYOUTS
 from tallyhouse.plans.maintain import daily
+from tallyhouse.plans.prepare import feeds
 from tallyhouse.sources import measures, months
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming import records as record_streams
 from tests import small_country
-from tests.support import assert_same_rows, daily_records, database_over, defined_rows, input_table
+from tests.support import (
+    assert_same_rows,
+    csv_content,
+    daily_records,
+    database_over,
+    defined_rows,
+    input_table,
+    local_folder,
+)
 from tests.test_plans import shuffles
 from tests.test_store import COUNTS
 
@@ -114,3 +124,17 @@ def test_a_first_batch_is_written_once_and_its_changes_need_no_shuffle(spark, tm
     changes = Store(spark, out_dir).current().read("fact_changes")
     assert_same_rows(changes, [(1, "24", "24033", date(2021, 1, 4), "insert", None, None, 5, 1)])
     assert not copies and appended["fact_changes"] == 0
+
+
+def test_staging_tasks_follow_the_number_of_daily_rows_and_keep_their_order(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 100, raising=False)
+    days, counties = range(1, 21), [f"{24000 + number}" for number in range(200)]
+    data_dir = small_country.as_tables(
+        tmp_path,
+        feed_files=[(1, "cases", datetime(2021, 3, 1), [f"1/{day}/21" for day in days])],
+        feed_rows=[(number, 1, county, "Elm", "MD", "24", list(days)) for number, county in enumerate(counties)][::-1],
+    )
+    jobs.prepare_daily(spark, data_dir, out_dir)
+    folder = local_folder(Store(spark, out_dir).current(), LAYOUTS["daily"].name)
+    assert csv_content(folder)[1] == [["24", own, f"2021-01-{day:02d}", "1", "c"] for own in counties for day in days]
+    assert max(len(path.read_text().splitlines()) for path in folder.rglob("*.csv")) <= 200
