@@ -138,3 +138,7 @@ def test_staging_tasks_follow_the_number_of_daily_rows_and_keep_their_order(spar
     folder = local_folder(Store(spark, out_dir).current(), LAYOUTS["daily"].name)
     assert csv_content(folder)[1] == [["24", own, f"2021-01-{day:02d}", "1", "c"] for own in counties for day in days]
     assert max(len(path.read_text().splitlines()) for path in folder.rglob("*.csv")) <= 200
+
+
+def test_a_month_is_backfilled_in_small_tasks(run_in_small_tasks):
+    assert_same_rows(*run_in_small_tasks("backfill_month", daily, "usable_records"))
