@@ -67,6 +67,26 @@ def _patch(draft: Draft, accepted: DataFrame) -> None:
         _rewrite(draft, read_measures(draft), bucket_count(scan))
 
 
+def _fold(draft: Draft, accepted: DataFrame, buckets: int) -> None:
+    """Rewrite the tables with a large batch at once. Only the keys that it ``replaces`` are joined to them."""
+
+    def kept(name: str) -> DataFrame:
+        replaced = accepted.where(F.col("replaces") & (F.col("table_name") == name))
+        return draft.read(name, hidden=True).join(replaced, PAIR_KEY, "left_anti").withColumn("table_name", F.lit(name))
+
+    _rewrite(draft, union_all([*map(kept, TYPE_CODES), accepted.where("quantity IS NOT NULL")]), buckets)
+
+
+def _apply(draft: Draft, accepted: DataFrame) -> None:
+    """Store a batch as patches, unless they are so large that they would be folded in right away."""
+    folders = [path for name in TYPE_CODES for path in draft.folders(name)]
+    bases, count = draft.spark.read.schema(CASES.schema).parquet(*folders), accepted.count()
+    if count and count > MAX_PATCH_SHARE * bases.count():
+        _fold(draft, accepted, max(bucket_count(bases), bucket_count(accepted)))
+    elif count:
+        _patch(draft, accepted)
+
+
 def _create_measures(draft: Draft, offered: DataFrame, at: datetime, buckets: int) -> DataFrame:
     """With nothing to compare them to, the rows go straight into buckets, where the measures pair without a shuffle."""
     _rewrite(draft, offered.where("quantity IS NOT NULL").withColumn("loaddate", time_literal(at)), buckets)
@@ -102,9 +122,8 @@ def amend_measures(
     compared = side(offered, "new").join(side(stored, "old", "loaddate"), _KEY, "full").withColumn("wins", wins)
     compared = materialize(compared)
     loaddate = F.when(same_value, F.col("loaddate")).otherwise(time_literal(at))
-    accepted = compared.where("wins").select(*_KEY, "new.*", loaddate.alias("loaddate"))
-    if not accepted.isEmpty():
-        _patch(draft, accepted)
+    won = compared.where("wins")
+    _apply(draft, won.select(*_KEY, "new.*", loaddate.alias("loaddate"), old.isNotNull().alias("replaces")))
     values = {"old": old.quantity, "new": F.when(F.col("wins"), new.quantity).otherwise(old.quantity)}
     return compared.groupBy(PAIR_KEY).agg(
         *(

@@ -142,3 +142,23 @@ def test_staging_tasks_follow_the_number_of_daily_rows_and_keep_their_order(spar
 
 def test_a_month_is_backfilled_in_small_tasks(run_in_small_tasks):
     assert_same_rows(*run_in_small_tasks("backfill_month", daily, "usable_records"))
+
+
+def test_a_large_update_goes_straight_into_the_buckets_along_with_earlier_patches(spark, tmp_path, monkeypatch):
+    patched, patch = [], Draft.patch
+    monkeypatch.setattr(Draft, "patch", lambda *args, **options: patched.append(args[1]) or patch(*args, **options))
+    draft = Store(spark, str(tmp_path)).draft()
+    draft.replace("counties", spark.range(1).selectExpr("'24' AS statefips", "'24033' AS countyfips"))
+
+    def amend(first, last, quantity):
+        day = "date_add(DATE'2021-01-01', int(id)) AS reportdate"
+        counts = spark.range(first, last).selectExpr(day, f"bigint({quantity}) AS quantity", "'c' AS type_code")
+        measures.amend_measures(draft, counts.crossJoin(draft.read("counties")), datetime(2021, 7, 1), overrule=True)
+
+    amend(0, 20_000, "id")
+    amend(0, 2, -1)
+    assert draft.patches("cases") and len(patched) == 2
+    amend(1, 30_000, "CASE WHEN id = 5 THEN NULL WHEN id BETWEEN 10 AND 19 THEN id ELSE -2 END")
+    assert not draft.patches("cases") and len(patched) == 2
+    stored = draft.read("cases").groupBy("quantity").count()
+    assert_same_rows(stored, [(-1, 1), (-2, 29_988), *((quantity, 1) for quantity in range(10, 20))])
