@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, received_date
 from tallyhouse.model import COUNTY_DAY, TYPE_CODES
-from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, PAIR_KEY, latest_records, usable_records
+from tallyhouse.operators.counts import ARRIVAL, COUNT_KEY, PAIR_KEY, latest_counts, latest_records, usable_records
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.load.facts import register_fact_view
 from tallyhouse.plans.load.runner import Load
@@ -96,7 +96,7 @@ def stream_align_measures(
 
 def total_batch(draft: Draft, records: DataFrame) -> None:
     """Upsert a batch into ``county_counts``, and move ``state_totals`` by the difference that this made."""
-    upsert = COUNTY_COUNTS.upsert(draft, latest_records(usable_records(records)))
+    upsert = COUNTY_COUNTS.upsert(draft, latest_counts(records))
     state_day = ["statefips", "type_code", "reportdate"]
     entries = [
         upsert.after().selectExpr(*state_day, "1L AS counties", "quantity AS total"),

@@ -162,3 +162,7 @@ def test_a_large_update_goes_straight_into_the_buckets_along_with_earlier_patche
     assert not draft.patches("cases") and len(patched) == 2
     stored = draft.read("cases").groupBy("quantity").count()
     assert_same_rows(stored, [(-1, 1), (-2, 29_988), *((quantity, 1) for quantity in range(10, 20))])
+
+
+def test_state_totals_are_kept_in_small_tasks(run_in_small_tasks):
+    assert_same_rows(*run_in_small_tasks("stream_state_totals", record_streams, "total_batch"))
