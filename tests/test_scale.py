@@ -12,6 +12,7 @@ from tallyhouse import execution, jobs
 from tallyhouse.model import LAYOUTS
 from tallyhouse.plans.maintain import daily
 from tallyhouse.plans.prepare import feeds
+from tallyhouse.plans.quality import records as record_checks
 from tallyhouse.sources import measures, months
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming import records as record_streams
@@ -166,3 +167,7 @@ def test_a_large_update_goes_straight_into_the_buckets_along_with_earlier_patche
 
 def test_state_totals_are_kept_in_small_tasks(run_in_small_tasks):
     assert_same_rows(*run_in_small_tasks("stream_state_totals", record_streams, "total_batch"))
+
+
+def test_records_are_reconciled_in_small_tasks(run_in_small_tasks):
+    assert_same_rows(*run_in_small_tasks("load_reconciliation", record_checks, "record_outcomes"))
