@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import execution, jobs
 from tallyhouse.model import LAYOUTS
+from tallyhouse.plans.analytics import basis
 from tallyhouse.plans.maintain import daily
 from tallyhouse.plans.prepare import feeds
 from tallyhouse.plans.quality import records as record_checks
@@ -171,3 +172,7 @@ def test_state_totals_are_kept_in_small_tasks(run_in_small_tasks):
 
 def test_records_are_reconciled_in_small_tasks(run_in_small_tasks):
     assert_same_rows(*run_in_small_tasks("load_reconciliation", record_checks, "record_outcomes"))
+
+
+def test_backlogs_are_spread_in_small_tasks(run_in_small_tasks):
+    assert_same_rows(*run_in_small_tasks("spread_backlogs", basis, "current_counts"))
