@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import execution, jobs
 from tallyhouse.model import LAYOUTS
 from tallyhouse.plans.analytics import basis
+from tallyhouse.plans.load import strict
 from tallyhouse.plans.maintain import daily
 from tallyhouse.plans.prepare import feeds
 from tallyhouse.plans.quality import records as record_checks
@@ -176,3 +177,9 @@ def test_records_are_reconciled_in_small_tasks(run_in_small_tasks):
 
 def test_backlogs_are_spread_in_small_tasks(run_in_small_tasks):
     assert_same_rows(*run_in_small_tasks("spread_backlogs", basis, "current_counts"))
+
+
+def test_replayed_loads_check_their_keys_in_small_tasks(run_in_small_tasks):
+    at = datetime(2021, 7, 1)
+    history, defined = run_in_small_tasks("load_error_history", strict, "key_profile", run_times=[at])
+    assert_same_rows(history.select("progname", "errcode", "bad_rows"), [row[1:4] for row in defined if row[0] == at])
