@@ -183,3 +183,7 @@ def test_replayed_loads_check_their_keys_in_small_tasks(run_in_small_tasks):
     at = datetime(2021, 7, 1)
     history, defined = run_in_small_tasks("load_error_history", strict, "key_profile", run_times=[at])
     assert_same_rows(history.select("progname", "errcode", "bad_rows"), [row[1:4] for row in defined if row[0] == at])
+
+
+def test_a_strict_load_checks_its_keys_in_small_tasks(run_in_small_tasks):
+    assert_same_rows(*run_in_small_tasks("strict_load_errors", strict, "key_profile", at=datetime(2021, 7, 1)))
