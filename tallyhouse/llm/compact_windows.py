@@ -70,10 +70,13 @@ def join_windows(left: CompactWindows, right: CompactWindows) -> CompactWindows:
 def distinct_per_window(by_position: np.ndarray, width: int) -> np.ndarray:
     """For tokens with one row per position: the number of different ones in the window that starts at each row."""
     tokens, count = by_position.ravel(), len(by_position)
-    order = np.argsort(tokens, kind="stable")
-    tokens, positions = tokens[order], order // by_position.shape[1]
+    order, again = np.argsort(tokens), np.zeros(len(tokens), bool)
+    tokens = tokens[order]
+    again[1:] = tokens[1:] == tokens[:-1]
+    # Sorting the positions of equal tokens afterwards is several times faster than one stable sort.
+    positions = np.sort(np.cumsum(~again) << 32 | order // by_position.shape[1]) & 0xFFFFFFFF
     # An occurrence counts for the windows that hold it but not the occurrence before it.
-    before = np.where(np.append(False, tokens[1:] == tokens[:-1]), np.roll(positions, 1), -1)
+    before = np.where(again, np.roll(positions, 1), -1)
     opened = np.bincount(np.maximum(before, positions - width) + 1, minlength=count + 1)
     return np.cumsum(opened - np.bincount(positions + 1, minlength=count + 1))[:count]
 
@@ -102,7 +105,8 @@ def similar_windows(own: np.ndarray, other: np.ndarray, lengths: np.ndarray, wid
         both = np.stack([own[unlike], other[unlike]], axis=1) + pair[unlike, None]
         left, right, union = (distinct_per_window(tokens, width) for tokens in (both[:, :1], both[:, 1:], both))
         similar[unlike] = (left + right - union) / union >= threshold
-        shared[unlike] = np.isin(both[:, 0], both[:, 1])
+        moved, others = both[:, 0] != both[:, 1], np.sort(both[:, 1])
+        shared[unlike[moved]] = others.take(np.searchsorted(others, both[moved, 0]), mode="clip") == both[moved, 0]
     grade = (similar.astype(np.int8) + identical) * (position + width <= lengths[pair])
     starts = np.flatnonzero((np.diff(grade, prepend=0) != 0) | (position == 0))
     first, last = starts[grade[starts] > 0], np.append(starts[1:], len(own))[grade[starts] > 0] - 1
@@ -143,3 +147,52 @@ def similar_stretches(
     low, high = np.array(found, np.int64).reshape(-1, 2).T
     first, last = position[low], position[high]
     return Matches(pair[low], first, last - width + 1, first, last, np.zeros(len(low), bool))
+
+
+def token_places(vocabulary: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first and the last place of each token of a sorted vocabulary in each sequence. No last place is -1."""
+    rows = np.searchsorted(vocabulary, tokens)
+    known = vocabulary.take(rows, mode="clip") == tokens
+    cells, at = rows[known] * len(lengths) + owners_of(lengths)[known], ranges(0, lengths)[known].astype(np.int16)
+    places = np.full((2, len(vocabulary) * len(lengths)), -1, np.int16)
+    np.maximum.at(places[1], cells, at)
+    places[0] = places[1]
+    np.minimum.at(places[0], cells, at)
+    return places.reshape(2, len(vocabulary), len(lengths))
+
+
+def may_match_at(
+    wanted: np.ndarray, own: np.ndarray, places: np.ndarray, varieties: np.ndarray, width: int, threshold: float
+) -> np.ndarray:
+    """Which of many sequences may match ``own`` in a window or a stretch that holds one of its ``wanted`` words.
+
+    Each sequence is a column of ``places``, the ``token_places`` of ``own``, and of ``varieties``, the number of
+    different tokens opposite each window. All tests are upper bounds of the similarity, so they rule out nothing that
+    ``similar_windows`` or ``similar_stretches`` would find.
+    """
+    size, slack, (earliest, latest) = len(own), 0.01, places
+    start, shared = np.arange(size - width + 1), latest >= 0
+    counts = np.zeros((size + 1, shared.shape[1]), np.float32)
+    np.cumsum(shared, axis=0, out=counts[1:])
+    order = np.argsort(own, kind="stable")
+    again = np.flatnonzero(own[order[1:]] == own[order[:-1]])
+    twice = ((start[:, None] <= order[again]) & (order[again + 1] < start[:, None] + width)).astype(np.float32)
+    before, through, repeats = counts[:-width], counts[width:], shared[order[again + 1]].astype(np.float32)
+    common, distinct = through - before - twice @ repeats, width - twice.sum(axis=1, keepdims=True)
+    # For each token, the last wanted word up to the token's end.
+    reached = np.maximum.accumulate(np.where(wanted, np.arange(len(wanted)), -1))[len(wanted) - size :]
+    target = reached[width - 1 :]
+
+    windows = (1 + threshold) * np.minimum(common, varieties) >= threshold * (distinct + varieties) - slack
+    windows &= counts[np.minimum(target + 1, start + width)] > before
+    windows &= counts[np.maximum(np.searchsorted(reached, start), start)] < through
+
+    # A stretch lacks at least the tokens that the windows at its ends lack.
+    bearable = threshold * (distinct - common) <= (1 - threshold) * (counts[-1] - repeats.sum(axis=0)) + slack
+    # Its counts are similar enough if the surplus falls by at most 1 - threshold from its first token to its last.
+    surplus = (1 + threshold) * counts[1:] - threshold * np.arange(size, dtype=np.float32)[:, None]
+    opening = surplus[: len(start)] - np.float32(threshold) * latest[: len(start)]
+    closing = surplus[width - 1 :] - np.float32(threshold) * earliest[width - 1 :]
+    least = np.minimum.accumulate(np.where(shared[: len(start)] & bearable, opening, np.inf))
+    stretches = shared[width - 1 :] & bearable & (least[np.minimum(target, start)] - closing <= 1 - threshold + slack)
+    return windows.any(axis=0) | stretches[target >= 0].any(axis=0)

@@ -14,11 +14,14 @@ After Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023. Toke
 The earliest holder of a signature may hold only a fragment of a passage. So windows that share all their signatures
 and still have no identical partner are checked against each other by content. No exact repeat is missed. Windows
 that could still add to a passage then go on to the later holders of their signatures, until no earlier one is left.
+All but the first few are screened a page at a time, and only those that could change the result are verified.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import compress, pairwise
+from operator import itemgetter
 from string import whitespace
 
 import numpy as np
@@ -33,8 +36,10 @@ from tallyhouse.llm.compact_windows import (
     compact_windows,
     distinct_per_window,
     join_windows,
+    may_match_at,
     similar_stretches,
     similar_windows,
+    token_places,
     word_hashes,
 )
 from tallyhouse.llm.texts import map_texts, spread_texts
@@ -47,9 +52,13 @@ _SPANS = "array<struct<start_word int, end_word int, source_id long>>"
 _MATCHES = "doc_id long, text_hash long, source_id long, first long, last long, low long, high long, identical boolean"
 _FOUND = ["doc_id", "text_hash", "source_id", "low", "high"]
 _SEEKER = ["doc_id", "text_hash", "block", "signature", "centre", "first", "last", "low", "high", "earliest"]
+_HOLDER = ["turn", "source_id", "anchor", "origin"]
+_ALIGNED = ["doc_id", "block", "first", "last", "source_id", "shift"]
 _NO_SOURCE = np.iinfo(np.int64).max
 # Each pass tries this many times more holders than the one before. It shapes the work, and every holder has its turn.
 _GROWTH = 8
+# A page of this many turns is screened for about as many seekers at once, however common their signature is.
+_PAGE = 128
 # Documents share this many masks of wanted blocks, however many documents there are.
 _MASKS = 2**17
 
@@ -195,7 +204,11 @@ def _word_blocks(texts: DataFrame, wanted: DataFrame, rules: RepeatRules) -> Dat
     place = {"slot": F.pmod(digest, _MASKS), "origin": F.shiftrightunsigned(digest, 58)}
     mask = F.expr("bit_or(shiftleft(1L, int((block + origin) % 64))) AS mask")
     masks = wanted.select("doc_id", "block").withColumns(place).groupBy("slot").agg(mask)
+    # A text is not split at all if its size rules out every block that its mask asks for.
+    from_origin = "shiftrightunsigned(mask, int(origin)) | shiftleft(mask, 64 - int(origin))"
+    most_blocks = f"least(((octet_length(text) + 1) DIV 2 + {rules.min_words}) DIV {BLOCK} + 1, 64)"
     asked = texts.withColumns(place).join(F.broadcast(masks), "slot")
+    asked = asked.where(f"shiftleft({from_origin}, 64 - int({most_blocks})) != 0")
     schema = "doc_id long, text_hash long, block long, words binary, lead binary, trail binary"
     return map_texts(asked.withColumn("text_hash", F.xxhash64("text")), partial(_block_rows, rules=rules), schema)
 
@@ -224,14 +237,12 @@ def _verify_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> It
                 for side, at in (("own", own_at), ("other", other_at))
             ]
             ends = np.minimum(leads + count, [min(map(len, pair)) for pair in zip(*sides)])
-            (own, lengths), (other, _) = (
-                _shingles([words[lead:end] for words, lead, end in zip(side, leads, ends)], rules) for side in sides
-            )
-            windows = similar_windows(own.view(np.int64), other.view(np.int64), lengths, rules.width, rules.similarity)
             (own, lengths), (other, other_lengths) = (_shingles(side, rules) for side in sides)
-            stretches = similar_stretches(
-                own.view(np.int64), lengths, other.view(np.int64), other_lengths, rules.width, rules.similarity
-            )
+            own, other = own.view(np.int64), other.view(np.int64)
+            sizes = np.maximum(ends - leads - rules.shingle_words + 1, 0)
+            left, right = (ranges(offsets_of(side)[:-1] + leads, sizes) for side in (lengths, other_lengths))
+            windows = similar_windows(own[left], other[right], sizes, rules.width, rules.similarity)
+            stretches = similar_stretches(own, lengths, other, other_lengths, rules.width, rules.similarity)
             for found, origin in ((windows, first), (stretches, first - leads)):
                 carried = {name: batch[name].take(found.pair) for name in ("doc_id", "text_hash", "source_id")}
                 places = {name: getattr(found, name) + origin[found.pair] for name in ("first", "last", "low", "high")}
@@ -291,11 +302,15 @@ def _exact_remainder(
     return repeats.withColumn("high", F.col("low") + rules.width - 1)
 
 
+def _is_cut(start: Column, end: Column) -> Column:
+    """Whether one of a row's ``spans`` holds all words from ``start`` to before ``end``."""
+    return F.exists("spans", lambda span: (span["start_word"] <= start) & (end <= span["end_word"])).eqNullSafe(True)
+
+
 def _uncovered(stretches: DataFrame, covered: DataFrame, rules: RepeatRules) -> DataFrame:
     """The rows whose shingles from ``low`` to ``high`` hold a word that no match covers yet."""
-    end = F.col("high") + rules.shingle_words
-    inside = F.exists("spans", lambda span: (span["start_word"] <= F.col("low")) & (end <= span["end_word"]))
-    return stretches.join(covered, ["doc_id", "text_hash", "block"], "left").where(~inside.eqNullSafe(True))
+    cut = _is_cut(F.col("low"), F.col("high") + rules.shingle_words)
+    return stretches.join(covered, ["doc_id", "text_hash", "block"], "left").where(~cut)
 
 
 def _covered_by_block(matches: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -304,7 +319,7 @@ def _covered_by_block(matches: DataFrame, rules: RepeatRules) -> DataFrame:
     return (
         _cut_at_blocks(_joined(matches, rules).withColumns(reach), "block")
         .groupBy("doc_id", "text_hash", "block")
-        .agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
+        .agg(F.collect_list(F.struct("start_word", "end_word", "source_id")).alias("spans"))
     )
 
 
@@ -329,6 +344,29 @@ def _held_shingles(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Ite
             )
 
 
+def _values(column: pa.Array) -> list:
+    """As ``to_pylist``, but a field at a time, which is many times faster. A null list becomes an empty one."""
+    if pa.types.is_list(column.type):
+        values, bounds = _values(column.flatten()), offsets_of(column.value_lengths().fill_null(0).to_numpy())
+        return [values[start:end] for start, end in pairwise(bounds.tolist())]
+    if pa.types.is_struct(column.type):
+        names = [field.name for field in column.type]
+        return [dict(zip(names, row)) for row in zip(*map(_values, column.flatten()))]
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _expand_rows(rows: DataFrame, expand: Callable[[dict], Iterator[tuple]], names: list[str]) -> DataFrame:
+    """Turn each row into any number of rows of whole numbers."""
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pa.Table.from_batches([whole]).to_batches(256):
+                if found := [own for row in _values(batch.to_struct_array()) for own in expand(row)]:
+                    yield pa.record_batch(list(np.array(found, np.int64).T.copy()), names)
+
+    return rows.mapInArrow(expand_all, ", ".join(f"{name} long" for name in names))
+
+
 def _hopeful_pieces(row: dict, rules: RepeatRules) -> Iterator[tuple]:
     """Narrow a block's open pieces to the windows that borrow enough shingles to match, and would cut more by it.
 
@@ -338,7 +376,7 @@ def _hopeful_pieces(row: dict, rules: RepeatRules) -> Iterator[tuple]:
     tokens = run_hashes(np.frombuffer(row["words"], np.uint32), rules.shingle_words)
     sources, uncut = np.full(len(tokens), _NO_SOURCE), np.ones(len(tokens) + rules.shingle_words, bool)
     sources[row["places"]] = row["sources"]
-    for span in row["spans"] or []:
+    for span in row["spans"]:
         uncut[max(span["start_word"] - origin, 0) : span["end_word"] - origin] = False
     borrowed, uncut = np.flatnonzero(sources < _NO_SOURCE), offsets_of(uncut)
     starts = np.arange(len(tokens) - width + 1)
@@ -362,13 +400,6 @@ def _hopeful_pieces(row: dict, rules: RepeatRules) -> Iterator[tuple]:
             yield *place, *bounds, earliest.min()
 
 
-def _seeker_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in pa.Table.from_batches([whole]).to_batches(256):
-            if found := [piece for row in batch.to_pylist() for piece in _hopeful_pieces(row, rules)]:
-                yield pa.record_batch(list(np.array(found, np.int64).T.copy()), _SEEKER)
-
-
 def _sought(shared: DataFrame, covered: DataFrame, blocks: DataFrame, rules: RepeatRules) -> DataFrame:
     """The signatures of the uncovered windows, each with the ``latest`` document that has such a window."""
     place = ["doc_id", "block"]
@@ -396,28 +427,31 @@ def _holders(texts: DataFrame, shared: DataFrame, sought: DataFrame, rules: Repe
 def _seekers(holders: DataFrame, covered: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
     """The pieces that some earlier holder may match. Boilerplate among words of a text's own ends here, unpaired."""
     place = ["doc_id", "text_hash", "block"]
-    shingles = holders.select(*place, F.inline(F.arrays_zip("held", "shingles")).alias("at", "shingle"))
-    firsts = shingles.groupBy("shingle").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+    firsts = (
+        holders.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+    )
+    unsettled = F.filter("pieces", lambda own: own["open"] & ~_is_cut(own["first"], own["last"] + rules.min_words))
+    asking = keep(holders.join(covered, place, "left").withColumn("pieces", unsettled).where("size(pieces) > 0"))
     borrowed = (
-        shingles.join(keep(firsts.where("source_id < latest").drop("latest")), "shingle")
+        asking.select(*place, F.inline(F.arrays_zip("held", "shingles")).alias("at", "shingle"))
+        .join(keep(firsts.where("source_id < latest").drop("latest")), "shingle")
         .where("source_id < doc_id")
         .groupBy(place)
         .agg(F.collect_list(F.struct("at", "source_id")).alias("loans"))
         .selectExpr(*place, "loans.at AS places", "loans.source_id AS sources")
     )
-    pieces = holders.select(*place, "variety", F.inline("pieces"))
-    varieties = pieces.groupBy("signature").agg(F.min("variety").alias("variety"))
-    return (
-        pieces.where("open")
-        .drop("variety")
+    varieties = holders.select("variety", F.inline("pieces")).groupBy("signature").agg(F.expr("min(variety) variety"))
+    rows = (
+        asking.select(*place, F.inline("pieces"))
         .join(varieties, "signature")
         .groupBy(place)
         .agg(F.collect_set(F.struct("signature", "centre", "first", "last", "variety")).alias("pieces"))
         .join(borrowed, place)
-        .join(holders.select(*place, "words"), place)
-        .join(covered, place, "left")
-        .mapInArrow(partial(_seeker_batches, rules=rules), ", ".join(f"{name} long" for name in _SEEKER))
+        .join(asking.select(*place, "words", "spans"), place)
     )
+    return _expand_rows(rows, partial(_hopeful_pieces, rules=rules), _SEEKER)
 
 
 def _queues(holders: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Keep) -> tuple[DataFrame, DataFrame]:
@@ -442,23 +476,103 @@ def _queues(holders: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Ke
     return lined_up.where("anchor IS NOT NULL").drop("seeker"), keep(waiting.where("next <= stop"))
 
 
+def _promising_holders(page: dict, rules: RepeatRules) -> Iterator[tuple]:
+    """Align each seeker with the holders of a page that may cut more of its words, or be an older source of some."""
+    seekers, holders = page["seekers"], sorted(page["holders"], key=lambda holder: holder["turn"])
+    (own, lengths), (other, other_lengths) = (
+        _shingles([np.frombuffer(row["words"], np.uint32) for row in side], rules) for side in (seekers, holders)
+    )
+    if not (len(own) and len(other)):
+        return
+    vocabulary, numbers = np.unique(own, return_inverse=True)
+    places = token_places(vocabulary, other, other_lengths)
+    varieties = distinct_per_window(other[:, None], rules.width).astype(np.float32)
+    turns, ids, anchors, origins = np.array([itemgetter(*_HOLDER)(holder) for holder in holders]).T
+    centres = offsets_of(other_lengths)[:-1] + anchors - origins
+    for seeker, (start, end) in zip(seekers, pairwise(offsets_of(lengths))):
+        tokens, sources = numbers[start:end], np.full(end - start + rules.shingle_words - 1, _NO_SOURCE)
+        for span in seeker["spans"]:
+            low, high = (max(span[bound] - seeker["origin"], 0) for bound in ("start_word", "end_word"))
+            sources[low:high] = span["source_id"]
+        windows = np.arange(len(tokens) - rules.width + 1)[:, None] + seeker["origin"] - seeker["centre"]
+        due = np.searchsorted(turns, [seeker["next"], seeker["stop"] + 1]).tolist()
+        # Ids rise with the turns, so the holders between two known sources can improve on the same words.
+        steps = np.searchsorted(ids, [span["source_id"] for span in seeker["spans"]]).tolist()
+        for low, high in pairwise(sorted({*due, *(step for step in steps if due[0] < step < due[1])})):
+            if len(windows) and (wanted := sources > ids[low]).any():
+                facing = varieties.take(windows + centres[low:high], mode="clip")
+                kept = may_match_at(wanted, tokens, places[:, tokens, low:high], facing, rules.width, rules.similarity)
+                for holder in compress(holders[low:high], kept):
+                    yield *itemgetter(*_ALIGNED[:-2])(seeker), holder["source_id"], holder["anchor"] - seeker["centre"]
+
+
+def _screened(
+    seekers: DataFrame, queues: DataFrame, blocks: DataFrame, covered: DataFrame, turns: int, rules: RepeatRules
+) -> DataFrame:
+    """Align the seekers with those holders of their next ``turns`` whose verification could change the result.
+
+    Most near copies share a signature but add nothing to each other. They meet in pages and never become rows.
+    Pieces of one block are verified as one run, so each is screened on the words around them all.
+    """
+    place, page = ["doc_id", "block"], ["signature", "page"]
+    # Seekers are holders too, so about a page of them stop within one page.
+    due = seekers.withColumns({"lot": F.expr(f"stop DIV {_PAGE}"), "stop": F.least("stop", F.col("next") + turns - 1)})
+    due = due.withColumn("page", F.expr(f"explode(sequence(next DIV {_PAGE}, stop DIV {_PAGE}))"))
+    piece = ["centre", "first", "last", "next", "stop"]
+    pieces = F.collect_set(F.struct(*page, "lot", *piece)).alias("pieces")
+    asking = (
+        due.groupBy(place)
+        .agg(F.min("first").alias("low"), F.max("last").alias("high"), pieces)
+        .join(blocks, place)
+        .withColumns(_words_around("own", F.col("low"), F.col("high") - F.col("low") + rules.min_words, rules))
+        .join(covered, [*place, "text_hash"], "left")
+        .selectExpr(*place, "spans", "own AS words", "low - own_at AS origin", "inline(pieces)")
+        .groupBy(*page, "lot")
+        .agg(F.collect_list(F.struct(*place, *piece, "spans", "words", "origin")).alias("seekers"))
+    )
+    offered = (
+        queues.join(due.groupBy(page).agg(F.min("next").alias("next"), F.max("stop").alias("stop")), page)
+        .where("turn BETWEEN next AND stop")
+        .join(blocks.withColumnRenamed("doc_id", "source_id"), ["source_id", "block"])
+        .withColumn("origin", F.expr(f"block * {BLOCK} - least(block * {BLOCK}, {rules.min_words})"))
+        .groupBy(page)
+        .agg(F.collect_list(F.struct(*_HOLDER, F.concat("lead", "words", "trail").alias("words"))).alias("holders"))
+    )
+    pages = asking.join(offered, page).select("seekers", "holders")
+    return _expand_rows(pages, partial(_promising_holders, rules=rules), _ALIGNED)
+
+
 def _with_later_holders(
-    found: DataFrame, texts: DataFrame, queues: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Keep
+    found: DataFrame,
+    covered: DataFrame,
+    texts: DataFrame,
+    queues: DataFrame,
+    seekers: DataFrame,
+    rules: RepeatRules,
+    keep: Keep,
 ) -> DataFrame:
     """Add the matches with further holders. A window goes on until all it could cut is cut, or no holder is left."""
     if seekers.isEmpty():
         return found
-    reach = queues.selectExpr("source_id", f"greatest(anchor - {rules.width - 1}, 0) AS first", "anchor AS last")
-    wanted = seekers.select("doc_id", "block").union(_cut_at_blocks(reach, "block").select("source_id", "block"))
+    reach = f"greatest(anchor - {rules.width - 1}, 0) AS first", "anchor AS last"
+    paged = _cut_at_blocks(queues.selectExpr("*", f"turn DIV {_PAGE} AS page", *reach), "block")
+    wanted = seekers.select("doc_id", "block").union(paged.select("source_id", "block"))
     blocks, count = keep(_word_blocks(texts, wanted, rules)), _GROWTH
     while not seekers.isEmpty():
-        turns = F.explode(F.sequence("next", F.least("stop", F.col("next") + count - 1)))
-        aligned = seekers.withColumn("turn", turns).join(queues, ["signature", "turn"])
-        verified = _verified(_runs(aligned.withColumn("shift", F.expr("anchor - centre"))), blocks, rules)
+        if count > _GROWTH:
+            aligned = _screened(seekers, paged, blocks, covered, count, rules)
+        else:
+            # So few holders are verified faster than they are screened.
+            turns = F.explode(F.sequence("next", F.least("stop", F.col("next") + count - 1)))
+            aligned = seekers.withColumn("turn", turns).join(queues, ["signature", "turn"])
+            aligned = aligned.withColumn("shift", F.expr("anchor - centre"))
+        verified = _verified(_runs(aligned), blocks, rules)
         matches = verified.groupBy("doc_id", "text_hash", "low", "high").agg(F.min("source_id").alias("source_id"))
         found = found.unionByName(keep(matches))
         seekers = seekers.withColumn("next", F.col("next") + count).where("next <= stop")
-        covered = _covered_by_block(found.join(seekers, "doc_id", "left_semi"), rules)
+        if seekers.isEmpty():
+            break
+        covered = keep(_covered_by_block(found.join(seekers, "doc_id", "left_semi"), rules))
         seekers, count = keep(_uncovered(seekers, covered, rules).drop("spans")), count * _GROWTH
     return found
 
@@ -511,7 +625,7 @@ def repeated_passages(
         with workspace(spark) as briefly:
             holders = briefly(_holders(texts, shared, sought, rules, briefly))
             queues, seekers = _queues(holders, briefly(_seekers(holders, covered, rules, briefly)), rules, keep)
-        return materialize(_merged(_with_later_holders(found, texts, queues, seekers, rules, keep), rules))
+        return materialize(_merged(_with_later_holders(found, covered, texts, queues, seekers, rules, keep), rules))
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.llm import compact_windows as arithmetic
 from tallyhouse.llm import substring_dedup
-from tallyhouse.llm.arrays import mix
+from tallyhouse.llm.arrays import mix, run_hashes
 from tallyhouse.llm.compact_windows import compact_windows, join_windows, similar_windows
 from tallyhouse.llm.substring_dedup import cut_passages, repeated_passages
 from tests.llm.corpus import documents, prose, words
@@ -157,3 +158,40 @@ def test_only_a_bitmap_of_fixed_size_is_broadcast_and_its_collisions_change_noth
     assert set(map(tuple, found)) == {(n, 40 * n + 1, 40 * n + 61, 0) for n in range(2, 40, 2)}
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"slot"}
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+@pytest.mark.parametrize("alphabet", [2, 6, 10**6])
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_the_screen_keeps_every_holder_whose_match_holds_a_wanted_word(alphabet, threshold):
+    chance, matching, screened_out = np.random.default_rng(alphabet), 0, 0
+
+    def edited(text):
+        text = np.delete(text, chance.integers(0, len(text), chance.integers(5)))
+        places = chance.integers(0, len(text), chance.integers(5))
+        return mix(run_hashes(np.insert(text, places, chance.integers(0, alphabet, len(places))), 3)).view(np.int64)
+
+    for _ in range(150):
+        passage = np.repeat(chance.integers(0, alphabet, 50, np.uint64), chance.choice([1, 1, 1, 7], 50))[:50]
+        own, others = edited(passage), [edited(passage) for _ in range(20)]
+        wanted, facing, lengths = chance.random(len(own) + 2) < 0.04, range(len(own) - 11), list(map(len, others))
+        vocabulary, numbers = np.unique(own, return_inverse=True)
+        places = arithmetic.token_places(vocabulary, np.concatenate(others), np.array(lengths))[:, numbers]
+        varieties = np.array([[len(set(other[at : at + 12].tolist())) for other in others] for at in facing])
+        for other, kept in zip(others, arithmetic.may_match_at(wanted, own, places, varieties, 12, threshold)):
+            sizes = np.array([[len(own)], [len(other)]])
+            windows = similar_windows(own[: sizes.min()], other[: sizes.min()], sizes.min(axis=0), 12, threshold)
+            stretches = arithmetic.similar_stretches(own, sizes[0], other, sizes[1], 12, threshold)
+            bounds = [*zip(windows.low, windows.high), *zip(stretches.low, stretches.high)]
+            matches = any(wanted[low : high + 3].any() for low, high in bounds)
+            assert kept or not matches
+            matching, screened_out = matching + matches, screened_out + (not kept)
+    assert matching > 100 and screened_out > 100
+
+
+def test_a_large_group_that_shares_signatures_is_not_verified_in_pairs(spark, monkeypatch):
+    pairs, verified = [], substring_dedup._verified
+    monkeypatch.setattr(substring_dedup, "_verified", lambda *args: pairs.append(args[0].count()) or verified(*args))
+    # Made-up spam. Each window borrows most of its shingles from all earlier texts, but is similar to none of them.
+    texts = [f"{prose('line', 30)} a{n} b{n} c{n} d{n} {'spam ' * 30}" for n in range(300)]
+    assert repeated_passages(documents(spark, enumerate(texts))).count() == 0
+    assert len(pairs) > 2 and sum(pairs) < 30 * len(texts)
