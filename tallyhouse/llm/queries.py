@@ -17,8 +17,8 @@ from tallyhouse.llm.sharding import Shard, ShardTree, assign_shards, shard_of
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.llm.substring_dedup import cut_passages, repeated_passages
 from tallyhouse.llm.token_counts import count_tokens, read_word_pieces
-from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from tallyhouse.llm.training import labelled_sample
+from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tallyhouse.llm.training import labelled_rows, labelled_sample
 
 PIECE_MODEL = "piece_bpe_32k.model"
 _RECORD_OVERHEAD_BYTES = 16
@@ -42,7 +42,7 @@ def _held_out(folds: int, fold: int) -> Column:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity network, fitted on a bounded sample of the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out(*TOXICITY_FOLD))
-    return train_toxicity(labelled_sample(read_table(spark, data_dir, "documents"), labels, "toxic"))
+    return fit_toxicity(labelled_rows(read_table(spark, data_dir, "documents"), labels, "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

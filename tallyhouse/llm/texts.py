@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,16 +61,20 @@ def _slices(batch: pa.RecordBatch, limit_bytes: int) -> Iterator[pa.RecordBatch]
         start = end
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Give a session that has not chosen a limit for the batches sent to Python a low one.
+
+    By default Spark sends up to 64 MB at once, and both sides hold copies of that outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, TRANSFER_BYTES)
+
+
 def map_texts(
     texts: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, Any]], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply ``compute`` to batches that hold at most ``batch_bytes`` of text, or one longer text whole.
-
-    By default Spark sends up to 64 MB at once, and both sides hold copies of that outside the heap. A session that
-    has not chosen a limit is therefore given a lower one.
-    """
-    if texts.sparkSession.conf.get(_TRANSFER_LIMIT, None) is None:
-        texts.sparkSession.conf.set(_TRANSFER_LIMIT, TRANSFER_BYTES)
+    """Apply ``compute`` to batches that hold at most ``batch_bytes`` of text, or one longer text whole."""
+    limit_transfers(texts.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

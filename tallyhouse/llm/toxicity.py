@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges, run_hashes
 from tallyhouse.llm.recurrent import Trace, backward, forward, recurrent_weights
 from tallyhouse.llm.texts import distinct_words
-from tallyhouse.llm.training import Examples, Optimiser, Weights, score_texts, sigmoid
+from tallyhouse.llm.training import Examples, Optimiser, Weights, fit_in_task, score_texts, sigmoid
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 _RUN_CHARACTERS = 4
@@ -268,6 +268,11 @@ def train_toxicity(examples: Examples, steps: int = 300, batch_size: int = 32, s
     return model
 
 
+def fit_toxicity(sample: DataFrame) -> ToxicityModel:
+    """As ``train_toxicity``, for ``labelled_rows``. The texts stay on the executors."""
+    return ToxicityModel(**fit_in_task(sample, lambda examples: vars(train_toxicity(examples))))
+
+
 def score_toxicity(
     documents: DataFrame,
     model: ToxicityModel,

@@ -1,16 +1,19 @@
 """What the two text classifiers share: a bounded sample of labelled texts, an optimiser and distributed scoring."""
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import id_and_text, map_texts, spread_texts
+from tallyhouse.llm.texts import id_and_text, limit_transfers, map_texts, spread_texts
 
 Weights = dict[str, np.ndarray]
+T = TypeVar("T")
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Examples:
         return map(np.concatenate, zip(*draws))
 
 
-def labelled_sample(
+def labelled_rows(
     documents: DataFrame,
     labels: DataFrame,
     label_col: str,
@@ -45,7 +48,7 @@ def labelled_sample(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> Examples:
+) -> DataFrame:
     """Whole texts of both classes, chosen by a hash of the id, so that the same tables give the same sample.
 
     Labels other than 0 and 1, null ids and labels without a document are left out. Equal texts are one example.
@@ -62,19 +65,54 @@ def labelled_sample(
     )
     zeros, ones = (known.where(F.col("label") == n).orderBy("draw").limit(bounds.rows_per_class) for n in (0, 1))
     size = F.octet_length("text")
-    sample = (
+    return (
         texts.join(F.broadcast(zeros.union(ones)), "doc_id")
         .where(size <= bounds.bytes_per_class)
         .groupBy("text")
         .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
         .withColumn("bytes", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
         .where(F.col("bytes") <= bounds.bytes_per_class)
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("text", "ascending")])
+        .drop("bytes")
     )
+
+
+def _examples(sample: pa.Table) -> Examples:
+    sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
     return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32))
 
 
+def labelled_sample(
+    documents: DataFrame,
+    labels: DataFrame,
+    label_col: str,
+    bounds: SampleBounds = SampleBounds(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> Examples:
+    """The ``labelled_rows``, collected."""
+    return _examples(labelled_rows(documents, labels, label_col, bounds, id_col=id_col, text_col=text_col).toArrow())
+
+
+def fit_in_task(sample: DataFrame, train: Callable[[Examples], T]) -> T:
+    """Apply ``train`` to ``labelled_rows`` on an executor, and fetch only its result, which must be plain data.
+
+    Fitting takes ten times the memory of the bounded sample, and a Python process keeps much of that for good.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            examples = _examples(pa.Table.from_batches(rows))
+            rows.clear()
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"fitted": [pickle.dumps(train(examples))]})
+
+    limit_transfers(sample.sparkSession)
+    if fitted := sample.repartition(1).mapInArrow(fit, "fitted binary").collect():
+        return pickle.loads(fitted[0].fitted)
+    return train(Examples(pa.array([], pa.string()), np.zeros(0, np.float32)))
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     result = np.tanh(values * 0.5)
     result *= 0.5

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import quality, toxicity
+from tallyhouse.llm import quality, queries, toxicity
 from tallyhouse.llm.training import Examples, SampleBounds, labelled_sample, sigmoid
 from tests.llm.corpus import by_id, documents, prose, words
 
@@ -143,3 +143,17 @@ def test_training_splits_few_texts_at_once_and_gives_the_same_model(monkeypatch)
     at_once = toxicity.train_toxicity(examples, steps=2)
     assert (in_passes.words, in_passes.grams) == (at_once.words, at_once.grams)
     assert all(np.array_equal(weights, at_once.weights[name]) for name, weights in in_passes.weights.items())
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_the_toxicity_model_is_fitted_without_collecting_its_texts(spark, tmp_path, monkeypatch, count):
+    table = documents(spark, [(n, insulting(n) if n % 2 else prose(n, 40)) for n in range(count)])
+    labels = table.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    learned = labels.where("crc32(binary(string(doc_id))) % 5 != 0")
+    expected = toxicity.train_toxicity(labelled_sample(table, learned, "toxic"))
+    monkeypatch.setattr(type(table), "toArrow", lambda rows: pytest.fail(f"collected {rows.columns}"))
+    model = queries.toxicity_model(spark, str(tmp_path))
+    assert (model.words, model.grams) == (expected.words, expected.grams)
+    assert all(np.allclose(model.weights[name], own, atol=1e-5) for name, own in expected.weights.items())
