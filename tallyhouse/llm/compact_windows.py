@@ -67,6 +67,26 @@ def join_windows(left: CompactWindows, right: CompactWindows) -> CompactWindows:
     )
 
 
+def stack_intervals(intervals: np.ndarray, depth: int) -> np.ndarray:
+    """Sweep over the bounds of intervals for the stretches that at least ``depth`` of one key cover.
+
+    Each column holds the keys, ``first``, ``last`` and ``shift``. A stretch carries the shift of the interval that
+    opened last, the greatest on a tie. Stretches that adjoin and have the same shift are one.
+    """
+    intervals = intervals[:, np.lexsort([intervals[-1], *intervals[-3::-1]])]
+    keys, (first, last, shift) = intervals[:-3], intervals[-3:]
+    group = np.cumsum(np.diff(keys, prepend=keys[:, :1]).any(axis=0)) << 32
+    openings, closings = group + first, np.sort(group + last + 1)
+    bounds = np.sort(np.concatenate([openings, closings]))
+    gaps = np.flatnonzero(np.diff(bounds))
+    opened = np.searchsorted(openings, bounds[gaps], "right")
+    deep = opened - (gaps + 1 - opened) >= depth
+    start, end, latest = bounds[gaps[deep]], bounds[gaps[deep] + 1], opened[deep] - 1
+    new = (start != np.roll(end, 1)) | (shift[latest] != np.roll(shift[latest], 1))
+    start, end, latest = start[new], end[np.roll(new, -1)], latest[new]
+    return np.stack([*keys[:, latest], start - group[latest], end - group[latest] - 1, shift[latest]])
+
+
 def distinct_per_window(by_position: np.ndarray, width: int) -> np.ndarray:
     """For tokens with one row per position: the number of different ones in the window that starts at each row."""
     tokens, count = by_position.ravel(), len(by_position)
@@ -92,22 +112,35 @@ class Matches(NamedTuple):
     identical: np.ndarray
 
 
+def _count_per_window(marked: np.ndarray, width: int) -> np.ndarray:
+    """How many tokens are marked in the window that starts at each."""
+    counts = offsets_of(np.append(marked, np.zeros(width - 1, bool)))
+    return counts[width:] - counts[:-width]
+
+
 def similar_windows(own: np.ndarray, other: np.ndarray, lengths: np.ndarray, width: int, threshold: float) -> Matches:
     """Slide a window along pairs of equally long token sequences, and find the runs of high Jaccard similarity.
 
     ``low`` and ``high`` are the outermost tokens of a run that the other side has too.
     """
     pair, position = owners_of(lengths), ranges(0, lengths)
-    differences = offsets_of(own != other)
-    identical = differences[np.minimum(np.arange(len(own)) + width, len(own))] == differences[:-1]
-    similar, shared = identical.copy(), np.ones(len(own), bool)
-    if len(unlike := np.flatnonzero(np.diff(differences[offsets_of(lengths)])[pair])):
-        both = np.stack([own[unlike], other[unlike]], axis=1) + pair[unlike, None]
-        left, right, union = (distinct_per_window(tokens, width) for tokens in (both[:, :1], both[:, 1:], both))
-        similar[unlike] = (left + right - union) / union >= threshold
-        moved, others = both[:, 0] != both[:, 1], np.sort(both[:, 1])
-        shared[unlike[moved]] = others.take(np.searchsorted(others, both[moved, 0]), mode="clip") == both[moved, 0]
-    grade = (similar.astype(np.int8) + identical) * (position + width <= lengths[pair])
+    own, other, whole = own + pair, other + pair, position + width <= lengths[pair]
+    identical = _count_per_window(own != other, width) == 0
+    similar, shared, lacking = identical.copy(), np.ones(len(own), bool), np.zeros(len(own), bool)
+    if len(moved := np.flatnonzero(own != other)):
+        others = np.sort(other[np.bincount(pair[moved], minlength=len(lengths)).astype(bool)[pair]])
+        moved = moved[np.argsort(own[moved])]
+        tokens = own[moved]
+        shared[moved] = others.take(np.searchsorted(others, tokens), mode="clip") == tokens
+        lacking[moved] = ~shared[moved] & np.append(True, tokens[1:] != tokens[:-1])
+        # Counting every shared token, but a lacking one only once, overrates a window. Most still fall short.
+        most, least = _count_per_window(shared, width), _count_per_window(lacking, width)
+        hopeful = whole & ~identical & (most / np.maximum(most + least, 1) >= threshold)
+        if len(needed := np.flatnonzero(_count_per_window(hopeful[::-1], width)[::-1])):
+            both = np.stack([own[needed], other[needed]], axis=1)
+            left, right, union = (distinct_per_window(side, width) for side in (both[:, :1], both[:, 1:], both))
+            similar[needed] |= hopeful[needed] & ((left + right - union) / union >= threshold)
+    grade = (similar.astype(np.int8) + identical) * whole
     starts = np.flatnonzero((np.diff(grade, prepend=0) != 0) | (position == 0))
     first, last = starts[grade[starts] > 0], np.append(starts[1:], len(own))[grade[starts] > 0] - 1
     shared_at, origin = np.flatnonzero(shared), first - position[first]
@@ -115,19 +148,26 @@ def similar_windows(own: np.ndarray, other: np.ndarray, lengths: np.ndarray, wid
     return Matches(pair[first], first - origin, last - origin, low - origin, high - origin, identical[first])
 
 
+def _jaccard(own: np.ndarray, other: np.ndarray) -> float:
+    left, right = set(own.tolist()), set(other.tolist())
+    common = len(left & right)
+    return common / (len(left) + len(right) - common)
+
+
 def similar_stretches(
     own: np.ndarray, lengths: np.ndarray, other: np.ndarray, other_lengths: np.ndarray, width: int, threshold: float
 ) -> Matches:
     """In pairs of token sequences, the stretches of ``width`` tokens or more that are similar as a whole.
 
     An edit weighs less in a long stretch than in any window around it. A stretch leads from one run of shared tokens
-    to a later one. Counts of tokens single out the likely ones, and their sets then decide.
+    to a later one. Counts of tokens single out the likely ones, and their sets decide where counts leave doubt.
     """
     pair, position = owners_of(lengths), ranges(0, lengths)
     own, other = own + pair, np.append(other + owners_of(other_lengths), 0)
     partner = np.minimum(offsets_of(other_lengths)[pair] + position, len(other) - 1)
     moved, order = np.flatnonzero(other[partner] != own), np.argsort(other)
-    partner[moved] = order.take(np.searchsorted(other[order], own[moved]), mode="clip")
+    moved, ranked = moved[np.argsort(own[moved])], other[order]
+    partner[moved] = order.take(np.searchsorted(ranked, own[moved]), mode="clip")
     shared = other[partner] == own
     follows = shared & np.roll(shared, 1) & (position > 0) & (partner == np.roll(partner, 1) + 1)
     starts, ends = np.flatnonzero(shared & ~follows), np.flatnonzero(shared & ~np.roll(follows, -1))
@@ -137,11 +177,17 @@ def similar_stretches(
     counts, size = offsets_of(shared), high - low + 1
     common, other_size = counts[high + 1] - counts[low], partner[high] - partner[low] + 1
     likely = (size >= width) & (other_size > 0) & (common >= threshold * (size + other_size - common) - 1e-9)
+    low, high, unpaired = low[likely], high[likely], (size + other_size - 2 * common)[likely]
+    # Partners in rising order all lie within the other stretch, so the different ones among them are in both sets.
+    leading = np.empty(len(other), bool)
+    leading[order] = np.append(True, ranked[1:] != ranked[:-1])
+    different, steps_back = offsets_of(shared & leading[partner]), offsets_of(np.diff(partner[shared]) <= 0)
+    least = np.where(steps_back[counts[high]] == steps_back[counts[low]], different[high + 1] - different[low], 0)
+    certain = least / np.maximum(least + unpaired, 1) >= threshold
     found, reached = [], -1
-    for start, end in zip(low[likely].tolist(), high[likely].tolist()):
+    for start, end, sure in zip(low.tolist(), high.tolist(), certain.tolist()):
         if end > reached:
-            left, right = set(own[start : end + 1].tolist()), set(other[partner[start] : partner[end] + 1].tolist())
-            if len(left & right) / len(left | right) >= threshold:
+            if sure or _jaccard(own[start : end + 1], other[partner[start] : partner[end] + 1]) >= threshold:
                 found.append((start, end))
                 reached = end
     low, high = np.array(found, np.int64).reshape(-1, 2).T

@@ -39,6 +39,7 @@ from tallyhouse.llm.compact_windows import (
     may_match_at,
     similar_stretches,
     similar_windows,
+    stack_intervals,
     token_places,
     word_hashes,
 )
@@ -120,24 +121,26 @@ def _shared_windows(texts: DataFrame, rules: RepeatRules, keep: Keep) -> DataFra
     )
 
 
+def _stack_batches(batches: Iterator[pa.RecordBatch], names: list[str], depth: int) -> Iterator[pa.RecordBatch]:
+    """Rows come in the order of their documents. Those of a batch's last document wait for the rest of it."""
+    waiting = np.empty((len(names), 0), np.int64)
+    for batch in filter(len, batches):
+        rows = np.concatenate([waiting, [column.to_numpy() for column in batch.columns]], axis=1)
+        ids = rows[names.index("doc_id")]
+        complete, waiting = np.split(rows, [np.searchsorted(ids, ids[-1])], axis=1)
+        yield pa.record_batch(list(stack_intervals(complete, depth)), names)
+    yield pa.record_batch(list(stack_intervals(waiting, depth)), names)
+
+
 def _stacked(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
     """Join intervals by sweeping over their bounds: the stretches that at least ``depth`` of one key cover.
 
     One band's intervals never overlap, so the depth is the number of bands that agree. A stretch carries
     the ``shift`` of the interval that opened last.
     """
-    opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("change"))
-    closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("change"))
-    sweep = Window.partitionBy(*keys).orderBy("at", "change", "shift")
-    dealt = intervals.select(*keys, "shift", "first", "last").repartition(*keys)
-    stretches = dealt.select(*keys, "shift", F.inline(F.array(opening, closing))).select(
-        *keys,
-        F.col("at").alias("first"),
-        (F.lead("at").over(sweep) - 1).alias("last"),
-        F.sum("change").over(sweep).alias("depth"),
-        F.last(F.when(F.col("change") > 0, F.col("shift")), ignorenulls=True).over(sweep).alias("shift"),
-    )
-    return stretches.where((F.col("depth") >= depth) & (F.col("first") <= F.col("last"))).drop("depth")
+    rows = intervals.select(*keys, "first", "last", F.col("shift").cast("long"))
+    dealt = rows.repartition("doc_id").sortWithinPartitions("doc_id")
+    return dealt.mapInArrow(partial(_stack_batches, names=rows.columns, depth=depth), rows.schema)
 
 
 def _cut_at_blocks(stretches: DataFrame, block: str, shift: Column | int = 0) -> DataFrame:
@@ -404,9 +407,9 @@ def _sought(shared: DataFrame, covered: DataFrame, blocks: DataFrame, rules: Rep
     """The signatures of the uncovered windows, each with the ``latest`` document that has such a window."""
     place = ["doc_id", "block"]
     hits = _cut_at_blocks(shared, "block").where("doc_id > source_id")
-    hits = hits.join(blocks.select(*place, "text_hash"), place, "left")
-    hits = hits.withColumns({"low": F.col("first"), "high": F.col("last") + rules.width - 1})
-    return _uncovered(hits, covered, rules).groupBy("signature").agg(F.max("doc_id").alias("latest"))
+    spans = blocks.select(*place, "text_hash").join(covered, [*place, "text_hash"], "left")
+    uncovered = hits.join(spans, place, "left").where(~_is_cut(F.col("first"), F.col("last") + rules.min_words))
+    return uncovered.groupBy("signature").agg(F.max("doc_id").alias("latest"))
 
 
 def _holders(texts: DataFrame, shared: DataFrame, sought: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
@@ -462,8 +465,10 @@ def _queues(holders: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Ke
     words = _words_from(F.col("first"), F.col("last") - F.col("first") + rules.min_words)
     distinct = (
         holders.select("doc_id", "words", F.inline("pieces"))
-        .join(seekers, "signature", "left_semi")
-        .groupBy("signature", F.xxhash64(words, F.col("centre") - F.col("first")))
+        .select("signature", "doc_id", "centre", F.xxhash64(words, F.col("centre") - F.col("first")).alias("content"))
+        # Spark would move a semi join ahead of the hashing, and shuffle a block's words with each of its pieces.
+        .join(seekers.select("signature").distinct(), "signature")
+        .groupBy("signature", "content")
         .agg(F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("centre").alias("anchor"))).alias("oldest"))
         .select("signature", "oldest.*")
     )

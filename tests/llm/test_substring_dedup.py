@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -195,3 +196,44 @@ def test_a_large_group_that_shares_signatures_is_not_verified_in_pairs(spark, mo
     texts = [f"{prose('line', 30)} a{n} b{n} c{n} d{n} {'spam ' * 30}" for n in range(300)]
     assert repeated_passages(documents(spark, enumerate(texts))).count() == 0
     assert len(pairs) > 2 and sum(pairs) < 30 * len(texts)
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_intervals_are_stacked_into_whole_stretches_across_batches(spark, configure, depth):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    chance, rows, expected = random.Random(depth), [], []
+    for key in [(doc_id, source_id) for doc_id in (-(2**63), *range(12), 2**63 - 1) for source_id in (0, 1)]:
+        starts = sorted((chance.randrange(40), chance.choice([-3, 5, 5])) for _ in range(chance.randrange(25)))
+        own = [(first, first + chance.randrange(9), shift) for first, shift in starts]
+        rows += [(*key, *interval) for interval in own]
+        deep = [at for at in range(50) if sum(first <= at <= last for first, last, _ in own) >= depth]
+        shifts = {at: max(start for start in starts if start[0] <= at)[1] for at in deep}
+        for shift, places in groupby(range(50), shifts.get):
+            if shift is not None:
+                run = list(places)
+                expected.append((*key, run[0], run[-1], shift))
+    chance.shuffle(rows)
+    intervals = spark.createDataFrame(rows, "doc_id long, source_id long, first long, last long, shift long")
+    assert sorted(map(tuple, substring_dedup._stacked(intervals, ["doc_id", "source_id"], depth).collect())) == expected
+
+
+def test_sets_are_compared_only_for_windows_that_may_be_similar(monkeypatch):
+    sizes, distinct = [], arithmetic.distinct_per_window
+    monkeypatch.setattr(arithmetic, "distinct_per_window", lambda *args: sizes.append(len(args[0])) or distinct(*args))
+    own, other = np.random.default_rng(5).integers(0, 2**62, (2, 1000))
+    other[400:500] = own[400:500]
+    found = similar_windows(own, other, np.array([1000]), 46, 0.8)
+    assert [*zip(found.first, found.last, found.identical)] == [(395, 399, False), (400, 454, True), (455, 459, False)]
+    assert max(sizes) < 130
+
+
+def test_sets_are_built_only_for_stretches_that_counts_leave_in_doubt(monkeypatch):
+    built = []
+    monkeypatch.setattr(arithmetic, "set", lambda tokens: built.append(tokens) or set(tokens), raising=False)
+    varied = np.random.default_rng(6).integers(0, 2**62, 100)
+    own = np.concatenate([varied, varied[:5], np.full(90, varied[5]), varied[-5:]])
+    other, lengths = own.copy(), np.array([100, 100])
+    other[[50, 51, 52, 101, 102, 103]] = np.arange(6) << 20
+    found = arithmetic.similar_stretches(own, lengths, other, lengths, 98, 0.8)
+    assert [*zip(found.pair, found.low, found.high)] == [(0, 0, 99)]
+    assert len(built) == 2
