@@ -30,7 +30,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import hinted_broadcasts_only, join_hint, materialize
+from tallyhouse.execution import hinted_broadcasts_only, join_hint, materialize, shuffle_partitions
 from tallyhouse.llm.arrays import offsets_of, owners_of, ranges, run_hashes
 from tallyhouse.llm.compact_windows import (
     compact_windows,
@@ -43,7 +43,8 @@ from tallyhouse.llm.compact_windows import (
     token_places,
     word_hashes,
 )
-from tallyhouse.llm.texts import map_texts, spread_texts
+from tallyhouse.llm.shared_keys import shared_occurrences
+from tallyhouse.llm.texts import bytes_of, map_texts, spread_texts, text_slices
 from tallyhouse.llm.workspace import Keep, workspace
 
 # Words travel as hashes, in blocks of this many window starts, so no row grows with a document.
@@ -62,6 +63,8 @@ _GROWTH = 8
 _PAGE = 128
 # Documents share this many masks of wanted blocks, however many documents there are.
 _MASKS = 2**17
+# The signatures, windows or shingles of about this much text meet in one bucket.
+_BUCKET_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -95,26 +98,32 @@ def _shingles(texts: list[np.ndarray], rules: RepeatRules) -> tuple[np.ndarray,
     return run_hashes(np.concatenate(texts), rules.shingle_words)[ranges(offsets_of(words)[:-1], lengths)], lengths
 
 
-def _window_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
+def _bucket_count(texts: DataFrame) -> int:
+    """The number of buckets grows with the texts, instead of their size. Several to a task even out the tasks."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(text_bytes // _BUCKET_BYTES, 4 * shuffle_partitions(texts.sparkSession))
+
+
+def _signatures(whole: pa.RecordBatch, rules: RepeatRules) -> Iterator[list[np.ndarray]]:
     """Windows are by far the largest shuffle, so the centre and its distances to both bounds share one number."""
-    tokens, lengths = _shingles([word_hashes(text) for text in batch["text"].to_pylist()], rules)
-    hashes = range(rules.bands * rules.hashes_per_band)
-    by_hash = [compact_windows(tokens, lengths, rules.width, hash_no) for hash_no in hashes]
-    by_band = (reduce(join_windows, by_hash[band :: rules.bands]) for band in range(rules.bands))
-    text, first, last, centre, signature = map(np.concatenate, zip(*by_band))
-    place = centre << 24 | (centre - first) << 12 | (centre - last)
-    return {"signature": signature, "doc_id": batch["doc_id"].take(text), "place": place}
-
-
-def _shared_windows(texts: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
-    """The compact windows whose signature occurs in several documents, with the earliest of those as ``source_id``."""
-    windows = keep(map_texts(texts, partial(_window_rows, rules=rules), "signature long, doc_id long, place long"))
-    holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+    for batch in text_slices(whole):
+        tokens, lengths = _shingles([word_hashes(text) for text in batch["text"].to_pylist()], rules)
+        hashes = range(rules.bands * rules.hashes_per_band)
+        by_hash = [compact_windows(tokens, lengths, rules.width, hash_no) for hash_no in hashes]
+        by_band = (reduce(join_windows, by_hash[band :: rules.bands]) for band in range(rules.bands))
+        text, first, last, centre, signature = map(np.concatenate, zip(*by_band))
+        yield [signature, batch["doc_id"].to_numpy()[text], centre << 24 | (centre - first) << 12 | (centre - last)]
+
+
+def _shared_windows(texts: DataFrame, rules: RepeatRules, buckets: int, keep: Keep) -> DataFrame:
+    """The compact windows whose signature occurs in several documents, first at ``anchor`` in ``source_id``."""
+    names = ["signature", "doc_id", "place"]
     centre = F.shiftright("place", 24)
-    return windows.join(keep(holders.where("source_id < latest").drop("latest")), "signature").select(
+    return shared_occurrences(texts, partial(_signatures, rules=rules), names, buckets, keep).select(
         "signature",
         "doc_id",
         "source_id",
+        F.shiftright("source_place", 24).alias("anchor"),
         centre.alias("centre"),
         (centre - F.shiftright("place", 12) % 2**12).alias("first"),
         (centre - F.col("place") % 2**12).alias("last"),
@@ -152,10 +161,9 @@ def _cut_at_blocks(stretches: DataFrame, block: str, shift: Column | int = 0) ->
     )
 
 
-def _candidates(shared: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
+def _candidates(shared: DataFrame, rules: RepeatRules) -> DataFrame:
     """Runs of window starts in ``doc_id`` to be compared with those ``shift`` words further on in ``source_id``."""
-    anchors = shared.where("doc_id = source_id").groupBy("signature").agg(F.min("centre").alias("anchor"))
-    hits = shared.where("doc_id > source_id").join(keep(anchors), "signature")
+    hits = shared.where("doc_id > source_id")
     agreed = _stacked(hits.withColumn("shift", F.expr("anchor - centre")), ["doc_id", "source_id"], rules.min_bands)
     return _runs(_cut_at_blocks(agreed, "block"))
 
@@ -168,16 +176,15 @@ def _runs(aligned: DataFrame) -> DataFrame:
     )
 
 
-def _starts(chosen: Column | bool = True) -> Column:
-    """The aggregate of the window starts in the chosen stretches of one block."""
-    bounds = F.collect_set(F.when(F.lit(chosen), F.struct("first", "last")))
-    return F.flatten(F.transform(bounds, lambda stretch: F.sequence(stretch["first"], stretch["last"])))
+def _stretches(chosen: Column | bool = True) -> Column:
+    """The aggregate of the chosen stretches of window starts in one block."""
+    return F.collect_list(F.when(F.lit(chosen), F.struct("first", "last")))
 
 
 def _suspects(shared: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Per block, the ``starts`` of the windows whose signatures all occur in other documents."""
+    """Per block, the ``suspects``: stretches of windows whose signatures all occur in other documents."""
     stretches = _stacked(shared.withColumn("shift", F.lit(0)), ["doc_id"], rules.bands)
-    return _cut_at_blocks(stretches, "block").groupBy("doc_id", "block").agg(_starts().alias("starts"))
+    return _cut_at_blocks(stretches, "block").groupBy("doc_id", "block").agg(_stretches().alias("suspects"))
 
 
 def _block_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
@@ -266,8 +273,46 @@ def _verified(candidates: DataFrame, blocks: DataFrame, rules: RepeatRules) -> D
     )
 
 
+def _parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def _block_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of some blocks, end to end, and the offsets between the blocks."""
+    data, offsets = bytes_of(batch["words"])
+    return data.view(np.uint32), offsets // _WORD_BYTES
+
+
+def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
+    """For all structs in a column of lists: the number of their row, and the named fields."""
+    structs = lists.flatten()
+    return [owners_of(lists.value_lengths().fill_null(0).to_numpy()), *(structs.field(n).to_numpy() for n in names)]
+
+
+def _marked(stretches: pa.Array) -> np.ndarray:
+    """For each block and each of its window starts, whether one of the block's stretches holds it."""
+    row, first, last = _fields(stretches, "first", "last")
+    marks = np.zeros(len(stretches) * BLOCK, bool)
+    marks[ranges(row * BLOCK + first % BLOCK, last - first + 1)] = True
+    return marks.reshape(-1, BLOCK)
+
+
+def _contents(whole: pa.RecordBatch, rules: RepeatRules) -> Iterator[list[np.ndarray]]:
+    """The suspects that are no known copies. A context is the word on each side, or 0 if the block lacks one."""
+    for batch in _parts(whole):
+        words, offsets = _block_words(batch)
+        last = np.diff(offsets) - rules.min_words
+        row, at = np.nonzero(_marked(batch["suspects"]) & ~_marked(batch["copies"]) & (range(BLOCK) <= last[:, None]))
+        start = offsets[row] + at
+        around = words[start - 1].astype(np.int64) << 32 | words.take(start + rules.min_words, mode="clip")
+        doc_id, text_hash, block = (batch[name].to_numpy()[row] for name in ("doc_id", "text_hash", "block"))
+        low = np.where(_marked(batch["covered"])[row, at], -1, block * BLOCK + at)
+        content = run_hashes(words, rules.min_words).view(np.int64)[start]
+        yield [content, doc_id, around * ((0 < at) & (at < last[row])), text_hash, low]
+
+
 def _exact_remainder(
-    suspects: DataFrame, verified: DataFrame, blocks: DataFrame, rules: RepeatRules, keep: Keep
+    suspects: DataFrame, verified: DataFrame, blocks: DataFrame, rules: RepeatRules, buckets: int, keep: Keep
 ) -> DataFrame:
     """Match by content the suspect windows that no verified passage covers.
 
@@ -280,28 +325,12 @@ def _exact_remainder(
         "doc_id", "text_hash", "start_word AS first", f"end_word - {rules.min_words} AS last", "false AS identical"
     )
     known = _cut_at_blocks(verified.where(identical).select(covered.columns).union(covered), "block").groupBy(place)
-    widened = F.when(F.col("low") % BLOCK > 0, _words_from(F.col("low") - 1, rules.min_words + 2))
-    context = F.when(F.length(widened) == _WORD_BYTES * (rules.min_words + 2), F.xxhash64(widened))
-    contents = keep(
-        suspects.join(blocks, ["doc_id", "block"])
-        .join(known.agg(_starts(identical).alias("copies"), _starts().alias("covered")), place, "left")
-        .withColumn("sought", F.array_except("starts", F.coalesce("covered", F.array())))
-        .withColumn("low", F.explode(F.array_except("starts", F.coalesce("copies", F.array()))))
-        .withColumn("window", _words_from(F.col("low"), rules.min_words))
-        .where(F.length("window") == _WORD_BYTES * rules.min_words)
-        .withColumn("sought", F.array_contains("sought", F.col("low")))
-        .select("doc_id", "text_hash", "low", "sought", F.xxhash64("window").alias("content"), context.alias("context"))
-    )
-    holders = contents.groupBy("content").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("context", "doc_id").alias("source_context"),
-        F.max(F.when(F.col("sought"), F.col("doc_id"))).alias("latest"),
-    )
-    repeats = (
-        contents.where("sought")
-        .join(keep(holders.where("source_id < latest")), "content")
-        .where(f"doc_id > source_id AND (low % {rules.min_words} = 0 OR (context = source_context) IS NOT TRUE)")
-    )
+    known = known.agg(_stretches(identical).alias("copies"), _stretches().alias("covered"))
+    rows = suspects.join(blocks.drop("lead", "trail"), ["doc_id", "block"]).join(known, place, "left")
+    reported = f"low % {rules.min_words} = 0 OR context = 0 OR context != source_context"
+    wanted = f"low >= 0 AND doc_id > source_id AND ({reported})"
+    names = ["content", "doc_id", "context", "text_hash", "low"]
+    repeats = shared_occurrences(rows, partial(_contents, rules=rules), names, buckets, keep, wanted)
     return repeats.withColumn("high", F.col("low") + rules.width - 1)
 
 
@@ -326,25 +355,30 @@ def _covered_by_block(matches: DataFrame, rules: RepeatRules) -> DataFrame:
     )
 
 
-def _held_shingles(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
-    """The ``shingles`` of each block, those ``held`` by its pieces, and the least ``variety`` of any of its windows."""
+def _with_variety(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    """Add the least ``variety`` of any window in each block's pieces."""
     for whole in batches:
-        for batch in pa.Table.from_batches([whole]).to_batches(256):
-            tokens, lengths = _shingles([np.frombuffer(own, np.uint32) for own in batch["words"].to_pylist()], rules)
-            offsets, pieces = offsets_of(lengths), batch["pieces"].flatten()
-            owner = batch["pieces"].value_parent_indices().to_numpy()
-            first, last = (pieces.field(bound).to_numpy() % BLOCK for bound in ("first", "last"))
-            held = np.zeros(len(tokens), bool)
-            held[ranges(offsets[owner] + first, last - first + rules.width)] = True
-            starts, block_of = ranges(offsets[owner] + first, last - first + 1), owners_of(lengths)
-            variety = np.full(len(lengths), rules.width)
-            np.minimum.at(variety, block_of[starts], distinct_per_window(tokens[:, None], rules.width)[starts])
-            bounds = offsets_of(held)[offsets].astype(np.int32)
-            yield (
-                batch.append_column("variety", pa.array(variety))
-                .append_column("held", pa.ListArray.from_arrays(bounds, ranges(0, lengths)[held].astype(np.int32)))
-                .append_column("shingles", pa.ListArray.from_arrays(bounds, tokens[held].view(np.int64)))
-            )
+        for batch in _parts(whole):
+            (words, offsets), (row, first, last) = _block_words(batch), _fields(batch["pieces"], "first", "last")
+            distinct = distinct_per_window(run_hashes(words, rules.shingle_words)[:, None], rules.width)
+            variety, counts = np.full(len(batch), rules.width), last - first + 1
+            np.minimum.at(variety, np.repeat(row, counts), distinct[ranges(offsets[row] + first % BLOCK, counts)])
+            yield batch.append_column("variety", pa.array(variety))
+
+
+def _held_shingles(whole: pa.RecordBatch, rules: RepeatRules) -> Iterator[list[np.ndarray]]:
+    """The shingles in each block's pieces. For those in ``asking`` ones, one number holds the block and the place."""
+    for batch in _parts(whole):
+        words, offsets = _block_words(batch)
+        marks = np.zeros((2, len(words)), bool)
+        for own, name in zip(marks, ("pieces", "asking")):
+            row, first, last = _fields(batch[name], "first", "last")
+            own[ranges(offsets[row] + first % BLOCK, last - first + rules.width)] = True
+        held = np.flatnonzero(marks[0])
+        row, asking = owners_of(np.diff(offsets))[held], marks[1, held]
+        doc_id, text_hash, block = (batch[name].to_numpy()[row] for name in ("doc_id", "text_hash", "block"))
+        place = np.where(asking, block << 16 | (held - offsets[row]), -1)
+        yield [run_hashes(words, rules.shingle_words).view(np.int64)[held], doc_id, place, text_hash * asking]
 
 
 def _values(column: pa.Array) -> list:
@@ -412,8 +446,10 @@ def _sought(shared: DataFrame, covered: DataFrame, blocks: DataFrame, rules: Rep
     return uncovered.groupBy("signature").agg(F.max("doc_id").alias("latest"))
 
 
-def _holders(texts: DataFrame, shared: DataFrame, sought: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
-    """The blocks that hold a sought signature, each with those ``pieces`` of its compact windows."""
+def _holders(
+    texts: DataFrame, shared: DataFrame, sought: DataFrame, covered: DataFrame, rules: RepeatRules, keep: Keep
+) -> DataFrame:
+    """The blocks that hold a sought signature, each with those ``pieces`` of its compact windows and its ``spans``."""
     place = ["doc_id", "block"]
     pieces = _cut_at_blocks(shared, "block")
     piece = F.struct("signature", "centre", "first", "last", F.expr("doc_id > source_id").alias("open"))
@@ -423,24 +459,20 @@ def _holders(texts: DataFrame, shared: DataFrame, sought: DataFrame, rules: Repe
     starts = F.length("words") / _WORD_BYTES - rules.min_words + 1
     rows = _word_blocks(texts, held, rules).drop("lead", "trail").join(held, place)
     rows = rows.withColumn("pieces", F.filter("pieces", lambda own: own["last"] % BLOCK < starts))
-    schema = f"{rows.schema.toDDL()}, variety long, held array<int>, shingles array<long>"
-    return rows.mapInArrow(partial(_held_shingles, rules=rules), schema)
+    rows = rows.join(covered, [*place, "text_hash"], "left")
+    return rows.mapInArrow(partial(_with_variety, rules=rules), f"{rows.schema.toDDL()}, variety long")
 
 
-def _seekers(holders: DataFrame, covered: DataFrame, rules: RepeatRules, keep: Keep) -> DataFrame:
+def _seekers(holders: DataFrame, rules: RepeatRules, buckets: int, keep: Keep) -> DataFrame:
     """The pieces that some earlier holder may match. Boilerplate among words of a text's own ends here, unpaired."""
     place = ["doc_id", "text_hash", "block"]
-    firsts = (
-        holders.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-    )
     unsettled = F.filter("pieces", lambda own: own["open"] & ~_is_cut(own["first"], own["last"] + rules.min_words))
-    asking = keep(holders.join(covered, place, "left").withColumn("pieces", unsettled).where("size(pieces) > 0"))
+    asking = holders.withColumn("pieces", unsettled).where("size(pieces) > 0")
+    held = holders.select(*place, "words", "pieces", unsettled.alias("asking"))
+    names, wanted = ["shingle", "doc_id", "place", "text_hash"], "place >= 0 AND source_id < doc_id"
     borrowed = (
-        asking.select(*place, F.inline(F.arrays_zip("held", "shingles")).alias("at", "shingle"))
-        .join(keep(firsts.where("source_id < latest").drop("latest")), "shingle")
-        .where("source_id < doc_id")
+        shared_occurrences(held, partial(_held_shingles, rules=rules), names, buckets, keep, wanted)
+        .withColumns({"block": F.shiftright("place", 16), "at": F.col("place") % 2**16})
         .groupBy(place)
         .agg(F.collect_list(F.struct("at", "source_id")).alias("loans"))
         .selectExpr(*place, "loans.at AS places", "loans.source_id AS sources")
@@ -616,20 +648,20 @@ def repeated_passages(
     texts = spread_texts(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
     spark = documents.sparkSession
     with hinted_broadcasts_only(spark), workspace(spark) as keep:
+        buckets = _bucket_count(texts)
+        shared = _shared_windows(texts, rules, buckets, keep)
         with workspace(spark) as briefly:
-            shared = keep(_shared_windows(texts, rules, briefly))
-        with workspace(spark) as briefly:
-            candidates, suspects = briefly(_candidates(shared, rules, briefly)), briefly(_suspects(shared, rules))
+            candidates, suspects = briefly(_candidates(shared, rules)), briefly(_suspects(shared, rules))
             wanted = candidates.select("doc_id", "block").union(candidates.select("source_id", "source_block"))
             blocks = briefly(_word_blocks(texts, wanted.union(suspects.select("doc_id", "block")), rules))
             verified = keep(_verified(candidates, blocks, rules))
-            remainder = _exact_remainder(suspects, verified, blocks, rules, briefly)
-            found = verified.select(_FOUND).union(keep(remainder.select(_FOUND)))
+            remainder = _exact_remainder(suspects, verified, blocks, rules, buckets, keep)
+            found = verified.select(_FOUND).union(remainder.select(_FOUND))
             covered = keep(_covered_by_block(found, rules))
             sought = keep(_sought(shared, covered, blocks, rules))
         with workspace(spark) as briefly:
-            holders = briefly(_holders(texts, shared, sought, rules, briefly))
-            queues, seekers = _queues(holders, briefly(_seekers(holders, covered, rules, briefly)), rules, keep)
+            holders = briefly(_holders(texts, shared, sought, covered, rules, briefly))
+            queues, seekers = _queues(holders, briefly(_seekers(holders, rules, buckets, briefly)), rules, keep)
         return materialize(_merged(_with_later_holders(found, covered, texts, queues, seekers, rules, keep), rules))
 
 

@@ -1,5 +1,7 @@
 """Handing texts to NumPy in pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -52,7 +54,8 @@ def one_row_per_id(documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return without_ids(documents, repeated, id_col).union(chosen)
 
 
-def _slices(batch: pa.RecordBatch, limit_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, limit_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that hold at most ``limit_bytes`` of text, or one longer text whole."""
     offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
     start = 0
     while start < batch.num_rows:
@@ -70,6 +73,13 @@ def limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(_TRANSFER_LIMIT, TRANSFER_BYTES)
 
 
+def release_memory() -> None:
+    """Give back to the system what this process has freed. Arrow and glibc would keep it for a worker's whole life."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def map_texts(
     texts: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, Any]], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -79,7 +89,7 @@ def map_texts(
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, batch_bytes):
+            for part in text_slices(batch, batch_bytes):
                 yield pa.RecordBatch.from_pydict(compute(part), arrow_schema)
         # Workers outlive their tasks, and Arrow would hold on to all that this one has used.
         pa.default_memory_pool().release_unused()

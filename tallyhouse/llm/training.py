@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import id_and_text, limit_transfers, map_texts, spread_texts
+from tallyhouse.llm.texts import id_and_text, limit_transfers, map_texts, release_memory, spread_texts
 
 Weights = dict[str, np.ndarray]
 T = TypeVar("T")
@@ -97,7 +97,7 @@ def labelled_sample(
 def fit_in_task(sample: DataFrame, train: Callable[[Examples], T]) -> T:
     """Apply ``train`` to ``labelled_rows`` on an executor, and fetch only its result, which must be plain data.
 
-    Fitting takes ten times the memory of the bounded sample, and a Python process keeps much of that for good.
+    Fitting takes ten times the memory of the bounded sample, which the worker gives back before its next task.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +105,10 @@ def fit_in_task(sample: DataFrame, train: Callable[[Examples], T]) -> T:
             examples = _examples(pa.Table.from_batches(rows))
             rows.clear()
             pa.default_memory_pool().release_unused()
-            yield pa.record_batch({"fitted": [pickle.dumps(train(examples))]})
+            result = pickle.dumps(train(examples))
+            del examples
+            release_memory()
+            yield pa.record_batch({"fitted": [result]})
 
     limit_transfers(sample.sparkSession)
     if fitted := sample.repartition(1).mapInArrow(fit, "fitted binary").collect():

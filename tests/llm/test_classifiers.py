@@ -1,11 +1,14 @@
+import os
 import random
+import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import quality, queries, toxicity
-from tallyhouse.llm.training import Examples, SampleBounds, labelled_sample, sigmoid
+from tallyhouse.llm.training import Examples, SampleBounds, fit_in_task, labelled_sample, sigmoid
 from tests.llm.corpus import by_id, documents, prose, words
 
 
@@ -157,3 +160,17 @@ def test_the_toxicity_model_is_fitted_without_collecting_its_texts(spark, tmp_pa
     model = queries.toxicity_model(spark, str(tmp_path))
     assert (model.words, model.grams) == (expected.words, expected.grams)
     assert all(np.allclose(model.weights[name], own, atol=1e-5) for name, own in expected.weights.items())
+
+
+def test_a_worker_gives_back_the_memory_of_a_fit(spark):
+    def resident_bytes(process):
+        return int(Path(f"/proc/{process}/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def train(examples):
+        blocks = [b"x" * 50_000 for _ in range(2000)]
+        # A few blocks that outlive the fit keep the heap from shrinking by itself.
+        sys.kept_by_test = blocks[::-100]
+        return os.getpid(), resident_bytes(os.getpid())
+
+    worker, peak = fit_in_task(spark.createDataFrame([("text", 1, 0)], "text string, label int, draw long"), train)
+    assert resident_bytes(worker) < peak - 50_000_000

@@ -237,3 +237,18 @@ def test_sets_are_built_only_for_stretches_that_counts_leave_in_doubt(monkeypatc
     found = arithmetic.similar_stretches(own, lengths, other, lengths, 98, 0.8)
     assert [*zip(found.pair, found.low, found.high)] == [(0, 0, 99)]
     assert len(built) == 2
+
+
+def test_signatures_that_occur_once_never_become_rows(spark, monkeypatch):
+    counts, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        write(writer, path, **options)
+        counts.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    # These texts have about 25,000 signatures.
+    texts = [prose(n, 5000) for n in range(20)] + [prose(0, 60)]
+    found = repeated_passages(documents(spark, enumerate(texts))).drop("text_hash").collect()
+    assert list(map(tuple, found)) == [(20, 0, 60, 0)]
+    assert max(counts) < 2000
