@@ -10,11 +10,41 @@ from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
 # An odd factor and its inverse modulo 2 ** 32. Scrambled positions break ties, which keeps trees over runs shallow.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
-
-
-def word_hashes(text: str) -> np.ndarray:
-    """Four bytes for every word, whatever its case. Words are only ever compared as parts of longer runs."""
-    return np.fromiter(map(xxh32_intdigest, text.lower().encode().split()), np.uint32)
+# The five primes of XXH32, which takes inputs of fewer than 16 bytes four bytes at a time, and then one at a time.
+_P1, _P2, _P3, _P4, _P5 = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
+
+
+def _short_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """XXH32 of many slices of fewer than 16 bytes at once. A call for each takes several times as long."""
+    hashes, quads = sizes.astype(np.uint32) + _P5, np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+    for values, step, firsts, counts, before, turn, after in (
+        (quads, 4, starts, sizes >> 2, _P3, 17, _P4),
+        (data, 1, starts + (sizes & ~3), sizes & 3, _P5, 11, _P1),
+    ):
+        for done in range(3):
+            own = np.flatnonzero(counts > done)
+            state = hashes[own] + values[done * step :][firsts[own]] * before
+            hashes[own] = (state << turn | state >> 32 - turn) * after
+    for shift, factor in ((15, _P2), (13, _P3)):
+        hashes ^= hashes >> shift
+        hashes *= factor
+    return hashes ^ hashes >> 16
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Four bytes for every word of some texts, whatever its case, and the offsets between the texts.
+
+    Words are only ever compared as parts of longer runs.
+    """
+    encoded = [text.lower().encode() for text in texts]
+    joined = b" ".join([b"", *encoded, b"   "])
+    data = np.frombuffer(joined, np.uint8)
+    blank = (data == ord(" ")) | ((ord("\t") <= data) & (data <= ord("\r")))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    hashes, long = _short_hashes(data, starts, ends - starts), np.flatnonzero(ends - starts >= 16)
+    hashes[long] = [xxh32_intdigest(joined[low:high]) for low, high in zip(starts[long].tolist(), ends[long].tolist())]
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
 
 
 class CompactWindows(NamedTuple):
@@ -27,7 +57,14 @@ class CompactWindows(NamedTuple):
     signature: np.ndarray
 
 
-def compact_windows(tokens: np.ndarray, lengths: np.ndarray, width: int, hash_no: int) -> CompactWindows:
+def tie_breakers(lengths: np.ndarray) -> np.ndarray:
+    """The scrambled position of every token in its text, which is the same under every hash function."""
+    return (ranges(0, lengths) * _SCRAMBLE & 0xFFFFFFFF).view(np.uint64)
+
+
+def compact_windows(
+    tokens: np.ndarray, lengths: np.ndarray, width: int, hash_no: int, ties: np.ndarray | None = None
+) -> CompactWindows:
     """Group all windows of ``width`` tokens by their min-hash, for texts whose tokens are laid end to end.
 
     The Cartesian tree of each text is built from the root down, a level at a time. A node is the smallest hash of
@@ -35,17 +72,22 @@ def compact_windows(tokens: np.ndarray, lengths: np.ndarray, width: int, hash_no
     window are not split, which leaves about two nodes for every ``width`` tokens.
     """
     hashes, offsets = mix(tokens + np.uint64(hash_no)), offsets_of(lengths)
-    keys = np.append(hashes >> 32 << 32 | (ranges(0, lengths) * _SCRAMBLE).astype(np.uint32), np.uint64(0))
-    subtrees = np.stack([np.arange(len(lengths)), np.zeros_like(lengths), lengths], axis=1)
-    nodes = [np.empty((4, 0), np.int64)]
-    while len(subtrees := subtrees[subtrees[:, 2] - subtrees[:, 1] >= width]):
-        text, low, high = subtrees.T
-        smallest = np.minimum.reduceat(keys, (subtrees[:, 1:] + offsets[text, None]).ravel())[::2]
-        centre = (smallest.astype(np.uint32) * np.uint32(_UNSCRAMBLE)).astype(np.int64)
-        nodes.append(np.stack([text, np.maximum(low, centre - width + 1), np.minimum(centre, high - width), centre]))
-        subtrees = np.stack([text, low, centre, text, centre + 1, high], axis=1).reshape(-1, 3)
-    text, first, last, centre = np.concatenate(nodes, axis=1)
-    return CompactWindows(text, first, last, centre, hashes[offsets[text] + centre].view(np.int64))
+    keys = np.zeros(len(tokens) + 1, np.uint64)
+    np.bitwise_and(hashes, np.uint64(0xFFFFFFFF << 32), out=keys[:-1])
+    keys[:-1] |= tie_breakers(lengths) if ties is None else ties
+    text, bounds = np.arange(len(lengths)), np.stack([offsets[:-1], offsets[1:]], axis=1)
+    nodes = [(text[:0], bounds[:0], text[:0])]
+    while len(wide := (bounds[:, 1] - bounds[:, 0] >= width).nonzero()[0]):
+        text, bounds = text[wide], bounds.take(wide, axis=0)
+        smallest = np.minimum.reduceat(keys[: bounds[-1, 1] + 1], bounds.ravel())[::2]
+        centre = offsets[text] + smallest.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
+        nodes.append((text, bounds, centre))
+        text, bounds = text.repeat(2), bounds.repeat(2, axis=0)
+        bounds[::2, 1], bounds[1::2, 0] = centre, centre + 1
+    text, bounds, centre = map(np.concatenate, zip(*nodes))
+    first, last = np.maximum(bounds[:, 0], centre - width + 1), np.minimum(centre, bounds[:, 1] - width)
+    origin = offsets[text]
+    return CompactWindows(text, first - origin, last - origin, centre - origin, hashes[centre].view(np.int64))
 
 
 def join_windows(left: CompactWindows, right: CompactWindows) -> CompactWindows:
@@ -161,6 +203,9 @@ def similar_stretches(
 
     An edit weighs less in a long stretch than in any window around it. A stretch leads from one run of shared tokens
     to a later one. Counts of tokens single out the likely ones, and their sets decide where counts leave doubt.
+
+    A repetitive text has about as many runs as tokens. So they are taken as starts a few at a time, earliest first,
+    and only meet the ends beyond what their pair has reached by then.
     """
     pair, position = owners_of(lengths), ranges(0, lengths)
     own, other = own + pair, np.append(other + owners_of(other_lengths), 0)
@@ -171,26 +216,38 @@ def similar_stretches(
     shared = other[partner] == own
     follows = shared & np.roll(shared, 1) & (position > 0) & (partner == np.roll(partner, 1) + 1)
     starts, ends = np.flatnonzero(shared & ~follows), np.flatnonzero(shared & ~np.roll(follows, -1))
-    after = np.searchsorted(pair[starts], pair[starts], "right")
-    later = after - np.arange(len(starts)) - 1
-    low, high = np.repeat(starts, later), ends[np.repeat(after - 1, later) - ranges(0, later)]
-    counts, size = offsets_of(shared), high - low + 1
-    common, other_size = counts[high + 1] - counts[low], partner[high] - partner[low] + 1
-    likely = (size >= width) & (other_size > 0) & (common >= threshold * (size + other_size - common) - 1e-9)
-    low, high, unpaired = low[likely], high[likely], (size + other_size - 2 * common)[likely]
-    # Partners in rising order all lie within the other stretch, so the different ones among them are in both sets.
-    leading = np.empty(len(other), bool)
+    owner, counts, leading = pair[starts], offsets_of(shared), np.empty(len(other), bool)
     leading[order] = np.append(True, ranked[1:] != ranked[:-1])
     different, steps_back = offsets_of(shared & leading[partner]), offsets_of(np.diff(partner[shared]) <= 0)
-    least = np.where(steps_back[counts[high]] == steps_back[counts[low]], different[high + 1] - different[low], 0)
-    certain = least / np.maximum(least + unpaired, 1) >= threshold
-    found, reached = [], -1
-    for start, end, sure in zip(low.tolist(), high.tolist(), certain.tolist()):
-        if end > reached:
-            if sure or _jaccard(own[start : end + 1], other[partner[start] : partner[end] + 1]) >= threshold:
-                found.append((start, end))
-                reached = end
-    low, high = np.array(found, np.int64).reshape(-1, 2).T
+    after, rank = np.searchsorted(owner, owner, "right"), np.arange(len(starts)) - np.searchsorted(owner, owner)
+
+    def surplus(at: np.ndarray) -> np.ndarray:
+        """It falls by at most 1 - threshold along a likely stretch, and by far more from one pair to the next."""
+        return (1 + threshold) * counts[at] - threshold * (at + partner[at]) - 4 * (len(own) + len(other)) * owner
+
+    needed, best = surplus(starts) - (1 - threshold) - 0.01, np.maximum.accumulate(surplus(ends)[::-1])[::-1]
+    found, reached, waiting, ranks = [], np.full(len(lengths), -1), np.arange(len(starts)), 1
+    while len(waiting):
+        least_end = np.maximum(starts[waiting] + width - 1, reached[owner[waiting]] + 1)
+        nearest = np.maximum(np.searchsorted(ends, least_end), waiting + 1)
+        hopeful = (nearest < after[waiting]) & (best.take(nearest, mode="clip") >= needed[waiting])
+        now = hopeful & (rank[waiting] < ranks)
+        due, waiting, ranks = waiting[now], waiting[hopeful & ~now], 2 * ranks
+        later = after[due] - nearest[now]
+        low, high = np.repeat(starts[due], later), ends[np.repeat(after[due] - 1, later) - ranges(0, later)]
+        common, other_size = counts[high + 1] - counts[low], partner[high] - partner[low] + 1
+        union = high - low + 1 + other_size - common
+        likely = (other_size > 0) & (common >= threshold * union - 1e-9)
+        low, high, unpaired = low[likely], high[likely], (union - common)[likely]
+        # Partners in rising order all lie within the other stretch, so the different ones among them are in both sets.
+        least = np.where(steps_back[counts[high]] == steps_back[counts[low]], different[high + 1] - different[low], 0)
+        certain, latest = least / np.maximum(least + unpaired, 1) >= threshold, -1
+        for start, end, sure in zip(low.tolist(), high.tolist(), certain.tolist()):
+            if end > latest:
+                if sure or _jaccard(own[start : end + 1], other[partner[start] : partner[end] + 1]) >= threshold:
+                    found.append((start, end))
+                    reached[pair[start]] = latest = end
+    low, high = np.array(sorted(found), np.int64).reshape(-1, 2).T
     first, last = position[low], position[high]
     return Matches(pair[low], first, last - width + 1, first, last, np.zeros(len(low), bool))
 

@@ -40,6 +40,7 @@ from tallyhouse.llm.compact_windows import (
     similar_stretches,
     similar_windows,
     stack_intervals,
+    tie_breakers,
     token_places,
     word_hashes,
 )
@@ -98,6 +99,11 @@ def _shingles(texts: list[np.ndarray], rules: RepeatRules) -> tuple[np.ndarray,
     return run_hashes(np.concatenate(texts), rules.shingle_words)[ranges(offsets_of(words)[:-1], lengths)], lengths
 
 
+def _words_by_text(batch: pa.RecordBatch) -> list[np.ndarray]:
+    words, offsets = word_hashes(batch["text"].to_pylist())
+    return [words[start:end] for start, end in pairwise(offsets.tolist())]
+
+
 def _bucket_count(texts: DataFrame) -> int:
     """The number of buckets grows with the texts, instead of their size. Several to a task even out the tasks."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -107,9 +113,9 @@ def _bucket_count(texts: DataFrame) -> int:
 def _signatures(whole: pa.RecordBatch, rules: RepeatRules) -> Iterator[list[np.ndarray]]:
     """Windows are by far the largest shuffle, so the centre and its distances to both bounds share one number."""
     for batch in text_slices(whole):
-        tokens, lengths = _shingles([word_hashes(text) for text in batch["text"].to_pylist()], rules)
-        hashes = range(rules.bands * rules.hashes_per_band)
-        by_hash = [compact_windows(tokens, lengths, rules.width, hash_no) for hash_no in hashes]
+        tokens, lengths = _shingles(_words_by_text(batch), rules)
+        hashes, ties = range(rules.bands * rules.hashes_per_band), tie_breakers(lengths)
+        by_hash = [compact_windows(tokens, lengths, rules.width, hash_no, ties) for hash_no in hashes]
         by_band = (reduce(join_windows, by_hash[band :: rules.bands]) for band in range(rules.bands))
         text, first, last, centre, signature = map(np.concatenate, zip(*by_band))
         yield [signature, batch["doc_id"].to_numpy()[text], centre << 24 | (centre - first) << 12 | (centre - last)]
@@ -189,9 +195,8 @@ def _suspects(shared: DataFrame, rules: RepeatRules) -> DataFrame:
 
 def _block_rows(batch: pa.RecordBatch, rules: RepeatRules) -> dict:
     owners, blocks, pieces, leads, trails, margin = [], [], [], [], [], rules.min_words
-    requests = zip(*(batch[name].to_pylist() for name in ("text", "mask", "origin")))
-    for row, (text, mask, origin) in enumerate(requests):
-        words = word_hashes(text)
+    requests = zip(_words_by_text(batch), batch["mask"].to_pylist(), batch["origin"].to_pylist())
+    for row, (words, mask, origin) in enumerate(requests):
         for block in range((len(words) + margin) // BLOCK + 1):
             if mask >> (block + origin) % 64 & 1:
                 start, end = block * BLOCK, (block + 1) * BLOCK + rules.min_words - 1
@@ -237,19 +242,22 @@ def _words_around(side: str, start: Column, count: Column, rules: RepeatRules) -
     return {side: words, f"{side}_at": before}
 
 
+def _shingles_after(sequences: pa.Array, skipped: np.ndarray, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_shingles``, for a binary column of word hashes without the first words of each value."""
+    data, offsets = bytes_of(sequences)
+    starts = offsets[:-1] // _WORD_BYTES + skipped
+    lengths = np.maximum(offsets[1:] // _WORD_BYTES - starts - rules.shingle_words + 1, 0)
+    return run_hashes(data.view(np.uint32), rules.shingle_words).view(np.int64)[ranges(starts, lengths)], lengths
+
+
 def _verify_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pa.Table.from_batches([whole]).to_batches(1024):
             first, count, own_at, other_at = (batch[n].to_numpy() for n in ("first", "count", "own_at", "other_at"))
             leads = np.minimum(own_at, other_at)
-            sides = [
-                [np.frombuffer(words, np.uint32)[skip:] for words, skip in zip(batch[side].to_pylist(), at - leads)]
-                for side, at in (("own", own_at), ("other", other_at))
-            ]
-            ends = np.minimum(leads + count, [min(map(len, pair)) for pair in zip(*sides)])
-            (own, lengths), (other, other_lengths) = (_shingles(side, rules) for side in sides)
-            own, other = own.view(np.int64), other.view(np.int64)
-            sizes = np.maximum(ends - leads - rules.shingle_words + 1, 0)
+            own, lengths = _shingles_after(batch["own"], own_at - leads, rules)
+            other, other_lengths = _shingles_after(batch["other"], other_at - leads, rules)
+            sizes = np.clip(np.minimum(lengths, other_lengths) - leads, 0, count - rules.shingle_words + 1)
             left, right = (ranges(offsets_of(side)[:-1] + leads, sizes) for side in (lengths, other_lengths))
             windows = similar_windows(own[left], other[right], sizes, rules.width, rules.similarity)
             stretches = similar_stretches(own, lengths, other, other_lengths, rules.width, rules.similarity)
@@ -404,37 +412,46 @@ def _expand_rows(rows: DataFrame, expand: Callable[[dict], Iterator[tuple]], nam
     return rows.mapInArrow(expand_all, ", ".join(f"{name} long" for name in names))
 
 
-def _hopeful_pieces(row: dict, rules: RepeatRules) -> Iterator[tuple]:
-    """Narrow a block's open pieces to the windows that borrow enough shingles to match, and would cut more by it.
+def _hopeful_pieces(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
+    """Narrow the blocks' open pieces to the windows that borrow enough shingles to match, and would cut more by it.
 
     A partner must hold so many of them, and so cannot be older than the ``earliest`` id by which all have appeared.
     """
-    origin, width, threshold = row["block"] * BLOCK, rules.width, rules.similarity
-    tokens = run_hashes(np.frombuffer(row["words"], np.uint32), rules.shingle_words)
-    sources, uncut = np.full(len(tokens), _NO_SOURCE), np.ones(len(tokens) + rules.shingle_words, bool)
-    sources[row["places"]] = row["sources"]
-    for span in row["spans"]:
-        uncut[max(span["start_word"] - origin, 0) : span["end_word"] - origin] = False
-    borrowed, uncut = np.flatnonzero(sources < _NO_SOURCE), offsets_of(uncut)
-    starts = np.arange(len(tokens) - width + 1)
-    before, through = np.searchsorted(borrowed, starts), np.searchsorted(borrowed, starts + width)
+    (words, offsets), width, threshold = _block_words(batch), rules.width, rules.similarity
+    # What turns a place among the words of the batch into a place in their text.
+    origins = batch["block"].to_numpy() * BLOCK - offsets[:-1]
+    sources, uncut = np.full(len(words), _NO_SOURCE), np.ones(len(words), bool)
+    row, at, source = _fields(batch["loans"], "at", "source_id")
+    sources[offsets[row] + at] = source
+    row, *bounds = _fields(batch["spans"], "start_word", "end_word")
+    start, end = (np.clip(bound - origins[row], offsets[row], offsets[row + 1]) for bound in bounds)
+    uncut[ranges(start, end - start)] = False
+    borrowed, counts, uncut = np.flatnonzero(sources < _NO_SOURCE), offsets_of(sources < _NO_SOURCE), offsets_of(uncut)
+    row, first, last, variety, *labels = _fields(batch["pieces"], "first", "last", "variety", "signature", "centre")
+    piece, start = owners_of(last - first + 1), ranges(first - origins[row], last - first + 1)
+    before, through = counts[start], counts[start + width]
     low, high = borrowed.take(before, mode="clip"), borrowed[through - 1]
-    adds = (through > before) & (uncut[high + rules.shingle_words] > uncut[low])
-    if not adds.any():
-        return
-    distinct = distinct_per_window(tokens[:, None], width)[starts]
-    hopeful = starts[adds & ((through - before) / distinct >= threshold)]
-    for piece in row["pieces"] if len(hopeful) else []:
-        own = hopeful[(piece["first"] <= origin + hopeful) & (origin + hopeful <= piece["last"])]
-        # A window that is borrowed at both ends may also match as part of a longer stretch, with fewer shingles.
-        variety = np.where(high[own] - low[own] + 1 == width, 0, piece["variety"])
-        sizes = distinct[own] + np.maximum(variety, threshold * distinct[own])
-        needed = np.ceil(sizes * threshold / (1 + threshold) - 1e-9).astype(int)
-        earliest = np.sort(sliding_window_view(sources, width)[own])[np.arange(len(own)), needed - 1]
-        if len(own := own[earliest < _NO_SOURCE]):
-            bounds = origin + np.array([own[0], own[-1], low[own[0]], high[own[-1]]])
-            place = row["doc_id"], row["text_hash"], row["block"], piece["signature"], piece["centre"]
-            yield *place, *bounds, earliest.min()
+    distinct = distinct_per_window(run_hashes(words, rules.shingle_words)[:, None], width)[start]
+    hopeful = ((through - before) / distinct >= threshold) & (uncut[high + rules.shingle_words] > uncut[low])
+    piece, start, low, high, distinct = (column[hopeful] for column in (piece, start, low, high, distinct))
+    # A window that is borrowed at both ends may also match as part of a longer stretch, with fewer shingles.
+    sizes = distinct + np.maximum(np.where(high - low + 1 == width, 0, variety[piece]), threshold * distinct)
+    needed = np.ceil(sizes * threshold / (1 + threshold) - 1e-9).astype(int)
+    windows, window = np.unique(start, return_inverse=True)
+    earliest = np.sort(sliding_window_view(sources, width)[windows])[window, needed - 1]
+    piece, start, low, high, earliest = (own[earliest < _NO_SOURCE] for own in (piece, start, low, high, earliest))
+    piece, opening, count = np.unique(piece, return_index=True, return_counts=True)
+    row, closing = row[piece], opening + count - 1
+    place = [*(batch[name].take(row) for name in ("doc_id", "text_hash", "block")), *(own[piece] for own in labels)]
+    bounds = origins[row] + [start[opening], start[closing], low[opening], high[closing]]
+    return pa.record_batch([*place, *bounds, np.minimum.reduceat(earliest, opening)], _SEEKER)
+
+
+def _hopeful_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    """The sources of all windows of a part are sorted at once, so wider windows make for smaller parts."""
+    for whole in batches:
+        for batch in _parts(whole, 2**12 // rules.width):
+            yield _hopeful_pieces(batch, rules)
 
 
 def _sought(shared: DataFrame, covered: DataFrame, blocks: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -475,7 +492,6 @@ def _seekers(holders: DataFrame, rules: RepeatRules, buckets: int, keep: Keep) -
         .withColumns({"block": F.shiftright("place", 16), "at": F.col("place") % 2**16})
         .groupBy(place)
         .agg(F.collect_list(F.struct("at", "source_id")).alias("loans"))
-        .selectExpr(*place, "loans.at AS places", "loans.source_id AS sources")
     )
     varieties = holders.select("variety", F.inline("pieces")).groupBy("signature").agg(F.expr("min(variety) variety"))
     rows = (
@@ -486,7 +502,7 @@ def _seekers(holders: DataFrame, rules: RepeatRules, buckets: int, keep: Keep) -
         .join(borrowed, place)
         .join(asking.select(*place, "words", "spans"), place)
     )
-    return _expand_rows(rows, partial(_hopeful_pieces, rules=rules), _SEEKER)
+    return rows.mapInArrow(partial(_hopeful_batches, rules=rules), ", ".join(f"{name} long" for name in _SEEKER))
 
 
 def _queues(holders: DataFrame, seekers: DataFrame, rules: RepeatRules, keep: Keep) -> tuple[DataFrame, DataFrame]:

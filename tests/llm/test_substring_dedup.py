@@ -5,6 +5,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from xxhash import xxh32_intdigest
 
 from tallyhouse.llm import compact_windows as arithmetic
 from tallyhouse.llm import substring_dedup
@@ -252,3 +253,26 @@ def test_signatures_that_occur_once_never_become_rows(spark, monkeypatch):
     found = repeated_passages(documents(spark, enumerate(texts))).drop("text_hash").collect()
     assert list(map(tuple, found)) == [(20, 0, 60, 0)]
     assert max(counts) < 2000
+
+
+def test_only_long_words_are_hashed_one_at_a_time(monkeypatch):
+    calls, chance = [], random.Random(7)
+    monkeypatch.setattr(arithmetic, "xxh32_intdigest", lambda word: calls.append(word) or xxh32_intdigest(word))
+    # Made-up words of every length, with control characters and letters whose lower case has another size.
+    odd = ["".join(chance.choices("aZ0\x00\x1cßİ 語", k=size)) for size in range(1, 40) for _ in range(9)]
+    texts = ["", " \t\n\v\f\r".join(odd), " ", prose(1, 200).upper(), "x"]
+    split = [text.lower().encode().split() for text in texts]
+    hashes, offsets = arithmetic.word_hashes(texts)
+    assert [own.tolist() for own in np.split(hashes, offsets[1:-1])] == [[*map(xxh32_intdigest, own)] for own in split]
+    assert calls == [word for own in split for word in own if len(word) >= 16]
+    assert [own.tolist() for own in arithmetic.word_hashes([""])] == [[], [0, 0]]
+
+
+def test_the_runs_of_a_repetitive_text_are_not_all_paired(monkeypatch):
+    sizes, ranges = [], arithmetic.ranges
+    monkeypatch.setattr(arithmetic, "ranges", lambda *args: sizes.append(args[1].sum()) or ranges(*args))
+    other = np.random.default_rng(8).integers(0, 2**62, 2000)
+    own = np.repeat(other, np.where(np.arange(2000) % 5 == 2, 2, 1))
+    found = arithmetic.similar_stretches(own, np.array([2400]), other, np.array([2000]), 46, 0.8)
+    assert [*zip(found.low, found.high)] == [(0, 2399)]
+    assert sum(sizes) < 2 * len(own)
